@@ -5,21 +5,21 @@ lost amount would go unnoticed in every total. Columns that already have a type,
 silver or in a database, are converted by the same rules.
 
 The expressions are SQL text because wide tables need dozens of them, and one parsed string is far
-cheaper to build than a tree of Column calls.
+cheaper to build than a tree of Column calls. They are also kept short: the JVM does not compile
+the generated code of a stage once that grows too large.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 # What the source system's text looks like. Spark's own casts accept more, such as "1.5d".
-DATE_TEXT = r"\A[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\z"
-MONEY_TEXT = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
+DATE_TEXT = r"(\d\d?)-(\d\d?)-(\d\d)"
+MONEY_TEXT = r" *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *"
+NAN_TEXT = r" *(?i:nan) *"
+INTEGER_TEXT = r" *[+-]?\d++ *"
 # Two-digit years from this one on are 19xx, earlier ones 20xx, as in POSIX.
 FIRST_YEAR_OF_LAST_CENTURY = "69"
 
@@ -36,75 +36,62 @@ def text_literal(value: str) -> str:
 
 @dataclass(frozen=True)
 class Reading:
-    """One raw column read as `target_type`."""
+    """SQL expressions for one raw column that is read as `target_type`.
+
+    `value` is the typed value of anything that is not rejected. The conditions are never null:
+    `is_missing` if the source gave no value, `is_unreadable` if it gave one of another kind, and
+    `is_rejected` if a job must not go on with it.
+    """
 
     name: str
     target_type: str
-    value_sql: str
-    missing_sql: str
-    may_be_null_sql: str
-
-    @property
-    def lenient(self) -> Column:
-        """The typed value, or null if there is none."""
-        return F.expr(self.value_sql)
-
-    @property
-    def is_missing(self) -> Column:
-        """The source gave no value."""
-        return F.expr(self.missing_sql)
-
-    @property
-    def is_unreadable(self) -> Column:
-        """The source gave a value, but not one of the target type."""
-        return F.expr(f"({self.value_sql}) IS NULL AND NOT ({self.missing_sql})")
-
-    @property
-    def is_rejected(self) -> Column:
-        """The value would fail a job."""
-        return F.expr(f"({self.value_sql}) IS NULL AND NOT ({self.may_be_null_sql})")
-
-    def strict(self, table: str) -> Column:
-        """The typed value. A rejected one fails the query, naming its table, column and text."""
-        message = F.concat(
-            F.lit(f"bad number in {table}.{self.name}: "),
-            F.expr(f"coalesce(quote(cast({quoted(self.name)} AS string)), 'null')"),
-        )
-        failure = F.when(F.expr(f"NOT ({self.may_be_null_sql})"), F.raise_error(message))
-        return F.coalesce(self.lenient, failure)
+    value: str
+    is_missing: str
+    is_unreadable: str
+    is_rejected: str
+
+    def strict(self, table: str) -> str:
+        """The typed value. A rejected one fails the query, naming its table and column."""
+        message = text_literal(f"bad number in {table}.{self.name}")
+        return f"if({self.is_rejected}, raise_error({message}), {self.value})"
 
 
 def read_date(field: StructField) -> Reading:
     """Day-month-year text such as 1-2-24 or 15-03-95."""
     raw = quoted(field.name)
     if isinstance(field.dataType, StringType):
-        day = f"substring_index({raw}, '-', 1)"
-        month = f"substring_index(substring_index({raw}, '-', 2), '-', -1)"
-        year = f"substring_index({raw}, '-', -1)"
-        century = f"if({year} >= '{FIRST_YEAR_OF_LAST_CENTURY}', '19', '20')"
-        iso_date = f"concat({century}, {year}, '-', {month}, '-', {day})"
-        value = f"if({raw} RLIKE r'{DATE_TEXT}', try_cast({iso_date} AS date), NULL)"
+        century = f"if(substring({raw}, -2) >= '{FIRST_YEAR_OF_LAST_CENTURY}', '19', '20')"
+        # Other text matches the second alternative and leaves only the hyphens, which is no date.
+        reordered = rf"regexp_replace({raw}, r'(?s)\A(?:{DATE_TEXT}|.*)\z', '$3-$2-$1')"
+        value = f"try_cast(concat({century}, {reordered}) AS date)"
     else:
         value = f"cast({raw} AS date)"
-    return Reading(field.name, "date", value, f"{raw} IS NULL", may_be_null_sql="true")
+    unreadable = f"({raw} IS NOT NULL AND {value} IS NULL)"
+    return Reading(field.name, "date", value, f"({raw} IS NULL)", unreadable, is_rejected="false")
 
 
 def read_money(field: StructField) -> Reading:
     """A decimal number. Null and NaN both mean that the amount is not known."""
     raw = quoted(field.name)
+    value = f"nanvl(try_cast({raw} AS double), NULL)"
     if isinstance(field.dataType, NumericType):
-        value = f"nanvl(cast({raw} AS double), NULL)"
-        missing = f"({value}) IS NULL"
+        missing, unreadable = f"({value} IS NULL)", "false"
     else:
-        value = f"if({raw} RLIKE r'{MONEY_TEXT}', try_cast({raw} AS double), NULL)"
-        missing = f"{raw} IS NULL OR lower(trim({raw})) = 'nan'"
-    return Reading(field.name, "double", value, missing, may_be_null_sql=missing)
+        missing = f"({raw} IS NULL OR {_matches(raw, NAN_TEXT)})"
+        unreadable = f"({raw} IS NOT NULL AND NOT {_matches(raw, f'{MONEY_TEXT}|{NAN_TEXT}')})"
+    return Reading(field.name, "double", value, missing, unreadable, is_rejected=unreadable)
 
 
 def read_integer(field: StructField) -> Reading:
     """A 64-bit integer, which must be present. Fractions in numeric columns are cut off."""
     raw = quoted(field.name)
     value = f"try_cast({raw} AS bigint)"
+    rejected = f"({value} IS NULL)"
     if not isinstance(field.dataType, NumericType):
-        value = f"if({raw} RLIKE r'{INTEGER_TEXT}', {value}, NULL)"
-    return Reading(field.name, "bigint", value, f"{raw} IS NULL", may_be_null_sql="false")
+        rejected = f"({rejected} OR NOT {_matches(raw, INTEGER_TEXT)})"
+    unreadable = f"({raw} IS NOT NULL AND {rejected})"
+    return Reading(field.name, "bigint", value, f"({raw} IS NULL)", unreadable, rejected)
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"

@@ -9,9 +9,9 @@ from branchledger.operators.conform import bad_number_columns, has_bad_number, w
 from branchledger.operators.dedup import last_per_key
 from branchledger.operators.joins import stack
 from branchledger.parallel import run_together
-from branchledger.sources.bank import read_all_raw, read_raw
+from branchledger.sources.bank import read_raw
 from branchledger.sources.keyed_table import KeyedTable
-from branchledger.sources.layers import Layer, Location, ParquetLayer, target_layer
+from branchledger.sources.layers import Layer, Location, ParquetLayer, open_layer, target_layer
 from branchledger.sources.workspace import materialize, new_folder
 from branchledger.tables import DELIVERY, LOADED_AT, ROW_ID, TRANSACTIONS
 
@@ -25,7 +25,7 @@ RECENCY = [LOADED_AT, ROW_ID]
 def split_delivery(delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A delivery, or a stream of one, as sound rows, typed, and raw rows with `bad_columns`."""
     is_bad = has_bad_number(delivery, DELIVERY)
-    reasons = bad_number_columns(delivery, DELIVERY)
+    reasons = F.concat_ws(",", bad_number_columns(delivery, DELIVERY))
     accepted = with_types(delivery.where(~is_bad), DELIVERY)
     return accepted, delivery.where(is_bad).withColumn("bad_columns", reasons)
 
@@ -102,16 +102,17 @@ def merge_delivery(delivery: DataFrame, root: str, name: str = DELIVERY.name) ->
     )
 
 
-def transaction_upsert(spark: SparkSession, source: Location, root: str | None = None) -> DataFrame:
-    """Merge the waiting delivery into the stored transactions, which are loaded first if need be.
+def transaction_upsert(
+    spark: SparkSession, source: Location, root: str | None = None, delivery: str = DELIVERY.name
+) -> DataFrame:
+    """Merge a delivery into the stored transactions, which are first loaded if need be.
 
     Returns the table with what the delivery did to each row.
     """
     root = root or new_folder(spark, "transactions")
-    history, delivery = read_all_raw(spark, source, TRANSACTIONS, DELIVERY).values()
     table = open_transactions(spark, root)
     if not table.version():
-        load_transactions(history, root)
+        load_transactions(read_raw(spark, source, TRANSACTIONS), root)
     before = table.version()
-    merge_delivery(delivery, root)
+    merge_delivery(open_layer(spark, source).read(delivery), root, delivery)
     return table.read_with_actions(since=before)

@@ -12,7 +12,7 @@ from branchledger.plans.marts import PERFORMANCE_COLUMNS, PERFORMANCE_INPUTS, pe
 from branchledger.sources.bank import read_all_typed, read_raw
 from branchledger.sources.csv_folder import CsvLayer, export_layer
 from branchledger.sources.layers import Location
-from branchledger.sources.workspace import staged
+from branchledger.sources.workspace import staging
 from branchledger.tables import DEFAULT_RUN_TIME, ROW_ID, STATEMENTS
 
 STATEMENTS_CSV = "statements_csv"
@@ -36,8 +36,8 @@ def export_statements(exports: CsvLayer, statements: DataFrame) -> None:
 def export_performance(exports: CsvLayer, pairs: DataFrame) -> None:
     """Export the result of `performance_pairs`, by branch, date, statement and investment."""
     order = ["branch_id", "date", "statement_row_id", "investment_row_id"]
-    with staged(pairs) as mart:
-        export_numbered(exports, PERFORMANCE_CSV, mart, order, PERFORMANCE_COLUMNS)
+    with staging(exports.spark) as stage:
+        export_numbered(exports, PERFORMANCE_CSV, stage(pairs), order, PERFORMANCE_COLUMNS)
 
 
 def export_statements_csv(

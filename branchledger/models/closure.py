@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from branchledger.functions.banking import has_status, tidy_label
 from branchledger.models.features import log_income
+from branchledger.operators.joins import stack
 from branchledger.parallel import run_together
 from branchledger.plans.entities import current_accounts
 from branchledger.sources.bank import read_typed
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 INPUTS = ("age", "income", "occupation", "account_type")
 HOLD_OUT_ONE_IN = 5
 QUALITY_FILE = "quality.json"
+# Additive smoothing: half a typical account of either outcome keeps the fit defined when the
+# training accounts show only one outcome, or when there are none.
+_PRIOR = "SELECT 40L AS age, 40000L AS income, 0.5D AS count, explode(array(0D, 1D)) AS label"
 
 
 def labelled_accounts(accounts: DataFrame) -> DataFrame:
@@ -59,8 +63,9 @@ def _with_features(accounts: DataFrame) -> DataFrame:
 def fit_closure_model(training: DataFrame) -> LogisticRegressionModel:
     """Fit on accounts with the `INPUTS` and `is_closed`. Equal ones become one weighted row."""
     kinds = training.groupBy(*INPUTS, F.col("is_closed").cast("double").alias("label")).count()
+    prior = training.sparkSession.sql(_PRIOR)
     regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=50, tol=1e-5)
-    return regression.fit(_with_features(kinds))
+    return regression.fit(_with_features(stack([kinds, prior])))
 
 
 def score_accounts(model: LogisticRegressionModel, accounts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,14 @@ def fit_rating_effects(feedback: DataFrame) -> DataFrame:
     effects = np.linalg.lstsq(covariance[:-1, :-1], with_nps, rcond=1e-12)[0]
     intercept = means[-1] - effects @ means[:-1]
     r_squared = float(effects @ with_nps / nps_variance) if nps_variance else None
-    terms = zip(["intercept", *RATING_TOPICS], [intercept, *effects])
-    rows = [(term, float(coefficient), count, r_squared) for term, coefficient in terms]
-    return feedback.sparkSession.createDataFrame(rows, _RESULT_SCHEMA)
+    terms = ["intercept", *RATING_TOPICS]
+    model = {
+        "term": terms,
+        "coefficient": [intercept, *effects],
+        "response_count": [count] * len(terms),
+        "r_squared": [r_squared] * len(terms),
+    }
+    return feedback.sparkSession.createDataFrame(pa.table(model), _RESULT_SCHEMA)
 
 
 def _summed_products(rows: DataFrame, terms: list[str]) -> np.ndarray:

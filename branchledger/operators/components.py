@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchledger.operators.joins import look_up
-from branchledger.sources.workspace import materialize
+from branchledger.sources.workspace import materialize, staging
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,18 +17,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of them. Neighbours are aggregated, never listed, so hubs do no harm.
     Nodes that are linked to no other node are left out.
     """
-    merges: list[DataFrame] = []
-    edges = materialize(_simplified(edges))
-    while not edges.isEmpty():
-        merges.append(materialize(_choose_neighbours(edges, seed=len(merges))))
-        edges = materialize(_simplified(_contracted(edges, merges[-1])))
-
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    for merge in reversed(merges):
-        labels = look_up(merge, labels.withColumnRenamed("node", "target"), ["target"]).select(
-            "node", F.coalesce("component", "target").alias("component")
-        )
-    return labels
+    with staging(edges.sparkSession) as stage:
+        merges: list[DataFrame] = []
+        edges = stage(_simplified(edges))
+        while not edges.isEmpty():
+            merges.append(stage(_choose_neighbours(edges, seed=len(merges))))
+            edges = stage(_simplified(_contracted(edges, merges[-1])))
+
+        labels = edges.selectExpr("a AS node", "b AS component")
+        for merge in reversed(merges):
+            later = labels.withColumnRenamed("node", "target")
+            labels = look_up(merge, later, ["target"]).selectExpr(
+                "node", "coalesce(component, target) AS component"
+            )
+        return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

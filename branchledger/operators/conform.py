@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchledger.functions.parsing import Reading, read_date, read_integer, read_money
+from branchledger.functions.parsing import Reading, quoted, read_date, read_integer, read_money
 from branchledger.functions.periods import wall_clock
 from branchledger.tables import ROW_ID, STAMP, TableSpec
 
@@ -61,7 +59,7 @@ def readings(raw: DataFrame, spec: TableSpec) -> dict[str, Reading]:
 
 def with_types(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Type the columns in place. Bad dates become null and bad numbers fail the query."""
-    typed = {name: reading.strict(spec.name) for name, reading in readings(raw, spec).items()}
+    typed = {name: F.expr(read.strict(spec.name)) for name, read in readings(raw, spec).items()}
     return raw.withColumns(typed) if typed else raw
 
 
@@ -81,31 +79,35 @@ def conform(raw: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
     return with_stamp(typed, run_time) if spec.stamped else typed
 
 
-def bad_number_columns(raw: DataFrame, spec: TableSpec) -> Column:
-    """The names of a row's columns with a bad number, separated by commas; null if none has."""
+def has_bad_number(raw: DataFrame, spec: TableSpec) -> Column:
     reading = readings(raw, spec)
-    names = F.concat_ws(",", *(F.when(reading[name].is_rejected, name) for name in spec.numbers))
-    return F.when(has_bad_number(raw, spec), names)
+    return F.expr(_any_of(reading[name].is_rejected for name in spec.numbers))
 
 
-def has_bad_number(raw: DataFrame, spec: TableSpec) -> Column:
+def bad_number_columns(raw: DataFrame, spec: TableSpec) -> Column:
+    """The array of the names of a row's columns that hold a bad number."""
     reading = readings(raw, spec)
-    return reduce(or_, (reading[name].is_rejected for name in spec.numbers), F.lit(False))
+    names = (F.when(F.expr(reading[name].is_rejected), name) for name in spec.numbers)
+    return F.array_compact(F.array(*names))
 
 
 def check_numbers(raw: DataFrame, spec: TableSpec) -> NumberCheck:
     """Count the bad numbers of a table in one scan of its number columns."""
     reading = readings(raw, spec)
-    row_id = F.col(ROW_ID) if ROW_ID in raw.columns else F.lit(None).cast("bigint")
-    flags = raw.select(
-        row_id.alias(ROW_ID), *(reading[name].is_rejected.alias(name) for name in spec.numbers)
+    flags = raw.selectExpr(
+        f"{ROW_ID if ROW_ID in raw.columns else 'bigint(NULL)'} AS row_id",
+        *(f"{reading[name].is_rejected} AS {quoted(name)}" for name in spec.numbers),
     )
-    is_bad = F.array_contains(F.array(F.lit(False), *spec.numbers), True)
-    row_count, bad_rows, first_bad_row_id, *counts = flags.agg(
-        F.count("*"),
-        F.count_if(is_bad),
-        F.min(F.when(is_bad, F.col(ROW_ID))),
-        *(F.count_if(name) for name in spec.numbers),
-    ).first()
+    is_bad = _any_of(map(quoted, spec.numbers))
+    [(row_count, bad_rows, first_bad_row_id, *counts)] = flags.selectExpr(
+        "count(*)",
+        f"count_if({is_bad})",
+        f"min(row_id) FILTER (WHERE {is_bad})",
+        *(f"count_if({quoted(name)})" for name in spec.numbers),
+    ).collect()
     bad_values = {name: count for name, count in zip(spec.numbers, counts) if count}
     return NumberCheck(spec.name, row_count, bad_rows, first_bad_row_id, bad_values)
+
+
+def _any_of(conditions: Iterable[str]) -> str:
+    return " OR ".join(conditions) or "false"

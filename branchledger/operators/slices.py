@@ -10,203 +10,144 @@ windows inside each. Two things connect the slices:
   partial results, a few rows per slice, are combined separately and broadcast back.
 * For lags, each slice is preceded by a run-in: copies of the rows just before it.
 
-A sample only decides where the cuts fall; every row is processed and results are exact. The cuts
-are constants in the plan, so a task that is run again gets the same rows.
+A sample only decides where the cuts fall; every row is processed and results are exact.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from branchledger.functions.amounts import named, or_zero
+from branchledger.operators.cuts import HOME, IS_COPY, SLICE, Cuts, choose_cuts, sort_key
 from branchledger.operators.joins import null_safe_join
 from branchledger.sources.workspace import materialize
 
-MIN_ROWS_PER_SLICE = 5_000
-SAMPLED_KEYS_PER_SLICE = 100
-MAX_SLICES = 10_000
-
-# The slice that a row belongs to, and the slice that it is processed in. They differ in a run-in.
-_HOME = "_home_slice"
-_SLICE = "_slice"
-# Cuts travel as JSON, which by default would lose a timestamp's microseconds.
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
-
-@dataclass(frozen=True)
-class _Cut:
-    """A point in the sort order. Fields that `key` leaves out sort before every value."""
-
-    key: str
-    sampled_before: int
-    split_group: int | None = None
-
 
 @dataclass(frozen=True)
 class SlicedTable:
     """A table in sort order. Start with `cut`, add columns, and finish with `rows`."""
 
+    _cuts: Cuts
     _rows: DataFrame
-    _group_by: tuple[str, ...]
-    _order_by: tuple[str, ...]
-    _cuts: tuple[_Cut, ...]
-    _run_ins: tuple[_Cut, ...]
-    _look_back: int
-    _shuffled: bool = False
+    # The rows of split groups with the same columns. They bypass the shuffle while they can.
+    _split_rows: DataFrame | None
 
     @classmethod
     def cut(
-        cls,
-        rows: DataFrame,
-        group_by: Sequence[str],
-        order_by: Sequence[str],
-        look_back: int = 0,
+        cls, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], look_back: int = 0
     ) -> SlicedTable:
         """Slice `rows` in the order of `group_by` and then `order_by`: ascending, nulls last.
 
         Together these columns must be unique. `look_back` is the longest lag that will be asked
         for. The key columns are read several times, so materialize rows that are costly to make.
         """
-        row_count = rows.count()
-        tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-        slices = max(2, min(tasks, math.ceil(row_count / MIN_ROWS_PER_SLICE)))
-        columns = [*group_by, *order_by]
-        rows = rows.withColumns({_null_flag(name): F.isnull(name) for name in columns})
-
-        sample = _sample_keys(rows, row_count, group_by, order_by, slices * SAMPLED_KEYS_PER_SLICE)
-        leeway = len(sample) // slices // 2
-        positions = sorted({len(sample) * number // slices for number in range(1, slices)} - {0})
-        cuts = tuple(_cut_near(sample, position, leeway) for position in positions)
-        run_ins = tuple(
-            _cut_near(sample, cut.sampled_before - look_back, leeway) for cut in cuts if look_back
-        )
-        rows = rows.withColumn(_HOME, _cuts_passed(rows, columns, cuts))
-        return cls(rows, tuple(group_by), tuple(order_by), cuts, run_ins, look_back)
+        cuts = choose_cuts(rows, group_by, order_by, look_back)
+        dealt = cuts.deal(rows)
+        # One sort serves all windows, since each needs only the start of this order.
+        in_slices = dealt.repartitionById(cuts.slices, SLICE).sortWithinPartitions(SLICE, *cuts.key)
+        return cls(cuts, in_slices, cuts.rows_of_split_groups(dealt))
 
-    def with_totals(self, sums: dict[str, Column], per: Sequence[str] = ()) -> SlicedTable:
+    def with_totals(self, sums: Mapping[str, Column], per: Sequence[str] = ()) -> SlicedTable:
         """Add sums over the row's whole group, or over its part of the group by the columns `per`.
 
         Nulls count 0. `per` must have few values in a group, like the months of a year.
         """
-        keys = [*self._group_by, *per]
-        window = Window.partitionBy(_SLICE, *_sort_key(keys))
-
-        def whole_sums(split_rows: DataFrame) -> DataFrame:
-            return split_rows.groupBy(*keys).agg(*_carried(sums, F.sum))
-
-        def column(name: str, carried: Column) -> Column:
-            return F.coalesce(carried, F.sum(sums[name]).over(window), F.lit(0))
-
-        return self._add(sums, column, whole_sums, keys)
+        keys = [*self._cuts.group_by, *per]
+        # If `per` is not among the ordering columns, Spark sorts the slice once more.
+        parts = sort_key(per) if set(per) <= set(self._cuts.order_by) else per
+        window = Window.partitionBy(SLICE, *sort_key(self._cuts.group_by), *parts)
+        local = {name: or_zero(F.sum(value).over(window)) for name, value in sums.items()}
+        if self._split_rows is None:
+            return self.with_columns(local)
+
+        summary = self._summarize(keys, sums, lambda value: or_zero(F.sum(value)))
+        whole = {name: F.col(_carried(name)) for name in sums}
+        either = {name: F.coalesce(whole[name], local[name]) for name in sums}
+        return replace(
+            self,
+            _rows=_with_summary(self._rows, summary, keys, either),
+            _split_rows=_with_summary(self._split_rows, summary, keys, whole),
+        )
 
-    def with_running_totals(self, sums: dict[str, Column]) -> SlicedTable:
+    def with_running_totals(self, sums: Mapping[str, Column]) -> SlicedTable:
         """Add sums over the group's rows through this one. Nulls count 0."""
         window = self._group_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        is_own = ~F.col(IS_COPY)
+        local = {
+            name: or_zero(F.sum(F.when(is_own, value)).over(window)) for name, value in sums.items()
+        }
+        if self._split_rows is None:
+            return self.with_columns(local)
+
+        keys = [HOME, *self._cuts.group_by]
         earlier = self._slices_of_group().rowsBetween(Window.unboundedPreceding, -1)
-        is_own = _is_own_row()
-
-        def brought_forward(split_rows: DataFrame) -> DataFrame:
-            carried = _carried(sums, lambda value: F.sum(F.sum(value)).over(earlier))
-            return split_rows.groupBy(_HOME, *self._group_by).agg(*carried)
-
-        def column(name: str, carried: Column) -> Column:
-            return or_zero(carried) + or_zero(F.sum(F.when(is_own, sums[name])).over(window))
+        brought_forward = self._summarize(keys, sums, lambda value: F.sum(F.sum(value)).over(earlier))
+        columns = {name: or_zero(_carried(name)) + local[name] for name in sums}
+        return self._after_window(_with_summary(self._rows, brought_forward, keys, columns))
 
-        return self._add(sums, column, brought_forward, [_HOME, *self._group_by])
-
-    def with_next(self, values: dict[str, Column]) -> SlicedTable:
+    def with_next(self, values: Mapping[str, Column]) -> SlicedTable:
         """Add values of the group's next row; null for its last."""
         window = self._group_window()
-        order = F.struct(*_sort_key(self._order_by))
-        has_next = F.lead(F.lit(True), default=False).over(window)
-
-        def from_next_slice(split_rows: DataFrame) -> DataFrame:
-            slices = self._slices_of_group()
-            carried = _carried(values, lambda value: F.lead(F.min_by(value, order)).over(slices))
-            return split_rows.groupBy(_HOME, *self._group_by).agg(*carried)
-
-        def column(name: str, carried: Column) -> Column:
-            return F.when(has_next, F.lead(values[name]).over(window)).otherwise(carried)
-
-        return self._add(values, column, from_next_slice, [_HOME, *self._group_by])
-
-    def with_lags(self, lags: dict[str, tuple[Column | str, int]]) -> SlicedTable:
+        local = {name: F.lead(value).over(window) for name, value in values.items()}
+        if self._split_rows is None:
+            return self.with_columns(local)
+
+        keys = [HOME, *self._cuts.group_by]
+        order, slices = F.struct(*self._cuts.key), self._slices_of_group()
+        openers = self._summarize(keys, values, lambda v: F.lead(F.min_by(v, order)).over(slices))
+        ends_slice = F.lead(SLICE).over(window).isNull()
+        columns = {
+            name: F.when(ends_slice, F.col(_carried(name))).otherwise(local[name]) for name in values
+        }
+        return self._after_window(_with_summary(self._rows, openers, keys, columns))
+
+    def with_lags(self, lags: Mapping[str, tuple[Column | str, int]]) -> SlicedTable:
         """Add each value as it is so many rows earlier in the whole table, across groups.
 
         The values may come from the input or from `with_totals`; run-ins lack the other results.
         """
-        if any(rows_back > self._look_back for _, rows_back in lags.values()):
-            raise ValueError(f"this table was cut to look back {self._look_back} rows at most")
-        window = Window.partitionBy(_SLICE).orderBy(*_sort_key(self._group_by + self._order_by))
+        if any(rows_back > self._cuts.look_back for _, rows_back in lags.values()):
+            raise ValueError(f"this table can look back {self._cuts.look_back} rows at most")
+        window = Window.partitionBy(SLICE).orderBy(*self._cuts.key)
         columns = {name: F.lag(*lag).over(window) for name, lag in lags.items()}
-        return replace(self, _rows=self._in_slices().withColumns(columns), _shuffled=True)
+        return self._after_window(self._rows.withColumns(columns))
 
-    def with_columns(self, columns: dict[str, Column]) -> SlicedTable:
+    def with_columns(self, columns: Mapping[str, Column]) -> SlicedTable:
         """Add columns that follow from the row alone."""
-        return replace(self, _rows=self._rows.withColumns(columns))
+        return self._row_by_row(lambda rows: rows.withColumns(dict(columns)))
 
     def where(self, condition: Column) -> SlicedTable:
         """Keep some rows. This thins out the run-ins, so no lags can follow."""
-        return replace(self, _rows=self._rows.where(condition), _look_back=0)
+        kept = self._row_by_row(lambda rows: rows.where(condition))
+        return replace(kept, _cuts=replace(self._cuts, look_back=0))
 
     def rows(self) -> DataFrame:
         """Every input row once, with the added columns."""
-        flags = map(_null_flag, self._group_by + self._order_by)
-        return self._own_rows().drop(_HOME, _SLICE, *flags)
-
-    def _add(
-        self,
-        values: dict[str, Column],
-        column: Callable[[str, Column], Column],
-        summarize: Callable[[DataFrame], DataFrame],
-        summary_keys: Sequence[str],
-    ) -> SlicedTable:
-        """Add `column(name, what other slices contribute)` for each of the values."""
-        rows = self._in_slices()
-        split_groups = {cut.split_group for cut in self._cuts + self._run_ins} - {None}
-        if split_groups:
-            # Each cut splits one group at most, which bounds the summary by the number of slices.
-            is_split = _group_hash(self._group_by).isin(sorted(split_groups))
-            summary = materialize(summarize(self._own_rows().where(is_split)))
-            rows = null_safe_join(rows, F.broadcast(summary), summary_keys, "left")
-            carried = {name: F.col(_carried_name(name)) for name in values}
-        else:
-            carried = dict.fromkeys(values, F.lit(None))
-        rows = rows.withColumns({name: column(name, carried[name]) for name in values})
-        return replace(self, _rows=rows.drop(*map(_carried_name, values)), _shuffled=True)
-
-    def _in_slices(self) -> DataFrame:
-        """The rows with one slice per partition, sorted once for all windows to come."""
-        if self._shuffled:
-            return self._rows
-        columns = self._group_by + self._order_by
-        slices = F.col(_HOME)
-        if self._run_ins:
-            slices = F.explode(F.sequence(_HOME, _cuts_passed(self._rows, columns, self._run_ins)))
-        return (
-            self._rows.withColumn(_SLICE, slices)
-            .repartitionById(len(self._cuts) + 1, _SLICE)
-            .sortWithinPartitions(_SLICE, *_sort_key(columns))
-        )
+        return self._rows.where(f"NOT {IS_COPY}").drop(*self._cuts.helper_columns)
+
+    def _row_by_row(self, step: Callable[[DataFrame], DataFrame]) -> SlicedTable:
+        split_rows = None if self._split_rows is None else step(self._split_rows)
+        return replace(self, _rows=step(self._rows), _split_rows=split_rows)
 
-    def _own_rows(self) -> DataFrame:
-        return self._rows.where(_is_own_row()) if self._shuffled and self._run_ins else self._rows
+    def _after_window(self, rows: DataFrame) -> SlicedTable:
+        return replace(self, _rows=rows, _split_rows=self._cuts.rows_of_split_groups(rows))
+
+    def _summarize(
+        self, keys: Sequence[str], values: Mapping[str, Column], combine: Callable[[Column], Column]
+    ) -> DataFrame:
+        carried = {_carried(name): combine(value) for name, value in values.items()}
+        return materialize(self._split_rows.groupBy(*keys).agg(*named(carried)))
 
     def _group_window(self) -> WindowSpec:
-        group = Window.partitionBy(_SLICE, *_sort_key(self._group_by))
-        return group.orderBy(*_sort_key(self._order_by))
+        group = Window.partitionBy(SLICE, *sort_key(self._cuts.group_by))
+        return group.orderBy(*sort_key(self._cuts.order_by))
 
     def _slices_of_group(self) -> WindowSpec:
-        return Window.partitionBy(*self._group_by).orderBy(_HOME)
+        return Window.partitionBy(*self._cuts.group_by).orderBy(HOME)
 
 
 def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str, start: int) -> DataFrame:
@@ -215,72 +156,13 @@ def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str, start:
     return numbered.withColumn(name, F.col(name) + (start - 1))
 
 
-def _null_flag(name: str) -> str:
-    return f"_no_{name}"
-
-
-def _sort_key(columns: Sequence[str]) -> list[str]:
-    """Flags before values put nulls last in plain ascending order, which all windows can share."""
-    return [part for name in columns for part in (_null_flag(name), name)]
-
-
-def _group_hash(group_by: Sequence[str]) -> Column:
-    """Marks split groups. A group that shares a hash with one is merely summarized as well."""
-    return F.xxhash64(F.lit(0), *_sort_key(group_by))
-
-
-def _is_own_row() -> Column:
-    return F.expr(f"{_HOME} = {_SLICE}")
-
-
-def _carried_name(name: str) -> str:
+def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _carried(values: dict[str, Column], combine: Callable[[Column], Column]) -> list[Column]:
-    return named({_carried_name(name): combine(value) for name, value in values.items()})
-
-
-def _sample_keys(
-    rows: DataFrame, row_count: int, group_by: Sequence[str], order_by: Sequence[str], size: int
-) -> list[Row]:
-    """About `size` sort keys in order, and never more than twice as many."""
-    key = _sort_key([*group_by, *order_by])
-    sample = rows.select(*key).sample(min(1.0, size / max(row_count, 1)), seed=0)
-    return (
-        sample.orderBy(*key)
-        .limit(2 * size)
-        .select(
-            F.to_json(F.struct(*key), _EXACT_JSON).alias("key"),
-            F.to_json(F.struct(*_sort_key(group_by)), _EXACT_JSON).alias("group"),
-            _group_hash(group_by).alias("group_hash"),
-        )
-        .collect()
-    )
-
-
-def _cut_near(sample: Sequence[Row], position: int, leeway: int) -> _Cut:
-    """Cut before a sampled key, or before its group if that starts within `leeway` samples."""
-    if position < 0:
-        return _Cut("{}", 0)
-    chosen = sample[position]
-    for start in range(position, max(position - leeway, 0) - 1, -1):
-        if start == 0 or sample[start - 1].group != chosen.group:
-            return _Cut(chosen.group, start)
-    return _Cut(chosen.key, position, chosen.group_hash)
-
-
-def _cuts_passed(rows: DataFrame, columns: Sequence[str], cuts: Sequence[_Cut]) -> Column:
-    """How many of the cuts lie at or before a row, by binary search."""
-    fields = _sort_key(columns)
-    key = F.struct(*fields)
-    text = "[" + ",".join(cut.key for cut in cuts) + "]"
-    keys = F.from_json(F.lit(text), ArrayType(rows.select(*fields).schema), _EXACT_JSON)
-    steps = [2**power for power in reversed(range(len(cuts).bit_length() or 1))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(keys, passed + step - 1) <= key, passed + step).otherwise(
-            passed
-        ),
-    )
+def _with_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], columns: dict[str, Column]
+) -> DataFrame:
+    # A cut splits one group at most, so the number of slices bounds what is broadcast.
+    joined = null_safe_join(rows, F.broadcast(summary), keys, "left")
+    return joined.withColumns(columns).drop(*map(_carried, columns))

@@ -28,6 +28,7 @@ PERFORMANCE_TABLE = "tb_branch_performance"
 COMPARISON_TABLE = "tb_branch_comparison"
 PERFORMANCE_INPUTS = (STATEMENTS, INVESTMENTS, ACCOUNTS)
 COMPARISON_INPUTS = (*PERFORMANCE_INPUTS, STAFF)
+COMPARED_FIGURES = ("total_deposit", "total_loan", "capital_adequate_ratio")
 
 # The published layout of the performance mart. Readers of the CSV export rely on this order.
 PERFORMANCE_COLUMNS = (
@@ -127,29 +128,38 @@ def performance_mart(
     return pairs.select(*PERFORMANCE_COLUMNS)
 
 
-def comparison_mart(
+def opening_statements(
     statements: DataFrame,
     investments: DataFrame,
     accounts: DataFrame,
-    staff: DataFrame,
     row_order: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The first performance row of each branch-year, so not the year's end, with the branch's name.
+    """Each branch-year's first statement in the performance mart, with the figures to compare.
 
-    The pairs of one statement agree on all figures shown, so no pairs are formed.
+    The pairs of one statement agree on those figures, so no pairs are formed.
     """
-    statement_rows = null_safe_join(
-        with_statement_kpis(statements, row_order), monthly_risk(investments), BRANCH_MONTH
-    )
-    figures = ["total_deposit", "total_loan", "capital_adequate_ratio"]
-    candidates = statement_rows.withColumn("capital_adequate_ratio", capital_adequacy()).select(
-        *BRANCH_YEAR, *figures, F.struct(*(row_order or ["date", ROW_ID])).alias("place")
-    )
-    with_accounts = first_per_key(candidates, BRANCH_YEAR, ["place"]).join(
-        count_by_branch(customer_homes(accounts)), "branch_id", "left_semi"
+    order = row_order or ["date", ROW_ID]
+    kpis = with_statement_kpis(statements, row_order)
+    paired = (
+        null_safe_join(kpis, monthly_risk(investments), BRANCH_MONTH)
+        .withColumn("capital_adequate_ratio", capital_adequacy())
+        .select(*BRANCH_YEAR, *order, *COMPARED_FIGURES)
     )
-    return with_branch_details(with_accounts, staff, "branch_name").select(
-        "branch_id", "branch_name", "fin_year", *figures
+    branches = count_by_branch(customer_homes(accounts))
+    return first_per_key(paired, BRANCH_YEAR, order).join(branches, "branch_id", "left_semi")
+
+
+def comparison_mart(
+    statements: DataFrame,
+    investments: DataFrame,
+    accounts: DataFrame,
+    staff: DataFrame,
+    row_order: Sequence[str] | None = None,
+) -> DataFrame:
+    """Each named branch's figures at its first paired statement of a year, not at the year's end."""
+    openers = opening_statements(statements, investments, accounts, row_order)
+    return with_branch_details(openers, staff, "branch_name").select(
+        "branch_id", "branch_name", "fin_year", *COMPARED_FIGURES
     )
 
 
@@ -172,6 +182,12 @@ def branch_performance(
     return target_layer(spark, gold, "gold").store(PERFORMANCE_TABLE, mart)
 
 
+def branch_performance_in_load_order(spark: SparkSession, source: Location) -> DataFrame:
+    """The mart with statements taken as they were loaded, unsorted, to reconcile older exports."""
+    tables = read_all_typed(spark, source, *PERFORMANCE_INPUTS)
+    return performance_mart(*tables, row_order=[ROW_ID])
+
+
 def branch_comparison(
     spark: SparkSession, source: Location, gold: Location | None = None
 ) -> DataFrame:

@@ -66,13 +66,12 @@ class Measure:
 
 
 # The published measures. The total of the profit takes the name, and the place, of its input.
-MEASURES = (
-    Measure("deposits", "deposits", "total_deposit"),
-    Measure("net_profit", "profit", "net_profit"),
-    Measure("asset", "asset", "total_asset"),
-    Measure("interest_income", "income", "total_income"),
-    Measure("loans", "loan", "total_loan"),
-)
+DEPOSITS = Measure("deposits", "deposits", "total_deposit")
+PROFIT = Measure("net_profit", "profit", "net_profit")
+ASSETS = Measure("asset", "asset", "total_asset")
+INCOME = Measure("interest_income", "income", "total_income")
+LOANS = Measure("loans", "loan", "total_loan")
+MEASURES = (DEPOSITS, PROFIT, ASSETS, INCOME, LOANS)
 
 
 def with_period_metrics(

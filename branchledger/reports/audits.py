@@ -54,8 +54,8 @@ CUSTOMER_ATTRIBUTES = ("branch_id", "employee_id", "age_level", "occupation", "i
 def audit_types(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Per typed column of a raw table, its missing and its unreadable values, from one scan."""
     columns = readings(raw, spec)
-    flags = {f"{name}_missing": reading.is_missing for name, reading in columns.items()}
-    flags |= {f"{name}_bad": reading.is_unreadable for name, reading in columns.items()}
+    flags = {f"{name}_missing": F.expr(reading.is_missing) for name, reading in columns.items()}
+    flags |= {f"{name}_bad": F.expr(reading.is_unreadable) for name, reading in columns.items()}
     lines = [
         f"""struct(
             '{name}' AS column_name,

@@ -11,7 +11,6 @@ from branchledger.operators.components import connected_components
 from branchledger.operators.joins import all_present, look_up
 from branchledger.sources.bank import read_all_typed, read_raw
 from branchledger.sources.layers import Location
-from branchledger.sources.workspace import materialize
 from branchledger.tables import ACCOUNTS, COMPLAINTS, FEEDBACK, ROW_ID, TRANSACTIONS
 
 
@@ -65,7 +64,7 @@ def find_households(accounts: DataFrame) -> DataFrame:
         .where("anchor <> other")
     )
     links = look_up(holders, shared, ["account_id"], "inner")
-    members = materialize(connected_components(links.selectExpr("customer_id AS a", "anchor AS b")))
+    members = connected_components(links.selectExpr("customer_id AS a", "anchor AS b"))
     households = members.groupBy("component").agg(
         F.min("node").alias("household_id"), F.count("*").alias("household_size")
     )

@@ -23,6 +23,10 @@ class SharedPath:
     def __str__(self) -> str:
         return self.location
 
+    def resolved(self) -> str:
+        """The full URI, which is the same however the location was spelt."""
+        return self._file_system().makeQualified(self._path()).toString()
+
     def exists(self) -> bool:
         return self._file_system().exists(self._path())
 

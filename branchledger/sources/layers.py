@@ -106,7 +106,7 @@ Location = Layer | str | os.PathLike
 def open_layer(spark: SparkSession, location: Location) -> Layer:
     if isinstance(location, Layer):
         return location
-    return ParquetLayer(spark, os.fspath(location).rstrip("/"))
+    return ParquetLayer(spark, SharedPath(spark, os.fspath(location)).resolved())
 
 
 def target_layer(spark: SparkSession, location: Location | None, label: str) -> Layer:

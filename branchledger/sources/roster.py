@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchledger.operators.joins import stack
+from branchledger.parallel import shuffle_partitions
 
 BRANCH_HEADER = "Branch_ID,Branch_Name,City,Region,Division"
 EMPLOYEE_HEADER = "Employee_ID,Branch_ID,Name"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _LINE_FORMAT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 
 
@@ -39,9 +40,10 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpack_files(packed: DataFrame, folder: str) -> DataFrame:
     """Write files that came as rows of a table to a new folder, and read them like `read_files`."""
+    spark = packed.sparkSession
     encoded = packed.select(F.url_encode("file_name").alias("file"), "content")
-    encoded.hint("rebalance").write.partitionBy("file").text(folder)
-    files = packed.sparkSession.read.schema("value string, file string").text(folder, wholetext=True)
+    encoded.repartition(shuffle_partitions(spark), "file").write.partitionBy("file").text(folder)
+    files = spark.read.schema("value string, file string").text(folder, wholetext=True)
     return files.select(F.url_decode("file").alias("file_name"), F.col("value").alias("content"))
 
 

@@ -45,7 +45,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, for a plan that reads them several times or builds on them in a loop."""
+    """Compute `rows` now, for a plan that reads them several times."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
@@ -53,9 +53,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold `rows` in a temporary table, where, unlike in a checkpoint, columns can be skipped."""
-    spark = rows.sparkSession
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that stores rows in a table of their own until the block ends.
+
+    Unlike a checkpoint, such a table lets readers skip columns, and its size is known exactly. A
+    checkpoint inherits its plan's size estimate, which in a loop of joins grows without bound.
+    """
     with SharedPath(spark, shared_folder(spark)).temporary_folder() as folder:
-        rows.write.parquet(str(folder))
-        yield spark.read.schema(rows.schema).parquet(str(folder))
+
+        def stage(rows: DataFrame) -> DataFrame:
+            path = str(folder / uuid4().hex)
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stage

@@ -4,5 +4,6 @@ Rows reach the bank months late and must still count, so no job has a watermark.
 depend on how rows fall into batches, on their order, or on restarts.
 
 Each `start_*` function takes streams of raw rows and a `StreamHome`, and returns its running
-queries. The entry point after it feeds the job a stored table, through `backfill`.
+queries. The `stream_*` entry point after it runs that job on its landing folders, beginning with
+the history in a stored layer.
 """

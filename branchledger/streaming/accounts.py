@@ -10,8 +10,8 @@ from branchledger.operators.joins import stack
 from branchledger.plans.accounts import count_by_branch, customer_homes
 from branchledger.plans.entities import current_accounts
 from branchledger.sources.layers import Location
-from branchledger.sources.workspace import staged
-from branchledger.streaming.backfill import backfill
+from branchledger.sources.workspace import staging
+from branchledger.streaming.backfill import run_with_backfill
 from branchledger.streaming.home import StreamHome, add_once
 from branchledger.tables import ACCOUNTS
 
@@ -34,13 +34,19 @@ def start_current_accounts(home: StreamHome, records: DataFrame) -> list[Streami
     return [home.keep_current(CURRENT_ACCOUNTS_TABLE, ["account_id"], latest)]
 
 
-def stream_account_upsert(spark: SparkSession, bronze: Location, root: str | None = None) -> DataFrame:
-    """Stream the account records, and return every account's current state."""
-    home = StreamHome.at(spark, root)
-    backfill(home, start_current_accounts, bronze, ACCOUNTS)
+def read_current_accounts(home: StreamHome) -> DataFrame:
     return home.keyed_table(CURRENT_ACCOUNTS_TABLE, ["account_id"]).read()
 
 
+def stream_account_upsert(
+    spark: SparkSession, bronze: Location, home: StreamHome | None = None
+) -> DataFrame:
+    """Stream the account records, and return every account's current state."""
+    home = home or StreamHome.new(spark)
+    run_with_backfill(home, start_current_accounts, bronze, ACCOUNTS)
+    return read_current_accounts(home)
+
+
 def start_branch_counts(home: StreamHome, records: DataFrame) -> list[StreamingQuery]:
     """Keep the customers and account rows of each home branch current.
 
@@ -52,7 +58,8 @@ def start_branch_counts(home: StreamHome, records: DataFrame) -> list[StreamingQ
     counts = home.keyed_table(BRANCH_COUNTS_TABLE, ["branch_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as changed:
+        with staging(home.spark) as stage:
+            changed = stage(batch)
             moves = count_by_branch(changed)
             if homes.version():
                 withdrawn = count_by_branch(homes.read_matching(changed)).selectExpr(
@@ -73,9 +80,9 @@ def read_branch_counts(home: StreamHome) -> DataFrame:
 
 
 def stream_branch_account_counts(
-    spark: SparkSession, source: Location, root: str | None = None
+    spark: SparkSession, source: Location, home: StreamHome | None = None
 ) -> DataFrame:
     """Stream the account records, and return the customers and accounts of every branch."""
-    home = StreamHome.at(spark, root)
-    backfill(home, start_branch_counts, source, ACCOUNTS)
+    home = home or StreamHome.new(spark)
+    run_with_backfill(home, start_branch_counts, source, ACCOUNTS)
     return read_branch_counts(home)

@@ -1,13 +1,15 @@
-"""Bringing a new streaming job up to date with history before it goes live.
+"""Running a streaming job on its landing folders, after bringing it up to date with history.
 
-A job's state can only be built by the job itself, so stored tables are fed through its landing
-folders. Afterwards the live feed can write to the same folders and the job carries on.
+A job's state can only be built by the job itself. So on its first run the stored tables are fed
+through the same landing folders to which the live feed writes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,38 +24,49 @@ INSTALMENTS = 3
 
 
 def landing_folder(home: StreamHome, spec: TableSpec) -> SharedPath:
+    """Where a feed puts new Parquet files of raw rows for the job."""
     return SharedPath(home.spark, home.root) / "landing" / spec.name
 
 
-def backfill(
+def run_with_backfill(
     home: StreamHome,
     start: Callable[..., Sequence[StreamingQuery]],
-    source: Location,
+    history: Location,
     *specs: TableSpec,
-    instalments: int = INSTALMENTS,
 ) -> None:
-    """Feed whole tables to `start(home, *streams)`, in instalments.
+    """Run `start(home, *streams)` on whatever of these tables' history and new files it lacks.
 
-    The job ends after each instalment and is resumed from its checkpoint for the next. A backfill
-    that broke off can be called again, and continues with the instalments that are left.
+    History lands in instalments. The job ends after each and resumes from its checkpoint for the
+    next, so a backfill that broke off continues with the instalments that are left.
     """
-    tables = read_all_raw(home.spark, source, *specs)
-    waiting = {spec: SharedPath(home.spark, home.root) / "backfill" / spec.name for spec in specs}
-
-    def divide(spec: TableSpec) -> None:
-        if not waiting[spec].exists():
-            dealt = tables[spec].withColumn("instalment", (F.rand(0) * instalments).cast("int"))
-            with SharedPath(home.spark, home.root).temporary_folder() as draft:
-                dealt.write.partitionBy("instalment").parquet(str(draft))
-                draft.move_to(waiting[spec])
-
-    map_together(home.spark, divide, specs)
-    for number in range(instalments):
-        streams = []
-        for spec, rows in tables.items():
-            landing, due = landing_folder(home, spec), waiting[spec] / f"instalment={number}"
-            landing.make_folder()
-            if due.exists():
-                due.move_to(landing / f"backfill-{number}")
-            streams.append(read_landing(home.spark, str(landing), rows.schema))
-        await_all(start(home, *streams))
+    tables = read_all_raw(home.spark, history, *specs)
+    waiting = map_together(home.spark, lambda spec: _divide(home, spec, tables[spec]), specs)
+
+    def run(job_home: StreamHome) -> None:
+        streams = [
+            read_landing(home.spark, str(landing_folder(home, spec)), rows.schema)
+            for spec, rows in tables.items()
+        ]
+        await_all(start(job_home, *streams))
+
+    due = {name for folder in waiting.values() for name in folder.names() if "=" in name}
+    for instalment in sorted(due):
+        for spec, folder in waiting.items():
+            if (folder / instalment).exists():
+                (folder / instalment).move_to(landing_folder(home, spec) / instalment)
+        run(replace(home, interval=None))
+    if home.interval or not due:
+        run(home)
+
+
+def _divide(home: StreamHome, spec: TableSpec, rows: DataFrame) -> SharedPath:
+    """The folder of a table's instalments that have yet to land. It is filled only once."""
+    root = SharedPath(home.spark, home.root)
+    waiting = root / "backfill" / spec.name
+    if not waiting.exists():
+        landing_folder(home, spec).make_folder()
+        dealt = rows.withColumn("instalment", (F.rand(0) * INSTALMENTS).cast("int"))
+        with root.temporary_folder() as draft:
+            dealt.write.partitionBy("instalment").parquet(str(draft))
+            draft.move_to(waiting)
+    return waiting

@@ -37,9 +37,9 @@ class StreamHome:
     interval: str | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> StreamHome:
-        """The home at `root`, or else a new one in the shared folder."""
-        return cls(spark, str(root or new_folder(spark, "stream")))
+    def new(cls, spark: SparkSession) -> StreamHome:
+        """A home in the cluster's shared folder, for a job that will not be resumed later."""
+        return cls(spark, new_folder(spark, "stream"))
 
     @property
     def layer(self) -> ParquetLayer:

@@ -15,7 +15,7 @@ from branchledger.plans.risk import with_risk_class
 from branchledger.reports.periods import month_totals
 from branchledger.sources.bank import read_all_raw
 from branchledger.sources.layers import Location
-from branchledger.streaming.backfill import backfill
+from branchledger.streaming.backfill import run_with_backfill
 from branchledger.streaming.home import StreamHome
 from branchledger.tables import INVESTMENTS, ROW_ID, STATEMENTS
 
@@ -31,13 +31,17 @@ def start_loan_to_deposit(home: StreamHome, statements: DataFrame) -> list[Strea
     return [home.keep_current(LOAN_TO_DEPOSIT_TABLE, BRANCH_MONTH, ratios)]
 
 
+def read_loan_to_deposit(home: StreamHome) -> DataFrame:
+    return home.keyed_table(LOAN_TO_DEPOSIT_TABLE, BRANCH_MONTH).read()
+
+
 def stream_loan_to_deposit(
-    spark: SparkSession, source: Location, root: str | None = None
+    spark: SparkSession, source: Location, home: StreamHome | None = None
 ) -> DataFrame:
     """Stream the statements, and return every branch's monthly loan-to-deposit ratio."""
-    home = StreamHome.at(spark, root)
-    backfill(home, start_loan_to_deposit, source, STATEMENTS)
-    return home.keyed_table(LOAN_TO_DEPOSIT_TABLE, BRANCH_MONTH).read()
+    home = home or StreamHome.new(spark)
+    run_with_backfill(home, start_loan_to_deposit, source, STATEMENTS)
+    return read_loan_to_deposit(home)
 
 
 def find_hot_branches(statements: DataFrame, investments: DataFrame) -> DataFrame:
@@ -74,10 +78,11 @@ def _sides(raw_statements: DataFrame, raw_investments: DataFrame) -> tuple[DataF
 
 
 def stream_statement_risk_pairs(
-    spark: SparkSession, source: Location, root: str | None = None
+    spark: SparkSession, source: Location, home: StreamHome | None = None
 ) -> DataFrame:
     """Stream statements and investments, and return the pairs that the mart is built on."""
-    home = StreamHome.at(spark, root)
+    home = home or StreamHome.new(spark)
     hot = find_hot_branches(*read_all_raw(spark, source, STATEMENTS, INVESTMENTS).values())
-    backfill(home, partial(start_pairing, hot_branches=hot), source, STATEMENTS, INVESTMENTS)
+    start = partial(start_pairing, hot_branches=hot)
+    run_with_backfill(home, start, source, STATEMENTS, INVESTMENTS)
     return home.layer.read(PAIRS_TABLE)

@@ -18,7 +18,7 @@ from branchledger.plans.entities import branch_details
 from branchledger.sources.bank import read_raw
 from branchledger.sources.layers import Location
 from branchledger.sources.workspace import materialize
-from branchledger.streaming.backfill import backfill
+from branchledger.streaming.backfill import run_with_backfill
 from branchledger.streaming.home import StreamHome, add_once
 from branchledger.tables import DEFAULT_RUN_TIME, DELIVERY, ROW_ID, STAFF, TRANSACTIONS
 
@@ -34,11 +34,11 @@ def start_silver_transactions(
 
 
 def stream_silver_transactions(
-    spark: SparkSession, bronze: Location, root: str | None = None
+    spark: SparkSession, bronze: Location, home: StreamHome | None = None
 ) -> DataFrame:
     """Type and stamp the transactions as a stream, and return the silver table."""
-    home = StreamHome.at(spark, root)
-    backfill(home, start_silver_transactions, bronze, TRANSACTIONS)
+    home = home or StreamHome.new(spark)
+    run_with_backfill(home, start_silver_transactions, bronze, TRANSACTIONS)
     return home.layer.read(TRANSACTIONS.name)
 
 
@@ -54,10 +54,12 @@ def start_delivery_intake(home: StreamHome, delivery: DataFrame) -> list[Streami
     ]
 
 
-def stream_delivery_dedup(spark: SparkSession, source: Location, root: str | None = None) -> DataFrame:
+def stream_delivery_dedup(
+    spark: SparkSession, source: Location, home: StreamHome | None = None
+) -> DataFrame:
     """Take in the waiting delivery as a stream, and return the accepted rows."""
-    home = StreamHome.at(spark, root)
-    backfill(home, start_delivery_intake, source, DELIVERY)
+    home = home or StreamHome.new(spark)
+    run_with_backfill(home, start_delivery_intake, source, DELIVERY)
     return home.layer.read(ACCEPTED_TABLE)
 
 
@@ -82,11 +84,15 @@ def start_region_totals(
     return [home.for_each_batch(REGION_TOTALS_TABLE, needed, add_batch)]
 
 
+def read_region_totals(home: StreamHome) -> DataFrame:
+    return home.keyed_table(REGION_TOTALS_TABLE, REGION_DAY).read()
+
+
 def stream_region_daily_totals(
-    spark: SparkSession, source: Location, root: str | None = None
+    spark: SparkSession, source: Location, home: StreamHome | None = None
 ) -> DataFrame:
     """Stream the transactions, and return daily money in, money out and fees per region."""
-    home = StreamHome.at(spark, root)
+    home = home or StreamHome.new(spark)
     regions = materialize(branch_details(read_raw(spark, source, STAFF), "region"))
-    backfill(home, partial(start_region_totals, regions=regions), source, TRANSACTIONS)
-    return home.keyed_table(REGION_TOTALS_TABLE, REGION_DAY).read()
+    run_with_backfill(home, partial(start_region_totals, regions=regions), source, TRANSACTIONS)
+    return read_region_totals(home)
