@@ -1 +1 @@
-"""Branch banking analytics on Spark: a bronze, silver and gold warehouse and what is built on it."""
+"""A retail bank's bronze, silver and gold warehouse on Spark, and the analytics built on it."""

@@ -203,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     daily = command("refresh", _refresh, ["bronze", "silver", "gold"], ["exports", "journal"], True)
-    daily.add_argument("--only", choices=["silver", "gold"], help="run just one stage")
+    daily.add_argument("--only", choices=["silver", "gold"], help="one stage, outside the journal")
     daily.add_argument("--with-marts", action="store_true", help="store both marts as tables too")
     daily.add_argument("--table-name", metavar="TABLE=NAME", help="in bronze and silver", **pairs)
     daily.add_argument("--gold-name", metavar="TABLE=NAME", help="in gold", **pairs)
@@ -236,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--target", **show_or_store)
 
     sql = command("sql", _sql)
-    sql.add_argument("--layer", metavar="NAME=FOLDER", help="read its tables as NAME.TABLE", **pairs)
+    sql.add_argument("--layer", metavar="NAME=FOLDER", help="tables become NAME.TABLE", **pairs)
     sql.add_argument("--target", **show_or_store)
     sql.add_argument("--table", default="query_result", help="the name of the stored result")
     sql.add_argument("query")

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchledger.operators.conform import conform
 from branchledger.operators.slices import with_row_number
-from branchledger.plans.marts import PERFORMANCE_COLUMNS, PERFORMANCE_INPUTS, performance_pairs
+from branchledger.plans.marts import (
+    PAIR_IDS,
+    PERFORMANCE_COLUMNS,
+    PERFORMANCE_INPUTS,
+    performance_pairs,
+)
 from branchledger.sources.bank import read_all_typed, read_raw
 from branchledger.sources.csv_folder import CsvLayer, export_layer
 from branchledger.sources.layers import Location
@@ -35,7 +40,7 @@ def export_statements(exports: CsvLayer, statements: DataFrame) -> None:
 
 def export_performance(exports: CsvLayer, pairs: DataFrame) -> None:
     """Export the result of `performance_pairs`, by branch, date, statement and investment."""
-    order = ["branch_id", "date", "statement_row_id", "investment_row_id"]
+    order = ["branch_id", "date", *PAIR_IDS]
     with staging(exports.spark) as stage:
         export_numbered(exports, PERFORMANCE_CSV, stage(pairs), order, PERFORMANCE_COLUMNS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from branchledger.functions.periods import BRANCH_MONTH, wall_clock
 from branchledger.plans.branch_months import in_branch_months
-from branchledger.plans.risk import investment_sums, with_risk_weighted_asset
+from branchledger.plans.risk import RISK_SUMS, investment_sums, with_risk_weighted_asset
 from branchledger.sources.bank import read_typed
 from branchledger.sources.keyed_table import KeyedTable
 from branchledger.sources.layers import Location
@@ -64,4 +64,4 @@ def risk_incremental_refresh(
         load_new_investments(table, investments, opening_cutoff)
     before = table.version()
     load_new_investments(table, investments)
-    return table.read_with_actions(since=before).drop("amount_total", "weight_total")
+    return table.read_with_actions(since=before).drop(*RISK_SUMS)

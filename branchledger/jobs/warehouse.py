@@ -59,18 +59,16 @@ class Warehouse:
         `table_names` gives tables other names in bronze and silver. `gold_names` does so in gold;
         its keys are the entity tables, the marts and the silver names of the published tables.
         """
-        layers = (
-            open_layer(spark, bronze),
-            target_layer(spark, silver, "silver"),
-            target_layer(spark, gold, "gold"),
-        )
-        require_separate(*layers)
+        bronze = open_layer(spark, bronze)
+        silver = target_layer(spark, silver, "silver")
+        gold = target_layer(spark, gold, "gold")
+        require_separate(bronze, silver, gold)
         daily_tables = [spec.name for spec in DAILY_TABLES]
         return cls(
             spark,
-            _renamed(layers[0], table_names or {}, daily_tables),
-            _renamed(layers[1], table_names or {}, daily_tables),
-            _renamed(layers[2], PUBLISHED_NAMES | dict(gold_names or {}), GOLD_TABLES + MART_TABLES),
+            _renamed(bronze, table_names or {}, daily_tables),
+            _renamed(silver, table_names or {}, daily_tables),
+            _renamed(gold, {**PUBLISHED_NAMES, **(gold_names or {})}, GOLD_TABLES + MART_TABLES),
             export_layer(spark, exports),
             Journal(spark, journal or new_folder(spark, "journal")),
         )

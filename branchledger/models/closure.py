@@ -70,8 +70,8 @@ def fit_closure_model(training: DataFrame) -> LogisticRegressionModel:
 
 def score_accounts(model: LogisticRegressionModel, accounts: DataFrame) -> DataFrame:
     """Add `closure_score`, the probability of being closed, to accounts that have the `INPUTS`."""
-    scored = model.transform(_with_features(accounts))
-    return scored.select(*accounts.columns, vector_to_array("probability")[1].alias("closure_score"))
+    score = vector_to_array("probability")[1].alias("closure_score")
+    return model.transform(_with_features(accounts)).select(*accounts.columns, score)
 
 
 def measure_quality(scored: DataFrame) -> dict[str, float | None]:

@@ -9,5 +9,5 @@ INCOME_FLOOR = 1_000
 
 
 def log_income() -> Column:
-    """Yearly income on a logarithmic scale. The floor keeps people without one from standing out."""
+    """Yearly income on a logarithmic scale. The floor keeps those with none within reach."""
     return F.expr(f"ln(greatest(income, {INCOME_FLOOR}))")

@@ -48,7 +48,7 @@ def fit_rating_effects(feedback: DataFrame) -> DataFrame:
 
 
 def _summed_products(rows: DataFrame, terms: list[str]) -> np.ndarray:
-    """The matrix of sum(a * b) over all pairs of terms, as Python integers, which never overflow."""
+    """The matrix of sum(a * b) over all pairs of terms, in integers that never overflow."""
     upper = np.triu_indices(len(terms))
     sums = [f"coalesce(sum({terms[a]} * {terms[b]}), 0)" for a, b in zip(*upper)]
     matrix = np.zeros((len(terms), len(terms)), dtype=object)

@@ -113,7 +113,9 @@ def _without_empty_segments(model: SegmentModel, points: DataFrame, segments: in
         model = replace(model, centres=sorted([*in_use, worst.point]))
 
 
-def customer_segments(spark: SparkSession, source: Location, folder: str | None = None) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source: Location, folder: str | None = None
+) -> DataFrame:
     """Learn five segments, store the model in `folder`, and return every customer's segment."""
     accounts = read_typed(spark, source, ACCOUNTS).where("customer_id IS NOT NULL")
     customers = materialize(customer_details(accounts, "age", "income"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from branchledger.functions.amounts import total
 from branchledger.operators.joins import stack
+from branchledger.sources.workspace import materialize
 
 
 def calendar_span(calendar: DataFrame) -> tuple[Column, Column]:
@@ -22,6 +23,7 @@ def fill_days(daily: DataFrame, series: Sequence[str], first: Column, last: Colu
 
     All other columns are figures, which are 0 on the added days.
     """
+    daily = materialize(daily)
     figures = [name for name in daily.columns if name not in (*series, "date")]
     days = daily.select(*series).distinct().withColumn("date", F.explode(F.sequence(first, last)))
     filled = stack([daily, days]).groupBy(*series, "date")

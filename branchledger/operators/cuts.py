@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import json
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from branchledger.functions.parsing import quoted
 from branchledger.parallel import shuffle_partitions
 
 MIN_ROWS_PER_SLICE = 5_000
@@ -42,9 +43,10 @@ def sort_key(columns: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True, order=True)
 class Point:
-    """A place in the sort order: before a group, or before a row inside the group with a hash.
+    """A place in the sort order, just before `key`, with so many sampled keys before it.
 
-    Fields that the JSON `key` leaves out sort before every value.
+    The key is JSON, and fields that it leaves out sort first, so a group's own key marks the start
+    of that group. A point anywhere else has the hash of the group that it splits.
     """
 
     sampled_before: int
@@ -92,11 +94,15 @@ class Cuts:
 
     def rows_of_split_groups(self, dealt: DataFrame) -> DataFrame | None:
         """The rows, without copies, of groups that some slice holds only part of; None if none."""
-        hashes = {point.inside_group for point in self.starts + self.run_ins} - {None}
-        if not hashes:
+        inside = [point for point in self.starts + self.run_ins if point.inside_group is not None]
+        if not inside:
             return None
+        # Unlike the one on groups, a filter on slices passes through every window to the scan.
+        slices = {side(self.starts, at) for at in inside for side in (bisect_left, bisect_right)}
         # A group that happens to share a hash is treated as split, which gives the same results.
-        return dealt.where(f"NOT {IS_COPY}").where(_group_hash(self.group_by).isin(sorted(hashes)))
+        hashes = {point.inside_group for point in inside}
+        is_split = _is_in(_group_hash(self.group_by), hashes)
+        return dealt.where(f"NOT {IS_COPY} AND {_is_in(SLICE, slices)} AND {is_split}")
 
 
 def choose_cuts(
@@ -114,7 +120,7 @@ def choose_cuts(
     leeway = len(sample) // slices // 2
     positions = sorted({len(sample) * number // slices for number in range(slices)} - {0})
     starts = tuple(_point_near(sample, position, leeway) for position in positions)
-    run_ins = tuple(_point_near(sample, start.sampled_before - look_back, leeway) for start in starts)
+    run_ins = tuple(_point_near(sample, at.sampled_before - look_back, leeway) for at in starts)
     return Cuts(tuple(group_by), tuple(order_by), look_back, starts, run_ins)
 
 
@@ -131,7 +137,7 @@ def _sample_keys(
         .select(
             F.to_json(F.struct(*sort_key(columns)), _EXACT_JSON).alias("key"),
             F.to_json(F.struct(*sort_key(group_by)), _EXACT_JSON).alias("group"),
-            _group_hash(group_by).alias("group_hash"),
+            F.expr(_group_hash(group_by)).alias("group_hash"),
         )
         .collect()
     )
@@ -171,5 +177,9 @@ def _with_null_flags(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({_null_flag(name): F.isnull(name) for name in columns})
 
 
-def _group_hash(group_by: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *sort_key(group_by))
+def _group_hash(group_by: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *map(quoted, sort_key(group_by))])})"
+
+
+def _is_in(expression: str, numbers: set[int]) -> str:
+    return f"{expression} IN ({', '.join(map(str, sorted(numbers)))})"

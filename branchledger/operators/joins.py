@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchledger.functions.amounts import named, total
 from branchledger.functions.parsing import quoted
 
 # A key that yields more joined rows than this is spread over several tasks.
@@ -52,40 +51,36 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return null_safe_join(rows, table.where(all_present(keys)), keys, how)
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, str | Column]
-) -> DataFrame:
-    """Put its group's totals on every row; they are null for a row with a null key.
-
-    A window would do the same, but would send each group through a single task.
-    """
-    totals = rows.groupBy(*keys).agg(*named({name: total(value) for name, value in sums.items()}))
-    return look_up(rows, totals, keys)
+def count_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `left_rows` and `right_rows` of every key in either table, from one shuffle."""
+    sides = [
+        left.select(*keys, F.lit(True).alias("_is_left")),
+        right.select(*keys, F.lit(False).alias("_is_left")),
+    ]
+    counts = ["count_if(_is_left) AS left_rows", "count_if(NOT _is_left) AS right_rows"]
+    return stack(sides).groupBy(*keys).agg(*map(F.expr, counts))
 
 
 def plan_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hot keys of a many-to-many join, and into how many parts to deal each side's rows.
+    """Find the hot keys of a many-to-many join, and into how many parts to deal each side's rows.
 
     Adaptive execution judges a join by its input, so it misses keys whose rows are few enough on
     either side but multiply. Here a key is hot by its output.
     """
-    counts = null_safe_join(
-        left.groupBy(*keys).agg(F.count("*").cast("double").alias("left_rows")),
-        right.groupBy(*keys).agg(F.count("*").cast("double").alias("right_rows")),
-        keys,
-    )
-
-    def parts(own: str, other: str) -> Column:
-        rows_per_part = f"greatest({math.isqrt(PAIRS_PER_TILE)}, {PAIRS_PER_TILE} / {other})"
-        return F.expr(f"cast(ceil({own} / {rows_per_part}) AS int)")
 
-    pairs = F.expr("left_rows * right_rows")
-    hottest = counts.where(pairs > PAIRS_PER_TILE).orderBy(pairs.desc(), *keys).limit(MAX_TILED_KEYS)
-    return hottest.select(
-        *keys,
-        parts("left_rows", "right_rows").alias("left_parts"),
-        parts("right_rows", "left_rows").alias("right_parts"),
+    def parts(own: str, other: str) -> str:
+        rows_per_part = f"greatest({math.isqrt(PAIRS_PER_TILE)}, {PAIRS_PER_TILE} / {other}_rows)"
+        return f"int(ceil({own}_rows / {rows_per_part})) AS {own}_parts"
+
+    pairs = F.expr("double(left_rows) * right_rows")
+    tiles = (
+        count_both(left, right, keys)
+        .where(pairs > PAIRS_PER_TILE)
+        .orderBy(pairs.desc())
+        .limit(MAX_TILED_KEYS)
+        .selectExpr(*map(quoted, keys), parts("left", "right"), parts("right", "left"))
     )
+    return left.sparkSession.createDataFrame(tiles.toArrow(), tiles.schema)
 
 
 def tiled_join(
@@ -103,6 +98,8 @@ def tiled_join(
     run again deals them the same way. `tiles` comes from `plan_tiles`, which bounds its size, and
     may use just some of the keys.
     """
+    if tiles.isEmpty():
+        return null_safe_join(left, right, keys)
     joined = null_safe_join(
         _deal(left, tiles, left_id, own="left", other="right"),
         _deal(right, tiles, right_id, own="right", other="left"),

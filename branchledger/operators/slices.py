@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from branchledger.functions.amounts import named, or_zero
 from branchledger.operators.cuts import HOME, IS_COPY, SLICE, Cuts, choose_cuts, sort_key
-from branchledger.operators.joins import null_safe_join
+from branchledger.operators.joins import all_present, null_safe_join
 from branchledger.sources.workspace import materialize
 
 
@@ -85,9 +85,9 @@ class SlicedTable:
 
         keys = [HOME, *self._cuts.group_by]
         earlier = self._slices_of_group().rowsBetween(Window.unboundedPreceding, -1)
-        brought_forward = self._summarize(keys, sums, lambda value: F.sum(F.sum(value)).over(earlier))
+        opening = self._summarize(keys, sums, lambda value: F.sum(F.sum(value)).over(earlier))
         columns = {name: or_zero(_carried(name)) + local[name] for name in sums}
-        return self._after_window(_with_summary(self._rows, brought_forward, keys, columns))
+        return self._after_window(_with_summary(self._rows, opening, keys, columns))
 
     def with_next(self, values: Mapping[str, Column]) -> SlicedTable:
         """Add values of the group's next row; null for its last."""
@@ -99,9 +99,9 @@ class SlicedTable:
         keys = [HOME, *self._cuts.group_by]
         order, slices = F.struct(*self._cuts.key), self._slices_of_group()
         openers = self._summarize(keys, values, lambda v: F.lead(F.min_by(v, order)).over(slices))
-        ends_slice = F.lead(SLICE).over(window).isNull()
+        is_last = F.lead(SLICE).over(window).isNull()
         columns = {
-            name: F.when(ends_slice, F.col(_carried(name))).otherwise(local[name]) for name in values
+            name: F.when(is_last, F.col(_carried(name))).otherwise(local[name]) for name in values
         }
         return self._after_window(_with_summary(self._rows, openers, keys, columns))
 
@@ -150,6 +150,14 @@ class SlicedTable:
         return Window.partitionBy(*self._cuts.group_by).orderBy(HOME)
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], row_id: str, sums: Mapping[str, Column]
+) -> DataFrame:
+    """Put its group's sums on every row. They are null for a row with a null key."""
+    summed = SlicedTable.cut(rows, keys, [row_id]).with_totals(sums).rows()
+    return summed.withColumns({name: F.when(all_present(keys), F.col(name)) for name in sums})
+
+
 def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str, start: int) -> DataFrame:
     """Number a table without gaps. The result's partitions, and so its files, are in that order."""
     numbered = SlicedTable.cut(rows, [], order_by).with_running_totals({name: F.lit(1)}).rows()

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 12
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -18,7 +19,7 @@ Result = TypeVar("Result")
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

@@ -18,7 +18,7 @@ from branchledger.plans.accounts import (
     customer_homes,
 )
 from branchledger.plans.entities import with_branch_details
-from branchledger.plans.risk import monthly_risk, with_risk_class
+from branchledger.plans.risk import monthly_risk, with_risk_class, with_risk_scores
 from branchledger.plans.statements import with_statement_kpis
 from branchledger.sources.bank import read_all_typed
 from branchledger.sources.layers import Location, target_layer
@@ -28,6 +28,7 @@ PERFORMANCE_TABLE = "tb_branch_performance"
 COMPARISON_TABLE = "tb_branch_comparison"
 PERFORMANCE_INPUTS = (STATEMENTS, INVESTMENTS, ACCOUNTS)
 COMPARISON_INPUTS = (*PERFORMANCE_INPUTS, STAFF)
+PAIR_IDS = ("statement_row_id", "investment_row_id")
 COMPARED_FIGURES = ("total_deposit", "total_loan", "capital_adequate_ratio")
 
 # The published layout of the performance mart. Readers of the CSV export rely on this order.
@@ -94,26 +95,23 @@ def performance_pairs(
     accounts. Undated statements pair with undated investments. See `with_period_metrics` for
     `row_order`.
     """
-    kpis, totals = run_together(
+    months = statements.withColumns(financial_period("date")), with_risk_class(investments)
+    # Each of these looks at its table before it can return a plan, so they do that side by side.
+    kpis, scores, totals, tiles = run_together(
         statements.sparkSession,
         lambda: with_statement_kpis(statements, row_order),
+        lambda: with_risk_scores(investments),
         lambda: account_totals(accounts),
+        lambda: plan_tiles(*months, BRANCH_MONTH),
     )
-    # Month and branch figures travel with the narrow investments, not with the wide statements.
-    months = look_up(monthly_risk(investments), totals, ["branch_id"], "inner")
-    classes = with_risk_class(investments).select(
-        F.col(ROW_ID).alias("investment_row_id"), *BRANCH_MONTH, "risk_classification"
-    )
-    pairs = tiled_join(
-        kpis.withColumnRenamed(ROW_ID, "statement_row_id"),
-        null_safe_join(classes, months, BRANCH_MONTH),
-        BRANCH_MONTH,
-        plan_tiles(statements.withColumns(financial_period("date")), classes, BRANCH_MONTH),
-        left_id="statement_row_id",
-        right_id="investment_row_id",
-    )
-    return pairs.withColumn("capital_adequate_ratio", capital_adequacy()).select(
-        "statement_row_id", "investment_row_id", *PERFORMANCE_COLUMNS
+    # The account counts travel with the narrow investments, not with the wide statements.
+    scores = scores.select(ROW_ID, *BRANCH_MONTH, "risk_weighted_asset", "risk_classification")
+    scores = look_up(scores, totals, ["branch_id"], "inner")
+    sides = (rows.withColumnRenamed(ROW_ID, name) for rows, name in zip((kpis, scores), PAIR_IDS))
+    return (
+        tiled_join(*sides, BRANCH_MONTH, tiles, *PAIR_IDS)
+        .withColumn("capital_adequate_ratio", capital_adequacy())
+        .select(*PAIR_IDS, *PERFORMANCE_COLUMNS)
     )
 
 
@@ -156,7 +154,7 @@ def comparison_mart(
     staff: DataFrame,
     row_order: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Each named branch's figures at its first paired statement of a year, not at the year's end."""
+    """Each branch's figures at its first paired statement of a year, not at the year's end."""
     openers = opening_statements(statements, investments, accounts, row_order)
     return with_branch_details(openers, staff, "branch_name").select(
         "branch_id", "branch_name", "fin_year", *COMPARED_FIGURES

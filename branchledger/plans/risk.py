@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchledger.functions.amounts import total
+from branchledger.functions.amounts import named, total
 from branchledger.functions.banking import risk_class, risk_weighted_asset
 from branchledger.functions.periods import BRANCH_MONTH, financial_period
-from branchledger.operators.joins import all_present, look_up
+from branchledger.operators.joins import all_present
+from branchledger.operators.slices import with_group_totals
 from branchledger.sources.bank import read_typed
 from branchledger.sources.layers import Location
 from branchledger.tables import INVESTMENTS, ROW_ID
 
+# The two sums over a branch-month from which its figure follows, and the columns that they add up.
+RISK_SUMS = {"amount_total": "investment_amount", "weight_total": "risk_weight_percent"}
+
 
 def with_risk_class(investments: DataFrame) -> DataFrame:
     """Add each investment's financial period and `risk_classification`."""
@@ -22,33 +26,27 @@ def with_risk_class(investments: DataFrame) -> DataFrame:
 
 def investment_sums(investments: DataFrame) -> DataFrame:
     """Per branch-month, null keys included, the figures that can be added up across loads."""
-    return (
-        investments.withColumns(financial_period("investment_date"))
-        .groupBy(*BRANCH_MONTH)
-        .agg(
-            F.count("*").alias("investment_count"),
-            total("investment_amount").alias("amount_total"),
-            total("risk_weight_percent").alias("weight_total"),
-        )
-    )
+    months = investments.withColumns(financial_period("investment_date")).groupBy(*BRANCH_MONTH)
+    sums = {name: total(column) for name, column in RISK_SUMS.items()}
+    return months.agg(F.count("*").alias("investment_count"), *named(sums))
 
 
 def with_risk_weighted_asset(sums: DataFrame) -> DataFrame:
-    """Add the figure to `investment_sums`. It is null without a branch or a date."""
+    """Add the figure to rows that have the `RISK_SUMS`. It is null without a branch or a date."""
     figure = risk_weighted_asset(F.col("amount_total"), F.col("weight_total"))
     return sums.withColumn("risk_weighted_asset", F.when(all_present(BRANCH_MONTH), figure))
 
 
 def monthly_risk(investments: DataFrame) -> DataFrame:
     """Per branch-month, null keys included, its `investment_count` and `risk_weighted_asset`."""
-    months = with_risk_weighted_asset(investment_sums(investments))
-    return months.drop("amount_total", "weight_total")
+    return with_risk_weighted_asset(investment_sums(investments)).drop(*RISK_SUMS)
 
 
 def with_risk_scores(investments: DataFrame) -> DataFrame:
     """Add each investment's period and class, and its branch-month's risk-weighted asset."""
-    months = monthly_risk(investments).drop("investment_count")
-    return look_up(with_risk_class(investments), months, BRANCH_MONTH)
+    sums = {name: F.col(column) for name, column in RISK_SUMS.items()}
+    summed = with_group_totals(with_risk_class(investments), BRANCH_MONTH, ROW_ID, sums)
+    return with_risk_weighted_asset(summed).drop(*RISK_SUMS)
 
 
 def risk_scored(spark: SparkSession, source: Location) -> DataFrame:

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from branchledger.functions.amounts import or_zero
 from branchledger.functions.banking import capital, net_interest_income, net_interest_margin
 from branchledger.functions.periods import BRANCH_MONTH, BRANCH_YEAR, financial_period
-from branchledger.operators.joins import all_present, with_group_totals
-from branchledger.operators.slices import SlicedTable
+from branchledger.operators.joins import all_present
+from branchledger.operators.slices import SlicedTable, with_group_totals
 from branchledger.sources.bank import read_typed
 from branchledger.sources.layers import Location
 from branchledger.sources.workspace import materialize
@@ -98,14 +98,15 @@ def with_statement_kpis(statements: DataFrame, row_order: Sequence[str] | None =
     if row_order is None:
         rows = table.with_totals(month_sums, per=["fin_month"]).rows()
     else:
-        rows = with_group_totals(table.rows(), BRANCH_MONTH, month_sums)
+        rows = with_group_totals(materialize(table.rows()), BRANCH_MONTH, ROW_ID, month_sums)
     return rows.withColumns(_ratios("current_month_loan", "current_month_deposits"))
 
 
 def with_ratios(statements: DataFrame) -> DataFrame:
     """Add the period, net interest income and margin, and the month's loan-to-deposit ratio."""
-    sums = {"_month_loans": "loans", "_month_deposits": "deposits"}
-    rows = with_group_totals(statements.withColumns(financial_period("date")), BRANCH_MONTH, sums)
+    sums = {"_month_loans": F.col("loans"), "_month_deposits": F.col("deposits")}
+    dated = statements.withColumns(financial_period("date"))
+    rows = with_group_totals(dated, BRANCH_MONTH, ROW_ID, sums)
     return rows.withColumns(_ratios(*sums)).drop(*sums)
 
 

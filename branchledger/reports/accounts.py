@@ -71,7 +71,9 @@ def account_versions(accounts: DataFrame) -> DataFrame:
     )
 
 
-def account_history(spark: SparkSession, bronze: Location, gold: Location | None = None) -> DataFrame:
+def account_history(
+    spark: SparkSession, bronze: Location, gold: Location | None = None
+) -> DataFrame:
     """Rebuild `tb_account_history`, from which an account's state at any time can be looked up."""
     versions = account_versions(read_typed(spark, bronze, ACCOUNTS))
     return target_layer(spark, gold, "gold").store(HISTORY_TABLE, versions)
@@ -136,9 +138,9 @@ def portfolios(staff: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     holdings = _holdings()
     advised = current_accounts(accounts, "employee_id", "customer_id", "balance")
-    listed = staff.where("employee_id IS NOT NULL").select(ROW_ID, "employee_id", "branch_id", "name")
+    listed = staff.select(ROW_ID, "employee_id", "branch_id", "name")
     employees = materialize(
-        first_per_key(listed, ["employee_id"])
+        first_per_key(listed.where("employee_id IS NOT NULL"), ["employee_id"])
         .drop(ROW_ID)
         .join(advised.groupBy("employee_id").agg(*named(holdings)), "employee_id", "left")
         .fillna(0, list(holdings))

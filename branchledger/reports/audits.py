@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from branchledger.functions.amounts import total
 from branchledger.functions.periods import BRANCH_MONTH, financial_period
 from branchledger.operators.conform import readings
-from branchledger.operators.joins import look_up, stack
+from branchledger.operators.joins import count_both, look_up, stack
 from branchledger.plans.accounts import count_by_branch, customer_homes
 from branchledger.sources.bank import read_all_raw, read_all_typed, read_raw
 from branchledger.sources.layers import Location
@@ -130,13 +130,16 @@ def find_repeated_ids(rows: DataFrame, business_id: str) -> DataFrame:
 
 def duplicate_key_audit(spark: SparkSession, bronze: Location) -> DataFrame:
     """Business ids that occur more than once, telling reloads from rows that disagree."""
+    tables = read_all_raw(spark, bronze, *BUSINESS_IDS)
     return stack(
-        find_repeated_ids(rows, BUSINESS_IDS[spec]).select(F.lit(spec.name).alias("table_name"), "*")
-        for spec, rows in read_all_raw(spark, bronze, *BUSINESS_IDS).items()
+        find_repeated_ids(tables[spec], key).select(F.lit(spec.name).alias("table_name"), "*")
+        for spec, key in BUSINESS_IDS.items()
     )
 
 
-def find_conflicts(accounts: DataFrame, attributes: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
+def find_conflicts(
+    accounts: DataFrame, attributes: Sequence[str] = CUSTOMER_ATTRIBUTES
+) -> DataFrame:
     """Per customer and attribute with several values: the one that is kept, and what differs."""
     values = (
         accounts.where("customer_id IS NOT NULL")
@@ -159,16 +162,11 @@ def customer_conflicts(spark: SparkSession, source: Location) -> DataFrame:
 
 def reconcile_mart(statements: DataFrame, investments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per branch-month, null keys included, how many mart rows it becomes, or why none."""
-
-    def tagged(rows: DataFrame, date: str, is_statement: bool) -> DataFrame:
-        dated = rows.withColumns(financial_period(date))
-        return dated.select(*BRANCH_MONTH, F.lit(is_statement).alias("is_statement"))
-
-    rows = stack([tagged(statements, "date", True), tagged(investments, "investment_date", False)])
-    months = rows.groupBy(*BRANCH_MONTH).agg(
-        F.expr("count_if(is_statement) AS statement_count"),
-        F.expr("count_if(NOT is_statement) AS investment_count"),
-    )
+    months = count_both(
+        statements.withColumns(financial_period("date")),
+        investments.withColumns(financial_period("investment_date")),
+        BRANCH_MONTH,
+    ).toDF(*BRANCH_MONTH, "statement_count", "investment_count")
     outcome = (
         F.when(F.isnull("branch_id"), "no_branch")
         .when(F.expr("statement_count = 0"), "no_statement")

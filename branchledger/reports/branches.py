@@ -18,7 +18,7 @@ from branchledger.tables import COMPLAINTS, FEEDBACK, ROW_ID, STAFF, STATEMENTS,
 
 
 def year_end_comparison(statements: DataFrame, staff: DataFrame) -> DataFrame:
-    """Each branch-year's last deposits and loans, and their growth over the calendar year before."""
+    """Each branch-year's last deposits and loans, and their growth over the year before."""
     rows = in_branch_months(statements, "date")
     rows = rows.select(*BRANCH_YEAR, "date", ROW_ID, "deposits", "loans")
     year_before = Window.partitionBy("branch_id").orderBy("fin_year").rangeBetween(-1, -1)

@@ -35,7 +35,8 @@ def monthly_nps(feedback: DataFrame, rolling_months: int = 3) -> DataFrame:
         "rolling_score": net_promoter_score(**{name: F.sum(name).over(recent) for name in counts}),
     }
     months = responses.groupBy(*BRANCH_MONTH).agg(*named(counts))
-    return months.withColumn("month_number", month_number()).withColumns(scores).drop("month_number")
+    numbered = months.withColumn("month_number", month_number())
+    return numbered.select(*months.columns, *named(scores))
 
 
 def nps_by_branch_month(spark: SparkSession, source: Location) -> DataFrame:

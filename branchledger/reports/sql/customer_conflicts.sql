@@ -1,7 +1,9 @@
 WITH cells AS (
     SELECT
         *,
-        first_value(value) OVER (PARTITION BY customer_id, attribute ORDER BY src_row_id) AS kept_value
+        first_value(value) OVER (
+            PARTITION BY customer_id, attribute ORDER BY src_row_id
+        ) AS kept_value
     FROM tb_customer_account
     UNPIVOT INCLUDE NULLS (
         value FOR attribute IN (branch_id, employee_id, age_level, occupation, income_level)

@@ -130,7 +130,9 @@ def output_path(root: str, name: str, suffix: str = "") -> str:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to overwrite anything but an earlier Spark output, in case the path is a mistake."""
-    names = SharedPath(spark, path).names()
-    foreign = [name for name in names if not name.startswith(("part-", "_", "."))]
+    folder = SharedPath(spark, path)
+    if (folder / "_SUCCESS").exists():
+        return
+    foreign = [name for name in folder.names() if not name.startswith(("part-", "_", "."))]
     if foreign:
         raise FileExistsError(f"will not replace {path}: Spark did not write {foreign[0]}")

@@ -40,6 +40,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpack_files(packed: DataFrame, folder: str) -> DataFrame:
     """Write files that came as rows of a table to a new folder, and read them like `read_files`."""
+    if packed.isEmpty():
+        return packed
     spark = packed.sparkSession
     encoded = packed.select(F.url_encode("file_name").alias("file"), "content")
     encoded.repartition(shuffle_partitions(spark), "file").write.partitionBy("file").text(folder)
@@ -67,7 +69,7 @@ def _parse_lines(files: DataFrame, header: str) -> tuple[DataFrame, DataFrame]:
     schema = ", ".join(f"{name} string" for name in (*fields, "malformed"))
     lines = (
         files.where(F.col("header") == header)
-        .select("file_name", F.expr("array_position(lines, header) AS start"), F.posexplode("lines"))
+        .selectExpr("file_name", "array_position(lines, header) AS start", "posexplode(lines)")
         .where("pos >= start AND col <> ''")
         .selectExpr("file_name", "pos + 1 AS line_no", "col AS text")
         .withColumn("parsed", F.from_csv("text", schema, _LINE_FORMAT))

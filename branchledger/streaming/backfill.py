@@ -49,7 +49,7 @@ def run_with_backfill(
         ]
         await_all(start(job_home, *streams))
 
-    due = {name for folder in waiting.values() for name in folder.names() if "=" in name}
+    due = {name for folder in waiting.values() for name in _instalments_in(folder)}
     for instalment in sorted(due):
         for spec, folder in waiting.items():
             if (folder / instalment).exists():
@@ -68,5 +68,12 @@ def _divide(home: StreamHome, spec: TableSpec, rows: DataFrame) -> SharedPath:
         dealt = rows.withColumn("instalment", (F.rand(0) * INSTALMENTS).cast("int"))
         with root.temporary_folder() as draft:
             dealt.write.partitionBy("instalment").parquet(str(draft))
+            if not _instalments_in(draft):
+                # Without history the job still gets one empty batch, which creates its tables.
+                rows.write.parquet(str(draft / "instalment=0"))
             draft.move_to(waiting)
     return waiting
+
+
+def _instalments_in(folder: SharedPath) -> list[str]:
+    return [name for name in folder.names() if name.startswith("instalment=")]

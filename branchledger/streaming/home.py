@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from branchledger.parallel import SHUFFLE_PARTITIONS, shuffle_partitions
 from branchledger.sources.keyed_table import KeyedTable
 from branchledger.sources.layers import ParquetLayer
-from branchledger.sources.workspace import new_folder
+from branchledger.sources.workspace import is_single_process, new_folder
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -29,17 +30,21 @@ class StreamHome:
     """The folder of one streaming job. Starting the job on the same folder resumes it.
 
     With an `interval` such as "1 minute" the job runs until it is stopped. Without one it takes in
-    what has landed and ends, which suits a scheduler.
+    what has landed and ends, which suits a scheduler. The first start fixes the number of
+    `state_partitions` for good; by default it is the session's number of shuffle partitions.
     """
 
     spark: SparkSession
     root: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     @classmethod
     def new(cls, spark: SparkSession) -> StreamHome:
         """A home in the cluster's shared folder, for a job that will not be resumed later."""
-        return cls(spark, new_folder(spark, "stream"))
+        # Every partition writes state files in every batch, so one process wants just one per core.
+        cores = spark.sparkContext.defaultParallelism if is_single_process(spark) else None
+        return cls(spark, new_folder(spark, "stream"), state_partitions=cores)
 
     @property
     def layer(self) -> ParquetLayer:
@@ -51,23 +56,30 @@ class StreamHome:
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append a stream to a table of `layer`. Spark's file sink does so exactly once."""
-        return self._writer(name, rows).format("parquet").start(self.layer.path(name))
+        writer = rows.writeStream.format("parquet").option("path", self.layer.path(name))
+        return self._start(name, writer)
 
     def for_each_batch(
         self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Call `apply` with each batch's new or changed rows. After a failure, one may come again."""
-        return self._writer(name, rows).outputMode("update").foreachBatch(apply).start()
+        """Call `apply` with each batch's new or changed rows. A failure can repeat a batch."""
+        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(apply))
 
     def keep_current(self, name: str, keys: Sequence[str], aggregate: DataFrame) -> StreamingQuery:
         """Mirror a streaming aggregate in a keyed table. Writing a batch twice does no harm."""
         table = self.keyed_table(name, keys)
         return self.for_each_batch(name, aggregate, lambda changed, _: table.upsert(changed))
 
-    def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.root}/checkpoints/{name}"
-        return rows.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+        # A query copies the session's settings as it starts, and has no option for this one.
+        usual = shuffle_partitions(self.spark)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def add_once(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:

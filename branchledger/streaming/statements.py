@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from branchledger.functions.periods import BRANCH_MONTH, financial_period
 from branchledger.operators.conform import with_types
 from branchledger.operators.joins import plan_tiles, tiled_join
+from branchledger.plans.marts import PAIR_IDS
 from branchledger.plans.risk import with_risk_class
 from branchledger.reports.periods import month_totals
 from branchledger.sources.bank import read_all_raw
@@ -62,9 +63,8 @@ def start_pairing(
     tiles = home.keyed_table(TILES_TABLE, ["branch_id"])
     if not tiles.version():
         tiles.upsert(hot_branches)
-    ids = ["statement_row_id", "investment_row_id"]
-    pairs = tiled_join(*_sides(statements, investments), BRANCH_MONTH, tiles.read(), *ids)
-    shown = [*ids, *BRANCH_MONTH, "cash_balance", "investment_amount", "risk_classification"]
+    pairs = tiled_join(*_sides(statements, investments), BRANCH_MONTH, tiles.read(), *PAIR_IDS)
+    shown = [*PAIR_IDS, *BRANCH_MONTH, "cash_balance", "investment_amount", "risk_classification"]
     return [home.append(PAIRS_TABLE, pairs.select(*shown))]
 
 

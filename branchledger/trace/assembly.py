@@ -37,7 +37,7 @@ def kept_customer_rows(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def employees_in_stored_order(spark: SparkSession, source: Location) -> DataFrame:
-    """The source row of each row of `tb_employee`, in that table's order: ids as text, nulls last."""
+    """The source rows of `tb_employee`, in that table's order: ids as text, nulls last."""
     traced = replace(EMPLOYEE, columns=("employee_id", "branch_id", ROW_ID))
     return entity_table(traced, read_raw(spark, source, STAFF))
 
@@ -78,7 +78,7 @@ def counts_before_branch(spark: SparkSession, source: Location) -> DataFrame:
 def paired_rows(spark: SparkSession, source: Location) -> DataFrame:
     """The statement and the investment behind each row of the performance mart."""
     pairs = marts.performance_pairs(*read_all_typed(spark, source, *marts.PERFORMANCE_INPUTS))
-    return pairs.select("branch_id", "fin_year", "fin_month", "statement_row_id", "investment_row_id")
+    return pairs.select("branch_id", "fin_year", "fin_month", *marts.PAIR_IDS)
 
 
 def repeated_account_counts(spark: SparkSession, source: Location) -> DataFrame:

@@ -56,8 +56,8 @@ def period_totals(spark: SparkSession, source: Location, measure: Measure = DEPO
 
 
 def _figures(spark: SparkSession, source: Location, measure: Measure, *columns: str) -> DataFrame:
-    statements = read_typed(spark, source, STATEMENTS).withColumn("own_value", F.col(measure.column))
-    return with_period_metrics(statements, [measure]).select(*_STATEMENT, *columns)
+    rows = read_typed(spark, source, STATEMENTS).withColumn("own_value", F.col(measure.column))
+    return with_period_metrics(rows, [measure]).select(*_STATEMENT, *columns)
 
 
 def _origins(spark: SparkSession, source: Location, rows_back: int) -> DataFrame:
@@ -69,7 +69,10 @@ def _origins(spark: SparkSession, source: Location, rows_back: int) -> DataFrame
 def interest_balances(spark: SparkSession, source: Location) -> DataFrame:
     """Interest earned and paid, and the net income, which despite its name is interest alone."""
     return read_typed(spark, source, STATEMENTS).select(
-        *_STATEMENT, "interest_income", "interest_expense", net_interest_income().alias("net_income")
+        *_STATEMENT,
+        "interest_income",
+        "interest_expense",
+        net_interest_income().alias("net_income"),
     )
 
 
@@ -91,7 +94,7 @@ def margin_rounding(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def lending_ratios(spark: SparkSession, source: Location) -> DataFrame:
-    """The loan-to-deposit ratio beside the statement's own amounts and the month's, which it uses."""
+    """The loan-to-deposit ratio beside the statement's own amounts and those of its month."""
     return with_statement_kpis(read_typed(spark, source, STATEMENTS)).select(
         *_STATEMENT,
         "loans",

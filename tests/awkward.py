@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 
 from branchledger import tables
 from branchledger.tables import TableSpec
+from tests.builders import records
 
 ODD_DATES = [None, "", "n/a", "31-02-23", "1-1-2023", "01-01-23 ", "01-01-69", "31-12-68"]
 ODD_MONEY = [None, "NaN", "nan", "0", "-0.0", " 12.50 ", "+7", "125E-2", ".5", "3."]
@@ -103,7 +104,7 @@ def _statement(dice: Dice) -> dict:
     amounts = {name: dice.money() for name in tables.STATEMENTS.money}
     amounts["net_profit"] = dice.money(-5000)
     amounts["asset"] = dice.mostly(amounts["asset"], [amounts["cash_balance"]])
-    return amounts | {"branch_id": dice.key("B", 14), "date": dice.day(), "loaded_at": dice.moment()}
+    return dict(amounts, branch_id=dice.key("B", 14), date=dice.day(), loaded_at=dice.moment())
 
 
 def _investment(dice: Dice) -> dict:
@@ -183,5 +184,5 @@ def awkward_rows(seed: int = 1) -> dict[TableSpec, list[dict]]:
         tables.FEEDBACK: dice.table(200, _response),
         tables.COMPLAINTS: dice.table(200, _complaint),
         tables.CALENDAR: [{"date": day, "is_weekend": day.weekday() > 4} for day in days],
-        tables.ROSTER_FILES: [{"file_name": name, "content": text} for name, text in ROSTER.items()],
+        tables.ROSTER_FILES: records("file_name content", *ROSTER.items()),
     }

@@ -7,6 +7,7 @@ import pytest
 from branchledger import cli
 from branchledger.jobs.deliveries import open_transactions
 from branchledger.jobs.risk_increments import open_monthly_risk
+from branchledger.sources.bank import read_all_raw
 from branchledger.sources.jdbc import JdbcLayer, embedded_database
 from branchledger.sources.layers import open_layer
 from branchledger.tables import COMPLAINTS, DAILY_TABLES, STAMP
@@ -29,9 +30,9 @@ def test_a_refresh_from_a_database_through_parquet_to_the_catalog(
 ):
     database = embedded_database(spark)
     monkeypatch.setenv("BRANCHLEDGER_DB_URL", database.url)
-    for spec in DAILY_TABLES:
+    for spec, rows in read_all_raw(spark, bronze, *DAILY_TABLES).items():
         name = "Grievances" if spec is COMPLAINTS else spec.name
-        JdbcLayer(spark, database, "bronze").replace(name, open_layer(spark, bronze).read(spec.name))
+        JdbcLayer(spark, database, "bronze").replace(name, rows)
     settings = tmp_path / "warehouse.args"
     settings.write_text(
         f"--bronze=database:bronze\n--silver={tmp_path}/silver\n--gold=catalog:published\n"
@@ -53,8 +54,8 @@ def test_a_refresh_from_a_database_through_parquet_to_the_catalog(
 def test_refused_input_has_its_own_exit_status(run, tmp_path, caplog):
     # The damaged value is made up for the test.
     write_bank(tmp_path / "bronze", {COMPLAINTS: [{"resolution_time": "soon"}]})
-    places = [f"--{name}={tmp_path / name}" for name in "bronze silver gold exports journal".split()]
-    assert run("refresh", *places) == cli.INPUT_REFUSED
+    places = ["bronze", "silver", "gold", "exports", "journal"]
+    assert run("refresh", *(f"--{name}={tmp_path / name}" for name in places)) == cli.INPUT_REFUSED
     assert "tb_complaint has bad numbers in 1 rows (resolution_time: 1)" in caplog.text
 
 
@@ -76,7 +77,7 @@ def test_the_loads_beside_the_refresh(spark, run, bronze, tmp_path):
     run(f"stream silver-transactions --source {bronze} --home {tmp_path}/stream")
 
     results = [
-        *open_layer(spark, tmp_path / "out").read_all(["tb_feedback", "customer", "roster"]).values(),
+        *map(open_layer(spark, tmp_path / "out").read, ["tb_feedback", "customer", "roster"]),
         open_transactions(spark, f"{tmp_path}/merged").read(),
         open_monthly_risk(spark, f"{tmp_path}/risk").read(),
         open_layer(spark, tmp_path / "stream/tables").read("tb_customer_transaction"),

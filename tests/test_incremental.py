@@ -34,7 +34,12 @@ def test_upserts_replace_whole_rows_and_survive_compaction(spark, table, monkeyp
     for change in ("('a', 2), ('b', 2)", "('a', 3)", "(NULL, NULL)", "('b', 5)"):
         table.upsert(rows(spark, change))
 
-    expected = [("kept", 1, "kept"), (None, None, "updated"), ("a", 3, "updated"), ("b", 5, "inserted")]
+    expected = [
+        ("kept", 1, "kept"),
+        (None, None, "updated"),
+        ("a", 3, "updated"),
+        ("b", 5, "inserted"),
+    ]
     assert_rows(table.read_with_actions(since=1), expected)
     assert_rows(table.read(), [row[:2] for row in expected])
     assert_rows(table.read(version=1), [("kept", 1), (None, 1), ("a", 1)])
@@ -62,7 +67,11 @@ def test_a_table_keeps_its_schema_and_must_exist_to_be_read(spark, table):
 
 def test_only_newer_rows_win_and_a_repeated_delivery_changes_nothing(spark, tmp_path):
     columns = "src_row_id transaction_id amount loaded_at"
-    history = [(1, "corrected", "1", TUESDAY), (2, "stale", "2", TUESDAY), (3, "tied", "3", TUESDAY)]
+    history = [
+        (1, "corrected", "1", TUESDAY),
+        (2, "stale", "2", TUESDAY),
+        (3, "tied", "3", TUESDAY),
+    ]
     delivery = [
         (7, "corrected", None, TUESDAY),
         (8, "stale", "20", MONDAY),

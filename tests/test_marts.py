@@ -22,7 +22,8 @@ def statements(spark):
     return typed(
         spark,
         STATEMENTS,
-        "branch_id date deposits loans interest_income interest_expense net_profit asset cash_balance",
+        "branch_id date deposits loans interest_income interest_expense net_profit asset "
+        "cash_balance",
         "B_1 31-01-23 100  50 10 4 5 220 20".split(),
         "B_1 15-02-23 200 100 20 5 7 150 30".split(),
         "B_1 28-02-23  50 100  8 2 3  40 40".split(),
@@ -49,9 +50,9 @@ def accounts(spark):
 
 
 def test_period_figures_go_by_row_and_cross_branches(statements):
-    figures = ["current_month_deposits", "current_year_deposits", "pre_month_deposits", "net_profit"]
+    deposits = ["current_month_deposits", "current_year_deposits", "pre_month_deposits"]
     assert_rows(
-        with_period_metrics(statements).select(ROW_ID, *figures),
+        with_period_metrics(statements).select(ROW_ID, *deposits, "net_profit"),
         [
             (1, 100.0, 100.0, None, 5.0),
             (2, 250.0, 350.0, 100.0, 15.0),
@@ -72,13 +73,14 @@ def test_ratios(statements, add_ratios):
 
 def test_the_margin_is_rounded_in_binary_with_ties_to_even(spark):
     rows = [(income, "0", "0") for income in ("0.125", "0.375", "0.575", "-0.125")]
-    margins = with_ratios(typed(spark, STATEMENTS, "interest_income interest_expense cash_balance", *rows))
-    assert_rows(margins.select("net_interest_margin"), [[0.12], [0.38], [0.57], [-0.12]])
+    statements = typed(spark, STATEMENTS, "interest_income interest_expense cash_balance", *rows)
+    margins = with_ratios(statements).select("net_interest_margin")
+    assert_rows(margins, [[0.12], [0.38], [0.57], [-0.12]])
 
 
 def test_the_previous_year_is_that_of_the_row_twelve_back(spark):
     years = [("B_1", 22, "10"), ("B_1", 23, "20"), ("B_2", 22, "1")]
-    rows = [(b, f"28-{month}-{year}", amount) for b, year, amount in years for month in range(1, 13)]
+    rows = [(b, f"28-{m}-{year}", amount) for b, year, amount in years for m in range(1, 13)]
     figures = with_period_metrics(typed(spark, STATEMENTS, "branch_id date deposits", *rows))
     assert_rows(
         figures.where("fin_month = 12").select(ROW_ID, "pre_year_deposits", "total_deposit"),

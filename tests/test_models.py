@@ -18,7 +18,7 @@ from tests.builders import records, typed, write_bank
 from tests.compare import assert_rows, rows_of
 
 
-def test_segments_are_compact_and_the_stored_model_repeats_them(spark, larger_sample_bank, tmp_path):
+def test_segments_are_compact_and_can_be_assigned_again(spark, larger_sample_bank, tmp_path):
     result = segments.customer_segments(spark, larger_sample_bank, str(tmp_path))
     age, income, segment = np.array(rows_of(result, "age", "income", "segment")).T
     points = np.column_stack([age, np.log(np.maximum(income, 1000))])
@@ -48,7 +48,7 @@ def test_few_different_customers_get_a_segment_each(spark, tmp_path, people, seg
     assert len(set(assigned)) == segment_count
 
 
-def test_closure_scores_rank_held_out_accounts_and_can_be_reused(spark, larger_sample_bank, tmp_path):
+def test_closure_scores_rank_held_out_and_new_accounts(spark, larger_sample_bank, tmp_path):
     result = closure.account_closure_model(spark, larger_sample_bank, str(tmp_path)).toPandas()
     held_out = result[result.held_out]
     closed = held_out.closure_score[held_out.is_closed].to_numpy()
@@ -82,7 +82,8 @@ def test_rating_effects_equal_a_direct_least_squares_fit(spark, awkward_bank):
 
     fit = (len(nps), float(1 - squared_error / nps.var() / len(nps)))
     terms = zip(["intercept", *RATING_TOPICS], coefficients.tolist())
-    assert_rows(recommendation.rating_effects(spark, awkward_bank), [(*term, *fit) for term in terms])
+    expected = [(*term, *fit) for term in terms]
+    assert_rows(recommendation.rating_effects(spark, awkward_bank), expected)
 
 
 def test_rating_effects_without_a_unique_solution(spark):

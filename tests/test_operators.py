@@ -29,12 +29,6 @@ def test_null_keys_match_in_a_join_but_not_in_a_lookup(spark):
     assert_rows(joins.look_up(rows, names, ["key"]), [("a", "A"), (None, None), ("b", None)])
 
 
-def test_a_group_of_nulls_totals_zero_and_a_null_group_nothing(spark):
-    rows = table(spark, key=["a", "a", "b", None], value=[1, 2, None, 4])
-    totals = joins.with_group_totals(rows, ["key"], {"total": "value"})
-    assert_rows(totals, [("a", 1, 3), ("a", 2, 3), ("b", None, 0), (None, 4, None)])
-
-
 def test_tiles_yield_each_pair_once_even_beyond_the_bound_on_hot_keys(spark, monkeypatch):
     monkeypatch.setattr(joins, "PAIRS_PER_TILE", 100)
     monkeypatch.setattr(joins, "MAX_TILED_KEYS", 2)

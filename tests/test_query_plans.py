@@ -45,8 +45,11 @@ def test_no_single_task_cross_join_or_python_step(spark, sample_bank, configure,
     assert not re.findall("SinglePartition|Cartesian|NestedLoop|Python|InPandas", plan)
 
 
-def test_all_period_figures_share_one_shuffle_and_one_sort(spark, larger_sample_bank):
-    plan = plan_of(statements.statement_kpis(spark, larger_sample_bank))
+@pytest.mark.parametrize(
+    "query", [statements.statement_kpis, risk.risk_scored, transactions.account_running_total]
+)
+def test_all_windows_share_one_scan_shuffle_and_sort(spark, larger_sample_bank, query):
+    plan = plan_of(query(spark, larger_sample_bank))
     assert (plan.count("Exchange "), plan.count("Sort ["), plan.count("FileScan")) == (1, 1, 1)
 
 
@@ -77,12 +80,11 @@ def test_a_lookup_against_an_aggregate_splits_a_hot_key(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    investments = spark.range(0, 50_000, numPartitions=8).selectExpr(
-        "if(id < 1000, string(id), 'B_1') AS branch_id",
-        "date_add(DATE '2023-01-01', int(id % 9)) AS investment_date",
-        "double(id) AS investment_amount",
-        "id % 100 AS risk_weight_percent",
+    rows = spark.range(0, 50_000, numPartitions=8).selectExpr(
+        "id AS src_row_id",
+        "if(id < 1000, string(id), 'C_1') AS customer_id",
+        "string(id % 9) AS branch_id",
     )
-    scored = risk.with_risk_scores(investments)
-    scored.collect()
-    assert "skew=true" in plan_of(scored)
+    at_home = accounts.with_home_branch(rows, rows)
+    at_home.collect()
+    assert "skew=true" in plan_of(at_home)

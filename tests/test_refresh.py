@@ -36,8 +36,8 @@ class UnreliableLayer(ParquetLayer):
 
 
 def warehouse_in(spark, folder: Path, **changes) -> Warehouse:
-    places = {name: str(folder / name) for name in ("bronze", "silver", "gold", "exports", "journal")}
-    return Warehouse.open(spark, **places | changes)
+    places = ["bronze", "silver", "gold", "exports", "journal"]
+    return Warehouse.open(spark, **{name: str(folder / name) for name in places} | changes)
 
 
 def files_in(folder: Path) -> set[Path]:

@@ -56,7 +56,7 @@ def test_the_backlog_includes_complaints_from_before_the_calendar(spark):
 
 
 def test_dormancy_looks_at_exactly_twelve_months(spark):
-    last_used = {"day before": "31-1-23", "first day": "1-2-23", "last": "31-1-24", "after": "1-2-24"}
+    last_used = {"before": "31-1-23", "first": "1-2-23", "last": "31-1-24", "after": "1-2-24"}
     opened = [(name, "31-1-23") for name in last_used] + [("too young", "1-2-23")]
     dormant = accounts.find_dormant(
         typed(spark, ACCOUNTS, "account_id account_open_date", *opened),
@@ -65,7 +65,7 @@ def test_dormancy_looks_at_exactly_twelve_months(spark):
     )
     assert_rows(
         dormant.select("account_id", "last_transaction_date"),
-        [("day before", date(2023, 1, 31)), ("after", None)],
+        [("before", date(2023, 1, 31)), ("after", None)],
     )
 
 
@@ -85,7 +85,8 @@ def test_history_has_a_version_for_each_real_change(spark):
 
 def test_employees_with_equally_many_customers_share_a_rank(spark):
     staff = typed(spark, STAFF, "employee_id", *"abcd")
-    advised = typed(spark, ACCOUNTS, "employee_id account_id customer_id", "a1x", "a2y", "b3x", "c4z")
+    holdings = [("a", "A_1", "C_1"), ("a", "A_2", "C_2"), ("b", "A_3", "C_1"), ("c", "A_4", "C_3")]
+    advised = typed(spark, ACCOUNTS, "employee_id account_id customer_id", *holdings)
     assert_rows(
         accounts.portfolios(staff, advised).select("employee_id", "total_balance", "branch_rank"),
         [("a", 200.0, 1), ("b", 100.0, 2), ("c", 100.0, 2), ("d", 0.0, 4)],

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from branchledger.functions.amounts import or_zero
-from branchledger.operators.slices import SlicedTable, with_row_number
+from branchledger.operators.slices import SlicedTable, with_group_totals, with_row_number
 from tests.builders import from_arrow
 from tests.compare import assert_rows, rows_of
 
@@ -65,6 +65,12 @@ def test_results_equal_plain_windows(spark, fine_grained, size, hot_share, hot_o
     assert_rows(sliced, rows_of(plain))
 
 
+def test_a_group_of_nulls_totals_zero_and_a_null_group_nothing(spark):
+    rows = spark.sql("VALUES (1, 'a', 1), (2, 'a', 2), (3, 'b', NULL), (4, NULL, 4) t(id, key, n)")
+    totals = with_group_totals(rows, ["key"], "id", {"total": F.col("n")})
+    assert_rows(totals.drop("id"), [("a", 1, 3), ("a", 2, 3), ("b", None, 0), (None, 4, None)])
+
+
 def test_a_filter_may_empty_whole_slices(spark, fine_grained):
     table = SlicedTable.cut(spark.range(800), [], ["id"]).where(F.col("id").isin(3, 5, 790))
     result = table.with_running_totals({"count": F.lit(1)}).with_next({"next": F.col("id")}).rows()

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from branchledger.jobs.database import copy_query
 from branchledger.jobs.roster import SET_ASIDE_TABLE, load_roster
@@ -65,6 +66,19 @@ def test_the_database_evaluates_a_query_and_is_read_in_ranges(spark):
     assert_rows(target.read("summary"), [(7, run_time)])
 
 
+def test_rows_doubled_by_a_retried_task_do_not_stay(spark, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_twice_once(writer):
+        monkeypatch.setattr(DataFrameWriter, "save", save)
+        save(writer)
+        save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
+    layer = JdbcLayer(spark, embedded_database(spark), "raw")
+    assert_rows(layer.store("numbers", spark.range(3)), [[0], [1], [2]])
+
+
 def test_credentials_stay_out_of_logs():
     # These credentials are made up for the test.
     database = Database("jdbc:example://host/db?password=made-up", {"password": "made-up"})

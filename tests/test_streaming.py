@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from branchledger.jobs.deliveries import QUARANTINE_TABLE
+from branchledger.plans.marts import PAIR_IDS
 from branchledger.sources.keyed_table import KeyedTable
 from branchledger.streaming import accounts, backfill, statements, transactions
 from branchledger.streaming.home import StreamHome, read_landing
@@ -41,7 +42,8 @@ def land(home: StreamHome, spec, columns: str, *rows) -> None:
 def test_an_older_record_that_arrives_later_is_ignored(spark, home, history):
     accounts.stream_account_upsert(spark, history, home)
     columns = "src_row_id account_id status record_modifed_datetime"
-    land(home, ACCOUNTS, columns, (2, "A_1", "Frozen", datetime(2019, 1, 1)), (3, "A_2", None, None))
+    older, undated = (2, "A_1", "Frozen", datetime(2019, 1, 1)), (3, "A_2", None, None)
+    land(home, ACCOUNTS, columns, older, undated)
     current = accounts.stream_account_upsert(spark, history, home)
     assert_rows(current.select("account_id", "status"), [("A_1", "Active"), ("A_2", None)])
 
@@ -88,7 +90,12 @@ def test_a_pair_forms_whichever_side_arrives_last(spark, home, history):
     land(home, STATEMENTS, "src_row_id date", (2, "1-1-23"), (3, "1-6-23"))
     land(home, INVESTMENTS, "src_row_id", [2])
     pairs = statements.stream_statement_risk_pairs(spark, history, home)
-    assert_rows(pairs.select("statement_row_id", "investment_row_id"), [(1, 1), (1, 2), (2, 1), (2, 2)])
+    assert_rows(pairs.select(*PAIR_IDS), [(1, 1), (1, 2), (2, 1), (2, 2)])
+
+
+def test_a_job_without_history_starts_with_empty_tables(spark, home, tmp_path):
+    nothing = write_bank(tmp_path / "history", {ACCOUNTS: []})
+    assert_rows(accounts.stream_branch_account_counts(spark, nothing, home), [])
 
 
 def test_a_running_job_is_current_after_each_batch(spark, tmp_path):
