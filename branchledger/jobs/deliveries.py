@@ -12,7 +12,7 @@ from branchledger.parallel import run_together
 from branchledger.sources.bank import read_raw
 from branchledger.sources.keyed_table import KeyedTable
 from branchledger.sources.layers import Layer, Location, ParquetLayer, open_layer, target_layer
-from branchledger.sources.workspace import materialize, new_folder
+from branchledger.sources.workspace import materialize, new_folder, staging
 from branchledger.tables import DELIVERY, LOADED_AT, ROW_ID, TRANSACTIONS
 
 ACCEPTED_TABLE = "accepted_transactions"
@@ -65,11 +65,19 @@ def merge_transactions(table: KeyedTable, typed: DataFrame) -> None:
     Only three columns of the stored table are read, and only the winning rows are written.
     """
     newest = last_per_key(typed.where("transaction_id IS NOT NULL"), TRANSACTION_KEY, RECENCY)
-    if table.version():
-        stored = table.read().select(*TRANSACTION_KEY, F.struct(*RECENCY).alias("stored"))
-        is_newer = F.isnull("stored") | (F.struct(*RECENCY) > F.col("stored"))
-        newest = newest.join(stored, TRANSACTION_KEY, "left").where(is_newer).select(*typed.columns)
-    table.upsert(newest)
+    with staging(typed.sparkSession) as stage:
+        table.upsert(_newer_than_stored(table, stage(newest)) if table.version() else newest)
+
+
+def _newer_than_stored(table: KeyedTable, offered: DataFrame) -> DataFrame:
+    recency = F.struct(*RECENCY)
+    rivals = table.read_matching(offered.select(*TRANSACTION_KEY, *RECENCY))
+    rivals = rivals.select(*TRANSACTION_KEY, recency.alias("rival"))
+    return (
+        offered.join(rivals, TRANSACTION_KEY, "left")
+        .where(F.isnull("rival") | (recency > F.col("rival")))
+        .select(*offered.columns)
+    )
 
 
 def unmergeable_rows(raw: DataFrame) -> DataFrame:

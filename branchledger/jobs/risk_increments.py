@@ -45,7 +45,7 @@ def load_new_investments(
     # Rows that arrive from here on wait for the next load.
     new = new.where(F.col(LOADED_AT) <= F.lit(newest).cast("timestamp_ntz"))
     sums = investment_sums(in_branch_months(new, "investment_date"))
-    table.upsert(with_risk_weighted_asset(table.plus_stored(sums)), {"loaded_through": newest})
+    table.add(sums, {"loaded_through": newest}, derive=with_risk_weighted_asset)
 
 
 def risk_incremental_refresh(

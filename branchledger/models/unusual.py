@@ -8,28 +8,30 @@ measured against, so an extreme one cannot make itself look normal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from branchledger.functions.amounts import named, or_zero, to_cents, total
+from branchledger.functions.amounts import named, or_zero, to_cents
 from branchledger.functions.banking import tidy_label
 from branchledger.operators.joins import look_up, null_safe_join
-from branchledger.operators.slices import with_row_number
+from branchledger.operators.slices import SlicedTable, with_row_number
 from branchledger.plans.entities import customer_details
 from branchledger.sources.bank import read_all_typed
-from branchledger.sources.layers import Location
-from branchledger.sources.workspace import materialize
+from branchledger.sources.layers import Location, target_layer
+from branchledger.sources.workspace import materialize, staging
 from branchledger.tables import ACCOUNTS, ROW_ID, TRANSACTIONS
 
+SCORES_TABLE = "tb_unusual_transaction"
+PEER_LEVELS = ("age_level", "income_level")
 # The peer group counts for as much as this many of the account's own transactions.
 PEER_WEIGHT = 5
 # Sizes are logarithms. Even an account whose amounts never vary is allowed about 10%.
 MIN_VARIANCE = 0.01
+# Channels are hashed to this many routes, which bounds a habit however many labels there are.
+ROUTES = 1024
 
-_CELL = ["account_id", "customer_id", "kind", "route"]
-_SCOPES = {"own": ["account_id", "kind"], "peer": ["age_level", "income_level", "kind"]}
-# What a single transaction adds to each of the sums that make up a habit.
-_CONTRIBUTIONS = {
+# A habit is made of sums. These are what one transaction adds to each.
+_TERMS = {
     "rows": "1",
     "sizes": "int(size IS NOT NULL)",
     "sum": "coalesce(size, 0)",
@@ -37,46 +39,68 @@ _CONTRIBUTIONS = {
 }
 
 
-def learn_habits(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """For every account, customer, type and channel seen, the account's and the peers' sums."""
-    levels = ["age_level", "income_level"]
-    sums = {name: total(F.expr(sql)) for name, sql in _CONTRIBUTIONS.items()}
-    cells = _described(transactions).groupBy(*_CELL).agg(*named(sums))
-    cells = look_up(cells, customer_details(accounts, *levels), ["customer_id"])
-    cells = materialize(cells.withColumns({name: _label(name) for name in levels}))
+def with_habits(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the `own_*` and `peer_*` sums over the other transactions of the row's type."""
+    described = transactions.withColumns(
+        {
+            "kind": tidy_label("transaction_type"),
+            "route": F.pmod(F.hash(tidy_label("channel")), ROUTES),
+            "size": F.log1p(F.abs("amount")),
+        }
+    )
+    levels = {name: tidy_label(name) for name in PEER_LEVELS}
+    customers = materialize(customer_details(accounts, *PEER_LEVELS).withColumns(levels))
+    rows = look_up(_with_own_sums(described), customers, ["customer_id"])
+    rows = null_safe_join(rows, _peer_sums(described, customers), [*PEER_LEVELS, "kind", "route"])
+
+    others = {}
+    for name, term in (_TERMS | {"route_rows": "1"}).items():
+        others[f"own_{name}"] = F.expr(f"if(account_id IS NULL, 0, own_{name} - {term})")
+        others[f"peer_{name}"] = F.expr(f"peer_{name} - {term}")
+    return rows.withColumns(others)
+
+
+def _with_own_sums(described: DataFrame) -> DataFrame:
+    return (
+        SlicedTable.cut(described, ["account_id", "kind"], ["route", ROW_ID])
+        .with_totals({f"own_{name}": F.expr(term) for name, term in _TERMS.items()})
+        .with_totals({"own_route_rows": F.lit(1)}, per=["route"])
+        .rows()
+    )
+
 
-    habits = cells
-    for scope, keys in _SCOPES.items():
-        overall = cells.groupBy(*keys).agg(*(F.sum(name).alias(f"{scope}_{name}") for name in sums))
-        by_route = cells.groupBy(*keys, "route").agg(F.sum("rows").alias(f"{scope}_route_rows"))
-        habits = look_up(look_up(habits, overall, keys), by_route, [*keys, "route"])
-    return habits.drop(*sums, *levels)
+def _peer_sums(described: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per peer group, type and route."""
+    by_customer = described.groupBy("customer_id", "kind", "route").agg(
+        *(F.expr(f"sum({term}) AS {name}") for name, term in _TERMS.items())
+    )
+    all_routes = Window.partitionBy(*PEER_LEVELS, "kind")
+    sums = {f"peer_{name}": F.sum(F.sum(name)).over(all_routes) for name in _TERMS}
+    return (
+        look_up(by_customer, customers, ["customer_id"])
+        .groupBy(*PEER_LEVELS, "kind", "route")
+        .agg(*named(sums), F.sum("rows").alias("peer_route_rows"))
+    )
 
 
-def score_transactions(transactions: DataFrame, habits: DataFrame) -> DataFrame:
-    """Score the transactions that `habits` were learnt from.
+def score_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Give every transaction a `score`, the surprise at it as a negative log-likelihood.
 
-    `size_deviation` is in standard deviations from `usual_amount`, and `channel_share` is how often
-    the account uses this channel. `score` is the surprise at both: a negative log-likelihood.
+    Its two sources are shown too: `size_deviation`, in standard deviations from `usual_amount`,
+    and `channel_share`, how often the account uses this channel.
     """
-    rows = null_safe_join(_described(transactions), habits, _CELL)
-    without_this_row = {
-        f"{scope}_{name}": or_zero(F.expr(f"{scope}_{name} - {sql}"))
-        for scope in _SCOPES
-        for name, sql in (_CONTRIBUTIONS | {"route_rows": "1"}).items()
-    }
 
-    def blend(own_sum: str, own_count: str, peer_value: str) -> Column:
-        return F.expr(f"({own_sum} + {PEER_WEIGHT} * {peer_value}) / ({own_count} + {PEER_WEIGHT})")
+    def blend(own_sum: str, own_count: str, prior: str) -> Column:
+        return F.expr(f"({own_sum} + {PEER_WEIGHT} * {prior}) / ({own_count} + {PEER_WEIGHT})")
 
     def spread(scope: str, centre: str) -> str:
         return f"{scope}_squares - 2 * {centre} * {scope}_sum + {scope}_sizes * {centre} * {centre}"
 
     peer_share = "(peer_route_rows + 1) / (peer_rows + 1)"
     measured = (
-        rows.withColumns(without_this_row)
+        with_habits(transactions, accounts)
         .withColumn("peer_size", F.expr("coalesce(try_divide(peer_sum, peer_sizes), size)"))
-        .withColumn("peer_variance", blend(spread("peer", "peer_size"), "peer_sizes", "1"))
+        .withColumn("peer_variance", blend(spread("peer", "peer_size"), "peer_sizes", prior="1"))
         .withColumn("usual_size", blend("own_sum", "own_sizes", "peer_size"))
         .withColumn("variance", blend(spread("own", "usual_size"), "own_sizes", "peer_variance"))
         .withColumn("channel_share", blend("own_route_rows", "own_rows", peer_share))
@@ -99,24 +123,16 @@ def score_transactions(transactions: DataFrame, habits: DataFrame) -> DataFrame:
 
 
 def rank_by_score(scored: DataFrame) -> DataFrame:
-    """Add `unusual_rank`, from 1 for the highest score. Of equal scores, the earlier row leads."""
+    """Add `unusual_rank` to stored scores, from 1 for the highest. Ties go to the earlier row."""
     # Rounding keeps the last bits of a floating-point sum from deciding between equal scores.
-    keyed = materialize(scored.withColumn("_descending", -F.round("score", 9)))
+    keyed = scored.withColumn("_descending", F.expr("-bigint(rint(score * 1e9))"))
     return with_row_number(keyed, ["_descending", ROW_ID], "unusual_rank", 1).drop("_descending")
 
 
-def _label(name: str) -> Column:
-    return F.coalesce(tidy_label(name), F.lit(""))
-
-
-def _described(transactions: DataFrame) -> DataFrame:
-    size = F.log1p(F.abs("amount"))
-    return transactions.withColumns(
-        {"kind": _label("transaction_type"), "route": _label("channel"), "size": size}
-    )
-
-
-def unusual_transaction_scores(spark: SparkSession, source: Location) -> DataFrame:
-    """Every transaction with its score, the reasons for it, and its place in the queue to check."""
-    transactions, accounts = read_all_typed(spark, source, TRANSACTIONS, ACCOUNTS)
-    return rank_by_score(score_transactions(transactions, learn_habits(transactions, accounts)))
+def unusual_transaction_scores(
+    spark: SparkSession, source: Location, gold: Location | None = None
+) -> DataFrame:
+    """Rebuild `tb_unusual_transaction`: every transaction's score and place in the queue."""
+    scored = score_transactions(*read_all_typed(spark, source, TRANSACTIONS, ACCOUNTS))
+    with staging(spark) as stage:
+        return target_layer(spark, gold, "gold").store(SCORES_TABLE, rank_by_score(stage(scored)))

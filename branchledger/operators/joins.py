@@ -65,7 +65,8 @@ def plan_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """Find the hot keys of a many-to-many join, and into how many parts to deal each side's rows.
 
     Adaptive execution judges a join by its input, so it misses keys whose rows are few enough on
-    either side but multiply. Here a key is hot by its output.
+    either side but multiply. Here a key is hot by its output, or, if it has no partner, by its
+    input.
     """
 
     def parts(own: str, other: str) -> str:
@@ -75,6 +76,7 @@ def plan_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     pairs = F.expr("double(left_rows) * right_rows")
     tiles = (
         count_both(left, right, keys)
+        .withColumns({name: F.greatest(name, F.lit(1)) for name in ("left_rows", "right_rows")})
         .where(pairs > PAIRS_PER_TILE)
         .orderBy(pairs.desc())
         .limit(MAX_TILED_KEYS)

@@ -37,6 +37,10 @@ class SharedPath:
         entries = self._file_system().listStatus(self._path())
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of this file, or of everything in this folder."""
+        return self._file_system().getContentSummary(self._path()).getLength()
+
     def make_folder(self) -> None:
         self._file_system().mkdirs(self._path())
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -14,8 +15,22 @@ from branchledger.operators.dedup import last_per_key
 from branchledger.operators.joins import null_safe_join, stack
 from branchledger.sources.files import SharedPath
 from branchledger.sources.journal import Journal
+from branchledger.sources.workspace import staging
 
+# So many changes are combined into one. The snapshot, which can be vast, is only rewritten to take
+# them in once they have reached this share of its size.
 MAX_PENDING_CHANGES = 16
+SNAPSHOT_REWRITE_SHARE = 0.1
+
+
+@dataclass(frozen=True)
+class _Version:
+    """A journal entry: the folders that make up the table, oldest change first."""
+
+    schema: str
+    snapshot: str
+    changes: list[str] = field(default_factory=list)
+    progress: dict[str, Any] = field(default_factory=dict)
 
 
 class KeyedTable:
@@ -39,29 +54,34 @@ class KeyedTable:
 
     def progress(self) -> dict[str, Any]:
         """What the writer last recorded about how far it has come."""
-        return self._journal.read(self.version()).get("progress", {})
+        return self._at(number).progress if (number := self.version()) else {}
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
-        state = self._state(self.version() if version is None else version)
-        snapshot = self._read_folder(state["snapshot"], state)
-        if not state["changes"]:
+        state = self._at(self.version() if version is None else version)
+        snapshot = self._newest(state.schema, [state.snapshot])
+        if not state.changes:
             return snapshot
-        changed = self._newest(state["changes"], state)
+        changed = self._newest(state.schema, state.changes)
         return stack([null_safe_join(snapshot, changed, self.keys, "left_anti"), changed])
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of `rows`."""
-        return null_safe_join(self.read(), rows.select(*self.keys), self.keys, "left_semi")
+        """The stored rows that have the key of one of `rows`, with the same columns.
+
+        If `rows` is a small stored table, this one is only scanned and not shuffled.
+        """
+        state = self._at(self.version())
+        history = self._history(state.schema, [state.snapshot, *state.changes])
+        matching = null_safe_join(history, rows.select(*self.keys), self.keys, "left_semi")
+        return self._last_written(matching.select(*rows.columns, "_written"))
 
     def read_with_actions(self, since: int) -> DataFrame:
         """The table with each row's `action` since a version: inserted, updated or kept."""
-        version = self.version()
-        if since in (0, version):
-            return self.read().withColumn("action", F.lit("kept" if since else "inserted"))
-        states = [self._state(number) for number in range(since + 1, version + 1)]
-        folders = [state["changes"][-1] for state in states if state["changes"]]
-        before, changed = self.read(since), self._newest(folders, states[-1])
+        before = self.read(since)
+        states = [self._at(number) for number in range(since + 1, self.version() + 1)]
+        if not states:
+            return before.withColumn("action", F.lit("kept"))
+        changed = self._newest(states[-1].schema, [state.changes[-1] for state in states])
         kept = null_safe_join(before, changed, self.keys, "left_anti")
         known = before.select(*self.keys, F.lit("updated").alias("action"))
         merged = null_safe_join(changed, known, self.keys, "left").fillna({"action": "inserted"})
@@ -69,55 +89,67 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Insert or replace `rows`, one per key. The first upsert creates the table."""
-        version = self.version()
-        if version == 0:
-            schema = rows.schema.toNullable().toDDL()
-            state = {"schema": schema, "snapshot": self._write_folder(rows), "changes": []}
+        number, schema = self.version(), rows.schema.toNullable().toDDL()
+        if number == 0:
+            state = _Version(schema, self._write(rows))
         else:
-            state = self._state(version)
-            self._require_schema(rows, state)
-            if len(state["changes"]) >= MAX_PENDING_CHANGES:
-                state |= {"snapshot": self._write_folder(self.read(version)), "changes": []}
-            state["changes"].append(self._write_folder(rows))
+            state = self._at(number)
+            if schema != state.schema:
+                raise ValueError(f"cannot merge ({schema}) into a table of ({state.schema})")
+            state = self._compacted(state, number)
+            state = replace(state, changes=[*state.changes, self._write(rows)])
         if progress is not None:
-            state["progress"] = dict(progress)
-        self._journal.write(version + 1, state)
-
-    def plus_stored(self, increments: DataFrame) -> DataFrame:
-        """Sums and counts, one row per key, with the stored figures of the same keys added."""
-        if self.version() == 0:
-            return increments
-        figures = [name for name in increments.columns if name not in self.keys]
-        both = stack([increments, self.read_matching(increments).select(*increments.columns)])
-        return both.groupBy(*self.keys).agg(*(total(name).alias(name) for name in figures))
+            state = replace(state, progress=dict(progress))
+        self._journal.write(number + 1, asdict(state))
+
+    def add(
+        self,
+        increments: DataFrame,
+        progress: Mapping[str, Any],
+        derive: Callable[[DataFrame], DataFrame] = lambda sums: sums,
+    ) -> None:
+        """Add sums and counts to those stored. `derive` adds the columns that follow from them."""
+        sums = [total(name).alias(name) for name in increments.columns if name not in self.keys]
+        with staging(self._spark) as stage:
+            if self.version():
+                increments = stage(increments)
+                increments = stack([increments, self.read_matching(increments)])
+            self.upsert(derive(increments.groupBy(*self.keys).agg(*sums)), progress)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, for a retention policy to remove."""
-        state = self._state(self.version())
-        used = {state["snapshot"], *state["changes"]}
+        """Folders of earlier versions and failed writes, which can go while no job is running."""
+        state = self._at(self.version())
+        used = {state.snapshot, *state.changes}
         return [str(self._data / name) for name in self._data.names() if name not in used]
 
-    def _state(self, version: int) -> dict[str, Any]:
-        if version == 0:
+    def _at(self, number: int) -> _Version:
+        if number == 0:
             raise FileNotFoundError(f"no table has been written to {self._data}")
-        return self._journal.read(version)
-
-    def _newest(self, folders: Sequence[str], state: dict[str, Any]) -> DataFrame:
-        changes = [self._read_folder(folder, state) for folder in folders]
-        if len(changes) == 1:
-            return changes[0]
-        numbered = stack(rows.withColumn("_change", F.lit(n)) for n, rows in enumerate(changes))
-        return last_per_key(numbered, self.keys, ["_change"]).drop("_change")
-
-    def _require_schema(self, rows: DataFrame, state: dict[str, Any]) -> None:
-        offered = rows.schema.toNullable().toDDL()
-        if offered != state["schema"]:
-            raise ValueError(f"cannot merge ({offered}) into a table of ({state['schema']})")
-
-    def _read_folder(self, folder: str, state: dict[str, Any]) -> DataFrame:
-        return self._spark.read.schema(state["schema"]).parquet(str(self._data / folder))
-
-    def _write_folder(self, rows: DataFrame) -> str:
+        return _Version(**self._journal.read(number))
+
+    def _compacted(self, state: _Version, number: int) -> _Version:
+        if len(state.changes) < MAX_PENDING_CHANGES:
+            return state
+        changed_bytes = sum((self._data / folder).size() for folder in state.changes)
+        if changed_bytes >= SNAPSHOT_REWRITE_SHARE * (self._data / state.snapshot).size():
+            return replace(state, snapshot=self._write(self.read(number)), changes=[])
+        return replace(state, changes=[self._write(self._newest(state.schema, state.changes))])
+
+    def _newest(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        history = self._history(schema, folders)
+        return self._last_written(history) if len(folders) > 1 else history.drop("_written")
+
+    def _last_written(self, history: DataFrame) -> DataFrame:
+        return last_per_key(history, self.keys, ["_written"]).drop("_written")
+
+    def _history(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(schema)
+        return stack(
+            reader.parquet(str(self._data / folder)).withColumn("_written", F.lit(position))
+            for position, folder in enumerate(folders)
+        )
+
+    def _write(self, rows: DataFrame) -> str:
         folder = uuid4().hex
         rows.write.parquet(str(self._data / folder))
         return folder

@@ -85,7 +85,7 @@ class StreamHome:
 def add_once(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:
     """Add a batch's sums to a table, unless the batch got that far before a failure."""
     if batch_id > table.progress().get("batch_id", -1):
-        table.upsert(table.plus_stored(increments), {"batch_id": batch_id})
+        table.add(increments, {"batch_id": batch_id})
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -28,7 +28,11 @@ def rows(spark, values: str):
     return spark.sql(f"SELECT string(key), int(value) FROM VALUES {values} AS t(key, value)")
 
 
-def test_upserts_replace_whole_rows_and_survive_compaction(spark, table, monkeypatch):
+@pytest.mark.parametrize("rewrite_share, unused", [(0, 3), (100, 4)], ids=["snapshot", "changes"])
+def test_upserts_replace_whole_rows_and_survive_compaction(
+    spark, table, monkeypatch, rewrite_share, unused
+):
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 2)
     table.upsert(rows(spark, "('kept', 1), (NULL, 1), ('a', 1)"))
     for change in ("('a', 2), ('b', 2)", "('a', 3)", "(NULL, NULL)", "('b', 5)"):
@@ -43,7 +47,7 @@ def test_upserts_replace_whole_rows_and_survive_compaction(spark, table, monkeyp
     assert_rows(table.read_with_actions(since=1), expected)
     assert_rows(table.read(), [row[:2] for row in expected])
     assert_rows(table.read(version=1), [("kept", 1), (None, 1), ("a", 1)])
-    assert len(table.unused_folders()) == 3
+    assert len(table.unused_folders()) == unused
 
 
 def test_a_merge_that_stops_midway_changes_nothing(spark, table):
