@@ -88,11 +88,6 @@ def net_promoter_score(response_count: Column, promoters: Column, detractors: Co
     return F.try_divide((promoters - detractors) * 100, response_count)
 
 
-def change_time() -> Column:
-    """When an account record took on its state, by the source system's audit columns."""
-    return F.coalesce("record_modifed_datetime", "record_created_datetime")
-
-
 def tidy_label(label: str) -> Column:
     """A label without the differences in case and padding that data entry leaves."""
     return F.lower(F.trim(label))

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchledger.functions.parsing import quoted
-from branchledger.operators.conform import require_columns, with_stamp
+from branchledger.operators.conform import require_columns, with_row_id, with_stamp
 from branchledger.operators.joins import stack
 from branchledger.operators.profile import column_profile
 from branchledger.plans.entities import Entity
 from branchledger.sources.layers import Layer, Location, open_layer, require_separate, target_layer
-from branchledger.tables import ACCOUNTS, DEFAULT_RUN_TIME, FACT_TABLES, STAFF, STAMP
+from branchledger.tables import ACCOUNTS, DEFAULT_RUN_TIME, FACT_TABLES, ROW_ID, STAFF, STAMP
 
 # The untyped entity tables, with the column names spelt as their consumers expect them.
 RAW_EMPLOYEE = Entity("employee", STAFF, "Employee_ID", ("Employee_ID", "Branch_ID", "Name"))
@@ -69,23 +69,31 @@ def copy_tables(source: Layer, target: Layer, tables: Sequence[str], run_time: d
     target.replace_all({table: with_stamp(rows, run_time) for table, rows in raw.items()})
 
 
-def raw_entity_table(entity: Entity, stamped: DataFrame) -> DataFrame:
-    """An entity's columns, whatever their case in the source. Any one row of a key may be kept."""
-    require_columns(stamped, entity.source.name, entity.columns)
-    spelling = {name.lower(): quoted(name) for name in stamped.columns}
-    rows = stamped.select(*(spelling[name.lower()] for name in entity.columns))
-    rows = rows.toDF(*entity.columns)
-    return rows.dropDuplicates([entity.key]) if entity.one_per_key else rows
+def raw_entity_table(entity: Entity, rows: DataFrame) -> DataFrame:
+    """An entity's columns, whatever their case in the source. Any one row of a key may be kept.
+
+    All but the accounts are sorted by their key, nulls first.
+    """
+    require_columns(rows, entity.source.name, entity.columns)
+    spelling = {name.lower(): quoted(name) for name in rows.columns}
+    columns = (f"{spelling[name.lower()]} AS {name}" for name in entity.columns)
+    rows = with_row_id(rows).selectExpr(ROW_ID, *columns)
+    if entity.one_per_key:
+        rows = rows.dropDuplicates([entity.key]).orderBy(entity.key)
+    elif entity is not RAW_ACCOUNT:
+        rows = rows.orderBy(entity.key, ROW_ID)
+    return rows.drop(ROW_ID)
 
 
 def normalize_entities(source: Layer, target: Layer, run_time: datetime) -> None:
-    """Replace the four untyped entity tables. All but the accounts are sorted, nulls first."""
+    """Replace the four untyped entity tables."""
     raw = source.read_all(entity.source.name for entity in RAW_ENTITIES)
-    tables = {}
-    for entity in RAW_ENTITIES:
-        rows = raw_entity_table(entity, with_stamp(raw[entity.source.name], run_time))
-        tables[entity.table] = rows if entity is RAW_ACCOUNT else rows.orderBy(entity.key)
-    target.replace_all(tables)
+    target.replace_all(
+        {
+            entity.table: raw_entity_table(entity, with_stamp(raw[entity.source.name], run_time))
+            for entity in RAW_ENTITIES
+        }
+    )
 
 
 def run_table_copy(

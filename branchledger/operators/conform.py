@@ -30,8 +30,10 @@ class NumberCheck:
 
     def __str__(self) -> str:
         columns = ", ".join(f"{name}: {count}" for name, count in self.bad_values.items())
-        where = "" if self.first_bad_row_id is None else f", first in row {self.first_bad_row_id}"
-        return f"{self.table} has bad numbers in {self.bad_rows} rows ({columns}){where}"
+        return (
+            f"{self.table} has bad numbers in {self.bad_rows} rows ({columns}), "
+            f"first in row {self.first_bad_row_id}"
+        )
 
 
 class BadNumbersError(ValueError):
@@ -63,6 +65,13 @@ def with_types(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return raw.withColumns(typed) if typed else raw
 
 
+def with_row_id(rows: DataFrame) -> DataFrame:
+    """Give a table that has no row ids rising ones, in the order in which it is read."""
+    if ROW_ID in (name.lower() for name in rows.columns):
+        return rows
+    return rows.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
 def with_stamp(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn(STAMP, wall_clock(run_time))
 
@@ -76,7 +85,7 @@ def without_dropped(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def conform(raw: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
     """A bronze table, or a stream of its rows, in its silver form."""
     typed = without_dropped(with_types(raw, spec), spec)
-    return with_stamp(typed, run_time) if spec.stamped else typed
+    return with_stamp(with_row_id(typed), run_time) if spec.stamped else typed
 
 
 def has_bad_number(raw: DataFrame, spec: TableSpec) -> Column:
@@ -94,15 +103,14 @@ def bad_number_columns(raw: DataFrame, spec: TableSpec) -> Column:
 def check_numbers(raw: DataFrame, spec: TableSpec) -> NumberCheck:
     """Count the bad numbers of a table in one scan of its number columns."""
     reading = readings(raw, spec)
-    flags = raw.selectExpr(
-        f"{ROW_ID if ROW_ID in raw.columns else 'bigint(NULL)'} AS row_id",
-        *(f"{reading[name].is_rejected} AS {quoted(name)}" for name in spec.numbers),
+    flags = with_row_id(raw).selectExpr(
+        ROW_ID, *(f"{reading[name].is_rejected} AS {quoted(name)}" for name in spec.numbers)
     )
     is_bad = _any_of(map(quoted, spec.numbers))
     [(row_count, bad_rows, first_bad_row_id, *counts)] = flags.selectExpr(
         "count(*)",
         f"count_if({is_bad})",
-        f"min(row_id) FILTER (WHERE {is_bad})",
+        f"min({ROW_ID}) FILTER (WHERE {is_bad})",
         *(f"count_if({quoted(name)})" for name in spec.numbers),
     ).collect()
     bad_values = {name: count for name, count in zip(spec.numbers, counts) if count}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
@@ -10,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchledger.functions.parsing import quoted
+from branchledger.parallel import shuffle_partitions
 
-# A key that yields more joined rows than this is spread over several tasks.
-PAIRS_PER_TILE = 1_000_000
+# A key that yields more joined rows than this is divided into tiles. More tiles mean more repeated
+# rows, so even the hottest key gets only about enough to occupy all tasks evenly.
+PAIRS_PER_TILE = 100_000
+TILES_PER_TASK = 4
 # The bound on the broadcast list of such keys. Lesser keys are joined as they are, with equal
 # results, and adaptive execution still splits them by size.
 MAX_TILED_KEYS = 20_000
@@ -68,18 +70,21 @@ def plan_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     either side but multiply. Here a key is hot by its output, or, if it has no partner, by its
     input.
     """
+    most_tiles = TILES_PER_TASK * shuffle_partitions(left.sparkSession)
 
     def parts(own: str, other: str) -> str:
-        rows_per_part = f"greatest({math.isqrt(PAIRS_PER_TILE)}, {PAIRS_PER_TILE} / {other}_rows)"
+        """Square tiles repeat the fewest rows. Where the other side is short, tiles grow long."""
+        rows_per_part = f"greatest(sqrt(tile_pairs), tile_pairs / {other}_rows)"
         return f"int(ceil({own}_rows / {rows_per_part})) AS {own}_parts"
 
-    pairs = F.expr("double(left_rows) * right_rows")
     tiles = (
         count_both(left, right, keys)
-        .withColumns({name: F.greatest(name, F.lit(1)) for name in ("left_rows", "right_rows")})
-        .where(pairs > PAIRS_PER_TILE)
-        .orderBy(pairs.desc())
+        .withColumns({name: F.greatest(name, F.lit(1.0)) for name in ("left_rows", "right_rows")})
+        .withColumn("pairs", F.expr("left_rows * right_rows"))
+        .where(f"pairs > {PAIRS_PER_TILE}")
+        .orderBy(F.desc("pairs"))
         .limit(MAX_TILED_KEYS)
+        .withColumn("tile_pairs", F.expr(f"greatest({PAIRS_PER_TILE}, pairs / {most_tiles})"))
         .selectExpr(*map(quoted, keys), parts("left", "right"), parts("right", "left"))
     )
     return left.sparkSession.createDataFrame(tiles.toArrow(), tiles.schema)

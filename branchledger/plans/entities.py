@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchledger.functions.banking import change_time
-from branchledger.operators.conform import conform
+from branchledger.operators.conform import conform, require_columns
 from branchledger.operators.dedup import first_per_key, last_per_key
 from branchledger.operators.joins import look_up
 from branchledger.sources.bank import read_raw
@@ -73,11 +72,14 @@ ENTITIES = (EMPLOYEE, BRANCH, CUSTOMER, ACCOUNT)
 
 
 def entity_table(entity: Entity, silver_rows: DataFrame) -> DataFrame:
-    """An entity's gold table, sorted by its key. Of a repeated key, the first row is kept whole."""
+    """An entity's gold table, sorted by its key. Of a repeated key, the first row is kept whole.
+
+    The row id ends the sort order, because a sort cannot share equal rows between tasks.
+    """
     rows = silver_rows
     if entity.one_per_key:
         rows = first_per_key(rows.select(ROW_ID, *entity.columns), [entity.key])
-    return rows.select(*entity.columns).orderBy(F.asc_nulls_last(entity.key))
+    return rows.orderBy(F.asc_nulls_last(entity.key), ROW_ID).select(*entity.columns)
 
 
 def branch_details(staff: DataFrame, *columns: str) -> DataFrame:
@@ -97,14 +99,20 @@ def customer_details(accounts: DataFrame, *columns: str) -> DataFrame:
     return customers.drop(ROW_ID)
 
 
+def with_change_time(accounts: DataFrame, name: str) -> DataFrame:
+    """Add when each record took on its state. Only bronze has the audit columns that tell."""
+    require_columns(accounts, f"{ACCOUNTS.name} in this layer", ACCOUNTS.dropped)
+    changed = F.coalesce("record_modifed_datetime", "record_created_datetime")
+    return accounts.withColumn(name, changed)
+
+
 def current_accounts(accounts: DataFrame, *columns: str) -> DataFrame:
     """One row per `account_id`: the columns of its latest record, and that record's `changed_at`.
 
-    This needs the source system's audit columns, which only bronze has. It works on a stream too.
+    It works on a stream too.
     """
-    records = accounts.where("account_id IS NOT NULL").select(
-        "account_id", ROW_ID, *columns, change_time().alias("changed_at")
-    )
+    records = with_change_time(accounts.where("account_id IS NOT NULL"), "changed_at")
+    records = records.select("account_id", ROW_ID, *columns, "changed_at")
     return last_per_key(records, ["account_id"], ["changed_at", ROW_ID])
 
 

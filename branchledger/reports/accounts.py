@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchledger.functions.amounts import named, or_zero, to_cents, total
-from branchledger.functions.banking import change_time, has_status
+from branchledger.functions.banking import has_status
 from branchledger.operators.dedup import first_per_key, last_per_key
 from branchledger.operators.joins import all_present, null_safe_join
 from branchledger.operators.quantiles import exact_percentile, with_cumulative_counts
 from branchledger.operators.slices import SlicedTable
 from branchledger.plans.accounts import with_home_branch, with_opening_period
-from branchledger.plans.entities import current_accounts
+from branchledger.plans.entities import current_accounts, with_change_time
 from branchledger.sources.bank import read_all_typed, read_typed
 from branchledger.sources.layers import Location, target_layer
 from branchledger.sources.workspace import materialize
@@ -50,7 +50,7 @@ def account_versions(accounts: DataFrame) -> DataFrame:
     Of records with the same change time, the last loaded counts.
     """
     moment = ["account_id", "valid_from"]
-    records = accounts.withColumn("valid_from", change_time()).where(all_present(moment))
+    records = with_change_time(accounts, "valid_from").where(all_present(moment))
     states = last_per_key(records.select(*moment, ROW_ID, *TRACKED_COLUMNS), moment, [ROW_ID])
     # The id is part of the state, so an account's first record differs from the row before it.
     state = F.struct("account_id", *TRACKED_COLUMNS)

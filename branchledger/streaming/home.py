@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from branchledger.sources.workspace import is_single_process, new_folder
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+_STARTING = threading.Lock()
+
 
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int = MAX_BYTES_PER_BATCH
@@ -73,13 +77,20 @@ class StreamHome:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.root}/checkpoints/{name}"
-        # A query copies the session's settings as it starts, and has no option for this one.
-        usual = shuffle_partitions(self.spark)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
+        with _state_partitions(self.spark, self.state_partitions):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A query has no option for this. It copies the session's shuffle partitions as it starts."""
+    with _STARTING:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, count or usual)
+        try:
+            yield
         finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def add_once(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:

@@ -43,17 +43,24 @@ def stream_silver_transactions(
 
 
 def start_delivery_intake(home: StreamHome, delivery: DataFrame) -> list[StreamingQuery]:
-    """Append each delivered row once: typed to the accepted table, or raw to the quarantine.
-
-    A row can be resent at any time, so the state remembers every row id, and nothing else.
-    """
+    """Append each delivered row once: typed to the accepted table, or raw to the quarantine."""
     accepted, quarantined = split_delivery(delivery)
     return [
-        home.append(ACCEPTED_TABLE, accepted.dropDuplicates([ROW_ID])),
-        home.append(QUARANTINE_TABLE, quarantined.dropDuplicates([ROW_ID])),
+        home.append(ACCEPTED_TABLE, _without_resends(accepted)),
+        home.append(QUARANTINE_TABLE, _without_resends(quarantined)),
     ]
 
 
+def _without_resends(rows: DataFrame) -> DataFrame:
+    """A row can be resent at any time, so the state remembers every row id.
+
+    A stream does not thin out copies before it shuffles them. The first step is therefore salted
+    by the task that read the row, so a feed stuck on one row cannot swamp a single task.
+    """
+    thinned = rows.withColumn("_reader", F.spark_partition_id()).dropDuplicates([ROW_ID, "_reader"])
+    return thinned.drop("_reader").dropDuplicates([ROW_ID])
+
+
 def stream_delivery_dedup(
     spark: SparkSession, source: Location, home: StreamHome | None = None
 ) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from branchledger import tables
+from branchledger.operators import cuts, joins
 from branchledger.operators.conform import with_types
 from branchledger.tables import TableSpec
 
@@ -144,3 +147,13 @@ def write_bank(folder: Path, rows: Mapping[TableSpec, Iterable[Mapping]] | None
         table = arrow_table(spec, (rows or {}).get(spec, [{}]))
         pq.write_table(table, folder / f"{spec.name}.parquet")
     return str(folder)
+
+
+@contextmanager
+def small_tables_as_large() -> Iterator[None]:
+    """Lower the thresholds so far that even test tables are cut into many slices and salted."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cuts, "MIN_ROWS_PER_SLICE", 1)
+        patch.setattr(cuts, "SAMPLED_KEYS_PER_SLICE", 20)
+        patch.setattr(joins, "PAIRS_PER_TILE", 100)
+        yield

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from branchledger.operators import cuts, joins
 from branchledger.session import build_session
 from tests.awkward import awkward_rows
-from tests.builders import write_bank
+from tests.builders import small_tables_as_large, write_bank
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -55,11 +54,9 @@ def awkward_bank(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def fine_grained(monkeypatch):
-    """Treat small tables as large ones: cut them into many slices and salt their joins."""
-    monkeypatch.setattr(cuts, "MIN_ROWS_PER_SLICE", 1)
-    monkeypatch.setattr(cuts, "SAMPLED_KEYS_PER_SLICE", 20)
-    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 100)
+def fine_grained():
+    with small_tables_as_large():
+        yield
 
 
 @pytest.fixture

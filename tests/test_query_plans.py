@@ -9,10 +9,13 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
-from branchledger.plans import accounts, marts, risk, statements
+from branchledger.operators.conform import conform
+from branchledger.plans import accounts, entities, marts, risk, statements
 from branchledger.reports import accounts as account_reports
 from branchledger.reports import branches, customers, periods, service, transactions
+from branchledger.tables import DEFAULT_RUN_TIME, STAFF
 from branchledger.trace import assembly
+from tests.builders import raw
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -72,6 +75,13 @@ def test_the_league_table_is_cut_short_before_its_shuffle(spark, sample_bank):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_sorting_an_entity_shares_a_hot_key_between_tasks(spark, configure):
+    configure(NOTHING_IS_SMALL)
+    staff = conform(raw(spark, STAFF, "", *[()] * 800), STAFF, DEFAULT_RUN_TIME)
+    tasks = entities.entity_table(entities.EMPLOYEE, staff).selectExpr("spark_partition_id()")
+    assert len(set(tasks.collect())) == 8
+
+
 def test_a_lookup_against_an_aggregate_splits_a_hot_key(spark, configure):
     configure(NOTHING_IS_SMALL)
     configure(

@@ -20,7 +20,7 @@ from branchledger.plans.entities import gold_employee
 from branchledger.plans.marts import PERFORMANCE_COLUMNS
 from branchledger.sources.journal import Journal
 from branchledger.sources.layers import ParquetLayer, open_layer
-from branchledger.tables import ACCOUNTS, CALENDAR, COMPLAINTS, FEEDBACK, STAFF, STAMP
+from branchledger.tables import ACCOUNTS, CALENDAR, COMPLAINTS, FEEDBACK, ROW_ID, STAFF, STAMP
 from tests.builders import arrow_table, records, write_bank
 from tests.compare import assert_rows, rows_of
 
@@ -116,6 +116,16 @@ def test_a_later_run_replaces_everything_and_takes_in_late_rows(spark, tmp_path)
     )
 
 
+def test_a_source_without_row_ids_is_taken_in_its_stored_order(spark, tmp_path):
+    write_bank(tmp_path / "bronze")
+    staff = arrow_table(STAFF, records("branch_name", ["Zenith"], ["Acme"])).drop_columns(ROW_ID)
+    pq.write_table(staff, tmp_path / "bronze" / f"{STAFF.name}.parquet")
+    warehouse = warehouse_in(spark, tmp_path)
+    refresh_silver_tables(warehouse, [STAFF], MIDNIGHT)
+    silver_to_gold(warehouse, ["tb_branch"])
+    assert rows_of(warehouse.gold.read("tb_branch"), "branch_name") == [("Zenith",)]
+
+
 def test_mistakes_in_the_setup_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="must differ"):
         warehouse_in(spark, tmp_path, silver=f"{tmp_path}/bronze/")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
+
+from branchledger.operators.conform import MissingColumnsError, conform
 from branchledger.reports import accounts, audits, customers, periods, service
 from branchledger.tables import (
     ACCOUNTS,
@@ -14,7 +17,7 @@ from branchledger.tables import (
     STATEMENTS,
     TRANSACTIONS,
 )
-from tests.builders import typed, write_bank
+from tests.builders import raw, typed, write_bank
 from tests.compare import assert_rows
 
 
@@ -83,6 +86,12 @@ def test_history_has_a_version_for_each_real_change(spark):
     )
 
 
+def test_a_report_that_needs_bronze_says_so(spark):
+    silver = conform(raw(spark, ACCOUNTS, ""), ACCOUNTS, datetime(2024, 2, 1))
+    with pytest.raises(MissingColumnsError, match="in this layer lacks .*record_modifed_datetime"):
+        accounts.account_versions(silver)
+
+
 def test_employees_with_equally_many_customers_share_a_rank(spark):
     staff = typed(spark, STAFF, "employee_id", *"abcd")
     holdings = [("a", "A_1", "C_1"), ("a", "A_2", "C_2"), ("b", "A_3", "C_1"), ("c", "A_4", "C_3")]

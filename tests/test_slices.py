@@ -77,6 +77,13 @@ def test_a_filter_may_empty_whole_slices(spark, fine_grained):
     assert_rows(result, [(3, 1, 5), (5, 2, 790), (790, 3, None)])
 
 
+def test_filtering_the_result_does_not_change_it(spark, fine_grained):
+    rows = spark.range(90).selectExpr("id", "id DIV 2 AS pair")
+    table = SlicedTable.cut(rows, ["pair"], ["id"], look_back=1)
+    lagged = table.with_lags({"previous": ("id", 1)}).rows()
+    assert_rows(lagged.where("pair = 7"), [(14, 7, 13), (15, 7, 14)])
+
+
 def test_a_hot_group_is_shared_between_all_tasks(spark):
     rows = spark.range(80_000).selectExpr("id", "if(id < 76000, 0, id) AS owner")
     numbered = SlicedTable.cut(rows, ["owner"], ["id"]).with_running_totals({"line": F.lit(1)})
