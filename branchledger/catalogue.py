@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,8 @@ SECTIONS = {
     "Models": (segments, closure, recommendation, deposits, unusual),
     "Tracing": (loading, figures, assembly),
 }
+# How to read an option, by the type of its default. Any other is taken as text.
+_PARSERS = {int: int, date: date.fromisoformat, statements.Measure: statements.measure_named}
 
 
 def reports_in(section: str) -> dict[str, Callable[..., DataFrame]]:
@@ -47,11 +50,27 @@ def all_reports() -> dict[str, Callable[..., DataFrame]]:
     return {name: report for section in SECTIONS for name, report in reports_in(section).items()}
 
 
+def parse_options(report: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, object]:
+    """Turn `name: text` into arguments for a report's optional parameters."""
+    defaults = _options(report)
+    unknown = sorted(set(texts) - set(defaults))
+    if unknown:
+        raise ValueError(f"{report.__name__} has no option {', '.join(unknown)}")
+    return {name: _PARSERS.get(type(defaults[name]), str)(text) for name, text in texts.items()}
+
+
 def describe_reports() -> str:
-    """The names by section, each with the first line of its description."""
+    """The names by section, each with its options and the first line of its description."""
     lines = []
     for section in SECTIONS:
         lines.append(f"{section}:")
         for name, report in reports_in(section).items():
-            lines.append(f"  {name}\n      {inspect.getdoc(report).splitlines()[0]}")
+            options = (f"[{key}={value or 'FOLDER'}]" for key, value in _options(report).items())
+            lines.append(f"  {' '.join([name, *options])}")
+            lines.append(f"      {inspect.getdoc(report).splitlines()[0]}")
     return "\n".join(lines)
+
+
+def _options(report: Callable[..., DataFrame]) -> dict[str, object]:
+    parameters = inspect.signature(report).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}

@@ -12,6 +12,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +41,7 @@ log = logging.getLogger("branchledger")
 INPUT_REFUSED = 3
 
 STREAMS = {
-    "silver-transactions": transactions.stream_silver_transactions,
+    "silver-transactions": partial(transactions.stream_silver_transactions, run_time=None),
     "delivery-intake": transactions.stream_delivery_dedup,
     "region-totals": transactions.stream_region_daily_totals,
     "current-accounts": accounts.stream_account_upsert,
@@ -144,7 +145,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a mart, report, audit, model or tracing view."""
-    rows = catalogue.all_reports()[options.name](spark, parse_layer(spark, options.source))
+    report = catalogue.all_reports()[options.name]
+    arguments = catalogue.parse_options(report, dict(options.option))
+    rows = report(spark, parse_layer(spark, options.source), **arguments)
     _deliver(rows.where(options.where), options.target, options.name)
 
 
@@ -232,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, ["source"])
     report.epilog = catalogue.describe_reports()
     report.add_argument("name", choices=catalogue.all_reports(), metavar="NAME")
+    report.add_argument("--option", metavar="NAME=VALUE", help="as listed below", **pairs)
     report.add_argument("--where", default="true", metavar="SQL", help="keep only these rows")
     report.add_argument("--target", **show_or_store)
 

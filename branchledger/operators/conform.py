@@ -72,8 +72,9 @@ def with_row_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-def with_stamp(rows: DataFrame, run_time: datetime) -> DataFrame:
-    return rows.withColumn(STAMP, wall_clock(run_time))
+def with_stamp(rows: DataFrame, run_time: datetime | None) -> DataFrame:
+    """Add the audit stamp. Without a run time, it is when the query or a stream's batch starts."""
+    return rows.withColumn(STAMP, wall_clock(run_time) if run_time else F.localtimestamp())
 
 
 def without_dropped(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -82,7 +83,7 @@ def without_dropped(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.drop(*spec.dropped)
 
 
-def conform(raw: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
+def conform(raw: DataFrame, spec: TableSpec, run_time: datetime | None) -> DataFrame:
     """A bronze table, or a stream of its rows, in its silver form."""
     typed = without_dropped(with_types(raw, spec), spec)
     return with_stamp(with_row_id(typed), run_time) if spec.stamped else typed

@@ -13,7 +13,10 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -23,6 +26,8 @@ from branchledger.parallel import shuffle_partitions
 MIN_ROWS_PER_SLICE = 5_000
 SAMPLED_KEYS_PER_SLICE = 100
 MAX_SLICES = 10_000
+# A cut moves by up to this share of a slice to keep a group whole.
+GROUP_LEEWAY = 0.25
 
 # The slice that a row is processed in, whether it is a run-in copy there, and its own slice.
 SLICE = "_slice"
@@ -117,16 +122,16 @@ def choose_cuts(
     slices = max(2, min(tasks, math.ceil(row_count / MIN_ROWS_PER_SLICE)))
     sample = _sample_keys(rows, row_count, group_by, order_by, slices * SAMPLED_KEYS_PER_SLICE)
 
-    leeway = len(sample) // slices // 2
     positions = sorted({len(sample) * number // slices for number in range(slices)} - {0})
-    starts = tuple(_point_near(sample, position, leeway) for position in positions)
-    run_ins = tuple(_point_near(sample, at.sampled_before - look_back, leeway) for at in starts)
+    leeway = int(len(sample) / slices * GROUP_LEEWAY)
+    starts = _points_near(sample, positions, leeway)
+    run_ins = _points_near(sample, [start.sampled_before - look_back for start in starts], leeway)
     return Cuts(tuple(group_by), tuple(order_by), look_back, starts, run_ins)
 
 
 def _sample_keys(
     rows: DataFrame, row_count: int, group_by: Sequence[str], order_by: Sequence[str], size: int
-) -> list[Row]:
+) -> pa.Table:
     """About `size` sort keys in order, and never more than twice as many."""
     columns = [*group_by, *order_by]
     sample = rows.select(*columns).sample(min(1.0, size / max(row_count, 1)), seed=0)
@@ -139,19 +144,25 @@ def _sample_keys(
             F.to_json(F.struct(*sort_key(group_by)), _EXACT_JSON).alias("group"),
             F.expr(_group_hash(group_by)).alias("group_hash"),
         )
-        .collect()
+        .toArrow()
     )
 
 
-def _point_near(sample: Sequence[Row], position: int, leeway: int) -> Point:
-    """The point before a sampled key, or before its group if that starts within `leeway` keys."""
-    if position < 0:
-        return Point(-1, "{}")
-    chosen = sample[position]
-    for start in range(position, max(position - leeway, 0) - 1, -1):
-        if start == 0 or sample[start - 1].group != chosen.group:
-            return Point(start, chosen.group)
-    return Point(position, chosen.key, chosen.group_hash)
+def _points_near(sample: pa.Table, positions: Sequence[int], leeway: int) -> tuple[Point, ...]:
+    """The points before sampled keys, or before their groups if those start within `leeway`."""
+    groups = sample["group"]
+    group_starts = [0, *np.flatnonzero(pc.not_equal(groups[1:], groups[:-1])) + 1]
+
+    def point_near(position: int) -> Point:
+        if position < 0:
+            return Point(-1, "{}")
+        key, group, group_hash = (column[position].as_py() for column in sample.columns)
+        start = int(group_starts[bisect_right(group_starts, position) - 1])
+        if position - start <= leeway:
+            return Point(start, group)
+        return Point(position, key, group_hash)
+
+    return tuple(map(point_near, positions))
 
 
 def _with_points_passed(rows: DataFrame, key: Sequence[str], points: Sequence[Point]) -> DataFrame:

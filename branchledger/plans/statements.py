@@ -44,6 +44,9 @@ class Measure:
     suffix: str
     total: str
 
+    def __str__(self) -> str:
+        return self.column
+
     @property
     def current_month(self) -> str:
         return f"current_month_{self.suffix}"
@@ -74,6 +77,13 @@ LOANS = Measure("loans", "loan", "total_loan")
 MEASURES = (DEPOSITS, PROFIT, ASSETS, INCOME, LOANS)
 
 
+def measure_named(column: str) -> Measure:
+    for measure in MEASURES:
+        if measure.column == column:
+            return measure
+    raise ValueError(f"{column} is none of the measures {', '.join(map(str, MEASURES))}")
+
+
 def with_period_metrics(
     statements: DataFrame,
     measures: Sequence[Measure] = MEASURES,

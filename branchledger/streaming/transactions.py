@@ -27,18 +27,25 @@ REGION_DAY = ["region", "transaction_date"]
 
 
 def start_silver_transactions(
-    home: StreamHome, transactions: DataFrame, run_time: datetime = DEFAULT_RUN_TIME
+    home: StreamHome, transactions: DataFrame, run_time: datetime | None = None
 ) -> list[StreamingQuery]:
-    """Append transactions in their silver form. A bad number fails its batch and stops the job."""
+    """Append transactions in their silver form. A bad number fails its batch and stops the job.
+
+    Without a `run_time`, each batch is stamped with its own start.
+    """
     return [home.append(TRANSACTIONS.name, conform(transactions, TRANSACTIONS, run_time))]
 
 
 def stream_silver_transactions(
-    spark: SparkSession, bronze: Location, home: StreamHome | None = None
+    spark: SparkSession,
+    bronze: Location,
+    home: StreamHome | None = None,
+    run_time: datetime | None = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Type and stamp the transactions as a stream, and return the silver table."""
     home = home or StreamHome.new(spark)
-    run_with_backfill(home, start_silver_transactions, bronze, TRANSACTIONS)
+    start = partial(start_silver_transactions, run_time=run_time)
+    run_with_backfill(home, start, bronze, TRANSACTIONS)
     return home.layer.read(TRANSACTIONS.name)
 
 

@@ -66,6 +66,17 @@ def test_a_stored_report_can_be_queried_with_sql(run, bronze, tmp_path, capsys):
     assert "B_1/2023" in capsys.readouterr().out
 
 
+def test_reports_take_options(run, bronze, capsys):
+    run(f"report dormant_accounts --source {bronze} --option as_of=2023-06-01")
+    assert "A_1" not in capsys.readouterr().out
+    run(f"report dormant_accounts --source {bronze} --option as_of=2024-06-01")
+    assert "A_1" in capsys.readouterr().out
+    run(f"report month_sums --source {bronze} --option measure=loans")
+    assert "current_month_loan" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="no option colour"):
+        run(f"report month_sums --source {bronze} --option colour=red")
+
+
 def test_the_loads_beside_the_refresh(spark, run, bronze, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files/staff.csv").write_text("Employee_ID,Branch_ID,Name\nE_1,B_1,Name\n")
@@ -83,3 +94,4 @@ def test_the_loads_beside_the_refresh(spark, run, bronze, tmp_path):
         open_layer(spark, tmp_path / "stream/tables").read("tb_customer_transaction"),
     ]
     assert [rows.count() for rows in results] == [1] * len(results)
+    assert results[-1].where(f"{STAMP} > localtimestamp() - INTERVAL 1 HOUR").count() == 1
