@@ -30,7 +30,7 @@ from branchledger.session import build_session
 from branchledger.sources.bank import read_typed
 from branchledger.sources.jdbc import Database, JdbcLayer
 from branchledger.sources.layers import CatalogLayer, Layer, ParquetLayer, open_layer
-from branchledger.sources.roster import read_files
+from branchledger.sources.roster import read_lines
 from branchledger.streaming import accounts, statements, transactions
 from branchledger.streaming.home import StreamHome
 from branchledger.tables import DELIVERY, INVESTMENTS
@@ -121,7 +121,7 @@ def _copy_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_roster(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of branch and employee CSV files."""
-    load_roster(read_files(spark, options.files), parse_layer(spark, options.target))
+    load_roster(read_lines(spark, options.files), parse_layer(spark, options.target))
 
 
 def _merge_delivery(spark: SparkSession, options: argparse.Namespace) -> None:

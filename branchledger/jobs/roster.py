@@ -8,8 +8,8 @@ from branchledger.operators.dedup import first_per_key
 from branchledger.operators.joins import look_up
 from branchledger.sources.bank import read_raw
 from branchledger.sources.layers import Layer, Location, target_layer
-from branchledger.sources.roster import Roster, parse_roster, unpack_files
-from branchledger.sources.workspace import materialize, new_folder
+from branchledger.sources.roster import Roster, parse_roster, unpack_lines
+from branchledger.sources.workspace import new_folder
 from branchledger.tables import ROSTER_FILES
 
 ROSTER_TABLE = "roster"
@@ -23,10 +23,9 @@ def combine_roster(roster: Roster) -> DataFrame:
     return look_up(roster.employees.drop("line_no"), details, ["branch_id"])
 
 
-def load_roster(files: DataFrame, target: Layer) -> DataFrame:
+def load_roster(lines: DataFrame, target: Layer) -> DataFrame:
     """Replace the roster table and the table of what was set aside, and return the former."""
-    # Five branches of the plan read the files, and opening many small ones is the slow part.
-    roster = parse_roster(materialize(files))
+    roster = parse_roster(lines)
     target.replace_all({ROSTER_TABLE: combine_roster(roster), SET_ASIDE_TABLE: roster.set_aside})
     return target.read(ROSTER_TABLE)
 
@@ -35,5 +34,5 @@ def load_packed_roster(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
     """Unpack the files that wait in the table `roster_files`, and load them."""
-    files = unpack_files(read_raw(spark, source, ROSTER_FILES), new_folder(spark, "roster-files"))
-    return load_roster(files, target_layer(spark, target, "roster"))
+    lines = unpack_lines(read_raw(spark, source, ROSTER_FILES), new_folder(spark, "roster-files"))
+    return load_roster(lines, target_layer(spark, target, "roster"))

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of a table. Null keys match each other."""
+"""Joins that stay balanced when one key holds much of a table."""
 
 from __future__ import annotations
 

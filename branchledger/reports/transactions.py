@@ -75,7 +75,7 @@ def statement_lines(transactions: DataFrame) -> DataFrame:
 
     An account that is too large for one task is carried on from slice to slice.
     """
-    lines = transactions.where(all_present(["account_id", "transaction_date"])).select(
+    lines = transactions.where("account_id IS NOT NULL").select(
         ROW_ID,
         "account_id",
         "transaction_date",
@@ -87,7 +87,9 @@ def statement_lines(transactions: DataFrame) -> DataFrame:
         .with_lags({"previous_date": ("transaction_date", 1)})
     )
     days_since_previous = F.expr("if(line_no > 1, datediff(transaction_date, previous_date), NULL)")
-    return ledger.rows().select(
+    # Undated rows sort last in their account. Dropping them only now spares parsing dates twice.
+    dated = ledger.rows().where("transaction_date IS NOT NULL")
+    return dated.select(
         ROW_ID,
         "account_id",
         "transaction_date",

@@ -1,19 +1,24 @@
-"""Roster files: CSV lists of new branches or of their staff, told apart by their header."""
+"""Roster files: CSV lists of new branches or of their staff, told apart by their header.
+
+A folder mixes both kinds, so files are read as lines of text, which lets Spark split a large one,
+and each line is then parsed with the schema that its file's header calls for.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchledger.operators.joins import stack
+from branchledger.operators.joins import look_up, stack
+from branchledger.operators.slices import SlicedTable
 from branchledger.parallel import shuffle_partitions
+from branchledger.sources.workspace import materialize
 
 BRANCH_HEADER = "Branch_ID,Branch_Name,City,Region,Division"
 EMPLOYEE_HEADER = "Employee_ID,Branch_ID,Name"
 
-_BYTE_ORDER_MARK = "\ufeff"
 _LINE_FORMAT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 
 
@@ -26,58 +31,65 @@ class Roster:
     set_aside: DataFrame
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's files as `file_name` and `content`.
-
-    Each is read whole, since its kind is in its header and its lines count in order. Rosters grow
-    in the number of files, and those are spread over the cluster.
-    """
-    files = spark.read.text(str(folder), wholetext=True)
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's files as `file_name`, `line_no` and `text`, without byte order marks."""
     # File names come URI-encoded, where, unlike in URL parameters, a plus stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("value").alias("content"))
+    return _numbered(spark.read.text(str(folder)), name)
 
 
-def unpack_files(packed: DataFrame, folder: str) -> DataFrame:
-    """Write files that came as rows of a table to a new folder, and read them like `read_files`."""
-    if packed.isEmpty():
-        return packed
+def unpack_lines(packed: DataFrame, folder: str) -> DataFrame:
+    """Write files that came as rows of a table to a new folder, and read them like `read_lines`."""
     spark = packed.sparkSession
+    if packed.isEmpty():
+        return packed.selectExpr("file_name", "1L AS line_no", "content AS text")
     encoded = packed.select(F.url_encode("file_name").alias("file"), "content")
     encoded.repartition(shuffle_partitions(spark), "file").write.partitionBy("file").text(folder)
-    files = spark.read.schema("value string, file string").text(folder, wholetext=True)
-    return files.select(F.url_decode("file").alias("file_name"), F.col("value").alias("content"))
+    files = spark.read.schema("value string, file string").text(folder)
+    return _numbered(files, F.url_decode("file"))
 
 
-def parse_roster(files: DataFrame) -> Roster:
-    """Parse files into branch and employee lines, setting aside whatever fits neither."""
-    lines = F.split(F.regexp_replace("content", rf"\A{_BYTE_ORDER_MARK}", ""), r"\r\n|\n|\r")
-    files = files.withColumn("lines", lines).withColumn(
-        "header", F.expr("coalesce(get(array_remove(lines, ''), 0), '')")
-    )
-    branches, bad_branch_lines = _parse_lines(files, BRANCH_HEADER)
-    employees, bad_employee_lines = _parse_lines(files, EMPLOYEE_HEADER)
-    unknown_files = files.where(~F.col("header").isin(BRANCH_HEADER, EMPLOYEE_HEADER)).select(
-        "file_name", F.col("content").alias("text"), F.lit("unknown header").alias("reason")
+def _numbered(files: DataFrame, file_name: Column) -> DataFrame:
+    """Within a block of a file, lines are read in order, and blocks know where they start."""
+    lines = files.select(
+        file_name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
     )
-    return Roster(branches, employees, stack([bad_branch_lines, bad_employee_lines, unknown_files]))
+    by_file = SlicedTable.cut(materialize(lines), ["file_name"], ["block", "place"])
+    numbered = by_file.with_running_totals({"line_no": F.lit(1)}).rows()
+    return numbered.select("file_name", "line_no", "text")
+
 
+def parse_roster(lines: DataFrame) -> Roster:
+    """Parse lines into branches and employees, setting aside whatever fits neither."""
+    first_with_text = F.expr("min_by(struct(line_no, text), struct(text = '', line_no)) AS header")
+    headers = lines.groupBy("file_name").agg(first_with_text)
+    lines = materialize(look_up(lines, headers, ["file_name"]))
 
-def _parse_lines(files: DataFrame, header: str) -> tuple[DataFrame, DataFrame]:
+    branches, bad_branch_lines = _parse_lines(lines, BRANCH_HEADER)
+    employees, bad_employee_lines = _parse_lines(lines, EMPLOYEE_HEADER)
+    of_other_files = lines.where(~F.col("header.text").isin(BRANCH_HEADER, EMPLOYEE_HEADER))
+    set_aside = [bad_branch_lines, bad_employee_lines, _set_aside(of_other_files, "unknown header")]
+    return Roster(branches, employees, stack(set_aside))
+
+
+def _parse_lines(lines: DataFrame, header: str) -> tuple[DataFrame, DataFrame]:
     """The sound and the malformed lines of the files that have this header."""
     fields = header.lower().split(",")
     schema = ", ".join(f"{name} string" for name in (*fields, "malformed"))
-    lines = (
-        files.where(F.col("header") == header)
-        .selectExpr("file_name", "array_position(lines, header) AS start", "posexplode(lines)")
-        .where("pos >= start AND col <> ''")
-        .selectExpr("file_name", "pos + 1 AS line_no", "col AS text")
+    records = (
+        lines.where(F.col("header.text") == header)
+        .where("line_no > header.line_no AND text <> ''")
         .withColumn("parsed", F.from_csv("text", schema, _LINE_FORMAT))
     )
-    sound = lines.where("parsed.malformed IS NULL").selectExpr(
+    sound = records.where("parsed.malformed IS NULL").selectExpr(
         "file_name", "line_no", *(f"nullif(parsed.{name}, '') AS {name}" for name in fields)
     )
-    malformed = lines.where("parsed.malformed IS NOT NULL").select(
-        "file_name", "line_no", "text", F.lit(f"expected {len(fields)} fields").alias("reason")
-    )
-    return sound, malformed
+    malformed = records.where("parsed.malformed IS NOT NULL")
+    return sound, _set_aside(malformed, f"expected {len(fields)} fields")
+
+
+def _set_aside(lines: DataFrame, reason: str) -> DataFrame:
+    return lines.select("file_name", "line_no", "text", F.lit(reason).alias("reason"))

@@ -13,7 +13,7 @@ from branchledger.sources.csv_folder import CsvLayer
 from branchledger.sources.jdbc import Database, JdbcLayer, embedded_database
 from branchledger.sources.journal import Journal
 from branchledger.sources.layers import CatalogLayer, ParquetLayer
-from branchledger.sources.roster import read_files
+from branchledger.sources.roster import read_lines
 from tests.awkward import ROSTER
 from tests.builders import from_arrow
 from tests.compare import assert_rows
@@ -91,7 +91,7 @@ def test_roster_files_load_from_a_folder_and_misfits_are_kept(spark, tmp_path):
         (tmp_path / "files" / name).write_bytes(content.encode())
     target = ParquetLayer(spark, str(tmp_path / "tables"))
 
-    roster = load_roster(read_files(spark, tmp_path / "files"), target)
+    roster = load_roster(read_lines(spark, tmp_path / "files"), target)
     assert_rows(
         roster.select("employee_id", "branch_id", "name", "branch_name", "city"),
         [
@@ -110,11 +110,20 @@ def test_roster_files_load_from_a_folder_and_misfits_are_kept(spark, tmp_path):
             ("b10.csv", 7, "B_2,one,too,many,fields,", "expected 5 fields"),
             ("e 1+%.csv", 8, "E_5,B_2", "expected 3 fields"),
             ("e 1+%.csv", 9, "E_6,B_2,a,b", "expected 3 fields"),
-            ("headless.csv", None, ROSTER["headless.csv"], "unknown header"),
+            ("headless.csv", 1, "E_9,B_1,Nobody", "unknown header"),
         ],
     )
 
 
+def test_a_large_roster_file_is_split_and_keeps_its_line_order(
+    spark, tmp_path, configure, fine_grained
+):
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    texts = [f"B_1,{'x' * (number % 50)},{number},R,D" for number in range(500)]
+    (tmp_path / "large.csv").write_text("\r\n".join(texts))
+    assert_rows(read_lines(spark, tmp_path).select("line_no", "text"), enumerate(texts, start=1))
+
+
 def test_a_journal_finds_its_newest_entry_and_keeps_each_one(spark, tmp_path):
     journal = Journal(spark, tmp_path / "journal")
     for number in range(1, 11):
