@@ -15,6 +15,7 @@ from branchledger.reports import (
     audits,
     branches,
     customers,
+    drift,
     exposure,
     periods,
     service,
@@ -25,7 +26,7 @@ from branchledger.trace import assembly, figures, loading
 SECTIONS = {
     "Marts and their parts": (marts, statements, risk, accounts),
     "Reports": (periods, exposure, branches, service, transactions, account_reports, customers),
-    "Audits": (audits,),
+    "Audits": (audits, drift),
     "Models": (segments, closure, recommendation, deposits, unusual),
     "Tracing": (loading, figures, assembly),
 }

@@ -7,7 +7,8 @@ from datetime import date, datetime
 import pytest
 
 from branchledger.operators.conform import MissingColumnsError, conform
-from branchledger.reports import accounts, audits, customers, periods, service
+from branchledger.plans.statements import DEPOSITS
+from branchledger.reports import accounts, audits, customers, drift, periods, service
 from branchledger.tables import (
     ACCOUNTS,
     CALENDAR,
@@ -39,6 +40,16 @@ def test_calendar_periods_cross_year_ends_but_not_gaps_or_branches(spark):
     )
 
 
+def test_published_figures_drift_only_after_a_gap(spark):
+    months = [(month, year) for year in (21, 22, 23) for month in range(1, 13)]
+    rows = [(f"1-{month}-{year}", str(month * year)) for month, year in months]
+    statements = typed(spark, STATEMENTS, "date deposits", *rows[:29], *rows[30:])
+    assert_rows(
+        drift.compare_with_calendar(statements, DEPOSITS).drop("branch_id"),
+        [(2021, 12, 0, 0, 0), (2022, 12, 0, 0, 0), (2023, 11, 0, 1, 0)],
+    )
+
+
 def test_the_rolling_score_pools_responses_of_three_calendar_months(spark):
     rows = [("1-11-22", "10"), ("1-1-23", "6"), ("2-1-23", "7"), ("3-1-23", "9"), ("1-2-23", "0")]
     feedback = typed(spark, FEEDBACK, "response_date nps", *rows, ("1-3-23", "99"))
