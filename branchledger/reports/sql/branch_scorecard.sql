@@ -1,4 +1,4 @@
--- uses: branch_month_totals, transactions, nps_by_branch_month, complaints
+-- uses: branch_month_totals, transactions, feedback, complaints
 WITH finances AS (
     SELECT
         branch_id, fin_year, sum(net_profit) AS net_profit,
@@ -11,9 +11,11 @@ WITH finances AS (
     FROM transactions GROUP BY ALL
 ), opinions AS (
     SELECT
-        branch_id, fin_year, sum(response_count)::BIGINT AS response_count,
-        100 * sum(promoters - detractors) / sum(response_count) AS nps_score
-    FROM nps_by_branch_month GROUP BY ALL
+        branch_id, year(response_date)::INT AS fin_year,
+        count(*) FILTER (nps BETWEEN 0 AND 10) AS response_count,
+        100 * (count(*) FILTER (nps IN (9, 10)) - count(*) FILTER (nps BETWEEN 0 AND 6))
+            / nullif(response_count, 0) AS nps_score
+    FROM feedback GROUP BY ALL
 ), grievances AS (
     SELECT branch_id, year(complaint_date)::INT AS fin_year, count(*) AS complaint_count
     FROM complaints GROUP BY ALL

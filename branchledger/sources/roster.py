@@ -46,7 +46,8 @@ def unpack_lines(packed: DataFrame, folder: str) -> DataFrame:
     encoded = packed.select(F.url_encode("file_name").alias("file"), "content")
     encoded.repartition(shuffle_partitions(spark), "file").write.partitionBy("file").text(folder)
     files = spark.read.schema("value string, file string").text(folder)
-    return _numbered(files, F.url_decode("file"))
+    # Spark reads an empty partition value back as null.
+    return _numbered(files, F.coalesce(F.url_decode("file"), F.lit("")))
 
 
 def _numbered(files: DataFrame, file_name: Column) -> DataFrame:

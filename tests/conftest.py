@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.checkpoint.dir": str(folder / "shared"),

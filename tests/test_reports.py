@@ -8,7 +8,7 @@ import pytest
 
 from branchledger.operators.conform import MissingColumnsError, conform
 from branchledger.plans.statements import DEPOSITS
-from branchledger.reports import accounts, audits, customers, drift, periods, service
+from branchledger.reports import accounts, audits, branches, customers, drift, periods, service
 from branchledger.tables import (
     ACCOUNTS,
     CALENDAR,
@@ -59,6 +59,14 @@ def test_the_rolling_score_pools_responses_of_three_calendar_months(spark):
     )
 
 
+def test_the_scorecard_has_a_line_for_a_year_that_only_one_table_knows(spark, tmp_path):
+    bank = write_bank(tmp_path, {FEEDBACK: [{"response_date": "1-1-22", "nps": "99"}]})
+    assert_rows(
+        branches.branch_scorecard(spark, bank).drop("branch_id"),
+        [(2022, 0.0, None, 0, 0.0, 0, None, 0), (2023, 1.0, 1.0, 1, 0.0, 0, None, 1)],
+    )
+
+
 def test_the_backlog_includes_complaints_from_before_the_calendar(spark):
     days = [date(2023, 1, day) for day in (1, 2, 3)]
     rows = [("30-12-22", "3"), ("1-1-69", str(2**62)), ("3-1-23", "0"), ("1-1-23", "-1")]

@@ -13,9 +13,10 @@ from branchledger.sources.csv_folder import CsvLayer
 from branchledger.sources.jdbc import Database, JdbcLayer, embedded_database
 from branchledger.sources.journal import Journal
 from branchledger.sources.layers import CatalogLayer, ParquetLayer
-from branchledger.sources.roster import read_lines
+from branchledger.sources.roster import read_lines, unpack_lines
+from branchledger.tables import ROSTER_FILES
 from tests.awkward import ROSTER
-from tests.builders import from_arrow
+from tests.builders import from_arrow, raw
 from tests.compare import assert_rows
 
 LAYERS = {
@@ -115,6 +116,13 @@ def test_roster_files_load_from_a_folder_and_misfits_are_kept(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("names", [[], ["", "../up.csv", "_hidden", "007", "Ørn=*.csv"]])
+def test_packed_files_keep_whatever_names_they_have(spark, tmp_path, names):
+    packed = raw(spark, ROSTER_FILES, "file_name content", *((name, "line") for name in names))
+    lines = unpack_lines(packed, str(tmp_path / "files"))
+    assert_rows(lines, [(name, 1, "line") for name in names])
+
+
 def test_a_large_roster_file_is_split_and_keeps_its_line_order(
     spark, tmp_path, configure, fine_grained
 ):
