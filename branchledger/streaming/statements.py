@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,25 +43,28 @@ def stream_loan_to_deposit(
     return read_loan_to_deposit(home)
 
 
-def find_hot_branches(statements: DataFrame, investments: DataFrame) -> DataFrame:
-    """From raw history, the branches with months too large to pair in one task, and their tiles."""
-    tiles = plan_tiles(*_sides(statements, investments), BRANCH_MONTH)
-    parts = (F.max(name).alias(name) for name in ("left_parts", "right_parts"))
-    return tiles.groupBy("branch_id").agg(*parts)
+def note_hot_branches(home: StreamHome, statements: DataFrame, investments: DataFrame) -> None:
+    """From raw history, store which branches have months too large to pair in one task.
+
+    Adaptive execution cannot split a hot key in a stream, so those branches are salted. The salt
+    is part of the join's state, so a list that is already stored is kept.
+    """
+    stored = home.keyed_table(TILES_TABLE, ["branch_id"])
+    if not stored.version():
+        tiles = plan_tiles(*_sides(statements, investments), BRANCH_MONTH)
+        parts = (F.max(name).alias(name) for name in ("left_parts", "right_parts"))
+        stored.upsert(tiles.groupBy("branch_id").agg(*parts))
 
 
 def start_pairing(
-    home: StreamHome, statements: DataFrame, investments: DataFrame, hot_branches: DataFrame
+    home: StreamHome, statements: DataFrame, investments: DataFrame
 ) -> list[StreamingQuery]:
     """Append each pair of a statement and an investment of its branch-month when the later arrives.
 
-    Adaptive execution cannot split a hot key in a stream, so the `hot_branches` are salted. The
-    salt is part of the join's state, so the list given at the first start is stored and kept.
+    `note_hot_branches` must have run on this home.
     """
-    tiles = home.keyed_table(TILES_TABLE, ["branch_id"])
-    if not tiles.version():
-        tiles.upsert(hot_branches)
-    pairs = tiled_join(*_sides(statements, investments), BRANCH_MONTH, tiles.read(), *PAIR_IDS)
+    tiles = home.keyed_table(TILES_TABLE, ["branch_id"]).read()
+    pairs = tiled_join(*_sides(statements, investments), BRANCH_MONTH, tiles, *PAIR_IDS)
     shown = [*PAIR_IDS, *BRANCH_MONTH, "cash_balance", "investment_amount", "risk_classification"]
     return [home.append(PAIRS_TABLE, pairs.select(*shown))]
 
@@ -82,7 +83,6 @@ def stream_statement_risk_pairs(
 ) -> DataFrame:
     """Stream statements and investments, and return the pairs that the mart is built on."""
     home = home or StreamHome.new(spark)
-    hot = find_hot_branches(*read_all_raw(spark, source, STATEMENTS, INVESTMENTS).values())
-    start = partial(start_pairing, hot_branches=hot)
-    run_with_backfill(home, start, source, STATEMENTS, INVESTMENTS)
+    note_hot_branches(home, *read_all_raw(spark, source, STATEMENTS, INVESTMENTS).values())
+    run_with_backfill(home, start_pairing, source, STATEMENTS, INVESTMENTS)
     return home.layer.read(PAIRS_TABLE)

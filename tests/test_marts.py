@@ -116,6 +116,13 @@ def test_the_comparison_shows_the_first_paired_month(spark, statements, investme
     )
 
 
+def test_in_load_order_the_comparison_shows_the_first_one_loaded(spark, investments, accounts):
+    statements = typed(spark, STATEMENTS, "date deposits", ("28-2-23", "7"), ("31-1-23", "5"))
+    tables = statements, investments, accounts, typed(spark, STAFF, "")
+    mart = marts.comparison_mart(*tables, row_order=[ROW_ID])
+    assert_rows(mart, [("B_1", None, 2023, 7.0, 1.0, 2 / 100)])
+
+
 def test_undated_rows_pair_up_but_have_no_sums(spark, accounts):
     statements = typed(spark, STATEMENTS, "date deposits", ("n/a", "5"), ("31-01-23", None))
     investments = typed(spark, INVESTMENTS, "investment_date", ["31-02-23"], ["1-1-23"])
