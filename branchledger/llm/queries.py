@@ -13,9 +13,11 @@ from branchledger.llm.corpus import doc_id, read_table, text_or_empty
 from branchledger.llm.decontamination import measure_contamination
 from branchledger.llm.license_templates import BASE_PHRASES, NOTICES
 from branchledger.llm.licenses import scan_licenses
+from branchledger.llm.near_duplicates import find_near_duplicates
 from branchledger.llm.repeated_bytes import remove_repeated_bytes
 from branchledger.llm.repeated_passages import remove_repeated_passages
 from branchledger.llm.sharding import assign_shards
+from branchledger.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from branchledger.sources.workspace import materialize
 
 SHARDS = 16
@@ -89,6 +91,11 @@ def repeated_byte_removals(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return find_near_duplicates(read_table(spark, source))
+
+
 def repeated_word_removals(spark: SparkSession, source: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the rest."""
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
@@ -108,3 +115,24 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, the examples behind it, and whether its label was held out."""
+    docs = read_table(spark, source)
+    return score_toxicity(docs, learn_toxicity(docs, source)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def learn_toxicity(docs: DataFrame, source: str) -> ToxicityModel:
+    """Learn from four fifths of the source's labels, which leaves the rest for measuring."""
+    return fit_toxicity(docs, read_table(docs.sparkSession, source, "labels").where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.expr("crc32(binary(string(doc_id))) % 5 <=> 0")
