@@ -2,7 +2,9 @@
 
 A LAYER is a folder of Parquet tables, catalog:DATABASE, or database:SCHEMA. The last is reached
 through the JDBC URL in BRANCHLEDGER_DB_URL, as BRANCHLEDGER_DB_USER with BRANCHLEDGER_DB_PASSWORD.
-Arguments can be kept in a file, one per line, and passed as @FILE.
+Its tables are read in parallel by src_row_id, or, as database:SCHEMA:COLUMN,COLUMN, by the first of
+these integer columns that each has. Arguments can be kept in a file, one per line, and passed as
+@FILE.
 """
 
 from __future__ import annotations
@@ -29,11 +31,11 @@ from branchledger.operators.conform import BadNumbersError, MissingColumnsError
 from branchledger.session import build_session
 from branchledger.sources.bank import read_typed
 from branchledger.sources.jdbc import Database, JdbcLayer
-from branchledger.sources.layers import CatalogLayer, Layer, ParquetLayer, open_layer
+from branchledger.sources.layers import CatalogLayer, Layer, open_layer
 from branchledger.sources.roster import read_lines
 from branchledger.streaming import accounts, statements, transactions
 from branchledger.streaming.home import StreamHome
-from branchledger.tables import DELIVERY, INVESTMENTS
+from branchledger.tables import DELIVERY, INVESTMENTS, ROW_ID
 
 log = logging.getLogger("branchledger")
 
@@ -69,7 +71,9 @@ def parse_layer(spark: SparkSession, text: str) -> Layer:
     if kind == "catalog":
         return CatalogLayer(spark, name)
     if kind == "database":
-        return JdbcLayer(spark, _database_from_environment(), name)
+        schema, _, columns = name.partition(":")
+        split_columns = (*filter(None, columns.split(",")), ROW_ID)
+        return JdbcLayer(spark, _database_from_environment(), schema, split_columns)
     return open_layer(spark, text)
 
 
@@ -115,7 +119,7 @@ def _split_raw(spark: SparkSession, options: argparse.Namespace) -> None:
 def _copy_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Have the database evaluate a query, and store the stamped result as a table."""
     target = parse_layer(spark, options.target)
-    source = JdbcLayer(spark, _database_from_environment(), options.schema)
+    source = parse_layer(spark, f"database:{options.schema}")
     copy_query(source, options.query, target, options.table, options.run_time)
 
 
@@ -152,9 +156,9 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run SQL over Parquet layers."""
-    for name, folder in options.layer:
-        expose_to_sql(ParquetLayer(spark, folder), name)
+    """Run SQL over Parquet and database layers, and the catalog."""
+    for name, layer in options.layer:
+        expose_to_sql(parse_layer(spark, layer), name)
     _deliver(spark.sql(options.query), options.target, options.table)
 
 
@@ -240,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--target", **show_or_store)
 
     sql = command("sql", _sql)
-    sql.add_argument("--layer", metavar="NAME=FOLDER", help="tables become NAME.TABLE", **pairs)
+    sql.add_argument("--layer", metavar="NAME=LAYER", help="tables become NAME.TABLE", **pairs)
     sql.add_argument("--target", **show_or_store)
     sql.add_argument("--table", default="query_result", help="the name of the stored result")
     sql.add_argument("query")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+YEAR_MONTH = ["fin_year", "fin_month"]
 BRANCH_YEAR = ["branch_id", "fin_year"]
 BRANCH_MONTH = ["branch_id", "fin_year", "fin_month"]
 

@@ -88,14 +88,26 @@ def unmergeable_rows(raw: DataFrame) -> DataFrame:
     return rows.withColumn("bad_columns", reasons)
 
 
+def set_aside(rows: DataFrame, root: str, name: str) -> None:
+    """Add rows to the table `name` under `<root>/set_aside`, beside those of earlier deliveries.
+
+    Its column `delivery` is a digest of the rows, so a delivery that comes again adds nothing.
+    """
+    rows = materialize(rows)
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")
+    digest = rows.agg(F.md5(F.concat_ws(" ", F.count("*"), F.sum(row_hash)))).first()[0]
+    layer = ParquetLayer(rows.sparkSession, f"{root}/set_aside")
+    layer.append_once(name, f"delivery=md5-{digest}", rows)
+
+
 def load_transactions(raw: DataFrame, root: str) -> None:
     """Start the table at `root` from the bronze transactions, in which a bad number is an error."""
     spark = raw.sparkSession
-    set_aside = unmergeable_rows(raw.where("transaction_id IS NULL"))
+    without_id = unmergeable_rows(raw.where("transaction_id IS NULL"))
     run_together(
         spark,
         lambda: merge_transactions(open_transactions(spark, root), with_types(raw, TRANSACTIONS)),
-        lambda: ParquetLayer(spark, f"{root}/set_aside").replace(TRANSACTIONS.name, set_aside),
+        lambda: set_aside(without_id, root, TRANSACTIONS.name),
     )
 
 
@@ -106,7 +118,7 @@ def merge_delivery(delivery: DataFrame, root: str, name: str = DELIVERY.name) ->
     run_together(
         spark,
         lambda: merge_transactions(open_transactions(spark, root), accepted),
-        lambda: ParquetLayer(spark, f"{root}/set_aside").replace(name, unmergeable_rows(delivery)),
+        lambda: set_aside(unmergeable_rows(delivery), root, name),
     )
 
 

@@ -2,66 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchledger.operators.conform import conform
 from branchledger.operators.slices import with_row_number
-from branchledger.plans.marts import (
-    PAIR_IDS,
-    PERFORMANCE_COLUMNS,
-    PERFORMANCE_INPUTS,
-    performance_pairs,
-)
+from branchledger.plans.marts import PERFORMANCE_INPUTS, ROW_NUMBER, numbered_performance
 from branchledger.sources.bank import read_all_typed, read_raw
 from branchledger.sources.csv_folder import CsvLayer, export_layer
 from branchledger.sources.layers import Location
-from branchledger.sources.workspace import staging
 from branchledger.tables import DEFAULT_RUN_TIME, ROW_ID, STATEMENTS
 
 STATEMENTS_CSV = "statements_csv"
 PERFORMANCE_CSV = "performance_csv"
-ROW_NUMBER = "row_no"
-
-
-def export_numbered(
-    exports: CsvLayer, name: str, rows: DataFrame, order_by: Sequence[str], columns: Sequence[str]
-) -> None:
-    """Replace an export with `columns` of the rows, numbered in the order of `order_by`."""
-    numbered = with_row_number(rows, order_by, ROW_NUMBER, start=0)
-    exports.replace(name, numbered.select(ROW_NUMBER, *columns))
 
 
 def export_statements(exports: CsvLayer, statements: DataFrame) -> None:
     """Export silver statements whole, in the order of their source table."""
-    export_numbered(exports, STATEMENTS_CSV, statements, [ROW_ID], statements.columns)
-
-
-def export_performance(exports: CsvLayer, pairs: DataFrame) -> None:
-    """Export the result of `performance_pairs`, by branch, date, statement and investment."""
-    order = ["branch_id", "date", *PAIR_IDS]
-    with staging(exports.spark) as stage:
-        export_numbered(exports, PERFORMANCE_CSV, stage(pairs), order, PERFORMANCE_COLUMNS)
+    numbered = with_row_number(statements, [ROW_ID], ROW_NUMBER, start=0)
+    exports.replace(STATEMENTS_CSV, numbered.select(ROW_NUMBER, *statements.columns))
 
 
 def export_statements_csv(
-    spark: SparkSession, bronze: Location, exports: str | None = None
+    spark: SparkSession,
+    bronze: Location,
+    exports: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Export the typed statements and return them as read back from the files."""
     folder = export_layer(spark, exports)
     raw = read_raw(spark, bronze, STATEMENTS)
-    export_statements(folder, conform(raw, STATEMENTS, DEFAULT_RUN_TIME))
+    export_statements(folder, conform(raw, STATEMENTS, run_time))
     return folder.read(STATEMENTS_CSV)
 
 
 def export_performance_csv(
     spark: SparkSession, source: Location, exports: str | None = None
 ) -> DataFrame:
-    """Export the whole performance mart and return its headline figures as read back."""
+    """Export the whole performance mart and return its headline figures as read back.
+
+    `row_no` gives the rows' order. Their places in the files do not.
+    """
     folder = export_layer(spark, exports)
     tables = read_all_typed(spark, source, *PERFORMANCE_INPUTS)
-    export_performance(folder, performance_pairs(*tables))
+    folder.replace(PERFORMANCE_CSV, numbered_performance(*tables))
     return folder.read(PERFORMANCE_CSV).select(
         ROW_NUMBER,
         "branch_id",

@@ -9,21 +9,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchledger.jobs.exports import PERFORMANCE_CSV, ROW_NUMBER, export_performance
+from branchledger.jobs.exports import PERFORMANCE_CSV, ROW_NUMBER
 from branchledger.jobs.silver import refresh_silver_tables
 from branchledger.jobs.warehouse import GOLD_TABLES, MART_TABLES, PUBLISHED_NAMES, Warehouse
 from branchledger.operators.joins import stack
 from branchledger.operators.profile import column_profile
-from branchledger.parallel import map_together
+from branchledger.parallel import map_together, run_together
 from branchledger.plans import marts
 from branchledger.plans.entities import ENTITIES, entity_table
 from branchledger.sources.bank import read_all_raw
 from branchledger.sources.layers import Layer, Location
+from branchledger.sources.workspace import staging
 from branchledger.tables import (
     CALENDAR,
     DAILY_TABLES,
     DEFAULT_RUN_TIME,
     FACT_TABLES,
+    STAFF,
     STATEMENTS,
     TRANSACTIONS,
     TableSpec,
@@ -48,28 +50,48 @@ def silver_to_gold(
     """Replace gold outputs, all at the same time, and tell `on_written` of each that is done.
 
     By default these are the four entity tables, the six published tables and the performance
-    export. `ALL_OUTPUTS` adds the two marts as tables.
+    export. `ALL_OUTPUTS` adds the two marts as tables, which come from the same rows as the export.
     """
     unknown = sorted(set(outputs) - set(ALL_OUTPUTS))
     if unknown:
         raise ValueError(f"unknown gold outputs: {', '.join(unknown)}")
 
-    def write(output: str) -> None:
-        if output == PERFORMANCE_CSV:
-            tables = _read(warehouse.silver, marts.PERFORMANCE_INPUTS)
-            export_performance(warehouse.exports, marts.performance_pairs(*tables))
-        else:
-            warehouse.gold.replace(output, _gold_table(warehouse.silver, output))
+    spark, silver = warehouse.spark, warehouse.silver
+    of_mart = [output for output in outputs if output in (PERFORMANCE_CSV, *MART_TABLES)]
+    sharing = of_mart if len(of_mart) > 1 else []
+    others = [output for output in outputs if output not in sharing]
+
+    def write(output: str, rows: DataFrame) -> None:
+        (warehouse.exports if output == PERFORMANCE_CSV else warehouse.gold).replace(output, rows)
         log.info("gold %s written", warehouse.gold.stored_name(output))
         if on_written:
             on_written(output)
 
-    map_together(warehouse.spark, write, outputs)
+    def write_others() -> None:
+        map_together(spark, lambda output: write(output, _gold_table(silver, output)), others)
+
+    def write_sharing() -> None:
+        with staging(spark) as stage:
+            numbered = stage(_gold_table(silver, PERFORMANCE_CSV))
+            comparison = marts.comparison_from_performance(numbered, *_read(silver, [STAFF]))
+            made = {
+                PERFORMANCE_CSV: numbered,
+                marts.PERFORMANCE_TABLE: numbered.drop(ROW_NUMBER),
+                marts.COMPARISON_TABLE: comparison,
+            }
+            map_together(spark, lambda output: write(output, made[output]), sharing)
+
+    if sharing:
+        run_together(spark, write_sharing, write_others)
+    else:
+        write_others()
 
 
 def _gold_table(silver: Layer, table: str) -> DataFrame:
     if table in PUBLISHED_NAMES:
         return silver.read(table)
+    if table == PERFORMANCE_CSV:
+        return marts.numbered_performance(*_read(silver, marts.PERFORMANCE_INPUTS))
     if table == marts.PERFORMANCE_TABLE:
         return marts.performance_mart(*_read(silver, marts.PERFORMANCE_INPUTS))
     if table == marts.COMPARISON_TABLE:

@@ -9,20 +9,20 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchledger.functions.parsing import text_literal
 from branchledger.jobs.exports import PERFORMANCE_CSV, STATEMENTS_CSV
 from branchledger.jobs.gold import DAILY_OUTPUTS, silver_to_gold
 from branchledger.jobs.silver import bronze_to_silver
 from branchledger.jobs.warehouse import GOLD_TABLES, Warehouse
 from branchledger.operators.joins import stack
-from branchledger.plans.entities import ACCOUNT, BRANCH
 from branchledger.sources.journal import Journal
 from branchledger.sources.layers import Location
-from branchledger.tables import CALENDAR, DAILY_TABLES, DEFAULT_RUN_TIME, STAMP
+from branchledger.tables import DAILY_TABLES, DEFAULT_RUN_TIME
 
 log = logging.getLogger(__name__)
 
@@ -95,18 +95,28 @@ def list_outputs(warehouse: Warehouse) -> DataFrame:
     lines = []
     for stage, layer, tables, export in stages:
         outputs = layer.read_all(tables) | {export: warehouse.exports.read(export)}
-        lines += [_measure(stage, layer.stored_name(name), rows) for name, rows in outputs.items()]
-    return stack(lines)
-
-
-def _measure(stage: str, table: str, rows: DataFrame) -> DataFrame:
-    branches = "count(DISTINCT branch_id)" if "branch_id" in rows.columns else "NULL"
-    return rows.agg(
-        F.lit(stage).alias("layer"),
-        F.lit(table).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.lit(len(rows.columns)).alias("column_count"),
-        F.expr(f"cast({branches} AS bigint) AS branch_count"),
+        lines += [(stage, layer.stored_name(name), rows) for name, rows in outputs.items()]
+
+    # All outputs share two shuffles. Each brings one row that counts 0, in case it is empty.
+    key = ["layer", "table_name", "column_count", "has_branches"]
+    counted = []
+    for stage, table, rows in lines:
+        has_branches = "branch_id" in rows.columns
+        values = [text_literal(stage), text_literal(table), len(rows.columns), has_branches]
+        facts = [f"{value} AS {name}" for name, value in zip(key, values)]
+        counted.append(rows.selectExpr(*facts, "1 AS rows", *["branch_id"] * has_branches))
+        counted.append(warehouse.spark.sql(f"SELECT {', '.join(facts)}, 0 AS rows"))
+    return (
+        stack(counted)
+        .groupBy(*key)
+        .agg(F.sum("rows").alias("row_count"), F.count_distinct("branch_id").alias("branches"))
+        .selectExpr(
+            "layer",
+            "table_name",
+            "row_count",
+            "column_count",
+            "if(has_branches, branches, NULL) AS branch_count",
+        )
     )
 
 
@@ -117,34 +127,3 @@ def run_full_refresh(
     warehouse = Warehouse.open(spark, bronze, **places)
     full_refresh(warehouse, run_time)
     return list_outputs(warehouse)
-
-
-def rehearse_restart(
-    spark: SparkSession,
-    bronze: Location,
-    stop_after: Sequence[str] = (CALENDAR.name, ACCOUNT.table, BRANCH.table),
-    pause: timedelta = timedelta(hours=6),
-    **places,
-) -> DataFrame:
-    """A recovery drill: stop a refresh inside the gold stage and start it again after a pause.
-
-    Returns each gold table's rows and stamps, which show whether the restart lost, doubled or
-    restamped anything.
-    """
-    warehouse = Warehouse.open(spark, bronze, **places)
-    done_at_stop = full_refresh(warehouse, DEFAULT_RUN_TIME, stop_after=stop_after)
-    full_refresh(warehouse, DEFAULT_RUN_TIME + pause)
-    return stack(
-        rows.agg(
-            F.lit(warehouse.gold.stored_name(table)).alias("table_name"),
-            F.lit(table in done_at_stop).alias("present_at_stop"),
-            F.count("*").alias("row_count"),
-            F.min(_stamp(rows)).alias("first_stamp"),
-            F.max(_stamp(rows)).alias("last_stamp"),
-        )
-        for table, rows in warehouse.gold.read_all(GOLD_TABLES).items()
-    )
-
-
-def _stamp(rows: DataFrame) -> Column:
-    return F.col(STAMP) if STAMP in rows.columns else F.lit(None).cast("timestamp_ntz")

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchledger.functions.periods import BRANCH_MONTH, wall_clock
+from branchledger.functions.periods import BRANCH_MONTH, YEAR_MONTH, wall_clock
 from branchledger.plans.branch_months import in_branch_months
 from branchledger.plans.risk import RISK_SUMS, investment_sums, with_risk_weighted_asset
 from branchledger.sources.bank import read_typed
@@ -22,7 +22,7 @@ from branchledger.tables import INVESTMENTS, LOADED_AT
 
 
 def open_monthly_risk(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, BRANCH_MONTH)
+    return KeyedTable(spark, root, BRANCH_MONTH, periods=YEAR_MONTH)
 
 
 def load_new_investments(

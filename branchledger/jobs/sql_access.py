@@ -2,29 +2,60 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from branchledger.functions.parsing import quoted, text_literal
 from branchledger.jobs.silver import silver_statements
-from branchledger.sources.layers import Location, ParquetLayer
+from branchledger.sources.jdbc import JdbcLayer
+from branchledger.sources.layers import Layer, Location, ParquetLayer
 from branchledger.sources.workspace import new_folder
 
+JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
 
-def expose_to_sql(layer: ParquetLayer, name: str) -> None:
-    """Let SQL read each table of a Parquet layer as `<name>.<table>`.
+def expose_to_sql(layer: Layer, name: str) -> None:
+    """Let SQL read each table of a Parquet or database layer as `<name>.<table>`.
 
     The tables become views of a database with a folder of its own, so dropping either leaves the
-    layer's data alone, and queries see each refresh. Catalog layers need none of this, and a
-    database layer answers SQL through `JdbcLayer.query`.
+    layer's data alone, and queries see each refresh. Catalog layers need none of this.
     """
+    if isinstance(layer, ParquetLayer):
+        sources = {table: f"parquet.{quoted(layer.path(table))}" for table in layer.tables()}
+    elif isinstance(layer, JdbcLayer):
+        sources = _database_sources(layer)
+    else:
+        raise ValueError("only Parquet and database layers need a name; query others directly")
     spark = layer.spark
     folder = text_literal(new_folder(spark, "views"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {folder}")
-    for table in layer.tables():
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {quoted(name)}.{quoted(table)} "
-            f"AS SELECT * FROM parquet.{quoted(layer.path(table))}"
-        )
+    for table, source in sources.items():
+        view = f"{quoted(name)}.{quoted(table)}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
+
+
+def _database_sources(layer: JdbcLayer) -> dict[str, str]:
+    """Reach the tables through a catalog of this session, with the options to read in parallel."""
+    spark, catalog = layer.spark, f"database_{uuid4().hex}"
+    prefix, schema = f"spark.sql.catalog.{catalog}", f"{catalog}.{quoted(layer.schema)}"
+    options = {f"{prefix}.{key}": value for key, value in layer.database.spark_options().items()}
+    spark.conf.set(prefix, JDBC_CATALOG)
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        tables = [row.tableName for row in spark.sql(f"SHOW TABLES IN {schema}").collect()]
+    finally:
+        # The catalog has read its options by now. A view would store them, password included.
+        for key in options:
+            spark.conf.unset(key)
+
+    def source(table: str) -> str:
+        ranges = layer.ranges(layer.identifier(table))
+        split = ", ".join(f"{key} = {text_literal(str(value))}" for key, value in ranges.items())
+        return f"{schema}.{quoted(table)}" + (f" WITH ({split})" if split else "")
+
+    return {table: source(table) for table in tables}
 
 
 def query_statements(

@@ -8,12 +8,12 @@ measured against, so an extreme one cannot make itself look normal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchledger.functions.amounts import named, or_zero, to_cents
+from branchledger.functions.amounts import or_zero, to_cents
 from branchledger.functions.banking import tidy_label
-from branchledger.operators.joins import look_up, null_safe_join
+from branchledger.operators.joins import broadcast_if_small, look_up, null_safe_join
 from branchledger.operators.slices import SlicedTable, with_row_number
 from branchledger.plans.entities import customer_details
 from branchledger.sources.bank import read_all_typed
@@ -23,12 +23,20 @@ from branchledger.tables import ACCOUNTS, ROW_ID, TRANSACTIONS
 
 SCORES_TABLE = "tb_unusual_transaction"
 PEER_LEVELS = ("age_level", "income_level")
+SHOWN_COLUMNS = (
+    ROW_ID,
+    "transaction_id",
+    "account_id",
+    "customer_id",
+    "transaction_date",
+    "transaction_type",
+    "channel",
+    "amount",
+)
 # The peer group counts for as much as this many of the account's own transactions.
 PEER_WEIGHT = 5
 # Sizes are logarithms. Even an account whose amounts never vary is allowed about 10%.
 MIN_VARIANCE = 0.01
-# Channels are hashed to this many routes, which bounds a habit however many labels there are.
-ROUTES = 1024
 
 # A habit is made of sums. These are what one transaction adds to each.
 _TERMS = {
@@ -41,17 +49,17 @@ _TERMS = {
 
 def with_habits(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the `own_*` and `peer_*` sums over the other transactions of the row's type."""
-    described = transactions.withColumns(
-        {
-            "kind": tidy_label("transaction_type"),
-            "route": F.pmod(F.hash(tidy_label("channel")), ROUTES),
-            "size": F.log1p(F.abs("amount")),
-        }
+    described = transactions.select(
+        *SHOWN_COLUMNS,
+        tidy_label("transaction_type").alias("kind"),
+        tidy_label("channel").alias("route"),
+        F.log1p(F.abs("amount")).alias("size"),
     )
     levels = {name: tidy_label(name) for name in PEER_LEVELS}
-    customers = materialize(customer_details(accounts, *PEER_LEVELS).withColumns(levels))
-    rows = look_up(_with_own_sums(described), customers, ["customer_id"])
-    rows = null_safe_join(rows, _peer_sums(described, customers), [*PEER_LEVELS, "kind", "route"])
+    customers = customer_details(accounts, *PEER_LEVELS).withColumns(levels)
+    described = materialize(look_up(described, customers, ["customer_id"]))
+    peers = broadcast_if_small(materialize(_peer_sums(described)))
+    rows = null_safe_join(_with_own_sums(described), peers, [*PEER_LEVELS, "kind", "route"])
 
     others = {}
     for name, term in (_TERMS | {"route_rows": "1"}).items():
@@ -64,23 +72,19 @@ def _with_own_sums(described: DataFrame) -> DataFrame:
     return (
         SlicedTable.cut(described, ["account_id", "kind"], ["route", ROW_ID])
         .with_totals({f"own_{name}": F.expr(term) for name, term in _TERMS.items()})
-        .with_totals({"own_route_rows": F.lit(1)}, per=["route"])
+        .with_part_totals({"own_route_rows": F.lit(1)}, per=["route"])
         .rows()
     )
 
 
-def _peer_sums(described: DataFrame, customers: DataFrame) -> DataFrame:
+def _peer_sums(described: DataFrame) -> DataFrame:
     """One row per peer group, type and route."""
-    by_customer = described.groupBy("customer_id", "kind", "route").agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in _TERMS.items())
-    )
-    all_routes = Window.partitionBy(*PEER_LEVELS, "kind")
-    sums = {f"peer_{name}": F.sum(F.sum(name)).over(all_routes) for name in _TERMS}
-    return (
-        look_up(by_customer, customers, ["customer_id"])
-        .groupBy(*PEER_LEVELS, "kind", "route")
-        .agg(*named(sums), F.sum("rows").alias("peer_route_rows"))
-    )
+    habit = [*PEER_LEVELS, "kind"]
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in _TERMS.items())
+    by_route = materialize(described.groupBy(*habit, "route").agg(*sums))
+    whole = by_route.groupBy(*habit).agg(*(F.sum(name).alias(f"peer_{name}") for name in _TERMS))
+    routes = by_route.selectExpr(*habit, "route", "rows AS peer_route_rows")
+    return null_safe_join(routes, whole, habit)
 
 
 def score_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -107,14 +111,7 @@ def score_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFram
     )
     deviation = F.expr(f"(size - usual_size) / sqrt(greatest(variance, {MIN_VARIANCE}))")
     return measured.select(
-        ROW_ID,
-        "transaction_id",
-        "account_id",
-        "customer_id",
-        "transaction_date",
-        "transaction_type",
-        "channel",
-        "amount",
+        *SHOWN_COLUMNS,
         to_cents(F.expm1("usual_size")).alias("usual_amount"),
         deviation.alias("size_deviation"),
         "channel_share",

@@ -65,11 +65,13 @@ def with_types(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return raw.withColumns(typed) if typed else raw
 
 
+def has_row_id(rows: DataFrame) -> bool:
+    return ROW_ID in (name.lower() for name in rows.columns)
+
+
 def with_row_id(rows: DataFrame) -> DataFrame:
     """Give a table that has no row ids rising ones, in the order in which it is read."""
-    if ROW_ID in (name.lower() for name in rows.columns):
-        return rows
-    return rows.withColumn(ROW_ID, F.monotonically_increasing_id())
+    return rows if has_row_id(rows) else rows.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
 def with_stamp(rows: DataFrame, run_time: datetime | None) -> DataFrame:

@@ -25,7 +25,8 @@ from branchledger.parallel import shuffle_partitions
 
 MIN_ROWS_PER_SLICE = 5_000
 SAMPLED_KEYS_PER_SLICE = 100
-MAX_SLICES = 10_000
+# A generous guess at what a row's sort key takes in a file.
+STORED_BYTES_PER_KEY = 32
 # A cut moves by up to this share of a slice to keep a group whole.
 GROUP_LEEWAY = 0.25
 
@@ -51,12 +52,14 @@ class Point:
     """A place in the sort order, just before `key`, with so many sampled keys before it.
 
     The key is JSON, and fields that it leaves out sort first, so a group's own key marks the start
-    of that group. A point anywhere else has the hash of the group that it splits.
+    of that group. A point anywhere else has the hash of the group that it splits, and the value of
+    that group's first column.
     """
 
     sampled_before: int
     key: str = field(compare=False)
     inside_group: int | None = field(default=None, compare=False)
+    leading_value: object = field(default=None, compare=False)
 
 
 @dataclass(frozen=True)
@@ -102,6 +105,10 @@ class Cuts:
         inside = [point for point in self.starts + self.run_ins if point.inside_group is not None]
         if not inside:
             return None
+        if self.group_by:
+            # This filter is implied by the next, but files can be skipped by it.
+            leading, values = F.col(quoted(self.group_by[0])), {p.leading_value for p in inside}
+            dealt = dealt.where(leading.isin(*values - {None}) | leading.isNull() & (None in values))
         # Unlike the one on groups, a filter on slices passes through every window to the scan.
         slices = {side(self.starts, at) for at in inside for side in (bisect_left, bisect_right)}
         # A group that happens to share a hash is treated as split, which gives the same results.
@@ -117,10 +124,9 @@ def choose_cuts(
 
     Sampled keys are those of real rows, so a run-in of `look_back` samples has at least as many.
     """
-    row_count = rows.count()
-    tasks = min(shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    tasks = max(2, shuffle_partitions(rows.sparkSession))
+    sample, row_count = _sample_keys(rows, group_by, order_by, tasks * SAMPLED_KEYS_PER_SLICE)
     slices = max(2, min(tasks, math.ceil(row_count / MIN_ROWS_PER_SLICE)))
-    sample = _sample_keys(rows, row_count, group_by, order_by, slices * SAMPLED_KEYS_PER_SLICE)
 
     positions = sorted({len(sample) * number // slices for number in range(slices)} - {0})
     leeway = int(len(sample) / slices * GROUP_LEEWAY)
@@ -130,22 +136,37 @@ def choose_cuts(
 
 
 def _sample_keys(
-    rows: DataFrame, row_count: int, group_by: Sequence[str], order_by: Sequence[str], size: int
-) -> pa.Table:
-    """About `size` sort keys in order, and never more than twice as many."""
-    columns = [*group_by, *order_by]
-    sample = rows.select(*columns).sample(min(1.0, size / max(row_count, 1)), seed=0)
-    return (
-        _with_null_flags(sample, columns)
-        .orderBy(*sort_key(columns))
-        .limit(2 * size)
-        .select(
-            F.to_json(F.struct(*sort_key(columns)), _EXACT_JSON).alias("key"),
-            F.to_json(F.struct(*sort_key(group_by)), _EXACT_JSON).alias("group"),
-            F.expr(_group_hash(group_by)).alias("group_hash"),
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], size: int
+) -> tuple[pa.Table, float]:
+    """At most `size` sort keys in order, those with the lowest random draws, and the row count.
+
+    The highest of those draws tells about how many rows there are. For files, their size tells
+    which draws could be that low, so the rows are only counted if that turns out wrong.
+    """
+    keys = rows.select(*group_by, *order_by)
+    drawn = _with_null_flags(keys, keys.columns).withColumn("_draw", F.rand(0))
+    stored_bytes = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    by_size = [lambda: stored_bytes // STORED_BYTES_PER_KEY] if len(keys._jdf.inputFiles()) else []
+    for count_rows in [*by_size, keys.count]:
+        share = min(1.0, 2 * size / max(count_rows(), 1))
+        sample = (
+            drawn.where(F.col("_draw") < share)
+            .orderBy("_draw")
+            .limit(size)
+            .sortWithinPartitions(*sort_key(keys.columns))
+            .select(
+                F.to_json(F.struct(*sort_key(keys.columns)), _EXACT_JSON).alias("key"),
+                F.to_json(F.struct(*sort_key(group_by)), _EXACT_JSON).alias("group"),
+                F.expr(_group_hash(group_by)).alias("group_hash"),
+                F.col(quoted(keys.columns[0])).alias("leading_value"),
+                "_draw",
+            )
+            .toArrow()
         )
-        .toArrow()
-    )
+        if share == 1 or 2 * len(sample) >= size:
+            break
+    highest_draw = pc.max(sample["_draw"]).as_py() if len(sample) == size else share
+    return sample.drop_columns("_draw"), len(sample) / highest_draw
 
 
 def _points_near(sample: pa.Table, positions: Sequence[int], leeway: int) -> tuple[Point, ...]:
@@ -156,11 +177,11 @@ def _points_near(sample: pa.Table, positions: Sequence[int], leeway: int) -> tup
     def point_near(position: int) -> Point:
         if position < 0:
             return Point(-1, "{}")
-        key, group, group_hash = (column[position].as_py() for column in sample.columns)
+        key, group, *inside = (column[position].as_py() for column in sample.columns)
         start = int(group_starts[bisect_right(group_starts, position) - 1])
         if position - start <= leeway:
             return Point(start, group)
-        return Point(position, key, group_hash)
+        return Point(position, key, *inside)
 
     return tuple(map(point_near, positions))
 

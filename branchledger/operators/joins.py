@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from branchledger.functions.parsing import quoted
 from branchledger.parallel import shuffle_partitions
+from branchledger.sources.workspace import materialize
 
 # A key that yields more joined rows than this is divided into tiles. More tiles mean more repeated
 # rows, so even the hottest key gets only about enough to occupy all tasks evenly.
 PAIRS_PER_TILE = 100_000
 TILES_PER_TASK = 4
-# The bound on the broadcast list of such keys. Lesser keys are joined as they are, with equal
-# results, and adaptive execution still splits them by size.
-MAX_TILED_KEYS = 20_000
+# Narrow rows are broadcast up to this count, and shuffled beyond it, with equal results.
+MAX_BROADCAST_ROWS = 250_000
+# The size of the bitmap that stands in for more keys than that: at most four million 64-bit words.
+SIEVE_BITS = 2**28
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -53,6 +55,43 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return null_safe_join(rows, table.where(all_present(keys)), keys, how)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Broadcast narrow, stored rows if a count shows them few. Else they are shuffled."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a vast table that have one of the keys stored in `wanted`, and all the others.
+
+    The table is filtered where it is read. Few keys are broadcast. Of more, a bitmap of their
+    hashes is, and only the rows that pass it are shuffled to be compared with the keys themselves.
+    """
+    wanted = wanted.select(*keys)
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        suspects, cleared, wanted = rows, [], F.broadcast(wanted)
+    else:
+        bit = f"pmod(xxhash64({', '.join(map(quoted, keys))}), {SIEVE_BITS})"
+        words = wanted.groupBy(F.expr(f"{bit} DIV 64 AS _word"))
+        sieve = words.agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS _bits"))
+        sieved = rows.join(F.broadcast(sieve), F.expr(f"_word = {bit} DIV 64"), "left")
+        passes = F.expr(f"getbit(_bits, int({bit} % 64)) <=> 1")
+        suspects, *cleared = (sieved.where(test).drop(*sieve.columns) for test in (passes, ~passes))
+        wanted = wanted.distinct()
+    return (
+        null_safe_join(suspects, wanted, keys, "left_semi"),
+        stack([null_safe_join(suspects, wanted, keys, "left_anti"), *cleared]),
+    )
+
+
+def in_periods_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter, fit for pruning, for the periods that `rows` have. The calendar bounds them."""
+    terms = [f"concat('{name} <=> ', nvl(string({name}), 'NULL'))" for name in columns]
+    periods = rows.select(*columns).distinct().selectExpr(*terms).collect()
+    return F.expr(" OR ".join(" AND ".join(period) for period in periods) or "false")
+
+
 def count_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `left_rows` and `right_rows` of every key in either table, from one shuffle."""
     sides = [
@@ -63,31 +102,28 @@ def count_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return stack(sides).groupBy(*keys).agg(*map(F.expr, counts))
 
 
-def plan_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def plan_tiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Find the hot keys of a many-to-many join, and into how many parts to deal each side's rows.
 
-    Adaptive execution judges a join by its input, so it misses keys whose rows are few enough on
-    either side but multiply. Here a key is hot by its output, or, if it has no partner, by its
-    input.
+    `counts` is as from `count_both`. Adaptive execution judges a join by its input, so it misses
+    keys whose rows are few enough on either side but multiply. Here a key is hot by its output, or,
+    if it has no partner, by its input.
     """
-    most_tiles = TILES_PER_TASK * shuffle_partitions(left.sparkSession)
+    most_tiles = TILES_PER_TASK * shuffle_partitions(counts.sparkSession)
 
     def parts(own: str, other: str) -> str:
         """Square tiles repeat the fewest rows. Where the other side is short, tiles grow long."""
         rows_per_part = f"greatest(sqrt(tile_pairs), tile_pairs / {other}_rows)"
         return f"int(ceil({own}_rows / {rows_per_part})) AS {own}_parts"
 
-    tiles = (
-        count_both(left, right, keys)
-        .withColumns({name: F.greatest(name, F.lit(1.0)) for name in ("left_rows", "right_rows")})
+    at_least_one = {name: F.greatest(name, F.lit(1.0)) for name in ("left_rows", "right_rows")}
+    return materialize(
+        counts.withColumns(at_least_one)
         .withColumn("pairs", F.expr("left_rows * right_rows"))
         .where(f"pairs > {PAIRS_PER_TILE}")
-        .orderBy(F.desc("pairs"))
-        .limit(MAX_TILED_KEYS)
         .withColumn("tile_pairs", F.expr(f"greatest({PAIRS_PER_TILE}, pairs / {most_tiles})"))
         .selectExpr(*map(quoted, keys), parts("left", "right"), parts("right", "left"))
     )
-    return left.sparkSession.createDataFrame(tiles.toArrow(), tiles.schema)
 
 
 def tiled_join(
@@ -98,15 +134,15 @@ def tiled_join(
     left_id: str,
     right_id: str,
 ) -> DataFrame:
-    """An inner join of tables or streams in which the hot keys in `tiles` are salted.
+    """An inner join in which the hot keys that `plan_tiles` found, however many, are salted.
 
     A row is dealt to one part of its own side and repeated for every part of the other side, so
     each pair meets in exactly one tile. Rows are dealt by a hash of their id, so a task that is
-    run again deals them the same way. `tiles` comes from `plan_tiles`, which bounds its size, and
-    may use just some of the keys.
+    run again deals them the same way.
     """
     if tiles.isEmpty():
         return null_safe_join(left, right, keys)
+    tiles = broadcast_if_small(tiles)
     joined = null_safe_join(
         _deal(left, tiles, left_id, own="left", other="right"),
         _deal(right, tiles, right_id, own="right", other="left"),
@@ -117,7 +153,7 @@ def tiled_join(
 
 def _deal(rows: DataFrame, tiles: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
     tile_keys = [name for name in tiles.columns if name not in ("left_parts", "right_parts")]
-    return null_safe_join(rows, F.broadcast(tiles), tile_keys, "left").selectExpr(
+    return null_safe_join(rows, tiles, tile_keys, "left").selectExpr(
         *map(quoted, rows.columns),
         f"pmod(hash({quoted(row_id)}), coalesce({own}_parts, 1)) AS _{own}_part",
         f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS _{other}_part",

@@ -73,9 +73,32 @@ class SlicedTable:
             _split_rows=_with_summary(self._split_rows, summary, keys, whole),
         )
 
-    def with_running_totals(self, sums: Mapping[str, Column]) -> SlicedTable:
-        """Add sums over the group's rows through this one. Nulls count 0."""
-        window = self._group_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def with_part_totals(self, sums: Mapping[str, Column], per: Sequence[str]) -> SlicedTable:
+        """Like `with_totals`, for any number of parts. `per` must be the first ordering columns.
+
+        Only parts that a cut splits are combined, so the number of cuts bounds what is broadcast.
+        """
+        keys = [*self._cuts.group_by, *self._leading(per)]
+        window = Window.partitionBy(SLICE, *sort_key(keys))
+        local = {name: or_zero(F.sum(value).over(window)) for name, value in sums.items()}
+        if self._split_rows is None:
+            return self.with_columns(local)
+
+        whole = {_carried(name): or_zero(F.sum(value)) for name, value in sums.items()}
+        is_cut = F.expr(f"min({HOME}) < max({HOME}) AS _is_cut")
+        parts = self._split_rows.groupBy(*keys).agg(*named(whole), is_cut)
+        summary = materialize(parts.where("_is_cut").drop("_is_cut"))
+        either = {name: F.coalesce(_carried(name), local[name]) for name in sums}
+        return self._after_window(_with_summary(self._rows, summary, keys, either))
+
+    def with_running_totals(
+        self, sums: Mapping[str, Column], per: Sequence[str] = ()
+    ) -> SlicedTable:
+        """Add sums over the group's rows through this one. Nulls count 0.
+
+        They start afresh with each value of `per`: the first ordering columns, with few values.
+        """
+        window = self._group_window(per).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         is_own = ~F.col(IS_COPY)
         local = {
             name: or_zero(F.sum(F.when(is_own, value)).over(window)) for name, value in sums.items()
@@ -83,8 +106,8 @@ class SlicedTable:
         if self._split_rows is None:
             return self.with_columns(local)
 
-        keys = [HOME, *self._cuts.group_by]
-        earlier = self._slices_of_group().rowsBetween(Window.unboundedPreceding, -1)
+        keys = [HOME, *self._cuts.group_by, *per]
+        earlier = self._slices_of_group(per).rowsBetween(Window.unboundedPreceding, -1)
         opening = self._summarize(keys, sums, lambda value: F.sum(F.sum(value)).over(earlier))
         columns = {name: or_zero(_carried(name)) + local[name] for name in sums}
         return self._after_window(_with_summary(self._rows, opening, keys, columns))
@@ -142,12 +165,17 @@ class SlicedTable:
         carried = {_carried(name): combine(value) for name, value in values.items()}
         return materialize(self._split_rows.groupBy(*keys).agg(*named(carried)))
 
-    def _group_window(self) -> WindowSpec:
-        group = Window.partitionBy(SLICE, *sort_key(self._cuts.group_by))
-        return group.orderBy(*sort_key(self._cuts.order_by))
+    def _leading(self, per: Sequence[str]) -> tuple[str, ...]:
+        if tuple(per) != self._cuts.order_by[: len(per)]:
+            raise ValueError(f"this table is not ordered by {', '.join(per)} first")
+        return tuple(per)
+
+    def _group_window(self, per: Sequence[str] = ()) -> WindowSpec:
+        group = Window.partitionBy(SLICE, *sort_key(self._cuts.group_by + self._leading(per)))
+        return group.orderBy(*sort_key(self._cuts.order_by[len(per) :]))
 
-    def _slices_of_group(self) -> WindowSpec:
-        return Window.partitionBy(*self._cuts.group_by).orderBy(HOME)
+    def _slices_of_group(self, per: Sequence[str] = ()) -> WindowSpec:
+        return Window.partitionBy(*self._cuts.group_by, *per).orderBy(HOME)
 
 
 def with_group_totals(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,28 +117,41 @@ def current_accounts(accounts: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(records, ["account_id"], ["changed_at", ROW_ID])
 
 
-def gold_employee(spark: SparkSession, bronze: Location, gold: Location | None = None) -> DataFrame:
+def gold_employee(
+    spark: SparkSession, bronze: Location, gold: Location | None = None, **options
+) -> DataFrame:
     """Rebuild `tb_employee` alone. Staff who were transferred appear once per branch."""
-    return _rebuild(spark, EMPLOYEE, bronze, gold)
+    return rebuild_entity(spark, EMPLOYEE, bronze, gold, **options)
 
 
-def gold_branch(spark: SparkSession, bronze: Location, gold: Location | None = None) -> DataFrame:
+def gold_branch(
+    spark: SparkSession, bronze: Location, gold: Location | None = None, **options
+) -> DataFrame:
     """Rebuild `tb_branch` alone: every branch as its first staff row describes it."""
-    return _rebuild(spark, BRANCH, bronze, gold)
+    return rebuild_entity(spark, BRANCH, bronze, gold, **options)
 
 
-def gold_customer(spark: SparkSession, bronze: Location, gold: Location | None = None) -> DataFrame:
+def gold_customer(
+    spark: SparkSession, bronze: Location, gold: Location | None = None, **options
+) -> DataFrame:
     """Rebuild `tb_customer` alone: every customer as their first account row describes them."""
-    return _rebuild(spark, CUSTOMER, bronze, gold)
+    return rebuild_entity(spark, CUSTOMER, bronze, gold, **options)
 
 
-def gold_account(spark: SparkSession, bronze: Location, gold: Location | None = None) -> DataFrame:
+def gold_account(
+    spark: SparkSession, bronze: Location, gold: Location | None = None, **options
+) -> DataFrame:
     """Rebuild `tb_account` alone. Earlier states and second holders keep their rows."""
-    return _rebuild(spark, ACCOUNT, bronze, gold)
+    return rebuild_entity(spark, ACCOUNT, bronze, gold, **options)
 
 
-def _rebuild(
-    spark: SparkSession, entity: Entity, bronze: Location, gold: Location | None
+def rebuild_entity(
+    spark: SparkSession,
+    entity: Entity,
+    bronze: Location,
+    gold: Location | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    rows = conform(read_raw(spark, bronze, entity.source), entity.source, DEFAULT_RUN_TIME)
+    """Take one entity table from bronze straight to gold, stamped with `run_time`."""
+    rows = conform(read_raw(spark, bronze, entity.source), entity.source, run_time)
     return target_layer(spark, gold, "gold").store(entity.table, entity_table(entity, rows))

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchledger.functions.amounts import named, total
 from branchledger.functions.periods import BRANCH_MONTH, BRANCH_YEAR, financial_period
 from branchledger.operators.dedup import first_per_key
-from branchledger.operators.joins import look_up, null_safe_join, plan_tiles, tiled_join
+from branchledger.operators.joins import look_up, null_safe_join, plan_tiles, stack, tiled_join
+from branchledger.operators.slices import SlicedTable
 from branchledger.parallel import run_together
 from branchledger.plans.accounts import (
     ACCOUNT_COUNTS,
@@ -18,10 +20,16 @@ from branchledger.plans.accounts import (
     customer_homes,
 )
 from branchledger.plans.entities import with_branch_details
-from branchledger.plans.risk import monthly_risk, with_risk_class, with_risk_scores
+from branchledger.plans.risk import (
+    RISK_SUMS,
+    monthly_risk,
+    with_risk_class,
+    with_risk_weighted_asset,
+)
 from branchledger.plans.statements import with_statement_kpis
 from branchledger.sources.bank import read_all_typed
 from branchledger.sources.layers import Location, target_layer
+from branchledger.sources.workspace import materialize
 from branchledger.tables import ACCOUNTS, INVESTMENTS, ROW_ID, STAFF, STATEMENTS
 
 PERFORMANCE_TABLE = "tb_branch_performance"
@@ -29,6 +37,7 @@ COMPARISON_TABLE = "tb_branch_comparison"
 PERFORMANCE_INPUTS = (STATEMENTS, INVESTMENTS, ACCOUNTS)
 COMPARISON_INPUTS = (*PERFORMANCE_INPUTS, STAFF)
 PAIR_IDS = ("statement_row_id", "investment_row_id")
+ROW_NUMBER = "row_no"
 COMPARED_FIGURES = ("total_deposit", "total_loan", "capital_adequate_ratio")
 
 # The published layout of the performance mart. Readers of the CSV export rely on this order.
@@ -83,6 +92,39 @@ def capital_adequacy() -> Column:
     return F.try_divide("month_capital", F.expr("statement_count * risk_weighted_asset"))
 
 
+def month_summary(statements: DataFrame, investments: DataFrame) -> DataFrame:
+    """Per branch-month of either table, all that pairing them needs to know, from one shuffle.
+
+    That is the `risk_weighted_asset`, and how many statements (`left_rows`) and investments
+    (`right_rows`) there are.
+    """
+    sides = [
+        statements.withColumns(financial_period("date")).selectExpr(*BRANCH_MONTH, "1 AS is_left"),
+        with_risk_class(investments).select(*BRANCH_MONTH, *RISK_SUMS.values()),
+    ]
+    counts = {"left_rows": F.count("is_left"), "right_rows": F.count_if(F.isnull("is_left"))}
+    sums = {name: total(column) for name, column in RISK_SUMS.items()}
+    months = stack(sides).groupBy(*BRANCH_MONTH).agg(*named(counts | sums))
+    return with_risk_weighted_asset(months).drop(*RISK_SUMS)
+
+
+def mart_months(summary: DataFrame, totals: DataFrame) -> DataFrame:
+    """The months of `month_summary` that reach the mart, with `mart_rows` and `account_totals`."""
+    paired = summary.withColumn("mart_rows", F.expr("left_rows * right_rows")).where("mart_rows > 0")
+    return look_up(paired, totals, ["branch_id"], "inner")
+
+
+def pair_by_month(statements: DataFrame, investments: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each statement with each investment of its branch-month. Null keys match each other.
+
+    `counts` has each month's `left_rows` and `right_rows`, by which the hot ones are salted.
+    """
+    left, right = (
+        rows.withColumnRenamed(ROW_ID, name) for rows, name in zip((statements, investments), PAIR_IDS)
+    )
+    return tiled_join(left, right, BRANCH_MONTH, plan_tiles(counts, BRANCH_MONTH), *PAIR_IDS)
+
+
 def performance_pairs(
     statements: DataFrame,
     investments: DataFrame,
@@ -95,24 +137,65 @@ def performance_pairs(
     accounts. Undated statements pair with undated investments. See `with_period_metrics` for
     `row_order`.
     """
-    months = statements.withColumns(financial_period("date")), with_risk_class(investments)
     # Each of these looks at its table before it can return a plan, so they do that side by side.
-    kpis, scores, totals, tiles = run_together(
+    kpis, (summary, months) = run_together(
         statements.sparkSession,
         lambda: with_statement_kpis(statements, row_order),
-        lambda: with_risk_scores(investments),
-        lambda: account_totals(accounts),
-        lambda: plan_tiles(*months, BRANCH_MONTH),
+        lambda: _months(statements, investments, accounts),
     )
-    # The account counts travel with the narrow investments, not with the wide statements.
-    scores = scores.select(ROW_ID, *BRANCH_MONTH, "risk_weighted_asset", "risk_classification")
-    scores = look_up(scores, totals, ["branch_id"], "inner")
-    sides = (rows.withColumnRenamed(ROW_ID, name) for rows, name in zip((kpis, scores), PAIR_IDS))
-    return (
-        tiled_join(*sides, BRANCH_MONTH, tiles, *PAIR_IDS)
-        .withColumn("capital_adequate_ratio", capital_adequacy())
-        .select(*PAIR_IDS, *PERFORMANCE_COLUMNS)
+    pairs = _fan_out(kpis, months, _classes(investments), summary)
+    return pairs.select(*PAIR_IDS, *PERFORMANCE_COLUMNS)
+
+
+def numbered_performance(
+    statements: DataFrame, investments: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """The mart led by `row_no`, which counts from 0 by branch, date, statement and investment.
+
+    A row's number follows from the rows of earlier months and from the ranks of its statement and
+    investment. All three are known before pairing, so the pairs are never sorted.
+    """
+
+    def counted_months() -> tuple[DataFrame, DataFrame]:
+        summary, months = _months(statements, investments, accounts)
+        in_order = SlicedTable.cut(materialize(months), [], BRANCH_MONTH)
+        return summary, in_order.with_running_totals({"rows_through": F.col("mart_rows")}).rows()
+
+    def ranked_classes() -> DataFrame:
+        by_month = SlicedTable.cut(_classes(investments), BRANCH_MONTH, [ROW_ID])
+        return by_month.with_running_totals({"investment_rank": F.lit(1)}).rows()
+
+    kpis, (summary, months), classes = run_together(
+        statements.sparkSession,
+        lambda: with_statement_kpis(statements),
+        counted_months,
+        ranked_classes,
+    )
+    number = "rows_through - mart_rows + (statement_rank - 1) * right_rows + investment_rank - 1"
+    pairs = _fan_out(kpis, months, classes, summary)
+    return pairs.select(F.expr(number).alias(ROW_NUMBER), *PERFORMANCE_COLUMNS)
+
+
+def _months(
+    statements: DataFrame, investments: DataFrame, accounts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    summary, totals = run_together(
+        statements.sparkSession,
+        lambda: materialize(month_summary(statements, investments)),
+        lambda: account_totals(accounts),
     )
+    return summary, mart_months(summary, totals)
+
+
+def _classes(investments: DataFrame) -> DataFrame:
+    return with_risk_class(investments).select(ROW_ID, *BRANCH_MONTH, "risk_classification")
+
+
+def _fan_out(kpis: DataFrame, months: DataFrame, classes: DataFrame, counts: DataFrame) -> DataFrame:
+    """Statements take on their month's figures first, so investments only bring their class."""
+    whole = null_safe_join(kpis, months, BRANCH_MONTH)
+    whole = whole.withColumn("capital_adequate_ratio", capital_adequacy())
+    return pair_by_month(whole, classes, counts)
 
 
 def performance_mart(
@@ -155,7 +238,16 @@ def comparison_mart(
     row_order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each branch's figures at its first paired statement of a year, not at the year's end."""
-    openers = opening_statements(statements, investments, accounts, row_order)
+    return _compared(opening_statements(statements, investments, accounts, row_order), staff)
+
+
+def comparison_from_performance(numbered: DataFrame, staff: DataFrame) -> DataFrame:
+    """The comparison mart, where `numbered_performance` has been stored anyway."""
+    figures = numbered.select(*BRANCH_YEAR, ROW_NUMBER, *COMPARED_FIGURES)
+    return _compared(first_per_key(figures, BRANCH_YEAR, [ROW_NUMBER]), staff)
+
+
+def _compared(openers: DataFrame, staff: DataFrame) -> DataFrame:
     return with_branch_details(openers, staff, "branch_name").select(
         "branch_id", "branch_name", "fin_year", *COMPARED_FIGURES
     )

@@ -16,7 +16,7 @@ Sums count unknown amounts as 0, and are null for a statement without a branch o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,25 +88,30 @@ def with_period_metrics(
     statements: DataFrame,
     measures: Sequence[Measure] = MEASURES,
     row_order: Sequence[str] | None = None,
+    lags: Mapping[str, tuple[str, int]] | None = None,
 ) -> DataFrame:
     """Add `fin_year`, `fin_month` and the five period figures of each measure.
 
     Rows are taken by branch, date and row id. Pass `row_order`, for example the row id alone, to
-    reproduce figures that were computed from a table stored in some other order.
+    reproduce figures that were computed from a table stored in some other order. `lags` adds
+    further columns as they are up to twelve rows earlier, in the same pass.
     """
-    return _period_metrics(statements, measures, row_order).rows()
+    table = _period_metrics(statements, measures, row_order)
+    return (table.with_lags(lags) if lags else table).rows()
 
 
 def with_statement_kpis(statements: DataFrame, row_order: Sequence[str] | None = None) -> DataFrame:
     """Add everything that the marts need from a statement.
 
     That is the period figures, the ratios, and the `statement_count` and `month_capital` of its
-    branch-month. The capital is made of the profit's published total, not of the month's own.
+    branch-month. The capital is made of the profit's published total, not of the month's own. In the
+    usual order there is also the `statement_rank` within that month.
     """
     table = _period_metrics(statements, MEASURES, row_order)
     month_sums = {"statement_count": F.lit(1), "month_capital": capital()}
     if row_order is None:
-        rows = table.with_totals(month_sums, per=["fin_month"]).rows()
+        table = table.with_totals(month_sums, per=["fin_month"])
+        rows = table.with_running_totals({"statement_rank": F.lit(1)}, per=["fin_month"]).rows()
     else:
         rows = with_group_totals(materialize(table.rows()), BRANCH_MONTH, ROW_ID, month_sums)
     return rows.withColumns(_ratios("current_month_loan", "current_month_deposits"))
@@ -183,4 +188,4 @@ def statement_ratios(spark: SparkSession, source: Location) -> DataFrame:
 def statement_kpis(spark: SparkSession, source: Location) -> DataFrame:
     """Whole statements with period figures and ratios, including months that the mart loses."""
     rows = with_statement_kpis(read_typed(spark, source, STATEMENTS))
-    return rows.drop("statement_count", "month_capital")
+    return rows.drop("statement_count", "month_capital", "statement_rank")

@@ -13,7 +13,9 @@ from branchledger.tables import TableSpec
 
 
 def read_raw(spark: SparkSession, source: Location, spec: TableSpec) -> DataFrame:
-    return open_layer(spark, source).read(spec.name)
+    """A table as it is stored, with row ids if it is one whose order matters."""
+    layer = open_layer(spark, source)
+    return layer.read_numbered(spec.name) if spec.stamped else layer.read(spec.name)
 
 
 def read_typed(spark: SparkSession, source: Location, spec: TableSpec) -> DataFrame:

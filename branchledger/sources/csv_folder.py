@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from branchledger.sources.files import SharedPath
-from branchledger.sources.layers import Layer, output_path, require_replaceable
+from branchledger.sources.layers import Layer, output_path, ready_to_replace
 from branchledger.sources.workspace import new_folder
 
 SCHEMA_FILE = "_schema.ddl"
@@ -42,14 +42,19 @@ class CsvLayer(Layer):
         return output_path(self.root, table)
 
     def read(self, table: str) -> DataFrame:
-        declared = (SharedPath(self.spark, self.path(table)) / SCHEMA_FILE).read_text()
-        reader = self.spark.read.schema(StructType.fromDDL(declared)).options(**CSV_FORMAT)
-        return reader.csv(self.path(table), mode="FAILFAST", multiLine=True)
+        """Files are split between tasks, unless some field has a line break."""
+        folder = SharedPath(self.spark, self.path(table))
+        declared = StructType.fromDDL((folder / SCHEMA_FILE).read_text())
+        ends_in_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+        has_breaks = self.spark.read.text(str(folder)).where(ends_in_quotes).count() > 0
+        reader = self.spark.read.schema(declared).options(**CSV_FORMAT)
+        return reader.csv(str(folder), mode="FAILFAST", multiLine=has_breaks)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        require_replaceable(self.spark, self.path(table))
-        rows.write.mode("overwrite").options(**CSV_FORMAT).csv(self.path(table))
-        SharedPath(self.spark, self.path(table)).create_file(SCHEMA_FILE, rows.schema.toDDL())
+        folder = SharedPath(self.spark, self.path(table))
+        writer = ready_to_replace(str(folder), rows).write.mode("overwrite")
+        writer.options(**CSV_FORMAT).csv(str(folder))
+        folder.create_file(SCHEMA_FILE, rows.schema.toDDL())
 
 
 def export_layer(spark: SparkSession, root: str | None) -> CsvLayer:

@@ -30,6 +30,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system().exists(self._path())
 
+    def is_file(self) -> bool:
+        return self._file_system().getFileStatus(self._path()).isFile()
+
     def names(self) -> list[str]:
         """What the folder holds, sorted. A folder that is not there holds nothing."""
         if not self.exists():

@@ -9,10 +9,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from branchledger.functions.amounts import total
 from branchledger.operators.dedup import last_per_key
-from branchledger.operators.joins import null_safe_join, stack
+from branchledger.operators.joins import in_periods_of, null_safe_join, split_by_keys, stack
 from branchledger.sources.files import SharedPath
 from branchledger.sources.journal import Journal
 from branchledger.sources.workspace import staging
@@ -40,10 +41,16 @@ class KeyedTable:
     the table's journal. A job that stops midway has therefore changed nothing, and DataFrames that
     were read earlier stay valid. The same journal entry holds the job's `progress`, so rows and
     progress cannot disagree. A table has one writer at a time.
+
+    Stored rows that a change does not concern are filtered out where they are read, not shuffled.
+    If some keys are `periods`, such as year and month, other periods are not even read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], periods: Sequence[str] = ()
+    ):
         self.keys = list(keys)
+        self._periods = list(periods)
         self._spark = spark
         self._data = SharedPath(spark, str(root)) / "data"
         self._journal = Journal(spark, f"{root}/journal")
@@ -63,17 +70,21 @@ class KeyedTable:
         if not state.changes:
             return snapshot
         changed = self._newest(state.schema, state.changes)
-        return stack([null_safe_join(snapshot, changed, self.keys, "left_anti"), changed])
+        _, unchanged = split_by_keys(snapshot, changed, self.keys)
+        return stack([unchanged, changed])
 
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of `rows`, with the same columns.
+    def read_matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that agree with one of `rows` in all keys, or in those of `on`.
 
-        If `rows` is a small stored table, this one is only scanned and not shuffled.
+        They have the columns of `rows`, which is read several times and so should be stored.
         """
         state = self._at(self.version())
         history = self._history(state.schema, [state.snapshot, *state.changes])
-        matching = null_safe_join(history, rows.select(*self.keys), self.keys, "left_semi")
-        return self._last_written(matching.select(*rows.columns, "_written"))
+        if self._periods:
+            history = history.where(in_periods_of(rows, self._periods))
+        history = history.select(*rows.columns, "_written")
+        matching, _ = split_by_keys(history, rows, on or self.keys)
+        return self._last_written(matching) if state.changes else matching.drop("_written")
 
     def read_with_actions(self, since: int) -> DataFrame:
         """The table with each row's `action` since a version: inserted, updated or kept."""
@@ -82,8 +93,8 @@ class KeyedTable:
         if not states:
             return before.withColumn("action", F.lit("kept"))
         changed = self._newest(states[-1].schema, [state.changes[-1] for state in states])
-        kept = null_safe_join(before, changed, self.keys, "left_anti")
-        known = before.select(*self.keys, F.lit("updated").alias("action"))
+        replaced, kept = split_by_keys(before, changed, self.keys)
+        known = replaced.select(*self.keys, F.lit("updated").alias("action"))
         merged = null_safe_join(changed, known, self.keys, "left").fillna({"action": "inserted"})
         return stack([kept.withColumn("action", F.lit("kept")), merged])
 
@@ -143,13 +154,15 @@ class KeyedTable:
         return last_per_key(history, self.keys, ["_written"]).drop("_written")
 
     def _history(self, schema: str, folders: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(schema)
+        reader, names = self._spark.read.schema(schema), StructType.fromDDL(schema).names
         return stack(
-            reader.parquet(str(self._data / folder)).withColumn("_written", F.lit(position))
+            reader.parquet(str(self._data / folder)).select(*names, F.lit(position).alias("_written"))
             for position, folder in enumerate(folders)
         )
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid4().hex
-        rows.write.parquet(str(self._data / folder))
+        if self._periods:
+            rows = rows.hint("rebalance", *self._periods)
+        rows.write.partitionBy(self._periods).parquet(str(self._data / folder))
         return folder

@@ -13,11 +13,16 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchledger.functions.parsing import quoted
+from branchledger.operators.conform import has_row_id, with_row_id
+from branchledger.operators.joins import broadcast_if_small
+from branchledger.operators.slices import with_row_number
 from branchledger.parallel import map_together
 from branchledger.sources.files import SharedPath
-from branchledger.sources.workspace import new_folder
+from branchledger.sources.workspace import materialize, new_folder
+from branchledger.tables import ROW_ID
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,16 @@ class Layer(ABC):
 
     @abstractmethod
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content, schema included."""
+        """Make `rows` the table's whole content, schema included.
+
+        A table that exists is only touched once all its new rows have been computed and stored in
+        the shared folder, so it survives a computation that fails.
+        """
+
+    def read_numbered(self, table: str) -> DataFrame:
+        """A table with row ids. One that has none gets them, once, in the order that it is read."""
+        rows = self.read(table)
+        return rows if has_row_id(rows) else materialize(with_row_id(rows))
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
@@ -60,9 +74,27 @@ class ParquetLayer(Layer):
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
+    def read_numbered(self, table: str) -> DataFrame:
+        """Missing ids follow the stored order: by file name, and then by place in the file."""
+        rows = self.read(table)
+        if has_row_id(rows):
+            return rows
+        placed = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+        files = with_row_number(materialize(placed.select("_file").distinct()), ["_file"], "_no", 0)
+        numbered = placed.join(broadcast_if_small(materialize(files)), "_file")
+        row_id = F.expr("shiftleft(_no, 40) + _row")
+        return numbered.withColumn(ROW_ID, row_id).drop("_file", "_no", "_row")
+
     def replace(self, table: str, rows: DataFrame) -> None:
-        require_replaceable(self.spark, self.path(table))
-        rows.write.mode("overwrite").parquet(self.path(table))
+        ready_to_replace(self.path(table), rows).write.mode("overwrite").parquet(self.path(table))
+
+    def append_once(self, table: str, part: str, rows: DataFrame) -> None:
+        """Add `rows` as the partition `part`, such as "batch=7", whole, unless it is there."""
+        target = SharedPath(self.spark, self.path(table)) / part
+        if not target.exists():
+            with SharedPath(self.spark, self.root).temporary_folder() as draft:
+                rows.write.parquet(str(draft))
+                draft.move_to(target)
 
 
 @dataclass(frozen=True)
@@ -79,6 +111,8 @@ class CatalogLayer(Layer):
 
     def replace(self, table: str, rows: DataFrame) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
+        if self.spark.catalog.tableExists(self.identifier(table)):
+            rows = materialize(rows)
         rows.write.mode("overwrite").saveAsTable(self.identifier(table))
 
 
@@ -95,6 +129,9 @@ class RenamedLayer(Layer):
     def read(self, table: str) -> DataFrame:
         return self.layer.read(self.stored_name(table))
 
+    def read_numbered(self, table: str) -> DataFrame:
+        return self.layer.read_numbered(self.stored_name(table))
+
     def replace(self, table: str, rows: DataFrame) -> None:
         self.layer.replace(self.stored_name(table), rows)
 
@@ -128,11 +165,13 @@ def output_path(root: str, name: str, suffix: str = "") -> str:
     return f"{root.rstrip('/')}/{name}{suffix}"
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite anything but an earlier Spark output, in case the path is a mistake."""
-    folder = SharedPath(spark, path)
-    if (folder / "_SUCCESS").exists():
-        return
-    foreign = [name for name in folder.names() if not name.startswith(("part-", "_", "."))]
-    if foreign:
+def ready_to_replace(path: str, rows: DataFrame) -> DataFrame:
+    """`rows`, computed beforehand if they are to overwrite something at `path`.
+
+    Anything but an earlier Spark output is refused, in case the path is a mistake.
+    """
+    names = SharedPath(rows.sparkSession, path).names()
+    foreign = [name for name in names if not name.startswith(("part-", "_", "."))]
+    if foreign and "_SUCCESS" not in names:
         raise FileExistsError(f"will not replace {path}: Spark did not write {foreign[0]}")
+    return materialize(rows) if names else rows

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchledger.operators.joins import look_up, stack
@@ -19,7 +19,11 @@ from branchledger.sources.workspace import materialize
 BRANCH_HEADER = "Branch_ID,Branch_Name,City,Region,Division"
 EMPLOYEE_HEADER = "Employee_ID,Branch_ID,Name"
 
+_LINE = ("file_name", "line_no", "text")
 _LINE_FORMAT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
+# Any whole fields, and then a quoted one that the line ends in the middle of.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_UNCLOSED_QUOTE = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 @dataclass(frozen=True)
@@ -35,32 +39,34 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's files as `file_name`, `line_no` and `text`, without byte order marks."""
     # File names come URI-encoded, where, unlike in URL parameters, a plus stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return _numbered(spark.read.text(str(folder)), name)
-
-
-def unpack_lines(packed: DataFrame, folder: str) -> DataFrame:
-    """Write files that came as rows of a table to a new folder, and read them like `read_lines`."""
-    spark = packed.sparkSession
-    if packed.isEmpty():
-        return packed.selectExpr("file_name", "1L AS line_no", "content AS text")
-    encoded = packed.select(F.url_encode("file_name").alias("file"), "content")
-    encoded.repartition(shuffle_partitions(spark), "file").write.partitionBy("file").text(folder)
-    files = spark.read.schema("value string, file string").text(folder)
-    # Spark reads an empty partition value back as null.
-    return _numbered(files, F.coalesce(F.url_decode("file"), F.lit("")))
-
-
-def _numbered(files: DataFrame, file_name: Column) -> DataFrame:
-    """Within a block of a file, lines are read in order, and blocks know where they start."""
-    lines = files.select(
-        file_name.alias("file_name"),
+    # Within a block of a file, lines are read in order, and blocks know where they start.
+    lines = spark.read.text(str(folder)).select(
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("text"),
     )
     by_file = SlicedTable.cut(materialize(lines), ["file_name"], ["block", "place"])
-    numbered = by_file.with_running_totals({"line_no": F.lit(1)}).rows()
-    return numbered.select("file_name", "line_no", "text")
+    return by_file.with_running_totals({"line_no": F.lit(1)}).rows().select(*_LINE)
+
+
+def unpack_lines(packed: DataFrame, folder: str) -> DataFrame:
+    """Write files that came as rows of a table to a new folder, and read them like `read_lines`.
+
+    Not every name fits into a path, so Spark names the files, and each starts with a line that
+    holds its real name.
+    """
+    spark = packed.sparkSession
+    content = F.regexp_replace("content", "^\ufeff", "")
+    labelled = packed.select(F.concat_ws("\n", F.to_json(F.array("file_name")), content))
+    dealt = labelled.repartition(shuffle_partitions(spark))
+    dealt.write.option("maxRecordsPerFile", 1).text(folder)
+
+    lines = materialize(read_lines(spark, folder)).withColumnRenamed("file_name", "stored_as")
+    real_name = F.from_json("text", "array<string>")[0].alias("file_name")
+    names = lines.where("line_no = 1").select("stored_as", real_name)
+    contents = lines.where("line_no > 1").withColumn("line_no", F.col("line_no") - 1)
+    return look_up(contents, names, ["stored_as"]).select(*_LINE)
 
 
 def parse_roster(lines: DataFrame) -> Roster:
@@ -72,25 +78,24 @@ def parse_roster(lines: DataFrame) -> Roster:
     branches, bad_branch_lines = _parse_lines(lines, BRANCH_HEADER)
     employees, bad_employee_lines = _parse_lines(lines, EMPLOYEE_HEADER)
     of_other_files = lines.where(~F.col("header.text").isin(BRANCH_HEADER, EMPLOYEE_HEADER))
-    set_aside = [bad_branch_lines, bad_employee_lines, _set_aside(of_other_files, "unknown header")]
-    return Roster(branches, employees, stack(set_aside))
+    unknown = of_other_files.select(*_LINE, F.lit("unknown header").alias("reason"))
+    return Roster(branches, employees, stack([bad_branch_lines, bad_employee_lines, unknown]))
 
 
 def _parse_lines(lines: DataFrame, header: str) -> tuple[DataFrame, DataFrame]:
     """The sound and the malformed lines of the files that have this header."""
     fields = header.lower().split(",")
     schema = ", ".join(f"{name} string" for name in (*fields, "malformed"))
+    fault = F.when(F.col("text").rlike(_UNCLOSED_QUOTE), "unclosed quote").when(
+        F.isnotnull("parsed.malformed"), f"expected {len(fields)} fields"
+    )
     records = (
         lines.where(F.col("header.text") == header)
         .where("line_no > header.line_no AND text <> ''")
         .withColumn("parsed", F.from_csv("text", schema, _LINE_FORMAT))
+        .withColumn("reason", fault)
     )
-    sound = records.where("parsed.malformed IS NULL").selectExpr(
+    sound = records.where("reason IS NULL").selectExpr(
         "file_name", "line_no", *(f"nullif(parsed.{name}, '') AS {name}" for name in fields)
     )
-    malformed = records.where("parsed.malformed IS NOT NULL")
-    return sound, _set_aside(malformed, f"expected {len(fields)} fields")
-
-
-def _set_aside(lines: DataFrame, reason: str) -> DataFrame:
-    return lines.select("file_name", "line_no", "text", F.lit(reason).alias("reason"))
+    return sound, records.where("reason IS NOT NULL").select(*_LINE, "reason")

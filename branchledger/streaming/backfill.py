@@ -1,7 +1,7 @@
 """Running a streaming job on its landing folders, after bringing it up to date with history.
 
-A job's state can only be built by the job itself. So on its first run the stored tables are fed
-through the same landing folders to which the live feed writes.
+A job's state can only be built by the job itself. So each of its streams has two sources: the stored
+table, which is read where it lies until the first run has ended, and the folder of the live feed.
 """
 
 from __future__ import annotations
@@ -9,25 +9,26 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from branchledger.parallel import map_together
-from branchledger.sources.bank import read_all_raw
+from branchledger.operators.conform import has_row_id, with_row_id
 from branchledger.sources.files import SharedPath
-from branchledger.sources.layers import Location
-from branchledger.streaming.home import StreamHome, await_all, read_landing
+from branchledger.sources.layers import Layer, Location, ParquetLayer, open_layer
+from branchledger.streaming.home import StreamHome, await_all, file_stream, read_landing
 from branchledger.tables import TableSpec
 
-INSTALMENTS = 3
-
 
 def landing_folder(home: StreamHome, spec: TableSpec) -> SharedPath:
     """Where a feed puts new Parquet files of raw rows for the job."""
     return SharedPath(home.spark, home.root) / "landing" / spec.name
 
 
+def close_history(home: StreamHome) -> None:
+    """From now on, read the feed alone. Before the first run, this leaves out history altogether."""
+    _end_of_history(home).make_folder()
+
+
 def run_with_backfill(
     home: StreamHome,
     start: Callable[..., Sequence[StreamingQuery]],
@@ -36,44 +37,42 @@ def run_with_backfill(
 ) -> None:
     """Run `start(home, *streams)` on whatever of these tables' history and new files it lacks.
 
-    History lands in instalments. The job ends after each and resumes from its checkpoint for the
-    next, so a backfill that broke off continues with the instalments that are left.
+    A backfill that broke off resumes from its checkpoint, so the stored tables must stay as they
+    are until it has ended. After that only their schemas are read.
     """
-    tables = read_all_raw(home.spark, history, *specs)
-    waiting = map_together(home.spark, lambda spec: _divide(home, spec, tables[spec]), specs)
+    layer, session = open_layer(home.spark, history), home.stream_session()
 
     def run(job_home: StreamHome) -> None:
-        streams = [
-            read_landing(home.spark, str(landing_folder(home, spec)), rows.schema)
-            for spec, rows in tables.items()
-        ]
-        await_all(start(job_home, *streams))
-
-    due = {name for folder in waiting.values() for name in _instalments_in(folder)}
-    for instalment in sorted(due):
-        for spec, folder in waiting.items():
-            if (folder / instalment).exists():
-                (folder / instalment).move_to(landing_folder(home, spec) / instalment)
+        await_all(start(job_home, *(_read_stream(session, home, layer, spec) for spec in specs)))
+
+    is_backfill_due = not _end_of_history(home).exists()
+    if is_backfill_due:
         run(replace(home, interval=None))
-    if home.interval or not due:
+        close_history(home)
+    if home.interval or not is_backfill_due:
         run(home)
 
 
-def _divide(home: StreamHome, spec: TableSpec, rows: DataFrame) -> SharedPath:
-    """The folder of a table's instalments that have yet to land. It is filled only once."""
-    root = SharedPath(home.spark, home.root)
-    waiting = root / "backfill" / spec.name
-    if not waiting.exists():
-        landing_folder(home, spec).make_folder()
-        dealt = rows.withColumn("instalment", (F.rand(0) * INSTALMENTS).cast("int"))
-        with root.temporary_folder() as draft:
-            dealt.write.partitionBy("instalment").parquet(str(draft))
-            if not _instalments_in(draft):
-                # Without history the job still gets one empty batch, which creates its tables.
-                rows.write.parquet(str(draft / "instalment=0"))
-            draft.move_to(waiting)
-    return waiting
-
-
-def _instalments_in(folder: SharedPath) -> list[str]:
-    return [name for name in folder.names() if name.startswith("instalment=")]
+def _end_of_history(home: StreamHome) -> SharedPath:
+    """An empty folder. A query cannot lose a source, so this one takes the stored table's place."""
+    return SharedPath(home.spark, home.root) / "end-of-history"
+
+
+def _read_stream(session: SparkSession, home: StreamHome, layer: Layer, spec: TableSpec) -> DataFrame:
+    stored = layer.read(spec.name)
+    schema = with_row_id(stored).schema
+    landing_folder(home, spec).make_folder()
+    feed = read_landing(session, str(landing_folder(home, spec)), schema)
+
+    if _end_of_history(home).exists():
+        past = read_landing(session, str(_end_of_history(home)), schema)
+    elif isinstance(layer, ParquetLayer) and has_row_id(stored):
+        path = layer.path(spec.name)
+        # A stream reads a single file only through a pattern.
+        pattern = f"{path[:-1]}[{path[-1]}]" if SharedPath(session, path).is_file() else path
+        past = file_stream(session, schema).parquet(pattern)
+    else:
+        copies = ParquetLayer(home.spark, f"{home.root}/history")
+        copies.append_once(spec.name, "copy", layer.read_numbered(spec.name))
+        past = read_landing(session, copies.path(spec.name), schema)
+    return feed.unionByName(past)

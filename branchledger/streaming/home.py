@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from branchledger.parallel import SHUFFLE_PARTITIONS, shuffle_partitions
+from branchledger.parallel import SHUFFLE_PARTITIONS
 from branchledger.sources.keyed_table import KeyedTable
 from branchledger.sources.layers import ParquetLayer
 from branchledger.sources.workspace import is_single_process, new_folder
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
+# By default Spark skips, without a word, a file that is a week older than the newest it has seen.
+# A late, restored or moved file is just that.
+ANY_FILE_AGE = "1000000d"
 
-_STARTING = threading.Lock()
 
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of files of any age, with a declared schema, in batches of bounded size."""
+    options = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options)
 
-def read_landing(
-    spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int = MAX_BYTES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files that land in a folder or below it, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(str(folder), recursiveFileLookup=True)
+
+def read_landing(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that land in a folder or below it, as a stream."""
+    return file_stream(spark, schema).parquet(str(folder), recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,20 @@ class StreamHome:
         """The tables that the job appends to."""
         return ParquetLayer(self.spark, f"{self.root}/tables")
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/tables/{name}", keys)
+    def keyed_table(self, name: str, keys: Sequence[str], periods: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/tables/{name}", keys, periods)
+
+    def stream_session(self) -> SparkSession:
+        """The session to read the job's streams from.
+
+        A query takes its number of state partitions from its session's shuffle partitions, so a job
+        with a number of its own gets a session of its own.
+        """
+        if self.state_partitions is None:
+            return self.spark
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.conf.set(SHUFFLE_PARTITIONS, self.state_partitions)
+        return session
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append a stream to a table of `layer`. Spark's file sink does so exactly once."""
@@ -77,25 +91,17 @@ class StreamHome:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.root}/checkpoints/{name}"
-        with _state_partitions(self.spark, self.state_partitions):
-            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """A query has no option for this. It copies the session's shuffle partitions as it starts."""
-    with _STARTING:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, count or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+def is_new_batch(table: KeyedTable, batch_id: int) -> bool:
+    """Whether a table has yet to take in a batch. After a failure, it may have already."""
+    return batch_id > table.progress().get("batch_id", -1)
 
 
 def add_once(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:
     """Add a batch's sums to a table, unless the batch got that far before a failure."""
-    if batch_id > table.progress().get("batch_id", -1):
+    if is_new_batch(table, batch_id):
         table.add(increments, {"batch_id": batch_id})
 
 

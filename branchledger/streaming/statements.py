@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from branchledger.functions.periods import BRANCH_MONTH, financial_period
+from branchledger.functions.periods import BRANCH_MONTH, YEAR_MONTH, financial_period
 from branchledger.operators.conform import with_types
-from branchledger.operators.joins import plan_tiles, tiled_join
-from branchledger.plans.marts import PAIR_IDS
+from branchledger.operators.joins import count_both, stack
+from branchledger.plans.marts import PAIR_IDS, pair_by_month
 from branchledger.plans.risk import with_risk_class
 from branchledger.reports.periods import month_totals
-from branchledger.sources.bank import read_all_raw
 from branchledger.sources.layers import Location
+from branchledger.sources.workspace import staging
 from branchledger.streaming.backfill import run_with_backfill
-from branchledger.streaming.home import StreamHome
+from branchledger.streaming.home import StreamHome, is_new_batch
 from branchledger.tables import INVESTMENTS, ROW_ID, STATEMENTS
 
 LOAN_TO_DEPOSIT_TABLE = "loan_to_deposit"
 PAIRS_TABLE = "statement_risk_pairs"
-TILES_TABLE = "statement_risk_tiles"
+ARRIVED_TABLE = "statement_risk_arrivals"
+
+_SIDES = (
+    ("statement_row_id", "cash_balance"),
+    ("investment_row_id", "investment_amount", "risk_classification"),
+)
 
 
 def start_loan_to_deposit(home: StreamHome, statements: DataFrame) -> list[StreamingQuery]:
@@ -43,39 +48,48 @@ def stream_loan_to_deposit(
     return read_loan_to_deposit(home)
 
 
-def note_hot_branches(home: StreamHome, statements: DataFrame, investments: DataFrame) -> None:
-    """From raw history, store which branches have months too large to pair in one task.
-
-    Adaptive execution cannot split a hot key in a stream, so those branches are salted. The salt
-    is part of the join's state, so a list that is already stored is kept.
-    """
-    stored = home.keyed_table(TILES_TABLE, ["branch_id"])
-    if not stored.version():
-        tiles = plan_tiles(*_sides(statements, investments), BRANCH_MONTH)
-        parts = (F.max(name).alias(name) for name in ("left_parts", "right_parts"))
-        stored.upsert(tiles.groupBy("branch_id").agg(*parts))
-
-
 def start_pairing(
     home: StreamHome, statements: DataFrame, investments: DataFrame
 ) -> list[StreamingQuery]:
     """Append each pair of a statement and an investment of its branch-month when the later arrives.
 
-    `note_hot_branches` must have run on this home.
+    A join of two streams fixes each key's task for good. So rows that have arrived wait in a table
+    instead, and every batch is paired with them by a join that is salted for that batch's hot keys.
     """
-    tiles = home.keyed_table(TILES_TABLE, ["branch_id"]).read()
-    pairs = tiled_join(*_sides(statements, investments), BRANCH_MONTH, tiles, *PAIR_IDS)
-    shown = [*PAIR_IDS, *BRANCH_MONTH, "cash_balance", "investment_amount", "risk_classification"]
-    return [home.append(PAIRS_TABLE, pairs.select(*shown))]
+    arrived = home.keyed_table(ARRIVED_TABLE, [*BRANCH_MONTH, *PAIR_IDS], periods=YEAR_MONTH)
 
+    def pair_batch(batch: DataFrame, batch_id: int) -> None:
+        with staging(home.spark) as stage:
+            new = stage(batch)
+            if is_new_batch(arrived, batch_id):
+                if arrived.version():
+                    earlier = stage(arrived.read_matching(new, on=BRANCH_MONTH))
+                    pairs = stack([_pair(new, stack([new, earlier])), _pair(earlier, new)])
+                else:
+                    pairs = _pair(new, new)
+                home.layer.append_once(PAIRS_TABLE, f"batch={batch_id}", pairs)
+                arrived.upsert(new, {"batch_id": batch_id})
 
-def _sides(raw_statements: DataFrame, raw_investments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return [home.for_each_batch(PAIRS_TABLE, _arrivals(statements, investments), pair_batch)]
+
+
+def _arrivals(raw_statements: DataFrame, raw_investments: DataFrame) -> DataFrame:
+    """Both kinds of row in one stream. Each has nulls for the columns of the other."""
     statements = with_types(raw_statements, STATEMENTS).withColumns(financial_period("date"))
     investments = with_risk_class(with_types(raw_investments, INVESTMENTS))
-    return (
-        statements.where("branch_id IS NOT NULL").withColumnRenamed(ROW_ID, "statement_row_id"),
-        investments.where("branch_id IS NOT NULL").withColumnRenamed(ROW_ID, "investment_row_id"),
-    )
+    return stack(
+        rows.withColumnRenamed(ROW_ID, columns[0]).select(*BRANCH_MONTH, *columns)
+        for rows, columns in zip((statements, investments), _SIDES)
+    ).where("branch_id IS NOT NULL")
+
+
+def _pair(statements_of: DataFrame, investments_of: DataFrame) -> DataFrame:
+    sides = [
+        arrivals.where(F.isnotnull(columns[0])).select(*BRANCH_MONTH, *columns)
+        for arrivals, columns in zip((statements_of, investments_of), _SIDES)
+    ]
+    shown = [*PAIR_IDS, *BRANCH_MONTH, *(name for columns in _SIDES for name in columns[1:])]
+    return pair_by_month(*sides, count_both(*sides, BRANCH_MONTH)).select(*shown)
 
 
 def stream_statement_risk_pairs(
@@ -83,6 +97,5 @@ def stream_statement_risk_pairs(
 ) -> DataFrame:
     """Stream statements and investments, and return the pairs that the mart is built on."""
     home = home or StreamHome.new(spark)
-    note_hot_branches(home, *read_all_raw(spark, source, STATEMENTS, INVESTMENTS).values())
     run_with_backfill(home, start_pairing, source, STATEMENTS, INVESTMENTS)
-    return home.layer.read(PAIRS_TABLE)
+    return home.layer.read(PAIRS_TABLE).drop("batch")

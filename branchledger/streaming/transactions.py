@@ -13,15 +13,16 @@ from branchledger.functions.amounts import named, total
 from branchledger.functions.banking import money_flows
 from branchledger.jobs.deliveries import ACCEPTED_TABLE, QUARANTINE_TABLE, split_delivery
 from branchledger.operators.conform import conform, with_types
-from branchledger.operators.joins import look_up
+from branchledger.operators.joins import look_up, null_safe_join
 from branchledger.plans.entities import branch_details
 from branchledger.sources.bank import read_raw
 from branchledger.sources.layers import Location
-from branchledger.sources.workspace import materialize
+from branchledger.sources.workspace import materialize, staging
 from branchledger.streaming.backfill import run_with_backfill
-from branchledger.streaming.home import StreamHome, add_once
+from branchledger.streaming.home import StreamHome, add_once, is_new_batch
 from branchledger.tables import DEFAULT_RUN_TIME, DELIVERY, ROW_ID, STAFF, TRANSACTIONS
 
+SEEN_ROWS_TABLE = "delivered_row_ids"
 REGION_TOTALS_TABLE = "region_daily_totals"
 REGION_DAY = ["region", "transaction_date"]
 
@@ -50,22 +51,26 @@ def stream_silver_transactions(
 
 
 def start_delivery_intake(home: StreamHome, delivery: DataFrame) -> list[StreamingQuery]:
-    """Append each delivered row once: typed to the accepted table, or raw to the quarantine."""
-    accepted, quarantined = split_delivery(delivery)
-    return [
-        home.append(ACCEPTED_TABLE, _without_resends(accepted)),
-        home.append(QUARANTINE_TABLE, _without_resends(quarantined)),
-    ]
+    """Append each delivered row once: typed to the accepted table, or raw to the quarantine.
 
+    A row can be resent at any time, so one table keeps every row id. A batch thins out its own
+    copies before it shuffles them, so a feed stuck on one row cannot swamp a task. The ids are
+    stored last, so a batch that comes again is judged as it was the first time.
+    """
+    seen = home.keyed_table(SEEN_ROWS_TABLE, [ROW_ID])
 
-def _without_resends(rows: DataFrame) -> DataFrame:
-    """A row can be resent at any time, so the state remembers every row id.
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        with staging(home.spark) as stage:
+            new = stage(batch.dropDuplicates([ROW_ID]))
+            if is_new_batch(seen, batch_id):
+                if seen.version():
+                    resent = seen.read_matching(new.select(ROW_ID))
+                    new = stage(null_safe_join(new, resent, [ROW_ID], "left_anti"))
+                for table, rows in zip((ACCEPTED_TABLE, QUARANTINE_TABLE), split_delivery(new)):
+                    home.layer.append_once(table, f"batch={batch_id}", rows)
+                seen.upsert(new.select(ROW_ID), {"batch_id": batch_id})
 
-    A stream does not thin out copies before it shuffles them. The first step is therefore salted
-    by the task that read the row, so a feed stuck on one row cannot swamp a single task.
-    """
-    thinned = rows.withColumn("_reader", F.spark_partition_id()).dropDuplicates([ROW_ID, "_reader"])
-    return thinned.drop("_reader").dropDuplicates([ROW_ID])
+    return [home.for_each_batch(ACCEPTED_TABLE, delivery, take_in)]
 
 
 def stream_delivery_dedup(
@@ -74,7 +79,7 @@ def stream_delivery_dedup(
     """Take in the waiting delivery as a stream, and return the accepted rows."""
     home = home or StreamHome.new(spark)
     run_with_backfill(home, start_delivery_intake, source, DELIVERY)
-    return home.layer.read(ACCEPTED_TABLE)
+    return home.layer.read(ACCEPTED_TABLE).drop("batch")
 
 
 def start_region_totals(

@@ -88,7 +88,7 @@ CALENDAR = TableSpec("tb_dim_date", stamped=False)
 DELIVERY = TableSpec(
     "tb_transaction_delivery", TRANSACTIONS.dates, TRANSACTIONS.money, TRANSACTIONS.integers
 )
-ROSTER_FILES = TableSpec("roster_files")
+ROSTER_FILES = TableSpec("roster_files", stamped=False)
 
 # Tables of dated events. Each has exactly one date column.
 FACT_TABLES = (STATEMENTS, INVESTMENTS, TRANSACTIONS, FEEDBACK, COMPLAINTS)

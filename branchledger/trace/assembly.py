@@ -7,10 +7,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchledger.functions.periods import BRANCH_MONTH, financial_period
 from branchledger.jobs.raw import RAW_BRANCH, raw_entity_table
+from branchledger.operators.joins import count_both
 from branchledger.plans import marts
 from branchledger.plans.accounts import (
     ACCOUNT_COUNTS,
+    account_totals,
     accounts_enriched,
     branch_account_totals,
     count_by_branch,
@@ -20,7 +23,7 @@ from branchledger.plans.accounts import (
 from branchledger.plans.entities import CUSTOMER, EMPLOYEE, entity_table
 from branchledger.sources.bank import read_all_typed, read_raw
 from branchledger.sources.layers import Location
-from branchledger.tables import ACCOUNTS, ROW_ID, STAFF, STAMP
+from branchledger.tables import ACCOUNTS, INVESTMENTS, ROW_ID, STAFF, STAMP, STATEMENTS
 
 
 def customer_candidates(spark: SparkSession, source: Location) -> DataFrame:
@@ -76,15 +79,21 @@ def counts_before_branch(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def paired_rows(spark: SparkSession, source: Location) -> DataFrame:
-    """The statement and the investment behind each row of the performance mart."""
-    pairs = marts.performance_pairs(*read_all_typed(spark, source, *marts.PERFORMANCE_INPUTS))
-    return pairs.select("branch_id", "fin_year", "fin_month", *marts.PAIR_IDS)
+    """Every statement and investment that pair up, before branches without accounts are left out."""
+    tables = read_all_typed(spark, source, STATEMENTS, INVESTMENTS)
+    sides = [
+        rows.withColumns(financial_period(day)).select(*BRANCH_MONTH, ROW_ID)
+        for rows, day in zip(tables, ("date", "investment_date"))
+    ]
+    return marts.pair_by_month(*sides, count_both(*sides, BRANCH_MONTH))
 
 
 def repeated_account_counts(spark: SparkSession, source: Location) -> DataFrame:
     """On how many mart rows each branch's account counts stand, which is why they do not add up."""
-    pairs = marts.performance_pairs(*read_all_typed(spark, source, *marts.PERFORMANCE_INPUTS))
-    return pairs.groupBy("branch_id", *ACCOUNT_COUNTS).agg(F.count("*").alias("mart_rows"))
+    statements, investments, accounts = read_all_typed(spark, source, *marts.PERFORMANCE_INPUTS)
+    summary = marts.month_summary(statements, investments)
+    months = marts.mart_months(summary, account_totals(accounts))
+    return months.groupBy("branch_id", *ACCOUNT_COUNTS).agg(F.sum("mart_rows").alias("mart_rows"))
 
 
 def compared_statements(spark: SparkSession, source: Location) -> DataFrame:

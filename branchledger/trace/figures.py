@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchledger.functions.banking import net_interest_income, net_interest_margin
-from branchledger.operators.slices import SlicedTable
 from branchledger.plans.risk import investment_sums, with_risk_class, with_risk_weighted_asset
 from branchledger.plans.statements import (
     DEPOSITS,
@@ -34,14 +33,12 @@ def year_to_date(spark: SparkSession, source: Location, measure: Measure = DEPOS
 
 def previous_rows(spark: SparkSession, source: Location, measure: Measure = DEPOSITS) -> DataFrame:
     """The previous month's figure, and the branch and date of the statement it was taken from."""
-    figures = _figures(spark, source, measure, measure.pre_month)
-    return figures.join(_origins(spark, source, rows_back=1), ROW_ID)
+    return _with_origin(spark, source, measure, measure.pre_month, rows_back=1)
 
 
 def previous_years(spark: SparkSession, source: Location, measure: Measure = DEPOSITS) -> DataFrame:
     """The previous year's figure, and the branch and date of the statement whose year it sums."""
-    figures = _figures(spark, source, measure, measure.pre_year)
-    return figures.join(_origins(spark, source, ROWS_PER_YEAR), ROW_ID)
+    return _with_origin(spark, source, measure, measure.pre_year, ROWS_PER_YEAR)
 
 
 def filled_years(spark: SparkSession, source: Location, measure: Measure = DEPOSITS) -> DataFrame:
@@ -60,10 +57,12 @@ def _figures(spark: SparkSession, source: Location, measure: Measure, *columns:
     return with_period_metrics(rows, [measure]).select(*_STATEMENT, *columns)
 
 
-def _origins(spark: SparkSession, source: Location, rows_back: int) -> DataFrame:
+def _with_origin(
+    spark: SparkSession, source: Location, measure: Measure, figure: str, rows_back: int
+) -> DataFrame:
     lags = {"from_branch_id": ("branch_id", rows_back), "from_date": ("date", rows_back)}
-    ordered = SlicedTable.cut(read_typed(spark, source, STATEMENTS), [], _STATEMENT, rows_back)
-    return ordered.with_lags(lags).rows().select(ROW_ID, *lags)
+    rows = with_period_metrics(read_typed(spark, source, STATEMENTS), [measure], lags=lags)
+    return rows.select(*_STATEMENT, figure, *lags)
 
 
 def interest_balances(spark: SparkSession, source: Location) -> DataFrame:

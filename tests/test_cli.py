@@ -66,6 +66,19 @@ def test_a_stored_report_can_be_queried_with_sql(run, bronze, tmp_path, capsys):
     assert "B_1/2023" in capsys.readouterr().out
 
 
+def test_a_database_without_row_ids_is_read_in_parallel_and_answers_sql(spark, run, monkeypatch, capsys):
+    database = embedded_database(spark)
+    monkeypatch.setenv("BRANCHLEDGER_DB_URL", database.url)
+    JdbcLayer(spark, database, "silver").replace("numbers", spark.range(100).toDF("account_skey"))
+    layer = "database:silver:customer_skey,account_skey"
+    assert cli.parse_layer(spark, layer).read("numbers").rdd.getNumPartitions() > 1
+
+    run(f"sql --layer live={layer}", "SELECT sum(account_skey) FROM live.numbers")
+    assert "4950" in capsys.readouterr().out
+    assert spark.table("live.numbers").rdd.getNumPartitions() > 1
+    assert database.url not in spark.conf.getAll.values()
+
+
 def test_reports_take_options(run, bronze, capsys):
     run(f"report dormant_accounts --source {bronze} --option as_of=2023-06-01")
     assert "A_1" not in capsys.readouterr().out

@@ -9,12 +9,14 @@ from pyspark.errors import SparkRuntimeException
 
 from branchledger.jobs.deliveries import transaction_upsert
 from branchledger.jobs.risk_increments import load_new_investments, open_monthly_risk
+from branchledger.operators import joins
 from branchledger.sources import keyed_table
 from branchledger.sources.keyed_table import KeyedTable
 from branchledger.sources.layers import open_layer
 from branchledger.tables import DELIVERY, INVESTMENTS, TRANSACTIONS
 from tests.builders import records, typed, write_bank
 from tests.compare import assert_rows
+from tests.work import measure
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 1, day, microsecond=5) for day in (1, 2, 3))
 
@@ -118,3 +120,34 @@ def test_a_late_investment_reworks_its_month_once(spark, tmp_path):
         table.read_with_actions(since=2).select("fin_month", "risk_weighted_asset", "action"),
         [(1, 1200.0, "updated"), (2, 100.0, "kept")],
     )
+
+
+def test_rows_set_aside_by_every_delivery_stay(spark, tmp_path):
+    for amount in ("1,200", "(35)", "10", "1,200"):
+        bronze = write_bank(tmp_path / "bronze", {DELIVERY: [{"amount": amount}] * 2})
+        transaction_upsert(spark, bronze, str(tmp_path / "stored"))
+    set_aside = open_layer(spark, tmp_path / "stored/set_aside").read(DELIVERY.name)
+    assert_rows(set_aside.select("amount"), [["1,200"], ["(35)"]] * 2)
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+def test_a_merge_shuffles_the_delivery_and_not_the_table(
+    spark, tmp_path, configure, monkeypatch, most_broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_broadcast)
+    history, root = [{"transaction_id": f"T_{n}"} for n in range(20_000)], str(tmp_path / "stored")
+    transaction_upsert(spark, write_bank(tmp_path / "first", {TRANSACTIONS: history}), root)
+
+    corrections = [row | {"loaded_at": TUESDAY} for row in history[:50]]
+    bronze = write_bank(tmp_path / "second", {DELIVERY: corrections})
+    assert measure(spark, lambda: transaction_upsert(spark, bronze, root)).rows_shuffled < 1000
+
+
+def test_a_risk_load_reads_only_the_months_that_it_touches(spark, tmp_path):
+    columns, table = "branch_id investment_date loaded_at", open_monthly_risk(spark, tmp_path)
+    old = [(f"B_{branch}", f"1-{month}-23", MONDAY) for branch in range(100) for month in range(1, 13)]
+    load_new_investments(table, typed(spark, INVESTMENTS, columns, *old))
+    late = typed(spark, INVESTMENTS, columns, ("B_1", "9-3-23", TUESDAY))
+    assert measure(spark, lambda: load_new_investments(table, late)).rows_read < 200
+    assert_rows(table.read().where("investment_count = 2").select("fin_month"), [[3]])

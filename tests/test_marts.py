@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from branchledger.plans import marts
 from branchledger.plans.accounts import account_totals
 from branchledger.plans.risk import with_risk_scores
 from branchledger.plans.statements import with_period_metrics, with_ratios, with_statement_kpis
-from branchledger.sources.bank import read_typed
+from branchledger.reports.periods import branch_month_totals
+from branchledger.sources.bank import read_all_typed, read_typed
+from branchledger.sql_checks import check_sql
 from branchledger.tables import ACCOUNTS, INVESTMENTS, ROW_ID, STAFF, STATEMENTS
 from branchledger.trace.assembly import paired_rows
-from tests.builders import typed
-from tests.compare import assert_rows, rows_of
+from tests.builders import records, typed, write_bank
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -151,8 +154,39 @@ def test_load_order_figures_equal_a_walk_through_the_table(spark, awkward_bank,
         figures[row_id] = (branch, day, rows[place - 1][-1] if place else None, total)
 
     mart = marts.branch_performance_in_load_order(spark, awkward_bank)
-    paired = rows_of(paired_rows(spark, awkward_bank), "statement_row_id")
+    tables = read_all_typed(spark, awkward_bank, *marts.PERFORMANCE_INPUTS)
+    paired = rows_of(marts.performance_pairs(*tables), "statement_row_id")
     assert_rows(
         mart.select("branch_id", "date", "pre_month_deposits", "total_deposit"),
         [figures[row_id] for row_id, in paired],
     )
+
+
+def test_pairing_alone_keeps_null_branches_and_those_without_accounts(spark, tmp_path):
+    branches = records("branch_id", ["B_1"], [None], ["no accounts"])
+    bank = write_bank(tmp_path, {STATEMENTS: branches, INVESTMENTS: [*branches, {"branch_id": None}]})
+    assert_rows(
+        paired_rows(spark, bank).select("branch_id", *marts.PAIR_IDS),
+        [("B_1", 1, 1), (None, 2, 2), (None, 2, 4), ("no accounts", 3, 3)],
+    )
+
+
+def test_tables_without_row_ids_are_taken_in_their_stored_order(spark, sample_bank, tmp_path):
+    for spec in marts.PERFORMANCE_INPUTS:
+        rows = pq.read_table(f"{sample_bank}/{spec.name}.parquet").sort_by(ROW_ID).drop_columns(ROW_ID)
+        (tmp_path / f"{spec.name}.parquet").mkdir()
+        # Spark reads the larger, second file first.
+        for name, part in (("a", rows[:100]), ("b", rows[100:])):
+            pq.write_table(part, tmp_path / f"{spec.name}.parquet" / f"{name}.parquet")
+    mart = marts.branch_performance(spark, tmp_path)
+    assert_matches_sql(mart, check_sql("branch_performance"), sample_bank)
+
+
+def test_a_report_fails_only_on_bad_numbers_in_the_rows_that_it_uses(spark, tmp_path):
+    # The damaged values are made up for the test.
+    def totals(statement):
+        return branch_month_totals(spark, write_bank(tmp_path, {STATEMENTS: [{}, statement]})).collect()
+
+    assert len(totals({"date": "n/a", "deposits": "1,200"})) == 1
+    with pytest.raises(Exception, match="bad number"):
+        totals({"deposits": "1,200"})

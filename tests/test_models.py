@@ -136,6 +136,14 @@ def test_planted_oddities_come_first_and_large_but_usual_amounts_do_not(spark, t
     )
 
 
+def test_channels_that_are_equally_new_score_alike(spark, tmp_path, fine_grained):
+    channels = ["ATM"] * 2000 + [f"kiosk {number}" for number in range(3000)]
+    bank = write_bank(tmp_path, {TRANSACTIONS: records("channel", *zip(channels))})
+    scores = dict(rows_of(unusual.unusual_transaction_scores(spark, bank), "channel", "score"))
+    usual = scores.pop("ATM")
+    assert usual + 5 < min(scores.values()) == pytest.approx(max(scores.values()))
+
+
 def test_every_transaction_is_scored_and_ranked_once(spark, awkward_bank, fine_grained):
     result = unusual.unusual_transaction_scores(spark, awkward_bank)
     ranks, scores, row_ids = zip(*sorted(rows_of(result, "unusual_rank", "score", ROW_ID)))

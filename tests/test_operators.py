@@ -4,6 +4,7 @@ import math
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from branchledger.operators import joins
@@ -29,16 +30,27 @@ def test_null_keys_match_in_a_join_but_not_in_a_lookup(spark):
     assert_rows(joins.look_up(rows, names, ["key"]), [("a", "A"), (None, None), ("b", None)])
 
 
-def test_tiles_yield_each_pair_once_even_beyond_the_bound_on_hot_keys(spark, monkeypatch):
+@pytest.mark.parametrize("sieve_bits", [64, 2**28])
+def test_rows_are_split_exactly_by_more_keys_than_can_be_broadcast(spark, monkeypatch, sieve_bits):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "SIEVE_BITS", sieve_bits)
+    rows, wanted = table(spark, key=[None, *range(300)]), table(spark, key=[None, 0, *range(-9, 50)])
+    matching, others = joins.split_by_keys(rows, wanted, ["key"])
+    assert_rows(matching, zip([None, *range(50)]))
+    assert_rows(others, zip(range(50, 300)))
+
+
+@pytest.mark.parametrize("most_broadcast", [2, 100])
+def test_every_hot_key_is_tiled_and_yields_each_pair_once(spark, monkeypatch, most_broadcast):
     monkeypatch.setattr(joins, "PAIRS_PER_TILE", 100)
-    monkeypatch.setattr(joins, "MAX_TILED_KEYS", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_broadcast)
     left_keys = [None] * 40 + ["wide"] + ["warm"] * 11 + ["cold", "left only"]
     right_keys = [None] * 30 + ["wide"] * 500 + ["warm"] * 11 + ["cold"]
     left = table(spark, key=left_keys, left_id=range(len(left_keys)))
     right = table(spark, key=right_keys, right_id=range(len(right_keys)))
 
-    tiles = joins.plan_tiles(left, right, ["key"])
-    assert_rows(tiles, [(None, 4, 3), ("wide", 1, 5)])
+    tiles = joins.plan_tiles(joins.count_both(left, right, ["key"]), ["key"])
+    assert_rows(tiles, [(None, 4, 3), ("wide", 1, 5), ("warm", 2, 2)])
     assert_rows(
         joins.tiled_join(left, right, ["key"], tiles, "left_id", "right_id"),
         rows_of(joins.null_safe_join(left, right, ["key"])),

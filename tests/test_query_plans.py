@@ -13,9 +13,10 @@ from branchledger.operators.conform import conform
 from branchledger.plans import accounts, entities, marts, risk, statements
 from branchledger.reports import accounts as account_reports
 from branchledger.reports import branches, customers, periods, service, transactions
-from branchledger.tables import DEFAULT_RUN_TIME, STAFF
-from branchledger.trace import assembly
-from tests.builders import raw
+from branchledger.tables import ACCOUNTS, DEFAULT_RUN_TIME, INVESTMENTS, STAFF, STATEMENTS
+from branchledger.trace import assembly, figures
+from tests.builders import raw, typed
+from tests.work import measure
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -49,7 +50,15 @@ def test_no_single_task_cross_join_or_python_step(spark, sample_bank, configure,
 
 
 @pytest.mark.parametrize(
-    "query", [statements.statement_kpis, risk.risk_scored, transactions.account_running_total]
+    "query",
+    [
+        statements.statement_kpis,
+        risk.risk_scored,
+        transactions.account_running_total,
+        figures.previous_rows,
+        figures.previous_years,
+        figures.filled_years,
+    ],
 )
 def test_all_windows_share_one_scan_shuffle_and_sort(spark, larger_sample_bank, query):
     plan = plan_of(query(spark, larger_sample_bank))
@@ -98,3 +107,17 @@ def test_a_lookup_against_an_aggregate_splits_a_hot_key(spark, configure):
     at_home = accounts.with_home_branch(rows, rows)
     at_home.collect()
     assert "skew=true" in plan_of(at_home)
+
+
+def test_a_running_total_reads_its_table_to_sample_to_carry_over_and_to_sum(spark, larger_sample_bank):
+    size = spark.read.parquet(f"{larger_sample_bank}/tb_customer_transaction.parquet").count()
+    work = measure(spark, lambda: transactions.account_running_total(spark, larger_sample_bank))
+    assert work.rows_read < 3.01 * size and work.rows_shuffled < 1.1 * size
+
+
+@pytest.mark.parametrize("build, shuffles", [(marts.performance_mart, 1), (marts.numbered_performance, 2)])
+def test_the_mart_shuffles_investments_sparingly_and_pairs_never(spark, configure, build, shuffles):
+    configure(NOTHING_IS_SMALL)
+    sizes = {STATEMENTS: 10, INVESTMENTS: 3000, ACCOUNTS: 1}
+    tables = [typed(spark, spec, "", *[()] * size) for spec, size in sizes.items()]
+    assert measure(spark, lambda: build(*tables)).rows_shuffled < (shuffles + 0.1) * 3000

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,15 +15,17 @@ from branchledger.jobs.gold import silver_to_gold
 from branchledger.jobs.raw import normalize_entities
 from branchledger.jobs.refresh import DailyRun, full_refresh
 from branchledger.jobs.silver import refresh_silver_tables
-from branchledger.jobs.warehouse import GOLD_TABLES, Warehouse
+from branchledger.jobs.warehouse import GOLD_TABLES, MART_TABLES, Warehouse
 from branchledger.operators.conform import BadNumbersError, MissingColumnsError
+from branchledger.plans import marts
 from branchledger.plans.entities import gold_employee
 from branchledger.plans.marts import PERFORMANCE_COLUMNS
 from branchledger.sources.journal import Journal
 from branchledger.sources.layers import ParquetLayer, open_layer
+from branchledger.sql_checks import check_sql
 from branchledger.tables import ACCOUNTS, CALENDAR, COMPLAINTS, FEEDBACK, ROW_ID, STAFF, STAMP
 from tests.builders import arrow_table, records, write_bank
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 MIDNIGHT, MORNING, NEXT_DAY = datetime(2024, 2, 1), datetime(2024, 2, 1, 6), datetime(2024, 2, 2)
 
@@ -160,3 +163,19 @@ def test_the_untyped_split_keeps_one_whole_row_of_raw_values(spark, tmp_path):
     assert customer in rows
     stamped = [table for table in target.tables() if STAMP in target.read(table).columns]
     assert stamped == ["account", "customer"]
+
+
+def test_the_export_and_both_marts_share_one_computation(spark, awkward_bank):
+    warehouse = Warehouse.open(spark, awkward_bank)
+    refresh_silver_tables(warehouse, marts.COMPARISON_INPUTS, MIDNIGHT)
+    with patch.object(marts, "with_statement_kpis", wraps=marts.with_statement_kpis) as figures:
+        silver_to_gold(warehouse, [PERFORMANCE_CSV, *MART_TABLES])
+    assert figures.call_count == 1
+    for table in MART_TABLES:
+        sql = check_sql(table.removeprefix("tb_"))
+        assert_matches_sql(warehouse.gold.read(table), sql, awkward_bank)
+
+
+def test_an_entity_table_on_its_own_takes_a_run_time(spark, tmp_path):
+    employees = gold_employee(spark, write_bank(tmp_path), run_time=NEXT_DAY)
+    assert rows_of(employees, STAMP) == [(NEXT_DAY,)]

@@ -65,6 +65,25 @@ def test_results_equal_plain_windows(spark, fine_grained, size, hot_share, hot_o
     assert_rows(sliced, rows_of(plain))
 
 
+def test_sums_over_the_parts_of_a_split_group_equal_plain_windows(spark, fine_grained):
+    rows, value = ledger(spark, 901, 0.7), F.col("value")
+    sliced = (
+        SlicedTable.cut(rows, ["owner"], ["at", "id"], look_back=3)
+        .with_part_totals({"of_part": value}, per=["at"])
+        .with_running_totals({"so_far": value}, per=["at"])
+    )
+    part = Window.partitionBy("owner", "at")
+    plain = rows.select("*", *(or_zero(F.sum(value).over(w)) for w in (part, part.orderBy("id"))))
+    assert_rows(sliced.rows(), rows_of(plain))
+
+
+def test_slices_are_even_where_the_size_of_the_files_misleads(spark, tmp_path, fine_grained):
+    spark.range(400_000).selectExpr("id", "rand(1) AS x", "rand(2) AS y").write.parquet(f"{tmp_path}/t")
+    few = spark.read.parquet(f"{tmp_path}/t").where("id % 2500 = 0")
+    tasks = with_row_number(few, ["x", "y", "id"], "n", 0).groupBy(F.spark_partition_id())
+    assert rows_of(tasks.agg(F.count("n").alias("size")), "size") == [(20,)] * 8
+
+
 def test_a_group_of_nulls_totals_zero_and_a_null_group_nothing(spark):
     rows = spark.sql("VALUES (1, 'a', 1), (2, 'a', 2), (3, 'b', NULL), (4, NULL, 4) t(id, key, n)")
     totals = with_group_totals(rows, ["key"], "id", {"total": F.col("n")})

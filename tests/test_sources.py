@@ -13,7 +13,7 @@ from branchledger.sources.csv_folder import CsvLayer
 from branchledger.sources.jdbc import Database, JdbcLayer, embedded_database
 from branchledger.sources.journal import Journal
 from branchledger.sources.layers import CatalogLayer, ParquetLayer
-from branchledger.sources.roster import read_lines, unpack_lines
+from branchledger.sources.roster import parse_roster, read_lines, unpack_lines
 from branchledger.tables import ROSTER_FILES
 from tests.awkward import ROSTER
 from tests.builders import from_arrow, raw
@@ -43,6 +43,24 @@ def test_layers_replace_a_table_and_return_it_exactly(spark, tmp_path, kind):
     assert sorted(map(tuple, stored.collect())) == rows
 
 
+@pytest.mark.parametrize("kind", LAYERS)
+def test_a_table_survives_a_replacement_whose_computation_fails(spark, tmp_path, kind):
+    layer = LAYERS[kind](spark, tmp_path)
+    layer.replace("things", spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        layer.replace("things", spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) id"))
+    assert_rows(layer.read("things"), [[0], [1], [2]])
+
+
+@pytest.mark.parametrize("count", [0, 5000])
+def test_an_export_without_line_breaks_is_split_between_tasks(spark, tmp_path, configure, count):
+    configure({"spark.sql.files.maxPartitionBytes": 10_000})
+    rows = spark.range(0, 5000, numPartitions=1).selectExpr("string(id) AS text").limit(count)
+    stored = CsvLayer(spark, str(tmp_path)).store("things", rows)
+    assert_rows(stored, rows.collect())
+    assert stored.rdd.getNumPartitions() > 1 or not count
+
+
 @pytest.mark.parametrize("kind, folder", [("parquet", "notes.parquet"), ("csv", "notes")])
 def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path, kind, folder):
     (tmp_path / folder).mkdir()
@@ -116,11 +134,25 @@ def test_roster_files_load_from_a_folder_and_misfits_are_kept(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("names", [[], ["", "../up.csv", "_hidden", "007", "Ørn=*.csv"]])
+@pytest.mark.parametrize(
+    "names", [[], ["", "../up.csv", "_hidden", "007", "Ørn=*.csv", "a\nb", "शाखा_कर्मचारी" * 30]]
+)
 def test_packed_files_keep_whatever_names_they_have(spark, tmp_path, names):
     packed = raw(spark, ROSTER_FILES, "file_name content", *((name, "line") for name in names))
     lines = unpack_lines(packed, str(tmp_path / "files"))
     assert_rows(lines, [(name, 1, "line") for name in names])
+    assert not any(path.is_dir() for path in (tmp_path / "files").iterdir())
+
+
+def test_a_line_with_an_unclosed_quote_is_set_aside(spark, tmp_path):
+    lines = ["Employee_ID,Branch_ID,Name", 'E_1,B_1,"A', 'B"', 'E_2,"B,2","C ""D""', 'E_3,B_1,5" tall']
+    (tmp_path / "staff.csv").write_text("\n".join(lines))
+    roster = parse_roster(read_lines(spark, tmp_path))
+    assert_rows(roster.employees.select("name"), [['5" tall']])
+    assert_rows(
+        roster.set_aside.select("line_no", "reason"),
+        [(2, "unclosed quote"), (3, "expected 3 fields"), (4, "unclosed quote")],
+    )
 
 
 def test_a_large_roster_file_is_split_and_keeps_its_line_order(

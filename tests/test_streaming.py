@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -13,16 +16,18 @@ from pyspark.errors import StreamingQueryException
 from branchledger.jobs.deliveries import QUARANTINE_TABLE
 from branchledger.plans.marts import PAIR_IDS
 from branchledger.sources.keyed_table import KeyedTable
+from branchledger.sql_checks import check_sql
 from branchledger.streaming import accounts, backfill, statements, transactions
 from branchledger.streaming.home import StreamHome, read_landing
 from branchledger.tables import ACCOUNTS, DELIVERY, INVESTMENTS, ROW_ID, STATEMENTS, TRANSACTIONS
+from tests.awkward import awkward_rows
 from tests.builders import arrow_table, raw, records, write_bank
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
+from tests.test_against_sql import JOBS
 
 
 @pytest.fixture
-def home(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(backfill, "INSTALMENTS", 1)
+def home(spark, tmp_path):
     return StreamHome(spark, str(tmp_path / "job"))
 
 
@@ -33,12 +38,76 @@ def history(tmp_path):
 
 
 def land(home: StreamHome, spec, columns: str, *rows) -> None:
+    land_file(home, spec, records(columns, *rows))
+
+
+def land_file(home: StreamHome, spec, rows, days_old: int = 0) -> None:
     folder = Path(str(backfill.landing_folder(home, spec)))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(spec, records(columns, *rows)), folder / "_arriving")
+    pq.write_table(arrow_table(spec, rows), folder / "_arriving")
+    os.utime(folder / "_arriving", (time.time() - days_old * 86_400,) * 2)
     (folder / "_arriving").rename(folder / f"{uuid4()}.parquet")
 
 
+@pytest.mark.parametrize("job", [job for job in JOBS if job.__name__.startswith("stream_")])
+def test_a_file_that_lands_a_year_late_counts_exactly_once(spark, tmp_path, awkward_bank, job):
+    home, tables = StreamHome(spark, str(tmp_path / "job"), state_partitions=2), awkward_rows()
+    fed = (ACCOUNTS, DELIVERY, INVESTMENTS, STATEMENTS, TRANSACTIONS)
+    rows = {spec: arrow_table(spec, tables[spec]).to_pylist() for spec in fed}
+    history = write_bank(tmp_path / "history", tables | {spec: rows[spec][0::3] for spec in fed})
+    for third, days_old in ((1, 0), (2, 365)):
+        for spec in fed:
+            land_file(home, spec, rows[spec][third::3], days_old)
+        job(spark, history, home)
+    assert_matches_sql(job(spark, history, home), check_sql(JOBS[job]), awkward_bank)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_history_is_read_in_place_and_only_once_even_if_it_is_rewritten(spark, home, tmp_path):
+    stored = raw(spark, TRANSACTIONS, "channel", ["ATM"], ["Web"]).write.partitionBy("channel")
+    for _ in range(2):
+        stored.mode("overwrite").parquet(f"{tmp_path}/bronze/{TRANSACTIONS.name}.parquet")
+        silver = transactions.stream_silver_transactions(spark, tmp_path / "bronze", home)
+        assert_rows(silver.select(ROW_ID, "channel"), [(1, "ATM"), (2, "Web")])
+    assert all("tables" in file.parts for file in Path(home.root).rglob("*.parquet"))
+
+
+def test_history_without_row_ids_is_numbered(spark, home, history):
+    file = f"{history}/{ACCOUNTS.name}.parquet"
+    pq.write_table(pq.read_table(file).drop_columns(ROW_ID), file)
+    assert_rows(accounts.stream_branch_account_counts(spark, history, home), [("B_1", 1, 1)])
+
+
+def test_a_branch_that_turns_hot_later_is_shared_between_tasks(
+    spark, home, tmp_path, configure, fine_grained
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    nothing = write_bank(tmp_path / "history", {STATEMENTS: [], INVESTMENTS: []})
+    assert_rows(statements.stream_statement_risk_pairs(spark, nothing, home), [])
+    land_file(home, STATEMENTS, [{}] * 20)
+    land_file(home, INVESTMENTS, [{}] * 200)
+    pairs = statements.stream_statement_risk_pairs(spark, nothing, home)
+    assert_rows(pairs.select(*PAIR_IDS), [(s + 1, i + 1) for s in range(20) for i in range(200)])
+    by_task = pairs.groupBy("_metadata.file_name").count().collect()
+    assert max(task["count"] for task in by_task) < 4000 / 2
+
+
+@pytest.mark.parametrize(
+    "job, spec",
+    [
+        (transactions.stream_delivery_dedup, DELIVERY),
+        (statements.stream_statement_risk_pairs, INVESTMENTS),
+    ],
+)
+def test_a_batch_that_fails_after_appending_doubles_nothing(spark, home, history, job, spec):
+    job(spark, history, home)
+    land(home, spec, ROW_ID, [2])
+    with patch.object(KeyedTable, "upsert", side_effect=OSError("storage went away")):
+        with pytest.raises(StreamingQueryException):
+            job(spark, history, home)
+    assert job(spark, history, home).count() == 2
+
+
 def test_an_older_record_that_arrives_later_is_ignored(spark, home, history):
     accounts.stream_account_upsert(spark, history, home)
     columns = "src_row_id account_id status record_modifed_datetime"
