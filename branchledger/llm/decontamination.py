@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchledger.llm.corpus import broadcast_if_small, doc_id, text_key, text_or_empty, without
+from branchledger.llm.corpus import doc_id, text_key, text_or_empty, without
 from branchledger.llm.expressions import count_plain_words, let, plain_words
-from branchledger.operators.joins import null_safe_join, stack
+from branchledger.operators.joins import broadcast_if_small, null_safe_join, stack
 from branchledger.sources.workspace import materialize
 
 WINDOW_WORDS = 13

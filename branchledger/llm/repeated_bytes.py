@@ -31,7 +31,6 @@ from branchledger.llm.arrays import (
     number_distinct,
     offsets_of,
     ranges,
-    run_starts,
     scale,
 )
 from branchledger.llm.blocks import (

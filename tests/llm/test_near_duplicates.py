@@ -6,11 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from branchledger.llm import corpus, near_duplicates
+from branchledger.llm import near_duplicates
 from branchledger.llm.arrays import mix, offsets_of
 from branchledger.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from branchledger.llm.set_sketch import JointEstimate, sketch_sets
 from branchledger.llm.shingles import Similarity
+from branchledger.operators import joins
 from tests.llm.texts import ascii_lower, bag, documents, odd_rows, prose, spaced_words, windows
 
 
@@ -60,7 +61,7 @@ def test_groups_match_brute_force(spark, monkeypatch, as_if_large):
     if as_if_large:
         monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET", 4)
         monkeypatch.setattr(near_duplicates, "TILE_SIDE", 5)
-        monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     original, passage, long_text = prose(11, 150), prose(12, 60), prose(13, 600).split()
     texts = [edited(original, seed, seed % 7) for seed in range(70)]
     texts += [f"{passage} {prose(1000 + n, 6 + n % 25)}" for n in range(60)]
