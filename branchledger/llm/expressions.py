@@ -9,10 +9,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits, small ASCII letters and everything beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The same before A to Z are lowered.
-PLAIN_WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII digits and letters, and everything beyond ASCII. The separators are listed one by one, since
+# Java looks those up in a table but tries ranges in turn, at four times the cost.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+PLAIN_WORD = f"[^{_SEPARATORS}]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -39,4 +39,4 @@ def plain_words(text: Column) -> Column:
 
 
 def count_plain_words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(PLAIN_WORD_ANY_CASE)).cast("long")
+    return F.regexp_count(text, F.lit(PLAIN_WORD)).cast("long")
