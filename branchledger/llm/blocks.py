@@ -27,12 +27,15 @@ from pyspark.sql.types import StructType
 
 from branchledger.llm.arrays import as_keys, number_distinct, pack, run_starts, unpack
 from branchledger.llm.corpus import arrow_schema, doc_id, limit_arrow_batches
-from branchledger.operators.joins import stack
+from branchledger.operators.joins import broadcast_if_small, stack
 from branchledger.parallel import shuffle_partitions
+from branchledger.sources.workspace import materialize
 
 BLOCK_BYTES = 4 << 20
 # A small corpus gets smaller blocks, down to this size, so that all tasks have work.
 MIN_BLOCK_BYTES = 128 << 10
+# What a row weighs beside its text, so that a block of tiny rows is bounded too.
+ROW_BYTES = 32
 # Rows without an id come after all others.
 LAST_ID = 2**63 - 1
 
@@ -113,17 +116,34 @@ class BlockedCorpus:
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int, carried: Sequence[Column] = ()) -> BlockedCorpus:
-        """Deal documents to blocks by id and text, which spreads copies of a text evenly."""
+        """Deal documents to blocks by id and text, which spreads copies of a text evenly.
+
+        Repeats of one whole row that would overfill a block are salted by their place in the input.
+        """
         limit_arrow_batches(docs.sparkSession)
         rows = docs.select(doc_id(), F.col("text").cast("string").alias("text"), *carried)
-        size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+        weight = F.sum(F.expr(f"nvl(octet_length(text), 0) + {ROW_BYTES}")).alias("bytes")
+        sizes = keyed.groupBy("key").agg(weight, F.count("*").alias("copies"))
+        sizes = sizes.withColumn("parts", F.expr(f"least(copies, ceil(bytes / {block_bytes}))"))
+        size, most_parts = sizes.selectExpr("nvl(sum(bytes), 1)", "nvl(max(parts), 1)").first()
+        if most_parts > 1:
+            repeated = broadcast_if_small(materialize(sizes.where("parts > 1")))
+            keyed = (
+                keyed.withColumn("place", F.monotonically_increasing_id())
+                .join(repeated, "key", "left")
+                .withColumn("key", F.expr("xxhash64(key, place % nvl(parts, 1))"))
+            )
+
         tasks = shuffle_partitions(docs.sparkSession)
         blocks = max(math.ceil(size / block_bytes), min(tasks, math.ceil(size / MIN_BLOCK_BYTES)))
         tasks = min(tasks, blocks)
-        dealt = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(blocks)))
+        dealt = keyed.selectExpr(*rows.columns, f"int(pmod(key, {blocks})) AS block")
         return cls(dealt.repartitionById(tasks, "block"), blocks, math.ceil(size / blocks), tasks)
 
-    def run(self, job: BlockJob, buckets: Sequence[Callable[[], Bucket]], results: str) -> DataFrame:
+    def run(
+        self, job: BlockJob, buckets: Sequence[Callable[[], Bucket]], results: str
+    ) -> DataFrame:
         """Run `job` on every block. `buckets` has a factory for each look-up that it makes.
 
         Every look-up is a pass over the blocks, in which the job starts afresh and is given the

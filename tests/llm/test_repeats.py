@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from branchledger.llm.arrays import mix
+from branchledger.llm.blocks import BlockedCorpus
 from branchledger.llm.count_min import CountMin
 from branchledger.llm.repeated_bytes import remove_repeated_bytes
 from branchledger.llm.repeated_passages import remove_repeated_passages, strip_repeated_passages
@@ -20,7 +21,7 @@ from tests.llm.texts import bag, documents, odd_rows, overlapping_rows, prose, s
 
 
 def brute_force(rows, size):
-    """For each row of (id, items): the id, the number of items, those kept and the removed spans."""
+    """For each row of (id, items): its id, its length, the items kept and the spans removed."""
     ranked = [(math.inf if doc_id is None else doc_id, items) for doc_id, items in rows]
     first = {}
     for rank, items in sorted(ranked, key=lambda row: row[0]):
@@ -31,7 +32,9 @@ def brute_force(rows, size):
         for at in range(len(items) - size + 1):
             if first[items[at : at + size]] < rank:
                 gone[at : at + size] = [True] * size
-        runs = [list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
+        runs = [
+            list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone
+        ]
         kept = [item for item, is_gone in zip(items, gone) if not is_gone]
         yield doc_id, len(items), kept, [(run[0], run[-1] + 1) for run in runs]
 
@@ -99,7 +102,18 @@ def test_stripping_keeps_the_layout_and_all_other_columns(spark):
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
 def test_tables_without_rows_or_without_text(spark, remove):
     assert remove(documents(spark, [])).collect() == []
-    assert [row.spans for row in remove(documents(spark, [(1, None), (2, "")])).collect()] == [[], []]
+    blank = remove(documents(spark, [(1, None), (2, "")]))
+    assert [row.spans for row in blank.collect()] == [[], []]
+
+
+def test_one_row_repeated_throughout_is_spread_over_the_blocks(spark):
+    rows = [(1, prose(1, 30))] + [(2, prose(1, 60)), (None, None)] * 2000
+    corpus = BlockedCorpus.of(documents(spark, rows), block_bytes=10_000)
+    assert max(block["count"] for block in corpus.rows.groupBy("block").count().collect()) < 1000
+    found = remove_repeated_passages(documents(spark, rows), block_bytes=10_000)
+    assert bag(found.select("doc_id", "n_removed").collect()) == bag(
+        [(1, 0)] + [(2, 30), (None, 0)] * 2000
+    )
 
 
 def test_texts_are_shuffled_once_for_all_passes(spark, sample_bank):
