@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+SPANS_TYPE = "array<struct<start:long,end:long>>"
+
 
 def unpack(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries and their offsets. Null is empty."""
@@ -133,7 +135,8 @@ class Spans(NamedTuple):
 
     def cut_from(self, data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
         """The bytes that remain of each row."""
-        edges = np.concatenate([[0], np.column_stack([self.starts, self.ends]).ravel(), [len(data)]])
+        cuts = np.column_stack([self.starts, self.ends]).ravel()
+        edges = np.concatenate([[0], cuts, [len(data)]])
         kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
         return pack(data[kept], offsets - offsets_of(self.totals(len(offsets) - 1)))
 

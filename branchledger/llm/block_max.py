@@ -35,7 +35,8 @@ class BlockMaxIndex:
         self.weights = weights[order]
         self.block_count = len(vectors) // BLOCK_SIZE + 1
 
-        runs, self.run_sizes = np.unique(terms[order] * self.block_count + blocks, return_counts=True)
+        run_keys = terms[order] * self.block_count + blocks
+        runs, self.run_sizes = np.unique(run_keys, return_counts=True)
         run_terms, self.run_blocks = np.divmod(runs, self.block_count)
         self.run_starts = offsets_of(self.run_sizes)[:-1]
         self.run_maxima = np.maximum.reduceat(self.weights, self.run_starts)

@@ -39,8 +39,8 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-# Before the combining marks, Unicode versions agree on case and class, and NFC changes nothing.
-_FIRST_UNSETTLED = "ɐ"
+# Within the Latin blocks, Unicode versions agree on case and class, and NFC changes nothing.
+_FIRST_UNSETTLED = chr(0x250)
 
 
 def encode_documents(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
@@ -72,7 +72,9 @@ def encode_and_decode(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
         token_ids = tokenizer.encode(batch["text"])
         return [batch["doc_id"], token_ids, tokenizer.decode(token_ids)]
 
-    return map_batches(ids_and_texts(docs), convert, "doc_id long, token_ids binary, decoded string")
+    return map_batches(
+        ids_and_texts(docs), convert, "doc_id long, token_ids binary, decoded string"
+    )
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,8 @@ class WordBpe:
     @classmethod
     def load(cls, path: str | None = None) -> WordBpe:
         """Read a tokenizer file; by default `DEFAULT_FILE` in the folder `$TOKENIZER_DIR`."""
-        spec = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        spec = json.loads(Path(path).read_bytes())
         model = spec["model"]
         word_end = model.get("end_of_word_suffix")
         preparation = (spec["normalizer"] or {}).get("normalizers")
@@ -103,11 +106,12 @@ class WordBpe:
         ids = model["vocab"] | specials
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]], np.int64)
         pairs = merges[:, 0] << 32 | merges[:, 1]
+        byte_ids = [[ids[letter + end] for letter in _byte_letters()] for end in ("", word_end)]
         return cls(
             tokens=pa.array(sorted(ids, key=ids.get)),
             specials=specials,
             pattern=spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
-            byte_ids=np.array([[ids[c + e] for c in _byte_letters()] for e in ("", word_end)], "i4"),
+            byte_ids=np.array(byte_ids, np.int32),
             pairs=np.sort(pairs),
             pair_ranks=np.argsort(pairs).astype(np.int32),
             merged_ids=merges[:, 2].astype(np.int32),
@@ -225,7 +229,9 @@ class WordBpe:
         heap: list[tuple[int, int]] = []
 
         def rank_at(left: int) -> int | None:
-            return None if parts[left] == gone else ranks.get(parts[left] << 32 | parts[after[left]])
+            if parts[left] == gone:
+                return None
+            return ranks.get(parts[left] << 32 | parts[after[left]])
 
         def offer(left: int) -> None:
             if (rank := rank_at(left)) is not None:

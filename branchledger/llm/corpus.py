@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +41,19 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), text_or_empty().alias("text"))
 
 
+def inverse_frequencies(
+    docs: DataFrame, words: Column, vocabulary: Collection[str]
+) -> dict[str, float]:
+    """Each word's smoothed IDF over all documents. The vocabulary bounds what is collected."""
+    if not vocabulary:
+        return {}
+    known = F.array_distinct(F.filter(words, lambda word: word.isin(*vocabulary)))
+    # The empty word, which every document is given, counts the documents.
+    held = docs.select(F.explode(F.array_append(known, "")).alias("word"))
+    counts = defaultdict(int, held.groupBy("word").count().collect())
+    return {word: 1 + math.log((1 + counts[""]) / (1 + counts[word])) for word in vocabulary}
+
+
 def join_documents(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join each document, packed into the struct `row`, to stored `findings(doc_id, text_key)`.
 

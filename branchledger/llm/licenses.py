@@ -11,7 +11,6 @@ The scan is one expression of built-in functions. The only shuffle is of the tem
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import cycle, islice
@@ -19,14 +18,15 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchledger.llm.corpus import doc_id, text_or_empty
+from branchledger.llm.corpus import doc_id, inverse_frequencies, text_or_empty
 from branchledger.llm.expressions import constant, let, plain_words
 from branchledger.llm.license_templates import TEMPLATES, Template
 
 INDEXED_WORDS = 3
 MIN_SCORE = 0.5
 
-_TEMPLATES = "array<struct<label:string,words:array<struct<word:string,is_key:boolean,idf:double>>>>"
+_WORDS = "array<struct<word:string,is_key:boolean,idf:double>>"
+_TEMPLATES = f"array<struct<label:string,words:{_WORDS}>>"
 
 
 def scan_licenses(
@@ -43,7 +43,8 @@ def scan_licenses(
     if not templates or not all(any(is_key for _, is_key in t.words()) for t in templates):
         raise ValueError("give at least one template, and a key phrase in each")
     texts = docs.select(doc_id(), plain_words(text_or_empty()).alias("words"))
-    idf = _inverse_frequencies(texts, {word for t in templates for word, _ in t.words()})
+    vocabulary = sorted({word for template in templates for word, _ in template.words()})
+    idf = inverse_frequencies(texts, F.col("words"), vocabulary)
 
     def find(words: Column) -> Column:
         compared = F.transform(
@@ -55,15 +56,6 @@ def scan_licenses(
     return texts.select("doc_id", F.size("words").cast("long").alias("n_words"), matches)
 
 
-def _inverse_frequencies(texts: DataFrame, vocabulary: set[str]) -> dict[str, float]:
-    """Counted over all documents. The vocabulary bounds what is collected."""
-    known = F.array_distinct(F.filter("words", lambda word: word.isin(*sorted(vocabulary))))
-    # The empty word, which every document is given, counts the documents.
-    held = texts.select(F.explode(F.array_append(known, "")).alias("word"))
-    counts = defaultdict(int, held.groupBy("word").count().collect())
-    return {word: 1 + math.log((1 + counts[""]) / (1 + counts[word])) for word in vocabulary}
-
-
 def _candidates(words: Column, templates: Sequence[Template], idf: dict[str, float]) -> Column:
     """The unanimous votes. A vote is one number: start * len(templates) + the template's number."""
     postings = defaultdict(list)

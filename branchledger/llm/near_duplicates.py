@@ -1,8 +1,8 @@
 """Near-duplicate detection: band SetSketch registers, estimate by likelihood, then verify.
 
-Every distinct text is one node, and nodes that agree in a band of registers share a bucket. A bucket
-may hold a third of the corpus, so its pairs are never listed. Instead nodes carry a label, equal
-labels meaning "known to be connected", and only different labels are ever compared:
+Every distinct text is one node, and nodes that agree in a band of registers share a bucket. A
+bucket may hold a third of the corpus, so its pairs are never listed. Instead nodes carry a label,
+equal labels meaning "known to be connected", and only different labels are ever compared:
 
 1. Each node is verified against the most central node of its buckets, and takes that node's label.
    This settles a group of near copies with one comparison per member.
@@ -34,8 +34,8 @@ TILE_SIDE = 512
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group the documents that are linked by `similarity`, directly or through others.
 
-    Returns `doc_id`, `n_shingles`, `component_id`, the smallest id in the group, and `kept`, whether
-    that is the document's own.
+    Returns `doc_id`, `n_shingles`, `component_id`, the smallest id in the group, and `kept`,
+    whether that is the document's own.
 
     A null, empty or blank text is linked with nothing. Rows with the same id are linked only by
     their texts. A null id is the `component_id` only of a group that has no other.
@@ -56,7 +56,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     if tied.isEmpty():
         return settled
     first = F.min_by("row", F.to_json("row")).alias("row")
-    return settled.union(join_documents(docs, tied, "inner").groupBy("label").agg(first).select("row.*"))
+    chosen = join_documents(docs, tied, "inner").groupBy("label").agg(first)
+    return settled.union(chosen.select("row.*"))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -70,13 +71,16 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         nodes = stage(distinct.join(_shared_buckets(distinct, similarity.band_width), "node"))
         wanted = join_documents(docs, nodes.select("doc_id", "text_key", "node"), "inner")
-        texts = stage(wanted.selectExpr("node", "string(row.text) AS text").dropDuplicates(["node"]))
+        wanted = wanted.selectExpr("node", "string(row.text) AS text")
+        texts = stage(wanted.dropDuplicates(["node"]))
 
         def verified(pairs: DataFrame) -> DataFrame:
             return similarity.confirm(_with_both_ends(pairs.select("a", "b"), texts))
 
         hubs = verified(_hub_pairs(nodes, similarity)).selectExpr("a AS node", "b AS hub")
-        labels = stage(nodes.join(hubs, "node", "left").selectExpr("node", "nvl(hub, node) AS label"))
+        labels = stage(
+            nodes.join(hubs, "node", "left").selectExpr("node", "nvl(hub, node) AS label")
+        )
         members = stage(_in_open_buckets(nodes.join(labels, "node")))
         members = stage(_without_loners(members, texts, similarity))
 
@@ -114,9 +118,10 @@ def _hub_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """For each node `a`, the most central `b` that leads one of its buckets and may be linked."""
     members = nodes.selectExpr("node", "centrality", "explode(buckets.bucket) AS bucket")
     hubs = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("b"))
-    offers = look_up(members, hubs, ["bucket"], "inner").selectExpr("node AS a", "b").where("a <> b")
+    offers = look_up(members, hubs, ["bucket"], "inner").selectExpr("node AS a", "b")
+    offers = offers.where("a <> b").distinct()
     alone = nodes.withColumns({"label": F.col("node"), "n_shared": F.col("n_shingles")})
-    tiles = _with_both_ends(offers.distinct(), alone.select("node", _member().alias("member")))
+    tiles = _with_both_ends(offers, alone.select("node", _member().alias("member")))
     plausible = similarity.screen(
         tiles.selectExpr("0 AS band", "array(member_a) AS left", "array(member_b) AS right")
     )
@@ -161,11 +166,12 @@ def _tiles(members: DataFrame) -> DataFrame:
         )
     )
     # The parts of the main label have negative numbers.
-    part = "if(label = main_label, -1 - pmod(hash(node), main_parts), pmod(hash(node), other_parts))"
+    in_main, in_other = "-1 - pmod(hash(node), main_parts)", "pmod(hash(node), other_parts)"
+    parts_to_meet = "sequence(if(part < 0, 0, -main_parts), other_parts - 1)"
     return (
         look_up(members, shapes, ["bucket"], "inner")
-        .withColumn("part", F.expr(part))
-        .withColumn("met", F.expr("explode(sequence(if(part < 0, 0, -main_parts), other_parts - 1))"))
+        .withColumn("part", F.expr(f"if(label = main_label, {in_main}, {in_other})"))
+        .withColumn("met", F.explode(F.expr(parts_to_meet)))
         .withColumns({"high": F.greatest("part", "met"), "low": F.least("part", "met")})
         .groupBy("bucket", "band", "high", "low")
         .agg(
@@ -178,7 +184,9 @@ def _tiles(members: DataFrame) -> DataFrame:
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     edges = _with_both_ends(links, labels).selectExpr("label_a AS a", "label_b AS b")
     components = connected_components(edges).withColumnRenamed("node", "label")
-    return look_up(labels, components, ["label"]).selectExpr("node", "nvl(component, label) AS label")
+    return look_up(labels, components, ["label"]).selectExpr(
+        "node", "nvl(component, label) AS label"
+    )
 
 
 def _by_document(sketches: DataFrame, distinct: DataFrame) -> DataFrame:

@@ -106,8 +106,8 @@ def repeated_word_removals(spark: SparkSession, source: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """How many words and items of the benchmark each document has, and whether that is too many."""
-    measured = measure_contamination(read_table(spark, source), read_table(spark, source, "benchmark"))
-    return measured.selectExpr(
+    docs, benchmark = read_table(spark, source), read_table(spark, source, "benchmark")
+    return measure_contamination(docs, benchmark).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -119,19 +119,19 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's toxicity, the examples behind it, and whether its label was held out."""
-    docs = read_table(spark, source)
-    return score_toxicity(docs, learn_toxicity(docs, source)).select(
+    return score_toxicity(read_table(spark, source), learn_toxicity(spark, source)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        "evidence",
+        F.to_json("evidence").alias("evidence"),
     )
 
 
-def learn_toxicity(docs: DataFrame, source: str) -> ToxicityModel:
+def learn_toxicity(spark: SparkSession, source: str) -> ToxicityModel:
     """Learn from four fifths of the source's labels, which leaves the rest for measuring."""
-    return fit_toxicity(docs, read_table(docs.sparkSession, source, "labels").where(~_is_held_out()))
+    labels = read_table(spark, source, "labels").where(~_is_held_out())
+    return fit_toxicity(read_table(spark, source), labels)
 
 
 def _is_held_out() -> Column:

@@ -26,6 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from branchledger.llm.arrays import (
+    SPANS_TYPE,
     combine,
     merge_windows,
     number_distinct,
@@ -49,7 +50,7 @@ HOT_ANCHOR_COUNT = MAX_COUNT
 # So many bytes are scanned or sorted at once, which keeps the working arrays in the CPU's cache.
 TILE_BYTES = 1 << 17
 
-_RESULTS = "kept binary, n_bytes long, spans array<struct<start:long,end:long>>"
+_RESULTS = f"kept binary, n_bytes long, spans {SPANS_TYPE}"
 
 
 def remove_repeated_bytes(
@@ -103,7 +104,9 @@ class _Shape(NamedTuple):
         return (np.arange(self.longest_segment) < sizes[:, None])[windows]
 
 
-def _cut_block(shape: _Shape, sketch: CountMin, block: Block) -> Generator[Lookup, np.ndarray, list]:
+def _cut_block(
+    shape: _Shape, sketch: CountMin, block: Block
+) -> Generator[Lookup, np.ndarray, list]:
     eights = eight_bytes(block.data)
     starts, windows, anchors = _find_segments(shape, eights, block.offsets)
     routes = _hash_strings(eights, anchors, shape.anchor)

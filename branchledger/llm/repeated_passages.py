@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from branchledger.functions.parsing import quoted
 from branchledger.llm.arrays import (
+    SPANS_TYPE,
     Spans,
     merge_windows,
     number_distinct,
@@ -36,7 +37,7 @@ WINDOW_WORDS = 13
 BYTES_PER_WORD = 6
 
 _DIGEST = np.dtype([("low", "u8"), ("high", "u4")])
-_RESULTS = "kept_text string, n_words long, n_removed long, spans array<struct<start:long,end:long>>"
+_RESULTS = f"kept_text string, n_words long, n_removed long, spans {SPANS_TYPE}"
 
 
 def remove_repeated_passages(
@@ -102,4 +103,5 @@ def _cut_block(window: int, sketch: CountMin, block: Block) -> Generator[Lookup,
     next_words = np.append(words.starts, len(block.data))[spans.ends]
     ends = np.minimum(next_words, block.offsets[spans.rows + 1])
     kept = Spans(words.starts[spans.starts], ends, spans.rows).cut_from(block.data, block.offsets)
-    return [kept.view(pa.string()), n_words, spans.totals(len(n_words)), spans.by_row(words.offsets)]
+    n_removed = spans.totals(len(n_words))
+    return [kept.view(pa.string()), n_words, n_removed, spans.by_row(words.offsets)]

@@ -1,8 +1,9 @@
 """SetSketch (Ertl, 2021): 16-bit registers that can be merged and that reveal similarity.
 
 Each element offers every register an exponentially distributed value. A register keeps only the
-logarithm, to a base just above 1, of the smallest offer. Two sets agree in a register about as often
-as their Jaccard similarity says, and the sketch of their union is the maximum of their sketches.
+logarithm, to a base just above 1, of the smallest offer. Two sets agree in a register about as
+often as their Jaccard similarity says, and the sketch of their union is the maximum of their
+sketches.
 """
 
 from __future__ import annotations
@@ -47,7 +48,9 @@ def sketch_sets(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class JointEstimate:
     """The likelihood of any Jaccard similarity, for pairs of sketches of sets of known size."""
 
-    def __init__(self, a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> None:
+    def __init__(
+        self, a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray
+    ) -> None:
         self.above, self.below = (a > b).sum(axis=1), (a < b).sum(axis=1)
         self.share_a = size_a / (size_a + size_b)
         self.highest = np.minimum(size_a, size_b) / np.maximum(size_a, size_b)

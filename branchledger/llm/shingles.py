@@ -54,7 +54,8 @@ class Similarity:
 
         def convert(batch: pa.RecordBatch) -> list:
             hashes, offsets = self._hashed_sets(batch["text"])
-            registers = pack(sketch_sets(hashes, offsets).ravel(), np.arange(len(offsets)) * REGISTERS)
+            sketches = sketch_sets(hashes, offsets)
+            registers = pack(sketches.ravel(), np.arange(len(offsets)) * REGISTERS)
             return [batch["doc_id"], batch["text_key"], np.diff(offsets), registers]
 
         schema = "doc_id long, text_key binary, n_shingles long, registers binary"
@@ -103,7 +104,7 @@ class Similarity:
         return map_batches(lists, convert, "a long, b long, estimate double")
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
-        """Those of `pairs(a, b, text_a, text_b)` that are linked, judged on the words themselves."""
+        """Those of `pairs(a, b, text_a, text_b)` that their actual words show to be linked."""
 
         def shingles(text: bytes) -> set[tuple[bytes, ...]]:
             words = text.lower().split()
@@ -145,8 +146,8 @@ class Similarity:
         a, b = a[wanted], b[wanted]
 
         is_equal = left.registers[a] == right.registers[b]
-        shared_bands = is_equal.reshape(-1, REGISTERS // self.band_width, self.band_width).all(axis=2)
-        wanted = shared_bands.argmax(axis=1) >= bands[a]
+        by_band = is_equal.reshape(-1, REGISTERS // self.band_width, self.band_width)
+        wanted = by_band.all(axis=2).argmax(axis=1) >= bands[a]
         a, b = a[wanted], b[wanted]
 
         joint = JointEstimate(left.registers[a], right.registers[b], left.sizes[a], right.sizes[b])

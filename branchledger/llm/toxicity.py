@@ -1,13 +1,13 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A few words in a hundred make a text toxic, so over the whole vocabulary its nearest neighbours would
-share its topic and not its tone. The terms are therefore the words that the labels show to lean
-toxic, and one more that stands for all other words. With that one, the cosine sees how dense the
-telling words are, and a stray one does not condemn a long text.
+A few words in a hundred make a text toxic, so over the whole vocabulary its nearest neighbours
+would share its topic and not its tone. The terms are therefore the words that the labels show to
+lean toxic, and one more that stands for all other words. With that one, the cosine sees how dense
+the telling words are, and a stray one does not condemn a long text.
 
 Neighbours vote by inverse distance. A logistic curve, fitted to each example's vote when it is left
-out, turns votes into probabilities. `max_examples` and `max_terms` bound the model, which is sent to
-every task; the corpus is scored where it is read.
+out, turns votes into probabilities. `max_examples` and `max_terms` bound the model, which is sent
+to every task; the corpus is scored where it is read.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from branchledger.llm.block_max import BlockMaxIndex, Vector
 from branchledger.llm.corpus import (
     arrow_schema,
     doc_id,
+    inverse_frequencies,
     limit_arrow_batches,
     text_key,
     text_or_empty,
@@ -105,7 +106,9 @@ def fit_toxicity(
         terms = {word: number for number, word in enumerate(sorted(is_firm))}
         described = examples.select("doc_id", "toxic", _features(terms).alias("features"))
         rows = described.select("doc_id", "toxic", "features.*").toArrow().sort_by("doc_id")
-    return _build_model(rows, terms, _inverse_frequencies(docs, terms), is_firm, neighbours)
+    # The last term, that of all other words, is in every document and so has the lowest weight.
+    idf = np.array([*inverse_frequencies(docs, _words(), terms).values(), 1.0])
+    return _build_model(rows, terms, idf, is_firm, neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,7 +148,9 @@ def _verdict(model: ToxicityModel) -> Column:
     def judge(features: pa.Array) -> pa.Array:
         plain = model.judge([], 0)
         rows = zip(*(field.to_pylist() for field in features.flatten()))
-        return pa.array([model.judge(found, n) if found else plain for found, n in rows], verdict_type)
+        return pa.array(
+            [model.judge(found, n) if found else plain for found, n in rows], verdict_type
+        )
 
     return judge(_features(model.terms))
 
@@ -163,8 +168,8 @@ def _select_terms(examples: DataFrame, max_terms: int) -> dict[str, bool]:
 
     def evidence(toxic: Column, clean: Column) -> Column:
         def part(count: Column, share: float) -> Column:
-            expected = (toxic + clean) * share
-            return F.when(count > 0, 2 * count * F.log(F.try_divide(count, expected))).otherwise(0.0)
+            excess = F.try_divide(count, (toxic + clean) * share)
+            return F.when(count > 0, 2 * count * F.log(excess)).otherwise(0.0)
 
         leans = toxic * (1 - prior) >= MIN_ODDS_RATIO * prior * clean
         return F.when(leans, part(toxic, prior) + part(clean, 1 - prior)).otherwise(0.0)
@@ -182,13 +187,6 @@ def _select_terms(examples: DataFrame, max_terms: int) -> dict[str, bool]:
     )
 
 
-def _inverse_frequencies(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
-    """The weight of each term, and last that of the other words, which every document has."""
-    held = F.array_append(F.array_distinct(_features(terms)["found"]), "")
-    counts = defaultdict(int, docs.select(F.explode(held).alias("word")).groupBy("word").count().collect())
-    return np.array([1 + math.log((1 + counts[""]) / (1 + counts[word])) for word in [*terms, ""]])
-
-
 def _vector(terms: dict[str, int], idf: np.ndarray, found: Sequence[str], n_words: int) -> Vector:
     counts = Counter(map(terms.get, found))
     counts[len(terms)] = max(n_words - len(found), 1)
@@ -198,7 +196,9 @@ def _vector(terms: dict[str, int], idf: np.ndarray, found: Sequence[str], n_word
 
 
 def _build_model(
-    examples: pa.Table, terms: dict[str, int], idf: np.ndarray, is_firm: dict[str, bool], neighbours: int
+    examples: pa.Table, terms: dict[str, int], idf: np.ndarray, is_firm: dict[
+        str, bool
+    ], neighbours: int
 ) -> ToxicityModel:
     rows = list(zip(*examples.to_pydict().values())) or [(None, 0, [], 0)]
     entries = defaultdict(list)
@@ -207,12 +207,13 @@ def _build_model(
         entries[tuple(vector.terms), tuple(vector.weights)].append(row)
     # In this order, vectors with the same terms share blocks, which tightens the blocks' bounds.
     keys = sorted(entries)
+    labels = [[label for _, label, _, _ in entries[key]] for key in keys]
     model = ToxicityModel(
         terms=terms,
         idf=idf,
         index=BlockMaxIndex([Vector(*map(np.array, key)) for key in keys], len(idf)),
         ids=[entries[key][0][0] for key in keys],
-        label_counts=np.array([np.bincount([r[1] for r in entries[key]], minlength=2) for key in keys]),
+        label_counts=np.array([(each.count(0), each.count(1)) for each in labels]),
         neighbours=neighbours,
     )
 

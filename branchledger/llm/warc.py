@@ -1,8 +1,8 @@
 """Derivatives of a web archive: a metadata (WAT) and a plain-text (WET) record for each response.
 
 Both name their response in `WARC-Refers-To`, and the metadata names the text in
-`WARC-Concurrent-To`. Their ids and dates follow from the response alone, so a task that is run again
-writes the same bytes. Records are converted where they are read, without a shuffle.
+`WARC-Concurrent-To`. Their ids and dates follow from the response alone, so a task that is run
+again writes the same bytes. Records are converted where they are read, without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchledger.llm.corpus import ARROW_BATCH_BYTES, arrow_schema, limit_arrow_batches, map_batches
+from branchledger.llm.corpus import (
+    ARROW_BATCH_BYTES,
+    arrow_schema,
+    limit_arrow_batches,
+    map_batches,
+)
 from branchledger.llm.html_text import Page, read_page
 from branchledger.llm.warc_records import (
     RECORD_END,
@@ -114,7 +119,10 @@ def _derive(data: bytes) -> dict:
     try:
         record = parse_record(data)
         source = record.by_name()
-        found = {"refers_to": source.get("warc-record-id"), "target_uri": source.get("warc-target-uri")}
+        found = {
+            "refers_to": source.get("warc-record-id"),
+            "target_uri": source.get("warc-target-uri"),
+        }
         if source.get("warc-type", "").lower() != "response":
             return found | {"outcome": "not_a_response"}
         if not found["refers_to"]:

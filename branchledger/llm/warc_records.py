@@ -26,7 +26,7 @@ _BYTE_ORDER_MARKS = {
 
 
 class Message(NamedTuple):
-    """A first line, named fields and a body: the shape of both a WARC record and an HTTP message."""
+    """A first line, named fields and a body: the shape of WARC records and of HTTP messages."""
 
     first_line: str
     fields: list[tuple[str, str]]
@@ -37,7 +37,8 @@ class Message(NamedTuple):
         gap = _BLANK_LINE.search(data)
         if not gap:
             raise ValueError("the header has no end")
-        first_line, *lines = _FOLD.sub(" ", data[: gap.start()].decode(errors="replace")).split("\n")
+        header = data[: gap.start()].decode(errors="replace")
+        first_line, *lines = _FOLD.sub(" ", header).split("\n")
         pairs = (line.partition(":") for line in lines)
         fields = [(name.strip(), value.strip()) for name, colon, value in pairs if colon]
         return cls(first_line.strip(), fields, data[gap.end() :])
@@ -73,7 +74,7 @@ def format_record(fields: dict[str, str | None], block: bytes) -> bytes:
 
 
 def split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of an archive in order. Stray lines between records come as items of their own."""
+    """The records of an archive in order. A stray line between them is an item of its own."""
     while line := stream.readline():
         if line.startswith(b"WARC/"):
             parts = [line]
@@ -93,7 +94,7 @@ def digest(data: bytes) -> str:
 
 
 def digest_matches(declared: str | None, data: bytes) -> bool | None:
-    """Whether a digest in base 32 or 16 is that of `data`; None if it is absent or of a rare kind."""
+    """Whether a digest in base 32 or 16 is that of `data`; None if absent or of a rare kind."""
     algorithm, _, value = (declared or "").lower().replace("-", "").partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
@@ -116,7 +117,7 @@ def unchunked(response: Message) -> bytes:
 
 
 def decode_payload(payload: bytes, content_type: str, content_encoding: str) -> str:
-    """The payload as text. A byte order mark outranks the header, and that the page's own charset."""
+    """The payload as text. A byte order mark outranks the header, which outranks the page."""
     if content_encoding.lower() not in ("", "identity"):
         payload = _inflate(payload, content_encoding.lower())
     declared = _CHARSET.search(content_type) or _CHARSET.search(payload[:1024].decode("latin-1"))

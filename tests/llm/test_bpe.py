@@ -66,7 +66,7 @@ def test_words_of_every_length_match_the_library(ours, expected):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.sampled_from(["'s", " ", "Σ", "́", "<|endoftext|>"])))
+@given(st.lists(st.text() | st.sampled_from(["'s", " ", "Σ", "\u0301", "<|endoftext|>"])))
 def test_any_text_matches_the_library(ours, expected, parts):
     assert round_trips(ours, ["".join(parts)]) == [expected("".join(parts))]
 

@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchledger.llm.arrays import mix
-from branchledger.llm.fingerprints import Chunking, compare_texts, containment, fingerprint_documents
+from branchledger.llm.fingerprints import (
+    Chunking,
+    compare_texts,
+    containment,
+    fingerprint_documents,
+)
 from tests.llm.texts import ODD_TEXTS, bag, documents, odd_rows, prose
 
 GEAR = mix(np.arange(1, 257, dtype=np.uint64)).tolist()

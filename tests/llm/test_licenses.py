@@ -26,12 +26,15 @@ def test_the_index_finds_what_a_comparison_at_every_place_finds(spark):
     # Notices with words left out or replaced, made up for the test.
     def damaged(template):
         words = [word for word, _ in template.words()]
-        return " ".join(rng.choices([word, word.upper(), "", "x"], [20, 5, 1, 1])[0] for word in words)
+        return " ".join(
+            rng.choices([word, word.upper(), "", "x"], [20, 5, 1, 1])[0] for word in words
+        )
 
     rows = [(n, ".\n".join(map(damaged, rng.choices(TEMPLATES, k=4)))) for n in range(150)]
     rows += [(200, "cc by nc " * 3000), (201, "GNU General Public License version 3"), *odd_rows()]
     found = scan_licenses(documents(spark, rows), min_score=0).collect()
-    assert bag((r.doc_id, r.n_words, [(m.start, m.template) for m in r.matches]) for r in found) == bag(
+    places = [(r.doc_id, r.n_words, [(m.start, m.template) for m in r.matches]) for r in found]
+    assert bag(places) == bag(
         (doc_id, len(plain_words(text)), sorted(brute_force(text))) for doc_id, text in rows
     )
 

@@ -45,7 +45,9 @@ def test_the_sketch_of_a_union_is_the_maximum_of_the_sketches():
     assert (np.maximum(one, other) == union).all() and not empty.any()
 
 
-@pytest.mark.parametrize("shared, own_a, own_b", [(3, 0, 1), (60, 10, 10), (300, 30, 70), (30, 35, 35)])
+@pytest.mark.parametrize(
+    "shared, own_a, own_b", [(3, 0, 1), (60, 10, 10), (300, 30, 70), (30, 35, 35)]
+)
 def test_the_joint_estimate_is_close_and_spares_pairs_at_the_threshold(shared, own_a, own_b):
     starts, truth = range(0, 500_000, 1000), shared / (shared + own_a + own_b)
     a = sketches(*(range(at, at + own_a + shared) for at in starts))

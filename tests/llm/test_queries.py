@@ -14,12 +14,18 @@ from tests.llm.texts import plain_words
 
 
 def texts_of(spark, folder):
-    return dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    return dict(
+        spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    )
 
 
 @pytest.mark.parametrize(
     "query",
-    [queries.near_duplicate_groups, queries.repeated_word_removals, queries.benchmark_contamination],
+    [
+        queries.near_duplicate_groups,
+        queries.repeated_word_removals,
+        queries.benchmark_contamination,
+    ],
 )
 def test_queries_match_their_sql(spark, larger_sample_bank, query):
     result = query(spark, larger_sample_bank)
@@ -35,11 +41,14 @@ def test_base_phrases_are_counted_wherever_they_stand(spark, larger_sample_bank)
     texts, labels = texts_of(spark, larger_sample_bank), set()
     for row in queries.license_findings(spark, larger_sample_bank).collect():
         words = plain_words(texts.pop(row.doc_id))
-        spans = ((at, " ".join(words[at : at + n])) for n in (3, 4) for at in range(len(words) - n + 1))
+        spans = (
+            (at, " ".join(words[at : at + n])) for n in (3, 4) for at in range(len(words) - n + 1)
+        )
         places = {at: phrases[span] for at, span in spans if span in phrases}
         ends = min(places, default=None), max(places, default=None)
         assert row[1:6] == (len(words), len(places), *ends, ",".join(sorted(set(places.values()))))
-        assert set(places.values()) <= set(row.labels.split(",")) and bool(row.labels) == (row.score > 0)
+        assert set(places.values()) <= set(row.labels.split(","))
+        assert bool(row.labels) == (row.score > 0)
         labels.update(row.labels.split(","))
     assert not texts and {"mit", "gpl-3"} <= labels
 
@@ -47,7 +56,9 @@ def test_base_phrases_are_counted_wherever_they_stand(spark, larger_sample_bank)
 def test_documents_fill_sixteen_shards_evenly(spark, sample_bank):
     texts = {key: text.encode() for key, text in texts_of(spark, sample_bank).items()}
     rows = queries.document_shards(spark, sample_bank).collect()
-    assert sorted(row[:3] for row in rows) == sorted((k, len(t) + 1, zlib.crc32(t)) for k, t in texts.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (k, len(t) + 1, zlib.crc32(t)) for k, t in texts.items()
+    )
     sizes = Counter(row.shard for row in rows)
     assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 1
 
@@ -61,6 +72,8 @@ def test_toxicity_is_learnt_without_the_held_out_labels(spark, larger_sample_ban
     assert sum(row.predicted == truth[row.doc_id] for row in held_out) > 0.95 * len(held_out)
 
     flipped = truth | {row.doc_id: 1 - truth[row.doc_id] for row in held_out}
-    spark.createDataFrame(flipped.items(), "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(flipped.items(), "doc_id long, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     (tmp_path / "documents.parquet").symlink_to(f"{larger_sample_bank}/documents.parquet")
     assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == rows

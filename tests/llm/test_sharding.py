@@ -34,13 +34,19 @@ def test_shards_are_equal_runs_of_the_curve(spark, fine_grained):
 
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     rng = random.Random(0)
-    rows = [(n, rng.expovariate(1) ** 4, f"https://example.org/{rng.random()}") for n in range(4000)]
+    rows = [
+        (n, rng.expovariate(1) ** 4, f"https://example.org/{rng.random()}") for n in range(4000)
+    ]
     table = spark.createDataFrame(rows, "doc_id long, count double, value string")
     write_shards(assign_shards(table, ["count", "value"], 16, bits=5), str(tmp_path / "shards"))
-    bounds = shard_bounds(spark.read.parquet(str(tmp_path / "shards")), ["count", "value"]).collect()
+    bounds = shard_bounds(
+        spark.read.parquet(str(tmp_path / "shards")), ["count", "value"]
+    ).collect()
     assert [shard.n_rows for shard in bounds] == [250] * 16
     for at, name in ((1, "count"), (2, "value")):
-        opened = [sum(s[f"min_{name}"] <= row[at] <= s[f"max_{name}"] for s in bounds) for row in rows]
+        opened = [
+            sum(s[f"min_{name}"] <= row[at] <= s[f"max_{name}"] for s in bounds) for row in rows
+        ]
         assert np.mean(opened) < 6
 
 

@@ -59,7 +59,9 @@ def test_unseen_texts_are_told_apart_with_calibrated_scores_and_evidence(spark,
 
 
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
-    kept = drop_toxic(documents(spark, [*odd_rows(), (None, text_of(707)), (9200, text_of(714))]), model)
+    kept = drop_toxic(
+        documents(spark, [*odd_rows(), (None, text_of(707)), (9200, text_of(714))]), model
+    )
     assert bag(kept.collect()) == bag(documents(spark, odd_rows()).collect())
     assert score_toxicity(documents(spark, []), model).collect() == []
 

@@ -48,7 +48,7 @@ def test_derivatives_are_linked_to_their_source_and_keep_its_headers(spark):
     assert first == second
     assert (first.outcome, first.http_status, first.digests_match) == ("converted", 200, True)
 
-    metadata, conversion = parse_record(first.metadata_record), parse_record(first.conversion_record)
+    metadata, conversion = map(parse_record, (first.metadata_record, first.conversion_record))
     assert conversion.body.decode() == TEXT
     assert metadata.by_name()["warc-concurrent-to"] == conversion.by_name()["warc-record-id"]
     for kind, record in (("metadata", metadata), ("conversion", conversion)):
@@ -72,9 +72,13 @@ def test_derivatives_are_linked_to_their_source_and_keep_its_headers(spark):
 
 def test_encodings_and_charsets_are_undone(spark):
     zipped = gzip.compress(PAGE.encode())
-    chunked = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (zipped[:20], zipped[20:], b""))
+    chunked = b"".join(
+        b"%x\r\n%s\r\n" % (len(part), part) for part in (zipped[:20], zipped[20:], b"")
+    )
     records = [
-        response(chunked, "Transfer-Encoding: chunked\r\nContent-Encoding: gzip", digest=sha1(zipped)),
+        response(
+            chunked, "Transfer-Encoding: chunked\r\nContent-Encoding: gzip", digest=sha1(zipped)
+        ),
         response(PAGE.encode("latin-1"), "Content-Type: TEXT/HTML; charset=ISO-8859-1"),
         response(f"<meta charset='cp850'>{PAGE}".encode("cp850")),
         response(PAGE.encode("utf-16"), "Content-Type: text/html; charset=utf-8"),
@@ -82,7 +86,7 @@ def test_encodings_and_charsets_are_undone(spark):
         response(TEXT.encode(), "Content-Type: text/plain"),
     ]
     for row in derive(spark, records).collect():
-        assert (parse_record(row.conversion_record).body.decode(), row.digests_match) == (TEXT, True)
+        assert parse_record(row.conversion_record).body.decode() == TEXT and row.digests_match
 
 
 def test_every_odd_record_keeps_its_row_and_gets_an_outcome(spark):

@@ -20,7 +20,7 @@ ODD_TEXTS = (
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "ÄÖÜ İstanbul ΟΔΟΣ K ß 漢字 😀 é no break \x00 \x1c",
+    "ÄÖÜ İstanbul ΟΔΟΣ \u212a ß 漢字 😀 e\u0301 no\xa0break \x00 \x1c",
     "a " * 400,
     "x" * 3000,
 )
