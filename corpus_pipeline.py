@@ -26,8 +26,8 @@ from branchledger.sources.workspace import new_folder, staging
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what scores one half or more, by a model of those documents that have a label."""
-    return drop_toxic(docs, learn_toxicity(docs, sf_dir))
+    """Drop what scores one half or more, by a model of the source's labelled documents."""
+    return drop_toxic(docs, learn_toxicity(spark, sf_dir))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
