@@ -108,7 +108,8 @@ class Cuts:
         if self.group_by:
             # This filter is implied by the next, but files can be skipped by it.
             leading, values = F.col(quoted(self.group_by[0])), {p.leading_value for p in inside}
-            dealt = dealt.where(leading.isin(*values - {None}) | leading.isNull() & (None in values))
+            is_listed = leading.isin(*values - {None})
+            dealt = dealt.where(is_listed | leading.isNull() if None in values else is_listed)
         # Unlike the one on groups, a filter on slices passes through every window to the scan.
         slices = {side(self.starts, at) for at in inside for side in (bisect_left, bisect_right)}
         # A group that happens to share a hash is treated as split, which gives the same results.

@@ -110,8 +110,8 @@ def month_summary(statements: DataFrame, investments: DataFrame) -> DataFrame:
 
 def mart_months(summary: DataFrame, totals: DataFrame) -> DataFrame:
     """The months of `month_summary` that reach the mart, with `mart_rows` and `account_totals`."""
-    paired = summary.withColumn("mart_rows", F.expr("left_rows * right_rows")).where("mart_rows > 0")
-    return look_up(paired, totals, ["branch_id"], "inner")
+    sized = summary.withColumn("mart_rows", F.expr("left_rows * right_rows"))
+    return look_up(sized.where("mart_rows > 0"), totals, ["branch_id"], "inner")
 
 
 def pair_by_month(statements: DataFrame, investments: DataFrame, counts: DataFrame) -> DataFrame:
@@ -119,9 +119,8 @@ def pair_by_month(statements: DataFrame, investments: DataFrame, counts: DataFra
 
     `counts` has each month's `left_rows` and `right_rows`, by which the hot ones are salted.
     """
-    left, right = (
-        rows.withColumnRenamed(ROW_ID, name) for rows, name in zip((statements, investments), PAIR_IDS)
-    )
+    left = statements.withColumnRenamed(ROW_ID, PAIR_IDS[0])
+    right = investments.withColumnRenamed(ROW_ID, PAIR_IDS[1])
     return tiled_join(left, right, BRANCH_MONTH, plan_tiles(counts, BRANCH_MONTH), *PAIR_IDS)
 
 
@@ -191,7 +190,9 @@ def _classes(investments: DataFrame) -> DataFrame:
     return with_risk_class(investments).select(ROW_ID, *BRANCH_MONTH, "risk_classification")
 
 
-def _fan_out(kpis: DataFrame, months: DataFrame, classes: DataFrame, counts: DataFrame) -> DataFrame:
+def _fan_out(
+    kpis: DataFrame, months: DataFrame, classes: DataFrame, counts: DataFrame
+) -> DataFrame:
     """Statements take on their month's figures first, so investments only bring their class."""
     whole = null_safe_join(kpis, months, BRANCH_MONTH)
     whole = whole.withColumn("capital_adequate_ratio", capital_adequacy())

@@ -104,8 +104,8 @@ def with_statement_kpis(statements: DataFrame, row_order: Sequence[str] | None =
     """Add everything that the marts need from a statement.
 
     That is the period figures, the ratios, and the `statement_count` and `month_capital` of its
-    branch-month. The capital is made of the profit's published total, not of the month's own. In the
-    usual order there is also the `statement_rank` within that month.
+    branch-month. The capital is made of the profit's published total, not of the month's own. In
+    the usual order there is also the `statement_rank` within that month.
     """
     table = _period_metrics(statements, MEASURES, row_order)
     month_sums = {"statement_count": F.lit(1), "month_capital": capital()}

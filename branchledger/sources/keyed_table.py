@@ -156,8 +156,8 @@ class KeyedTable:
     def _history(self, schema: str, folders: Sequence[str]) -> DataFrame:
         reader, names = self._spark.read.schema(schema), StructType.fromDDL(schema).names
         return stack(
-            reader.parquet(str(self._data / folder)).select(*names, F.lit(position).alias("_written"))
-            for position, folder in enumerate(folders)
+            reader.parquet(str(self._data / folder)).select(*names, F.lit(turn).alias("_written"))
+            for turn, folder in enumerate(folders)
         )
 
     def _write(self, rows: DataFrame) -> str:

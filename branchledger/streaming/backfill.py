@@ -1,7 +1,8 @@
 """Running a streaming job on its landing folders, after bringing it up to date with history.
 
-A job's state can only be built by the job itself. So each of its streams has two sources: the stored
-table, which is read where it lies until the first run has ended, and the folder of the live feed.
+A job's state can only be built by the job itself. So each of its streams has two sources: the
+stored table, which is read where it lies until the first run has ended, and the folder of the live
+feed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def landing_folder(home: StreamHome, spec: TableSpec) -> SharedPath:
 
 
 def close_history(home: StreamHome) -> None:
-    """From now on, read the feed alone. Before the first run, this leaves out history altogether."""
+    """From now on, read the feed alone. Before the first run, this leaves out all history."""
     _end_of_history(home).make_folder()
 
 
@@ -58,7 +59,9 @@ def _end_of_history(home: StreamHome) -> SharedPath:
     return SharedPath(home.spark, home.root) / "end-of-history"
 
 
-def _read_stream(session: SparkSession, home: StreamHome, layer: Layer, spec: TableSpec) -> DataFrame:
+def _read_stream(
+    session: SparkSession, home: StreamHome, layer: Layer, spec: TableSpec
+) -> DataFrame:
     stored = layer.read(spec.name)
     schema = with_row_id(stored).schema
     landing_folder(home, spec).make_folder()

@@ -57,7 +57,9 @@ class StreamHome:
         """The tables that the job appends to."""
         return ParquetLayer(self.spark, f"{self.root}/tables")
 
-    def keyed_table(self, name: str, keys: Sequence[str], periods: Sequence[str] = ()) -> KeyedTable:
+    def keyed_table(
+        self, name: str, keys: Sequence[str], periods: Sequence[str] = ()
+    ) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/tables/{name}", keys, periods)
 
     def stream_session(self) -> SparkSession:

@@ -79,7 +79,7 @@ def counts_before_branch(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def paired_rows(spark: SparkSession, source: Location) -> DataFrame:
-    """Every statement and investment that pair up, before branches without accounts are left out."""
+    """Every statement and investment that pair up, even in branches without accounts."""
     tables = read_all_typed(spark, source, STATEMENTS, INVESTMENTS)
     sides = [
         rows.withColumns(financial_period(day)).select(*BRANCH_MONTH, ROW_ID)

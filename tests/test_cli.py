@@ -66,7 +66,9 @@ def test_a_stored_report_can_be_queried_with_sql(run, bronze, tmp_path, capsys):
     assert "B_1/2023" in capsys.readouterr().out
 
 
-def test_a_database_without_row_ids_is_read_in_parallel_and_answers_sql(spark, run, monkeypatch, capsys):
+def test_a_database_without_row_ids_is_read_in_parallel_and_answers_sql(
+    spark, run, monkeypatch, capsys
+):
     database = embedded_database(spark)
     monkeypatch.setenv("BRANCHLEDGER_DB_URL", database.url)
     JdbcLayer(spark, database, "silver").replace("numbers", spark.range(100).toDF("account_skey"))

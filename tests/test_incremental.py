@@ -146,7 +146,9 @@ def test_a_merge_shuffles_the_delivery_and_not_the_table(
 
 def test_a_risk_load_reads_only_the_months_that_it_touches(spark, tmp_path):
     columns, table = "branch_id investment_date loaded_at", open_monthly_risk(spark, tmp_path)
-    old = [(f"B_{branch}", f"1-{month}-23", MONDAY) for branch in range(100) for month in range(1, 13)]
+    old = [
+        (f"B_{branch}", f"1-{month}-23", MONDAY) for branch in range(100) for month in range(1, 13)
+    ]
     load_new_investments(table, typed(spark, INVESTMENTS, columns, *old))
     late = typed(spark, INVESTMENTS, columns, ("B_1", "9-3-23", TUESDAY))
     assert measure(spark, lambda: load_new_investments(table, late)).rows_read < 200

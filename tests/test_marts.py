@@ -164,7 +164,9 @@ def test_load_order_figures_equal_a_walk_through_the_table(spark, awkward_bank,
 
 def test_pairing_alone_keeps_null_branches_and_those_without_accounts(spark, tmp_path):
     branches = records("branch_id", ["B_1"], [None], ["no accounts"])
-    bank = write_bank(tmp_path, {STATEMENTS: branches, INVESTMENTS: [*branches, {"branch_id": None}]})
+    bank = write_bank(
+        tmp_path, {STATEMENTS: branches, INVESTMENTS: [*branches, {"branch_id": None}]}
+    )
     assert_rows(
         paired_rows(spark, bank).select("branch_id", *marts.PAIR_IDS),
         [("B_1", 1, 1), (None, 2, 2), (None, 2, 4), ("no accounts", 3, 3)],
@@ -173,7 +175,8 @@ def test_pairing_alone_keeps_null_branches_and_those_without_accounts(spark, tmp
 
 def test_tables_without_row_ids_are_taken_in_their_stored_order(spark, sample_bank, tmp_path):
     for spec in marts.PERFORMANCE_INPUTS:
-        rows = pq.read_table(f"{sample_bank}/{spec.name}.parquet").sort_by(ROW_ID).drop_columns(ROW_ID)
+        stored = pq.read_table(f"{sample_bank}/{spec.name}.parquet")
+        rows = stored.sort_by(ROW_ID).drop_columns(ROW_ID)
         (tmp_path / f"{spec.name}.parquet").mkdir()
         # Spark reads the larger, second file first.
         for name, part in (("a", rows[:100]), ("b", rows[100:])):
@@ -185,7 +188,9 @@ def test_tables_without_row_ids_are_taken_in_their_stored_order(spark, sample_ba
 def test_a_report_fails_only_on_bad_numbers_in_the_rows_that_it_uses(spark, tmp_path):
     # The damaged values are made up for the test.
     def totals(statement):
-        return branch_month_totals(spark, write_bank(tmp_path, {STATEMENTS: [{}, statement]})).collect()
+        return branch_month_totals(
+            spark, write_bank(tmp_path, {STATEMENTS: [{}, statement]})
+        ).collect()
 
     assert len(totals({"date": "n/a", "deposits": "1,200"})) == 1
     with pytest.raises(Exception, match="bad number"):

@@ -34,7 +34,8 @@ def test_null_keys_match_in_a_join_but_not_in_a_lookup(spark):
 def test_rows_are_split_exactly_by_more_keys_than_can_be_broadcast(spark, monkeypatch, sieve_bits):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "SIEVE_BITS", sieve_bits)
-    rows, wanted = table(spark, key=[None, *range(300)]), table(spark, key=[None, 0, *range(-9, 50)])
+    rows = table(spark, key=[None, *range(300)])
+    wanted = table(spark, key=[None, 0, *range(-9, 50)])
     matching, others = joins.split_by_keys(rows, wanted, ["key"])
     assert_rows(matching, zip([None, *range(50)]))
     assert_rows(others, zip(range(50, 300)))

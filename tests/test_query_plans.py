@@ -109,15 +109,19 @@ def test_a_lookup_against_an_aggregate_splits_a_hot_key(spark, configure):
     assert "skew=true" in plan_of(at_home)
 
 
-def test_a_running_total_reads_its_table_to_sample_to_carry_over_and_to_sum(spark, larger_sample_bank):
+def test_a_running_total_reads_its_table_to_sample_to_carry_over_and_to_sum(
+    spark, larger_sample_bank
+):
     size = spark.read.parquet(f"{larger_sample_bank}/tb_customer_transaction.parquet").count()
     work = measure(spark, lambda: transactions.account_running_total(spark, larger_sample_bank))
     assert work.rows_read < 3.01 * size and work.rows_shuffled < 1.1 * size
 
 
-@pytest.mark.parametrize("build, shuffles", [(marts.performance_mart, 1), (marts.numbered_performance, 2)])
+@pytest.mark.parametrize(
+    "build, shuffles", [(marts.performance_mart, 1), (marts.numbered_performance, 2)]
+)
 def test_the_mart_shuffles_investments_sparingly_and_pairs_never(spark, configure, build, shuffles):
     configure(NOTHING_IS_SMALL)
-    sizes = {STATEMENTS: 10, INVESTMENTS: 3000, ACCOUNTS: 1}
+    sizes = {STATEMENTS: 10, INVESTMENTS: 30_000, ACCOUNTS: 1}
     tables = [typed(spark, spec, "", *[()] * size) for spec, size in sizes.items()]
-    assert measure(spark, lambda: build(*tables)).rows_shuffled < (shuffles + 0.1) * 3000
+    assert measure(spark, lambda: build(*tables)).rows_shuffled < (shuffles + 0.1) * 30_000

@@ -78,7 +78,9 @@ def test_sums_over_the_parts_of_a_split_group_equal_plain_windows(spark, fine_gr
 
 
 def test_slices_are_even_where_the_size_of_the_files_misleads(spark, tmp_path, fine_grained):
-    spark.range(400_000).selectExpr("id", "rand(1) AS x", "rand(2) AS y").write.parquet(f"{tmp_path}/t")
+    spark.range(400_000).selectExpr("id", "rand(1) AS x", "rand(2) AS y").write.parquet(
+        f"{tmp_path}/t"
+    )
     few = spark.read.parquet(f"{tmp_path}/t").where("id % 2500 = 0")
     tasks = with_row_number(few, ["x", "y", "id"], "n", 0).groupBy(F.spark_partition_id())
     assert rows_of(tasks.agg(F.count("n").alias("size")), "size") == [(20,)] * 8

@@ -48,7 +48,9 @@ def test_a_table_survives_a_replacement_whose_computation_fails(spark, tmp_path,
     layer = LAYERS[kind](spark, tmp_path)
     layer.replace("things", spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        layer.replace("things", spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) id"))
+        layer.replace(
+            "things", spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) id")
+        )
     assert_rows(layer.read("things"), [[0], [1], [2]])
 
 
@@ -145,7 +147,9 @@ def test_packed_files_keep_whatever_names_they_have(spark, tmp_path, names):
 
 
 def test_a_line_with_an_unclosed_quote_is_set_aside(spark, tmp_path):
-    lines = ["Employee_ID,Branch_ID,Name", 'E_1,B_1,"A', 'B"', 'E_2,"B,2","C ""D""', 'E_3,B_1,5" tall']
+    lines = [
+        "Employee_ID,Branch_ID,Name", 'E_1,B_1,"A', 'B"', 'E_2,"B,2","C ""D""', 'E_3,B_1,5" tall'
+    ]
     (tmp_path / "staff.csv").write_text("\n".join(lines))
     roster = parse_roster(read_lines(spark, tmp_path))
     assert_rows(roster.employees.select("name"), [['5" tall']])
