@@ -55,9 +55,26 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return null_safe_join(rows, table.where(all_present(keys)), keys, how)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a count shows narrow, stored rows few enough to broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Broadcast narrow, stored rows if a count shows them few. Else they are shuffled."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys in `wanted`, and those that surely have none.
+
+    A bitmap of the keys' hashes is broadcast, so `rows` are not shuffled.
+    """
+    bit = f"pmod(xxhash64({', '.join(map(quoted, keys))}), {SIEVE_BITS})"
+    words = wanted.groupBy(F.expr(f"{bit} DIV 64 AS _word"))
+    sieve = words.agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS _bits"))
+    sieved = rows.join(F.broadcast(sieve), F.expr(f"_word = {bit} DIV 64"), "left")
+    passes = F.expr(f"getbit(_bits, int({bit} % 64)) <=> 1")
+    return sieved.where(passes).drop(*sieve.columns), sieved.where(~passes).drop(*sieve.columns)
 
 
 def split_by_keys(
@@ -65,19 +82,13 @@ def split_by_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of a vast table that have one of the keys stored in `wanted`, and all the others.
 
-    The table is filtered where it is read. Few keys are broadcast. Of more, a bitmap of their
-    hashes is, and only the rows that pass it are shuffled to be compared with the keys themselves.
+    Few keys are broadcast. With more, only the rows that pass `sift` are shuffled to meet them.
     """
     wanted = wanted.select(*keys)
-    if wanted.count() <= MAX_BROADCAST_ROWS:
+    if is_small(wanted):
         suspects, cleared, wanted = rows, [], F.broadcast(wanted)
     else:
-        bit = f"pmod(xxhash64({', '.join(map(quoted, keys))}), {SIEVE_BITS})"
-        words = wanted.groupBy(F.expr(f"{bit} DIV 64 AS _word"))
-        sieve = words.agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS _bits"))
-        sieved = rows.join(F.broadcast(sieve), F.expr(f"_word = {bit} DIV 64"), "left")
-        passes = F.expr(f"getbit(_bits, int({bit} % 64)) <=> 1")
-        suspects, *cleared = (sieved.where(test).drop(*sieve.columns) for test in (passes, ~passes))
+        suspects, *cleared = sift(rows, wanted, keys)
         wanted = wanted.distinct()
     return (
         null_safe_join(suspects, wanted, keys, "left_semi"),

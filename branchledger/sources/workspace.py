@@ -31,12 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_single_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _single_process_folder()
+    return _single_process_folder().name
 
 
 @cache
-def _single_process_folder() -> str:
-    return tempfile.mkdtemp(prefix="branchledger-")
+def _single_process_folder() -> tempfile.TemporaryDirectory:
+    """A new folder, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="branchledger-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
