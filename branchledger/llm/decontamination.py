@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from branchledger.llm.corpus import doc_id, text_key, text_or_empty, without
 from branchledger.llm.expressions import count_plain_words, let, plain_words
-from branchledger.operators.joins import broadcast_if_small, null_safe_join, stack
+from branchledger.operators.joins import is_small, null_safe_join, sift, stack
 from branchledger.sources.workspace import materialize
 
 WINDOW_WORDS = 13
@@ -32,8 +32,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     `doc_id`, `text_key`, `n_words`, `item_id`, `start` and `end`, in words from 0 and without the
     end. A long match comes as several overlapping rows.
 
-    No text is shuffled if the benchmark's fingerprints are counted to be few. Otherwise the
-    fingerprints of both sides are, each with the words around it.
+    No text is shuffled if the benchmark's fingerprints are counted to be few. Otherwise a bitmap
+    of them sifts the documents' fingerprints, and those that pass are shuffled with their context.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -53,10 +53,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     texts = docs.select(doc_id(), text_key(), plain_words(text_or_empty()).alias("words"))
     training = _fingerprints(texts.withColumn("n_words", F.size("words")), list(schemes), window)
 
+    tests = materialize(tests.distinct())
+    if is_small(tests):
+        tests = F.broadcast(tests)
+    else:
+        training, _ = sift(training, tests, ["fingerprint"])
+
     start = F.col("position") - _common_prefix("before", "item_before")
     end = F.col("position") + _common_prefix("onward", "item_onward")
     return (
-        training.join(broadcast_if_small(materialize(tests.distinct())), "fingerprint")
+        training.join(tests, "fingerprint")
         .withColumns({"start": start, "end": end})
         .where("end - start >= needed")
         .select(*_ROW, F.col("n_words").cast("long"), "item_id", "start", "end")

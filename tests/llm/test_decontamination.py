@@ -5,6 +5,7 @@ import random
 from branchledger.llm.decontamination import drop_contaminated, find_overlaps, measure_contamination
 from branchledger.operators import joins
 from tests.llm.texts import bag, documents, odd_rows, plain_words, prose, windows
+from tests.work import measure
 
 
 def benchmark(spark, items):
@@ -53,7 +54,10 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, configure, mon
     rows = list(planted_rows(items))
     found = measure_contamination(documents(spark, rows), benchmark(spark, items))
     assert bag(found.collect()) == bag(brute_force(rows, items))
-    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [fingerprint" not in str(found._jdf.queryExecution().executedPlan())
+
+    clean = documents(spark, [(1, prose(77, 50_000))])
+    assert measure(spark, lambda: find_overlaps(clean, benchmark(spark, items))).rows_shuffled < 200
 
 
 def test_one_word_in_twenty_is_the_limit(spark):
