@@ -43,7 +43,7 @@ MIN_ODDS_RATIO = 8
 # Added to every cosine distance, so that an identical example does not silence all others.
 DISTANCE_FLOOR = 0.05
 
-_VERDICT = "score double, evidence array<struct<doc_id:long,similarity:double,toxic:double>>"
+_RATING = "score double, evidence array<struct<doc_id:long,similarity:double,toxic:double>>"
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class ToxicityModel:
         shares = [share for _, _, share in evidence]
         return float(np.dot(shares, weights) / sum(weights)) if weights else 0.0, evidence
 
-    def judge(self, found: Sequence[str], n_words: int) -> tuple[float, list]:
+    def rate(self, found: Sequence[str], n_words: int) -> tuple[float, list]:
         vote, evidence = self.vote(_vector(self.terms, self.idf, found, n_words))
         return float(_logistic(self.slope * vote + self.intercept)), evidence
 
@@ -118,13 +118,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     word. A model that has seen no toxic example scores everything below one half.
     """
     limit_arrow_batches(docs.sparkSession)
-    return docs.select(doc_id(), _verdict(model).alias("verdict")).select("doc_id", "verdict.*")
+    return docs.select(doc_id(), _rating(model).alias("rating")).select("doc_id", "rating.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of `docs` that score below the threshold."""
     limit_arrow_batches(docs.sparkSession)
-    return docs.where(_verdict(model)["score"] < threshold)
+    return docs.where(_rating(model)["score"] < threshold)
 
 
 def _words() -> Column:
@@ -141,18 +141,18 @@ def _features(terms: dict[str, int]) -> Column:
     return let(_words(), describe)
 
 
-def _verdict(model: ToxicityModel) -> Column:
-    verdict_type = pa.struct(arrow_schema(_VERDICT))
+def _rating(model: ToxicityModel) -> Column:
+    rating_type = pa.struct(arrow_schema(_RATING))
 
-    @F.arrow_udf(_VERDICT)
-    def judge(features: pa.Array) -> pa.Array:
-        plain = model.judge([], 0)
+    @F.arrow_udf(_RATING)
+    def rate(features: pa.Array) -> pa.Array:
+        plain = model.rate([], 0)
         rows = zip(*(field.to_pylist() for field in features.flatten()))
         return pa.array(
-            [model.judge(found, n) if found else plain for found, n in rows], verdict_type
+            [model.rate(found, n) if found else plain for found, n in rows], rating_type
         )
 
-    return judge(_features(model.terms))
+    return rate(_features(model.terms))
 
 
 def _select_terms(examples: DataFrame, max_terms: int) -> dict[str, bool]:
