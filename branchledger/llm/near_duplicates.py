@@ -6,8 +6,8 @@ equal labels meaning "known to be connected", and only different labels are ever
 
 1. Each node is verified against the most central node of its buckets, and takes that node's label.
    This settles a group of near copies with one comparison per member.
-2. In crowded buckets, such as those of a common passage, a node with too many shingles of its own
-   can have no link, and leaves.
+2. Crowded buckets that still have several labels, such as those of a common passage, are split
+   without loss: their nodes meet again only where they share one of their rarest shingles.
 3. What is left is screened in tiles of a fixed size. First only each node's likeliest partner is
    verified, and then every pair that is still apart.
 
@@ -17,7 +17,9 @@ in a million, and one at 0.85 less than once in ten billion. Every link is exact
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchledger.llm.corpus import join_documents, without
@@ -77,21 +79,20 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         def verified(pairs: DataFrame) -> DataFrame:
             return similarity.confirm(_with_both_ends(pairs.select("a", "b"), texts))
 
-        hubs = verified(_hub_pairs(nodes, similarity)).selectExpr("a AS node", "b AS hub")
-        labels = stage(
-            nodes.join(hubs, "node", "left").selectExpr("node", "nvl(hub, node) AS label")
-        )
-        members = stage(_in_open_buckets(nodes.join(labels, "node")))
-        members = stage(_without_loners(members, texts, similarity))
+        labels = nodes.selectExpr("node", "node AS label", "centrality")
+        labels = stage(_adopted(labels, verified(_hub_pairs(nodes, similarity))))
+
+        members = _members(nodes.drop("centrality").join(labels, "node"), texts, similarity, stage)
 
-        for best_only in (True, False):
-            sketched = nodes.select("node", "registers").join(labels, "node")
-            pairs = similarity.screen(_tiles(members.join(sketched, "node")), best_only)
-            if best_only:
-                pairs = pairs.groupBy("a").agg(F.max(F.struct("estimate", "b"))["b"].alias("b"))
-            pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-            labels = stage(_merged(labels, verified(pairs)))
+        def plausible(labels: DataFrame, best_only: bool) -> DataFrame:
+            known = members.join(nodes.select("node", "registers").join(labels, "node"), "node")
+            known = known.withColumn("label", F.expr("if(meets_elsewhere, -1, label)"))
+            return similarity.screen(_tiles(known), best_only)
 
+        likeliest = _best_partners(plausible(labels, best_only=True), "estimate")
+        labels = stage(_adopted(labels, verified(likeliest)))
+        rest = plausible(labels, best_only=False).selectExpr("least(a, b) a", "greatest(a, b) b")
+        labels = _connected(labels, verified(rest.distinct()))
         return materialize(_by_document(sketches, distinct.join(labels, "node", "left")))
 
 
@@ -126,30 +127,81 @@ def _hub_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         tiles.selectExpr("0 AS band", "array(member_a) AS left", "array(member_b) AS right")
     )
     ranked = plausible.join(nodes.selectExpr("node AS b", "centrality"), "b")
-    return ranked.groupBy("a").agg(F.max(F.struct("centrality", "b"))["b"].alias("b"))
+    return _best_partners(ranked, "centrality")
+
+
+def _best_partners(pairs: DataFrame, merit: str) -> DataFrame:
+    return pairs.groupBy("a").agg(F.max(F.struct(merit, "b"))["b"].alias("b"))
+
 
+def _members(
+    labelled: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    stage: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """A row for each node of each bucket that has several labels, with crowded buckets split.
 
-def _in_open_buckets(labelled: DataFrame) -> DataFrame:
-    """A row for each node of each bucket that has several labels."""
+    The split finds all links within the crowd. In small buckets its nodes are therefore marked as
+    `meets_elsewhere`, and only compared with the others.
+    """
     members = labelled.selectExpr("node", "label", "n_shingles", "inline(buckets)")
     buckets = members.groupBy("bucket").agg(
         F.expr("min(label) < max(label) AS is_open"),
         F.expr(f"count(*) > {CROWDED_BUCKET} AS is_crowded"),
     )
-    return look_up(members, buckets.where("is_open"), ["bucket"], "inner").drop("label", "is_open")
+    members = stage(look_up(members, buckets.where("is_open"), ["bucket"], "inner"))
+    crowd = members.where("is_crowded").select("node", "label").distinct()
+
+    split = _rarest_shingles(texts.join(crowd, "node"), similarity).join(crowd, "node")
+    split = _within_reach(stage(split), similarity.min_percent).withColumn("band", F.lit(0))
+    small = members.where("NOT is_crowded").selectExpr(
+        "bucket", "node", "n_shingles", "n_shingles AS n_shared", "band"
+    )
+    marks = crowd.selectExpr("node", "true AS meets_elsewhere")
+    return stage(stack([split, small.join(marks, "node", "left")]))
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add `n_shared`, the most that a node can share within its bucket, and drop it if too few."""
-    crowd = texts.join(members.where("is_crowded").select("node").distinct(), "node")
+def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make a `bucket` of each shingle that can be the rarest which two linked texts share.
+
+    A member's `n_shared` is the largest intersection that has no rarer shingle. This is the
+    positional prefix filter of Xiao and others (2008), and it loses no link.
+    """
+    shingles = similarity.shingle_rows(texts).withColumnRenamed("shingle", "bucket")
+    shared = shingles.groupBy("bucket").count().where("count > 1")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     return (
-        members.join(similarity.count_private(crowd), "node", "left")
-        .withColumn("n_shared", F.expr("n_shingles - if(is_crowded, nvl(n_private, 0), 0)"))
-        .where(f"100 * n_shared >= {similarity.min_percent} * n_shingles")
-        .select("bucket", "band", "node", "n_shingles", "n_shared")
+        look_up(shingles, shared, ["bucket"], "inner")
+        .select(*shingles.columns, F.row_number().over(commonest_first).alias("n_shared"))
+        .where(f"100L * n_shared >= {similarity.min_percent} * n_shingles")
     )
 
 
+def _within_reach(members: DataFrame, min_percent: int) -> DataFrame:
+    """Drop the members whose sizes rule out every partner that their bucket offers them.
+
+    A member's `reach` is the largest partner for which its `n_shared` shingles would be enough.
+    """
+    reach = F.expr(f"n_shared * {100 + min_percent}L DIV {min_percent} - n_shingles")
+    members = members.withColumn("reach", reach)
+    by_label = members.groupBy("bucket", "label").agg(
+        *map(F.expr, ["count(*) AS count", "min(n_shingles) AS size", "max(reach) AS reach"])
+    )
+    buckets = by_label.groupBy("bucket").agg(
+        F.expr("max(struct(count, label)).label AS main"), F.min("size").alias("smallest")
+    )
+    offers = (
+        look_up(by_label, buckets, ["bucket"], "inner")
+        .where("label <> main")
+        .groupBy(*buckets.columns)
+        .agg(F.min("size").alias("other_size"), F.max("reach").alias("other_reach"))
+    )
+    fits = "if(label = main, reach >= other_size AND other_reach >= n_shingles, reach >= smallest)"
+    offered = look_up(members, offers, ["bucket"], "inner")
+    return offered.where(fits).select("bucket", "node", "n_shingles", "n_shared")
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Deal each bucket's nodes to parts, and let two parts meet unless both have its main label."""
     shapes = (
@@ -181,7 +233,22 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+def _adopted(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Replace each label by the most central one linked to it, in one step.
+
+    A link whose ends still differ after that is found again later.
+    """
+    ends = (f"named_struct('centrality', centrality_{end}, 'label', label_{end})" for end in "ab")
+    offers = _with_both_ends(links, labels).selectExpr(
+        "explode(array(label_a, label_b)) AS label", f"greatest({', '.join(ends)}) AS best"
+    )
+    moves = offers.groupBy("label").agg(F.max("best").alias("best"))
+    moved = (f"nvl(best.{name}, {name}) AS {name}" for name in ("label", "centrality"))
+    return look_up(labels, moves, ["label"]).selectExpr("node", *moved)
+
+
+def _connected(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Give all labels that links join, however indirectly, the same value."""
     edges = _with_both_ends(links, labels).selectExpr("label_a AS a", "label_b AS b")
     components = connected_components(edges).withColumnRenamed("node", "label")
     return look_up(labels, components, ["label"]).selectExpr(

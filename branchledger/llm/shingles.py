@@ -8,7 +8,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from branchledger.llm.arrays import (
     offsets_of,
@@ -61,21 +60,15 @@ class Similarity:
         schema = "doc_id long, text_key binary, n_shingles long, registers binary"
         return map_batches(ids_and_texts(docs).select("*", text_key()), convert, schema)
 
-    def count_private(self, texts: DataFrame) -> DataFrame:
-        """For `texts(node, text)`, the number `n_private` of shingles that no other of them has."""
+    def shingle_rows(self, texts: DataFrame) -> DataFrame:
+        """For `texts(node, text)`, a row per distinct `shingle`, with `node` and `n_shingles`."""
 
         def convert(batch: pa.RecordBatch) -> list:
             hashes, offsets = self._hashed_sets(batch["text"])
-            return [np.repeat(batch["node"].to_numpy(), np.diff(offsets)), hashes]
-
-        return (
-            map_batches(texts, convert, "node long, shingle long")
-            .groupBy("shingle")
-            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-            .where("holders = 1")
-            .groupBy("node")
-            .agg(F.count("*").alias("n_private"))
-        )
+            sizes = np.diff(offsets)
+            return [hashes, np.repeat(batch["node"].to_numpy(), sizes), np.repeat(sizes, sizes)]
+
+        return map_batches(texts, convert, "shingle long, node long, n_shingles long")
 
     def screen(self, tiles: DataFrame, best_only: bool = False) -> DataFrame:
         """The pairs `a`, `b` of two short lists whose sketches allow a link, with their `estimate`.

@@ -83,7 +83,11 @@ def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch)
     monkeypatch.setattr(Similarity, "confirm", counting)
     rows = [(n, edited(prose(11, 200), n, 1)) for n in range(1500)]
     rows += [(2000 + n, f"{prose(12, 60)} {prose(1000 + n, 25)}") for n in range(1500)]
-    assert find_near_duplicates(documents(spark, rows)).where("kept").count() == 1501
+    near_misses = (prose(11, 200).split() for _ in range(100))
+    for n, words in enumerate(near_misses):
+        words[5 + n % 20 : 195 : 25] = [f"miss{n}"] * len(words[5 + n % 20 : 195 : 25])
+        rows += [(4000 + n, " ".join(words)), (5000 + n, " ".join(words).upper())]
+    assert find_near_duplicates(documents(spark, rows)).where("kept").count() == 1601
     assert sum(compared) < 2 * len(rows)
 
 
