@@ -13,5 +13,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its task, so executors need no installed copy of this package.
+# Task code travels with its task, so executors need no installed copy of this package. For that
+# it must not refer to anything in the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,6 +24,8 @@ DEPTH = 3
 COUNTERS_PER_KEY = 4
 COUNT_BITS = 4
 MAX_COUNT = 1 << 15
+# Sizes a sketch with a key for each word. Shorter words only make it overestimate more often.
+BYTES_PER_WORD = 6
 
 
 class CountMin(NamedTuple):

@@ -19,12 +19,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchledger.llm.corpus import join_documents, without
 from branchledger.llm.set_sketch import REGISTER, REGISTERS
-from branchledger.llm.shingles import Similarity
+from branchledger.llm.shingles import (
+    Similarity,
+    confirm_pairs,
+    rarest_shingles,
+    screen_tiles,
+    sketch_documents,
+)
 from branchledger.operators.components import connected_components
 from branchledger.operators.joins import look_up, stack
 from branchledger.sources.workspace import materialize, staging
@@ -64,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with staging(docs.sparkSession) as stage:
-        sketches = stage(similarity.sketch(docs))
+        sketches = stage(sketch_documents(docs, similarity))
         distinct = stage(
             sketches.where("n_shingles > 0")
             .groupBy("text_key", "n_shingles", "registers")
@@ -77,7 +83,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = stage(wanted.dropDuplicates(["node"]))
 
         def verified(pairs: DataFrame) -> DataFrame:
-            return similarity.confirm(_with_both_ends(pairs.select("a", "b"), texts))
+            return confirm_pairs(_with_both_ends(pairs.select("a", "b"), texts), similarity)
 
         labels = nodes.selectExpr("node", "node AS label", "centrality")
         labels = stage(_adopted(labels, verified(_hub_pairs(nodes, similarity))))
@@ -87,7 +93,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         def plausible(labels: DataFrame, best_only: bool) -> DataFrame:
             known = members.join(nodes.select("node", "registers").join(labels, "node"), "node")
             known = known.withColumn("label", F.expr("if(meets_elsewhere, -1, label)"))
-            return similarity.screen(_tiles(known), best_only)
+            return screen_tiles(_tiles(known), similarity, best_only)
 
         likeliest = _best_partners(plausible(labels, best_only=True), "estimate")
         labels = stage(_adopted(labels, verified(likeliest)))
@@ -123,10 +129,8 @@ def _hub_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     offers = offers.where("a <> b").distinct()
     alone = nodes.withColumns({"label": F.col("node"), "n_shared": F.col("n_shingles")})
     tiles = _with_both_ends(offers, alone.select("node", _member().alias("member")))
-    plausible = similarity.screen(
-        tiles.selectExpr("0 AS band", "array(member_a) AS left", "array(member_b) AS right")
-    )
-    ranked = plausible.join(nodes.selectExpr("node AS b", "centrality"), "b")
+    tiles = tiles.selectExpr("0 AS band", "array(member_a) AS left", "array(member_b) AS right")
+    ranked = screen_tiles(tiles, similarity).join(nodes.selectExpr("node AS b", "centrality"), "b")
     return _best_partners(ranked, "centrality")
 
 
@@ -153,7 +157,8 @@ def _members(
     members = stage(look_up(members, buckets.where("is_open"), ["bucket"], "inner"))
     crowd = members.where("is_crowded").select("node", "label").distinct()
 
-    split = _rarest_shingles(texts.join(crowd, "node"), similarity).join(crowd, "node")
+    rarest = rarest_shingles(texts.join(crowd, "node"), similarity)
+    split = rarest.withColumnRenamed("shingle", "bucket").join(crowd, "node")
     split = _within_reach(stage(split), similarity.min_percent).withColumn("band", F.lit(0))
     small = members.where("NOT is_crowded").selectExpr(
         "bucket", "node", "n_shingles", "n_shingles AS n_shared", "band"
@@ -162,22 +167,6 @@ def _members(
     return stage(stack([split, small.join(marks, "node", "left")]))
 
 
-def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Make a `bucket` of each shingle that can be the rarest which two linked texts share.
-
-    A member's `n_shared` is the largest intersection that has no rarer shingle. This is the
-    positional prefix filter of Xiao and others (2008), and it loses no link.
-    """
-    shingles = similarity.shingle_rows(texts).withColumnRenamed("shingle", "bucket")
-    shared = shingles.groupBy("bucket").count().where("count > 1")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-    return (
-        look_up(shingles, shared, ["bucket"], "inner")
-        .select(*shingles.columns, F.row_number().over(commonest_first).alias("n_shared"))
-        .where(f"100L * n_shared >= {similarity.min_percent} * n_shingles")
-    )
-
-
 def _within_reach(members: DataFrame, min_percent: int) -> DataFrame:
     """Drop the members whose sizes rule out every partner that their bucket offers them.
 

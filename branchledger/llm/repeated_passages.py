@@ -30,11 +30,9 @@ from branchledger.llm.arrays import (
     window_hashes,
 )
 from branchledger.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, FirstHolders, Lookup
-from branchledger.llm.count_min import CountMin
+from branchledger.llm.count_min import BYTES_PER_WORD, CountMin
 
 WINDOW_WORDS = 13
-# Sizes the sketch. With shorter words it lets more windows through, and results stay the same.
-BYTES_PER_WORD = 6
 
 _DIGEST = np.dtype([("low", "u8"), ("high", "u4")])
 _RESULTS = f"kept_text string, n_words long, n_removed long, spans {SPANS_TYPE}"

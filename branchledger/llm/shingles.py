@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Generator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +19,9 @@ from branchledger.llm.arrays import (
     unpack,
     window_hashes,
 )
+from branchledger.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Lookup
 from branchledger.llm.corpus import ids_and_texts, map_batches, text_key
+from branchledger.llm.count_min import BYTES_PER_WORD, MAX_COUNT, CountMin
 from branchledger.llm.set_sketch import REGISTER, REGISTERS, JointEstimate, sketch_sets
 
 # Bands are as wide as they can be while pairs at the threshold share none at most this often.
@@ -48,104 +51,131 @@ class Similarity:
 
         return max(width for width in (1, 2, 4, 8, 16) if miss_rate(width) <= MAX_MISS_RATE)
 
-    def sketch(self, docs: DataFrame) -> DataFrame:
-        """Each document's `doc_id`, `text_key`, `n_shingles` and `registers`."""
-
-        def convert(batch: pa.RecordBatch) -> list:
-            hashes, offsets = self._hashed_sets(batch["text"])
-            sketches = sketch_sets(hashes, offsets)
-            registers = pack(sketches.ravel(), np.arange(len(offsets)) * REGISTERS)
-            return [batch["doc_id"], batch["text_key"], np.diff(offsets), registers]
-
-        schema = "doc_id long, text_key binary, n_shingles long, registers binary"
-        return map_batches(ids_and_texts(docs).select("*", text_key()), convert, schema)
-
-    def shingle_rows(self, texts: DataFrame) -> DataFrame:
-        """For `texts(node, text)`, a row per distinct `shingle`, with `node` and `n_shingles`."""
-
-        def convert(batch: pa.RecordBatch) -> list:
-            hashes, offsets = self._hashed_sets(batch["text"])
-            sizes = np.diff(offsets)
-            return [hashes, np.repeat(batch["node"].to_numpy(), sizes), np.repeat(sizes, sizes)]
-
-        return map_batches(texts, convert, "shingle long, node long, n_shingles long")
-
-    def screen(self, tiles: DataFrame, best_only: bool = False) -> DataFrame:
-        """The pairs `a`, `b` of two short lists whose sketches allow a link, with their `estimate`.
-
-        A tile has the lists `left` and `right` of `(node, label, n_shingles, n_shared, registers)`,
-        where `n_shared` bounds any intersection. Pairs with equal labels are skipped, and so are
-        those that share a band before the tile's `band`, since they meet there.
-        """
-
-        def convert(batch: pa.RecordBatch) -> list:
-            left, right = _Members(batch["left"]), _Members(batch["right"])
-            bands = np.repeat(batch["band"].to_numpy(), left.counts)
-            partners = np.repeat(right.counts, left.counts)
-            firsts = np.repeat(offsets_of(right.counts)[:-1], left.counts)
-            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-            cuts = run_starts(np.cumsum(partners) // PAIRS_AT_ONCE)
-            for start, end in pairwise([*cuts, len(partners)]):
-                a = np.repeat(np.arange(start, end), partners[start:end])
-                b = ranges(firsts[start:end], partners[start:end])
-                a, b, estimates = self._plausible(left, right, bands, a, b)
-                chosen = np.lexsort((-estimates, a))[run_starts(a)] if best_only else slice(None)
-                found.append((left.nodes[a[chosen]], right.nodes[b[chosen]], estimates[chosen]))
-            return [np.concatenate(column) for column in zip(*found)]
-
-        lists = tiles.select("band", "left", "right")
-        return map_batches(lists, convert, "a long, b long, estimate double")
-
-    def confirm(self, pairs: DataFrame) -> DataFrame:
-        """Those of `pairs(a, b, text_a, text_b)` that their actual words show to be linked."""
-
-        def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-            words = text.lower().split()
-            return set(zip(*(words[at:] for at in range(min(self.shingle_words, len(words))))))
-
-        def is_linked(first: bytes, second: bytes) -> bool:
-            a, b = shingles(first), shingles(second)
-            shared = len(a & b)
-            return 100 * shared >= self.min_percent * (len(a) + len(b) - shared)
-
-        def convert(batch: pa.RecordBatch) -> list:
-            texts = (batch[name].cast(pa.binary()).to_pylist() for name in ("text_a", "text_b"))
-            return [batch["a"], batch["b"], [*map(is_linked, *texts)]]
-
-        judged = map_batches(pairs, convert, "a long, b long, is_linked boolean")
-        return judged.where("is_linked").drop("is_linked")
-
-    def _hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = unpack(texts)
-        words = split_words(np.frombuffer(data.tobytes().lower(), np.uint8), offsets)
-        word_hashes, _ = words.hashes()
-        size = self.shingle_words
-        shingles = window_hashes(word_hashes, size)
-        sets = []
-        for start, end in pairwise(words.offsets.tolist()):
-            if end - start < size:
-                sets.append(window_hashes(word_hashes[start:end], end - start) + (end - start))
-            else:
-                in_order = np.sort(shingles[start : end - size + 1])
-                sets.append(in_order[run_starts(in_order)])
-        return np.concatenate(sets) >> 1, offsets_of([*map(len, sets)])
-
-    def _plausible(
-        self, left: _Members, right: _Members, bands: np.ndarray, a: np.ndarray, b: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        shared = np.minimum(left.shared[a], right.shared[b])
-        may_link = 100 * shared >= self.min_percent * (left.sizes[a] + right.sizes[b] - shared)
-        wanted = may_link & (left.labels[a] != right.labels[b])
-        a, b = a[wanted], b[wanted]
-
-        is_equal = left.registers[a] == right.registers[b]
-        by_band = is_equal.reshape(-1, REGISTERS // self.band_width, self.band_width)
-        wanted = by_band.all(axis=2).argmax(axis=1) >= bands[a]
-        a, b = a[wanted], b[wanted]
-
-        joint = JointEstimate(left.registers[a], right.registers[b], left.sizes[a], right.sizes[b])
-        wanted = joint.may_reach(self.min_percent / 100)
-        return a[wanted], b[wanted], joint.similarity[wanted]
+
+def sketch_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's `doc_id`, `text_key`, `n_shingles` and `registers`."""
+
+    def convert(batch: pa.RecordBatch) -> list:
+        hashes, offsets = _hashed_sets(*unpack(batch["text"]), similarity.shingle_words)
+        sketches = sketch_sets(hashes, offsets)
+        registers = pack(sketches.ravel(), np.arange(len(offsets)) * REGISTERS)
+        return [batch["doc_id"], batch["text_key"], np.diff(offsets), registers]
+
+    schema = "doc_id long, text_key binary, n_shingles long, registers binary"
+    return map_batches(ids_and_texts(docs).select("*", text_key()), convert, schema)
+
+
+def rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of `texts(node, text)` that can be the rarest which two linked texts share.
+
+    Each is a row of `node`, `n_shingles`, `shingle` and `n_shared`, the largest intersection
+    that has no rarer shingle. This is the positional prefix filter of Xiao and others (2008).
+    Rarity is a count-min estimate, which is the same in every text, so no link is lost.
+    """
+    corpus = BlockedCorpus.of(texts.withColumnRenamed("node", "doc_id"), BLOCK_BYTES)
+    doublings = tuple(1 << bit for bit in range(1, MAX_COUNT.bit_length()))
+    sketch = CountMin(corpus.blocks, corpus.bytes_per_block // BYTES_PER_WORD, doublings)
+
+    def choose(block: Block) -> Generator[Lookup, np.ndarray, list]:
+        hashes, offsets = _hashed_sets(block.data, block.offsets, similarity.shingle_words)
+        levels = yield from sketch.levels(hashes)
+        sizes = np.diff(offsets)
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        rarest_first = np.lexsort((hashes, levels, rows))
+        n_shared = offsets[rows + 1] - np.arange(len(rows))
+        is_enough = 100 * n_shared >= similarity.min_percent * sizes[rows]
+        kept = np.flatnonzero(is_enough & (levels[rarest_first] > 0))
+        fields = [hashes[rarest_first[kept]].view(np.int64), n_shared[kept]]
+        chosen = pa.StructArray.from_arrays(fields, ["shingle", "n_shared"])
+        return [sizes, pa.ListArray.from_arrays(np.searchsorted(kept, offsets), chosen)]
+
+    results = "n_shingles long, rarest array<struct<shingle:long,n_shared:long>>"
+    found = corpus.run(choose, [sketch.new_shard], results)
+    return found.selectExpr("doc_id AS node", "n_shingles", "inline(rarest)")
+
+
+def screen_tiles(tiles: DataFrame, similarity: Similarity, best_only: bool = False) -> DataFrame:
+    """The pairs `a`, `b` of two short lists whose sketches allow a link, with their `estimate`.
+
+    A tile has the lists `left` and `right` of `(node, label, n_shingles, n_shared, registers)`,
+    where `n_shared` bounds any intersection. Pairs with equal labels are skipped, and so are
+    those that share a band before the tile's `band`, since they meet there.
+    """
+
+    def convert(batch: pa.RecordBatch) -> list:
+        left, right = _Members(batch["left"]), _Members(batch["right"])
+        bands = np.repeat(batch["band"].to_numpy(), left.counts)
+        partners = np.repeat(right.counts, left.counts)
+        firsts = np.repeat(offsets_of(right.counts)[:-1], left.counts)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        cuts = run_starts(np.cumsum(partners) // PAIRS_AT_ONCE)
+        for start, end in pairwise([*cuts, len(partners)]):
+            a = np.repeat(np.arange(start, end), partners[start:end])
+            b = ranges(firsts[start:end], partners[start:end])
+            a, b, estimates = _plausible(similarity, left, right, bands, a, b)
+            chosen = np.lexsort((-estimates, a))[run_starts(a)] if best_only else slice(None)
+            found.append((left.nodes[a[chosen]], right.nodes[b[chosen]], estimates[chosen]))
+        return [np.concatenate(column) for column in zip(*found)]
+
+    lists = tiles.select("band", "left", "right")
+    return map_batches(lists, convert, "a long, b long, estimate double")
+
+
+def confirm_pairs(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of `pairs(a, b, text_a, text_b)` that their actual words show to be linked."""
+
+    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
+        words = text.lower().split()
+        return set(zip(*(words[at:] for at in range(min(similarity.shingle_words, len(words))))))
+
+    def is_linked(first: bytes, second: bytes) -> bool:
+        a, b = shingles(first), shingles(second)
+        shared = len(a & b)
+        return 100 * shared >= similarity.min_percent * (len(a) + len(b) - shared)
+
+    def convert(batch: pa.RecordBatch) -> list:
+        texts = (batch[name].cast(pa.binary()).to_pylist() for name in ("text_a", "text_b"))
+        return [batch["a"], batch["b"], [*map(is_linked, *texts)]]
+
+    judged = map_batches(pairs, convert, "a long, b long, is_linked boolean")
+    return judged.where("is_linked").drop("is_linked")
+
+
+def _hashed_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(np.frombuffer(data.tobytes().lower(), np.uint8), offsets)
+    word_hashes, _ = words.hashes()
+    shingles = window_hashes(word_hashes, size)
+    sets = []
+    for start, end in pairwise(words.offsets.tolist()):
+        if end - start < size:
+            sets.append(window_hashes(word_hashes[start:end], end - start) + (end - start))
+        else:
+            in_order = np.sort(shingles[start : end - size + 1])
+            sets.append(in_order[run_starts(in_order)])
+    return np.concatenate(sets), offsets_of([*map(len, sets)])
+
+
+def _plausible(
+    similarity: Similarity,
+    left: _Members,
+    right: _Members,
+    bands: np.ndarray,
+    a: np.ndarray,
+    b: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    shared = np.minimum(left.shared[a], right.shared[b])
+    may_link = 100 * shared >= similarity.min_percent * (left.sizes[a] + right.sizes[b] - shared)
+    wanted = may_link & (left.labels[a] != right.labels[b])
+    a, b = a[wanted], b[wanted]
+
+    is_equal = left.registers[a] == right.registers[b]
+    by_band = is_equal.reshape(-1, REGISTERS // similarity.band_width, similarity.band_width)
+    wanted = by_band.all(axis=2).argmax(axis=1) >= bands[a]
+    a, b = a[wanted], b[wanted]
+
+    joint = JointEstimate(left.registers[a], right.registers[b], left.sizes[a], right.sizes[b])
+    wanted = joint.may_reach(similarity.min_percent / 100)
+    return a[wanted], b[wanted], joint.similarity[wanted]
 
 
 class _Members:

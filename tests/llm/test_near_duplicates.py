@@ -10,7 +10,7 @@ from branchledger.llm import near_duplicates
 from branchledger.llm.arrays import mix, offsets_of
 from branchledger.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from branchledger.llm.set_sketch import JointEstimate, sketch_sets
-from branchledger.llm.shingles import Similarity
+from branchledger.llm.shingles import confirm_pairs
 from branchledger.operators import joins
 from tests.llm.texts import ascii_lower, bag, documents, odd_rows, prose, spaced_words, windows
 
@@ -74,13 +74,13 @@ def test_groups_match_brute_force(spark, monkeypatch, as_if_large):
 
 
 def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch):
-    compared, confirm = [], Similarity.confirm
+    compared = []
 
-    def counting(similarity, pairs):
+    def counting(pairs, similarity):
         compared.append(pairs.count())
-        return confirm(similarity, pairs)
+        return confirm_pairs(pairs, similarity)
 
-    monkeypatch.setattr(Similarity, "confirm", counting)
+    monkeypatch.setattr(near_duplicates, "confirm_pairs", counting)
     rows = [(n, edited(prose(11, 200), n, 1)) for n in range(1500)]
     rows += [(2000 + n, f"{prose(12, 60)} {prose(1000 + n, 25)}") for n in range(1500)]
     near_misses = (prose(11, 200).split() for _ in range(100))
