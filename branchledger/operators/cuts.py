@@ -25,8 +25,8 @@ from branchledger.parallel import shuffle_partitions
 
 MIN_ROWS_PER_SLICE = 5_000
 SAMPLED_KEYS_PER_SLICE = 100
-# A generous guess at what a row's sort key takes in a file.
-STORED_BYTES_PER_KEY = 32
+# A guess at what a row's sort key takes in a file. Up to four times as much does no harm.
+STORED_BYTES_PER_KEY = 8
 # A cut moves by up to this share of a slice to keep a group whole.
 GROUP_LEEWAY = 0.25
 

@@ -103,6 +103,13 @@ def in_periods_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(" AND ".join(period) for period in periods) or "false")
 
 
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """A filter, fit for pruning, for nulls and for the range of values that `rows` have."""
+    value = F.col(quoted(column))
+    lowest, highest = rows.agg(F.min(value), F.max(value)).first()
+    return value.isNull() | value.between(lowest, highest)
+
+
 def count_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `left_rows` and `right_rows` of every key in either table, from one shuffle."""
     sides = [

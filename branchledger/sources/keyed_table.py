@@ -13,7 +13,13 @@ from pyspark.sql.types import StructType
 
 from branchledger.functions.amounts import total
 from branchledger.operators.dedup import last_per_key
-from branchledger.operators.joins import in_periods_of, null_safe_join, split_by_keys, stack
+from branchledger.operators.joins import (
+    in_periods_of,
+    in_range_of,
+    null_safe_join,
+    split_by_keys,
+    stack,
+)
 from branchledger.sources.files import SharedPath
 from branchledger.sources.journal import Journal
 from branchledger.sources.workspace import staging
@@ -43,7 +49,8 @@ class KeyedTable:
     progress cannot disagree. A table has one writer at a time.
 
     Stored rows that a change does not concern are filtered out where they are read, not shuffled.
-    If some keys are `periods`, such as year and month, other periods are not even read.
+    If some keys are `periods`, such as year and month, other periods are not even read. Else files
+    outside the changed keys' range are skipped.
     """
 
     def __init__(
@@ -80,10 +87,10 @@ class KeyedTable:
         """
         state = self._at(self.version())
         history = self._history(state.schema, [state.snapshot, *state.changes])
-        if self._periods:
-            history = history.where(in_periods_of(rows, self._periods))
-        history = history.select(*rows.columns, "_written")
-        matching, _ = split_by_keys(history, rows, on or self.keys)
+        on = on or self.keys
+        near = in_periods_of(rows, self._periods) if self._periods else in_range_of(rows, on[0])
+        history = history.where(near).select(*rows.columns, "_written")
+        matching, _ = split_by_keys(history, rows, on)
         return self._last_written(matching) if state.changes else matching.drop("_written")
 
     def read_with_actions(self, since: int) -> DataFrame:

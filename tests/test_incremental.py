@@ -153,3 +153,10 @@ def test_a_risk_load_reads_only_the_months_that_it_touches(spark, tmp_path):
     late = typed(spark, INVESTMENTS, columns, ("B_1", "9-3-23", TUESDAY))
     assert measure(spark, lambda: load_new_investments(table, late)).rows_read < 200
     assert_rows(table.read().where("investment_count = 2").select("fin_month"), [[3]])
+
+
+def test_rising_keys_are_looked_up_without_reading_older_files(spark, table):
+    table.upsert(spark.range(0, 8000, numPartitions=8).toDF("key"))
+    recent = spark.sql("VALUES 7999L, 8000L AS t(key)")
+    assert_rows(table.read_matching(recent), [[7999]])
+    assert measure(spark, lambda: table.read_matching(recent)).rows_read <= 1000
