@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchledger.functions.parsing import quoted
 from branchledger.llm.corpus import (
     ARROW_BATCH_BYTES,
     arrow_schema,
@@ -87,7 +88,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     """
     derived = arrow_schema(_DERIVED)
     kept = records.drop("record", *derived.names)
-    row = F.struct(F.lit(0).alias("record"), *(records[f"`{name}`"] for name in kept.columns))
+    row = F.struct(F.lit(0).alias("record"), *map(quoted, kept.columns))
     packed = records.select(row.alias("row"), F.col("record").cast("binary").alias("record"))
 
     def convert(batch: pa.RecordBatch) -> list:
