@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from branchledger.llm.arrays import mix, number_distinct, scale
+from branchledger.llm.arrays import mix, scale
 from branchledger.llm.blocks import Lookup
 
 # With these, about one in a hundred single keys is taken for a repeated one.
@@ -37,10 +37,8 @@ class CountMin(NamedTuple):
 
     def levels(self, keys: np.ndarray) -> Generator[Lookup, np.ndarray, np.ndarray]:
         """Count a block's hashed keys, and learn how many thresholds each reaches in the corpus."""
-        numbers, firsts = number_distinct(keys)
-        counts = np.minimum(np.bincount(numbers), MAX_COUNT)
-        exponents = np.frexp(counts - 1)[1].astype(np.uint32)
-        distinct = keys[firsts]
+        distinct, numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        exponents = np.frexp(np.minimum(counts, MAX_COUNT) - 1)[1].astype(np.uint32)
         entries = distinct.astype(np.uint32) << COUNT_BITS | exponents
         levels = yield Lookup(scale(distinct, self.shards), entries)
         return levels[numbers]
@@ -50,7 +48,7 @@ class CountMin(NamedTuple):
 
 
 class Shard:
-    """Some of the merged counters. They stop at `MAX_COUNT`."""
+    """Some merged counters. As floats they are exact far beyond `MAX_COUNT`, and never wrap."""
 
     record_type = np.dtype(np.uint32)
     answer_type = np.dtype(np.uint8)
@@ -58,14 +56,12 @@ class Shard:
     def __init__(self, width: int, thresholds: tuple[int, ...]) -> None:
         self.width = width
         self.thresholds = thresholds
-        self.counters = np.zeros((DEPTH, width), np.uint16)
+        self.counters = np.zeros((DEPTH, width), np.float32)
 
     def add(self, records: np.ndarray) -> None:
-        counts = (1 << (records & (2**COUNT_BITS - 1))).astype(float)
+        counts = (1 << (records & (2**COUNT_BITS - 1))).astype(np.float32)
         for row, cells in zip(self.counters, self._cells(records)):
-            merged = np.bincount(cells, counts, self.width)
-            merged += row
-            row[:] = np.minimum(merged, MAX_COUNT, out=merged)
+            np.add.at(row, cells, counts)
 
     def answer(self, records: np.ndarray) -> np.ndarray:
         rows = [row[cells] for row, cells in zip(self.counters, self._cells(records))]

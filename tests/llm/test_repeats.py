@@ -59,7 +59,13 @@ def test_merged_sketches_never_underestimate_and_seldom_overestimate():
     shard, lookups = sketch.new_shard(), [next(job) for job in jobs]
     for lookup in lookups:
         shard.add(lookup.records)
-    first, second = (shard.answer(lookup.records) for lookup in lookups)
+
+    def levels(job, lookup):
+        with pytest.raises(StopIteration) as finished:
+            job.send(shard.answer(lookup.records))
+        return finished.value.value
+
+    first, second = map(levels, jobs, lookups)
     assert first[9_000:].all() and second[:1_000].all() and second[-1]
     assert first[:9_000].mean() < 0.03
 
