@@ -10,6 +10,7 @@ import logging
 import threading
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from branchledger.jobs.gold import DAILY_OUTPUTS, silver_to_gold
 from branchledger.jobs.silver import bronze_to_silver
 from branchledger.jobs.warehouse import GOLD_TABLES, Warehouse
 from branchledger.operators.joins import stack
+from branchledger.parallel import run_together
 from branchledger.sources.journal import Journal
 from branchledger.sources.layers import Location
 from branchledger.tables import DAILY_TABLES, DEFAULT_RUN_TIME
@@ -92,31 +94,29 @@ def list_outputs(warehouse: Warehouse) -> DataFrame:
         ("silver", warehouse.silver, [spec.name for spec in DAILY_TABLES], STATEMENTS_CSV),
         ("gold", warehouse.gold, GOLD_TABLES, PERFORMANCE_CSV),
     )
-    lines = []
+    readers = {}
     for stage, layer, tables, export in stages:
-        outputs = layer.read_all(tables) | {export: warehouse.exports.read(export)}
-        lines += [(stage, layer.stored_name(name), rows) for name, rows in outputs.items()]
+        readers |= {(stage, layer.stored_name(name)): partial(layer.read, name) for name in tables}
+        readers[stage, export] = partial(warehouse.exports.read, export)
+    outputs = run_together(warehouse.spark, *readers.values())
 
-    # All outputs share two shuffles. Each brings one row that counts 0, in case it is empty.
-    key = ["layer", "table_name", "column_count", "has_branches"]
-    counted = []
-    for stage, table, rows in lines:
+    # All outputs share two shuffles.
+    facts, lines = [], []
+    for number, (names, rows) in enumerate(zip(readers, outputs)):
         has_branches = "branch_id" in rows.columns
-        values = [text_literal(stage), text_literal(table), len(rows.columns), has_branches]
-        facts = [f"{value} AS {name}" for name, value in zip(key, values)]
-        counted.append(rows.selectExpr(*facts, "1 AS rows", *["branch_id"] * has_branches))
-        counted.append(warehouse.spark.sql(f"SELECT {', '.join(facts)}, 0 AS rows"))
-    return (
-        stack(counted)
-        .groupBy(*key)
-        .agg(F.sum("rows").alias("row_count"), F.count_distinct("branch_id").alias("branches"))
-        .selectExpr(
-            "layer",
-            "table_name",
-            "row_count",
-            "column_count",
-            "if(has_branches, branches, NULL) AS branch_count",
-        )
+        values = [number, *map(text_literal, names), len(rows.columns), has_branches]
+        facts.append(f"({', '.join(map(str, values))})")
+        lines.append(rows.selectExpr(f"{number} AS output", *["branch_id"] * has_branches))
+    columns = "output, layer, table_name, column_count, has_branches"
+    described = warehouse.spark.sql(f"VALUES {', '.join(facts)} AS t({columns})")
+    measures = F.count("*").alias("rows"), F.count_distinct("branch_id").alias("branches")
+    counts = stack(lines).groupBy("output").agg(*measures)
+    return described.join(counts, "output", "left").selectExpr(
+        "layer",
+        "table_name",
+        "nvl(rows, 0) AS row_count",
+        "column_count",
+        "if(has_branches, nvl(branches, 0), NULL) AS branch_count",
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +33,17 @@ log = logging.getLogger(__name__)
 
 
 def load_silver(
-    raw_tables: Mapping[TableSpec, DataFrame], silver: Layer, run_time: datetime
+    raw_tables: Mapping[TableSpec, DataFrame],
+    silver: Layer,
+    run_time: datetime,
+    on_written: Callable[[str], None] = lambda table: None,
 ) -> list[NumberCheck]:
     """Replace the silver form of all these tables, or, if any is unsound, of none.
 
     Spark would only meet a bad number halfway through a write, with other tables already replaced.
     So columns and numbers are all checked first, raising `MissingColumnsError` or
-    `BadNumbersError`. Returns the checks, which hold the row counts.
+    `BadNumbersError`. `on_written` hears of each table while others are still being written.
+    Returns the checks, which hold the row counts.
     """
     typed = {spec.name: conform(raw, spec, run_time) for spec, raw in raw_tables.items()}
     by_table = map_together(
@@ -48,7 +52,12 @@ def load_silver(
     checks = list(by_table.values())
     if any(check.bad_rows for check in checks):
         raise BadNumbersError(checks)
-    silver.replace_all(typed)
+
+    def write(table: str) -> None:
+        silver.replace(table, typed[table])
+        on_written(table)
+
+    map_together(silver.spark, write, typed)
     for check in checks:
         log.info("silver %s: %d rows", check.table, check.row_count)
     return checks
@@ -63,8 +72,13 @@ def refresh_silver_tables(
 
 def bronze_to_silver(warehouse: Warehouse, run_time: datetime) -> None:
     """Replace all eight silver tables and the CSV export of the statements."""
-    refresh_silver_tables(warehouse, DAILY_TABLES, run_time)
-    export_statements(warehouse.exports, warehouse.silver.read(STATEMENTS.name))
+
+    def export(table: str) -> None:
+        if table == STATEMENTS.name:
+            export_statements(warehouse.exports, warehouse.silver.read(table))
+
+    raw_tables = read_all_raw(warehouse.spark, warehouse.bronze, *DAILY_TABLES)
+    load_silver(raw_tables, warehouse.silver, run_time, on_written=export)
 
 
 def profile_silver(warehouse: Warehouse) -> DataFrame:

@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour, itself included, with the lowest hash. That
     removes a constant share of the nodes, so passes get cheaper, and even a chain needs only a
     logarithmic number of them. Neighbours are aggregated, never listed, so hubs do no harm.
-    Nodes that are linked to no other node are left out.
+    The first pass goes by the nodes' values instead, so a hub that is given a low value takes in
+    all its neighbours at once. Nodes that are linked to no other node are left out.
     """
     with staging(edges.sparkSession) as stage:
         merges: list[DataFrame] = []
@@ -39,7 +40,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """The `target` that each `node` merges into. The node's value breaks ties between hashes."""
-    ends = [f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})" for end in "ab"]
+    ranks = {end: f"xxhash64({seed}, {end})" if seed else "0" for end in "ab"}
+    ends = [f"named_struct('rank', {rank}, 'node', {end})" for end, rank in ranks.items()]
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS best")
     return offers.groupBy("node").agg(F.min("best")["node"].alias("target"))
 

@@ -127,7 +127,7 @@ def choose_cuts(
     """
     tasks = max(2, shuffle_partitions(rows.sparkSession))
     sample, row_count = _sample_keys(rows, group_by, order_by, tasks * SAMPLED_KEYS_PER_SLICE)
-    slices = max(2, min(tasks, math.ceil(row_count / MIN_ROWS_PER_SLICE)))
+    slices = max(1, min(tasks, math.ceil(row_count / MIN_ROWS_PER_SLICE)))
 
     positions = sorted({len(sample) * number // slices for number in range(slices)} - {0})
     leeway = int(len(sample) / slices * GROUP_LEEWAY)

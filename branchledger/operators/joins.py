@@ -83,15 +83,18 @@ def split_by_keys(
     """The rows of a vast table that have one of the keys stored in `wanted`, and all the others.
 
     Few keys are broadcast. With more, only the rows that pass `sift` are shuffled to meet them.
+    For the first result, files outside the range of the wanted keys are skipped.
     """
-    wanted = wanted.select(*keys)
-    if is_small(wanted):
+    wanted, leading = wanted.select(*keys), F.col(quoted(keys[0]))
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    in_range = leading.isNull() | leading.between(lowest, highest)
+    if count <= MAX_BROADCAST_ROWS:
         suspects, cleared, wanted = rows, [], F.broadcast(wanted)
     else:
         suspects, *cleared = sift(rows, wanted, keys)
         wanted = wanted.distinct()
     return (
-        null_safe_join(suspects, wanted, keys, "left_semi"),
+        null_safe_join(suspects.where(in_range), wanted, keys, "left_semi"),
         stack([null_safe_join(suspects, wanted, keys, "left_anti"), *cleared]),
     )
 
@@ -103,13 +106,6 @@ def in_periods_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(" AND ".join(period) for period in periods) or "false")
 
 
-def in_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter, fit for pruning, for nulls and for the range of values that `rows` have."""
-    value = F.col(quoted(column))
-    lowest, highest = rows.agg(F.min(value), F.max(value)).first()
-    return value.isNull() | value.between(lowest, highest)
-
-
 def count_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `left_rows` and `right_rows` of every key in either table, from one shuffle."""
     sides = [

@@ -47,8 +47,10 @@ class SlicedTable:
         """
         cuts = choose_cuts(rows, group_by, order_by, look_back)
         dealt = cuts.deal(rows)
+        # With two partitions at least, a small table gets the same kind of plan as a large one.
+        in_slices = dealt.repartitionById(max(2, cuts.slices), SLICE)
         # One sort serves all windows, since each needs only the start of this order.
-        in_slices = dealt.repartitionById(cuts.slices, SLICE).sortWithinPartitions(SLICE, *cuts.key)
+        in_slices = in_slices.sortWithinPartitions(SLICE, *cuts.key)
         return cls(cuts, in_slices, cuts.rows_of_split_groups(dealt))
 
     def with_totals(self, sums: Mapping[str, Column], per: Sequence[str] = ()) -> SlicedTable:

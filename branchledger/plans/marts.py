@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from branchledger.functions.amounts import named, total
 from branchledger.functions.periods import BRANCH_MONTH, BRANCH_YEAR, financial_period
 from branchledger.operators.dedup import first_per_key
-from branchledger.operators.joins import look_up, null_safe_join, plan_tiles, stack, tiled_join
+from branchledger.operators.joins import (
+    count_both,
+    look_up,
+    null_safe_join,
+    plan_tiles,
+    stack,
+    tiled_join,
+)
 from branchledger.operators.slices import SlicedTable
 from branchledger.parallel import run_together
 from branchledger.plans.accounts import (
@@ -26,7 +33,7 @@ from branchledger.plans.risk import (
     with_risk_class,
     with_risk_weighted_asset,
 )
-from branchledger.plans.statements import with_statement_kpis
+from branchledger.plans.statements import with_ranked_statement_kpis, with_statement_kpis
 from branchledger.sources.bank import read_all_typed
 from branchledger.sources.layers import Location, target_layer
 from branchledger.sources.workspace import materialize
@@ -114,14 +121,18 @@ def mart_months(summary: DataFrame, totals: DataFrame) -> DataFrame:
     return look_up(sized.where("mart_rows > 0"), totals, ["branch_id"], "inner")
 
 
-def pair_by_month(statements: DataFrame, investments: DataFrame, counts: DataFrame) -> DataFrame:
+def pair_by_month(
+    statements: DataFrame, investments: DataFrame, tiles: DataFrame | None = None
+) -> DataFrame:
     """Each statement with each investment of its branch-month. Null keys match each other.
 
-    `counts` has each month's `left_rows` and `right_rows`, by which the hot ones are salted.
+    Hot months are salted. Without `tiles` from `plan_tiles`, both sides are first counted for that.
     """
+    if tiles is None:
+        tiles = plan_tiles(count_both(statements, investments, BRANCH_MONTH), BRANCH_MONTH)
     left = statements.withColumnRenamed(ROW_ID, PAIR_IDS[0])
     right = investments.withColumnRenamed(ROW_ID, PAIR_IDS[1])
-    return tiled_join(left, right, BRANCH_MONTH, plan_tiles(counts, BRANCH_MONTH), *PAIR_IDS)
+    return tiled_join(left, right, BRANCH_MONTH, tiles, *PAIR_IDS)
 
 
 def performance_pairs(
@@ -137,12 +148,12 @@ def performance_pairs(
     `row_order`.
     """
     # Each of these looks at its table before it can return a plan, so they do that side by side.
-    kpis, (summary, months) = run_together(
+    kpis, (tiles, months) = run_together(
         statements.sparkSession,
         lambda: with_statement_kpis(statements, row_order),
         lambda: _months(statements, investments, accounts),
     )
-    pairs = _fan_out(kpis, months, _classes(investments), summary)
+    pairs = _fan_out(kpis, months, _classes(investments), tiles)
     return pairs.select(*PAIR_IDS, *PERFORMANCE_COLUMNS)
 
 
@@ -156,34 +167,37 @@ def numbered_performance(
     """
 
     def counted_months() -> tuple[DataFrame, DataFrame]:
-        summary, months = _months(statements, investments, accounts)
+        tiles, months = _months(statements, investments, accounts)
         in_order = SlicedTable.cut(materialize(months), [], BRANCH_MONTH)
-        return summary, in_order.with_running_totals({"rows_through": F.col("mart_rows")}).rows()
+        return tiles, in_order.with_running_totals({"rows_through": F.col("mart_rows")}).rows()
 
     def ranked_classes() -> DataFrame:
         by_month = SlicedTable.cut(_classes(investments), BRANCH_MONTH, [ROW_ID])
         return by_month.with_running_totals({"investment_rank": F.lit(1)}).rows()
 
-    kpis, (summary, months), classes = run_together(
+    kpis, (tiles, months), classes = run_together(
         statements.sparkSession,
-        lambda: with_statement_kpis(statements),
+        lambda: with_ranked_statement_kpis(statements),
         counted_months,
         ranked_classes,
     )
     number = "rows_through - mart_rows + (statement_rank - 1) * right_rows + investment_rank - 1"
-    pairs = _fan_out(kpis, months, classes, summary)
+    pairs = _fan_out(kpis, months, classes, tiles)
     return pairs.select(F.expr(number).alias(ROW_NUMBER), *PERFORMANCE_COLUMNS)
 
 
 def _months(
     statements: DataFrame, investments: DataFrame, accounts: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    summary, totals = run_together(
-        statements.sparkSession,
-        lambda: materialize(month_summary(statements, investments)),
-        lambda: account_totals(accounts),
-    )
-    return summary, mart_months(summary, totals)
+    """The tiles of the hot months, and `mart_months`."""
+
+    def summarize() -> tuple[DataFrame, DataFrame]:
+        summary = materialize(month_summary(statements, investments))
+        return summary, plan_tiles(summary, BRANCH_MONTH)
+
+    spark = statements.sparkSession
+    (summary, tiles), totals = run_together(spark, summarize, lambda: account_totals(accounts))
+    return tiles, mart_months(summary, totals)
 
 
 def _classes(investments: DataFrame) -> DataFrame:
@@ -191,12 +205,12 @@ def _classes(investments: DataFrame) -> DataFrame:
 
 
 def _fan_out(
-    kpis: DataFrame, months: DataFrame, classes: DataFrame, counts: DataFrame
+    kpis: DataFrame, months: DataFrame, classes: DataFrame, tiles: DataFrame
 ) -> DataFrame:
     """Statements take on their month's figures first, so investments only bring their class."""
     whole = null_safe_join(kpis, months, BRANCH_MONTH)
     whole = whole.withColumn("capital_adequate_ratio", capital_adequacy())
-    return pair_by_month(whole, classes, counts)
+    return pair_by_month(whole, classes, tiles)
 
 
 def performance_mart(

@@ -104,17 +104,29 @@ def with_statement_kpis(statements: DataFrame, row_order: Sequence[str] | None =
     """Add everything that the marts need from a statement.
 
     That is the period figures, the ratios, and the `statement_count` and `month_capital` of its
-    branch-month. The capital is made of the profit's published total, not of the month's own. In
-    the usual order there is also the `statement_rank` within that month.
+    branch-month. The capital is made of the profit's published total, not of the month's own.
     """
     table = _period_metrics(statements, MEASURES, row_order)
-    month_sums = {"statement_count": F.lit(1), "month_capital": capital()}
     if row_order is None:
-        table = table.with_totals(month_sums, per=["fin_month"])
-        rows = table.with_running_totals({"statement_rank": F.lit(1)}, per=["fin_month"]).rows()
+        rows = table.with_totals(_month_sums(), per=["fin_month"]).rows()
     else:
-        rows = with_group_totals(materialize(table.rows()), BRANCH_MONTH, ROW_ID, month_sums)
-    return rows.withColumns(_ratios("current_month_loan", "current_month_deposits"))
+        rows = with_group_totals(materialize(table.rows()), BRANCH_MONTH, ROW_ID, _month_sums())
+    return rows.withColumns(_ratios(LOANS.current_month, DEPOSITS.current_month))
+
+
+def with_ranked_statement_kpis(statements: DataFrame) -> DataFrame:
+    """`with_statement_kpis`, and each statement's `statement_rank` within its branch-month."""
+    return (
+        _period_metrics(statements, MEASURES, None)
+        .with_totals(_month_sums(), per=["fin_month"])
+        .with_running_totals({"statement_rank": F.lit(1)}, per=["fin_month"])
+        .rows()
+        .withColumns(_ratios(LOANS.current_month, DEPOSITS.current_month))
+    )
+
+
+def _month_sums() -> dict[str, Column]:
+    return {"statement_count": F.lit(1), "month_capital": capital()}
 
 
 def with_ratios(statements: DataFrame) -> DataFrame:
@@ -188,4 +200,4 @@ def statement_ratios(spark: SparkSession, source: Location) -> DataFrame:
 def statement_kpis(spark: SparkSession, source: Location) -> DataFrame:
     """Whole statements with period figures and ratios, including months that the mart loses."""
     rows = with_statement_kpis(read_typed(spark, source, STATEMENTS))
-    return rows.drop("statement_count", "month_capital", "statement_rank")
+    return rows.drop("statement_count", "month_capital")

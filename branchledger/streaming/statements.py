@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from branchledger.functions.periods import BRANCH_MONTH, YEAR_MONTH, financial_period
 from branchledger.operators.conform import with_types
-from branchledger.operators.joins import count_both, stack
+from branchledger.operators.joins import stack
 from branchledger.plans.marts import PAIR_IDS, pair_by_month
 from branchledger.plans.risk import with_risk_class
 from branchledger.reports.periods import month_totals
@@ -89,7 +89,7 @@ def _pair(statements_of: DataFrame, investments_of: DataFrame) -> DataFrame:
         for arrivals, columns in zip((statements_of, investments_of), _SIDES)
     ]
     shown = [*PAIR_IDS, *BRANCH_MONTH, *(name for columns in _SIDES for name in columns[1:])]
-    return pair_by_month(*sides, count_both(*sides, BRANCH_MONTH)).select(*shown)
+    return pair_by_month(*sides).select(*shown)
 
 
 def stream_statement_risk_pairs(

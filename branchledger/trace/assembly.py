@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from branchledger.functions.periods import BRANCH_MONTH, financial_period
 from branchledger.jobs.raw import RAW_BRANCH, raw_entity_table
-from branchledger.operators.joins import count_both
 from branchledger.plans import marts
 from branchledger.plans.accounts import (
     ACCOUNT_COUNTS,
@@ -85,7 +84,7 @@ def paired_rows(spark: SparkSession, source: Location) -> DataFrame:
         rows.withColumns(financial_period(day)).select(*BRANCH_MONTH, ROW_ID)
         for rows, day in zip(tables, ("date", "investment_date"))
     ]
-    return marts.pair_by_month(*sides, count_both(*sides, BRANCH_MONTH))
+    return marts.pair_by_month(*sides)
 
 
 def repeated_account_counts(spark: SparkSession, source: Location) -> DataFrame:

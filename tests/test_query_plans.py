@@ -43,7 +43,9 @@ def plan_of(rows: DataFrame) -> str:
         service.complaint_backlog_daily,
     ],
 )
-def test_no_single_task_cross_join_or_python_step(spark, sample_bank, configure, query):
+def test_no_single_task_cross_join_or_python_step(
+    spark, sample_bank, configure, fine_grained, query
+):
     configure(NOTHING_IS_SMALL)
     plan = plan_of(query(spark, sample_bank))
     assert not re.findall("SinglePartition|Cartesian|NestedLoop|Python|InPandas", plan)

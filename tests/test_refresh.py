@@ -17,7 +17,7 @@ from branchledger.jobs.refresh import DailyRun, full_refresh
 from branchledger.jobs.silver import refresh_silver_tables
 from branchledger.jobs.warehouse import GOLD_TABLES, MART_TABLES, Warehouse
 from branchledger.operators.conform import BadNumbersError, MissingColumnsError
-from branchledger.plans import marts
+from branchledger.plans import marts, statements
 from branchledger.plans.entities import gold_employee
 from branchledger.plans.marts import PERFORMANCE_COLUMNS
 from branchledger.sources.journal import Journal
@@ -168,7 +168,7 @@ def test_the_untyped_split_keeps_one_whole_row_of_raw_values(spark, tmp_path):
 def test_the_export_and_both_marts_share_one_computation(spark, awkward_bank):
     warehouse = Warehouse.open(spark, awkward_bank)
     refresh_silver_tables(warehouse, marts.COMPARISON_INPUTS, MIDNIGHT)
-    with patch.object(marts, "with_statement_kpis", wraps=marts.with_statement_kpis) as figures:
+    with patch.object(statements, "_period_metrics", wraps=statements._period_metrics) as figures:
         silver_to_gold(warehouse, [PERFORMANCE_CSV, *MART_TABLES])
     assert figures.call_count == 1
     for table in MART_TABLES:

@@ -27,5 +27,8 @@ def measure(spark: SparkSession, action: Callable[[], DataFrame | None]) -> Work
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [*map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})]
+    # In a long session, Spark soon forgets the stages that it skipped. They did no work.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [*map(store.lastStageAttempt, known)]
+    assert stages, "no work was recorded"
     return Work(sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
