@@ -238,8 +238,9 @@ def _adopted(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 def _connected(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Give all labels that links join, however indirectly, the same value."""
-    edges = _with_both_ends(links, labels).selectExpr("label_a AS a", "label_b AS b")
-    components = connected_components(edges).withColumnRenamed("node", "label")
+    ends = (f"struct(-centrality_{end} AS rank, label_{end} AS label) AS {end}" for end in "ab")
+    components = connected_components(_with_both_ends(links, labels).selectExpr(*ends))
+    components = components.selectExpr("node.label", "component.label AS component")
     return look_up(labels, components, ["label"]).selectExpr(
         "node", "nvl(component, label) AS label"
     )
