@@ -32,7 +32,7 @@ from branchledger.llm.shingles import (
     sketch_documents,
 )
 from branchledger.operators.components import connected_components
-from branchledger.operators.joins import look_up, stack
+from branchledger.operators.joins import broadcast_if_small, is_small, look_up, stack
 from branchledger.sources.workspace import materialize, staging
 
 CROWDED_BUCKET = 64
@@ -88,10 +88,11 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         labels = nodes.selectExpr("node", "node AS label", "centrality")
         labels = stage(_adopted(labels, verified(_hub_pairs(nodes, similarity))))
 
-        members = _members(nodes.drop("centrality").join(labels, "node"), texts, similarity, stage)
+        labelled = nodes.drop("centrality").join(broadcast_if_small(labels), "node")
+        members = _members(labelled, texts, similarity, stage)
 
         def plausible(labels: DataFrame, best_only: bool) -> DataFrame:
-            known = members.join(nodes.select("node", "registers").join(labels, "node"), "node")
+            known = members.join(broadcast_if_small(labels), "node")
             known = known.withColumn("label", F.expr("if(meets_elsewhere, -1, label)"))
             return screen_tiles(_tiles(known), similarity, best_only)
 
@@ -130,7 +131,8 @@ def _hub_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     alone = nodes.withColumns({"label": F.col("node"), "n_shared": F.col("n_shingles")})
     tiles = _with_both_ends(offers, alone.select("node", _member().alias("member")))
     tiles = tiles.selectExpr("0 AS band", "array(member_a) AS left", "array(member_b) AS right")
-    ranked = screen_tiles(tiles, similarity).join(nodes.selectExpr("node AS b", "centrality"), "b")
+    centralities = broadcast_if_small(nodes.selectExpr("node AS b", "centrality"))
+    ranked = screen_tiles(tiles, similarity).join(centralities, "b")
     return _best_partners(ranked, "centrality")
 
 
@@ -156,6 +158,7 @@ def _members(
     )
     members = stage(look_up(members, buckets.where("is_open"), ["bucket"], "inner"))
     crowd = members.where("is_crowded").select("node", "label").distinct()
+    crowd = broadcast_if_small(stage(crowd))
 
     rarest = rarest_shingles(texts.join(crowd, "node"), similarity)
     split = rarest.withColumnRenamed("shingle", "bucket").join(crowd, "node")
@@ -164,7 +167,8 @@ def _members(
         "bucket", "node", "n_shingles", "n_shingles AS n_shared", "band"
     )
     marks = crowd.selectExpr("node", "true AS meets_elsewhere")
-    return stage(stack([split, small.join(marks, "node", "left")]))
+    members = stack([split, small.join(marks, "node", "left")])
+    return stage(members.join(labelled.select("node", "registers"), "node"))
 
 
 def _within_reach(members: DataFrame, min_percent: int) -> DataFrame:
@@ -227,19 +231,21 @@ def _adopted(labels: DataFrame, links: DataFrame) -> DataFrame:
 
     A link whose ends still differ after that is found again later.
     """
+    per_label = F.broadcast if is_small(labels) else lambda rows: rows
     ends = (f"named_struct('centrality', centrality_{end}, 'label', label_{end})" for end in "ab")
-    offers = _with_both_ends(links, labels).selectExpr(
+    offers = _with_both_ends(links, per_label(labels)).selectExpr(
         "explode(array(label_a, label_b)) AS label", f"greatest({', '.join(ends)}) AS best"
     )
     moves = offers.groupBy("label").agg(F.max("best").alias("best"))
     moved = (f"nvl(best.{name}, {name}) AS {name}" for name in ("label", "centrality"))
-    return look_up(labels, moves, ["label"]).selectExpr("node", *moved)
+    return look_up(labels, per_label(moves), ["label"]).selectExpr("node", *moved)
 
 
 def _connected(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Give all labels that links join, however indirectly, the same value."""
     ends = (f"struct(-centrality_{end} AS rank, label_{end} AS label) AS {end}" for end in "ab")
-    components = connected_components(_with_both_ends(links, labels).selectExpr(*ends))
+    edges = _with_both_ends(links, broadcast_if_small(labels)).selectExpr(*ends)
+    components = broadcast_if_small(connected_components(edges))
     components = components.selectExpr("node.label", "component.label AS component")
     return look_up(labels, components, ["label"]).selectExpr(
         "node", "nvl(component, label) AS label"
