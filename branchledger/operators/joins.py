@@ -83,18 +83,18 @@ def split_by_keys(
     """The rows of a vast table that have one of the keys stored in `wanted`, and all the others.
 
     Few keys are broadcast. With more, only the rows that pass `sift` are shuffled to meet them.
-    For the first result, files outside the range of the wanted keys are skipped.
+    For the first result, files outside the range of a leading integer key are skipped.
     """
     wanted, leading = wanted.select(*keys), F.col(quoted(keys[0]))
     count, lowest, highest = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-    in_range = leading.isNull() | leading.between(lowest, highest)
+    in_range = leading.between(lowest, highest) if isinstance(lowest, int) else F.lit(True)
     if count <= MAX_BROADCAST_ROWS:
         suspects, cleared, wanted = rows, [], F.broadcast(wanted)
     else:
         suspects, *cleared = sift(rows, wanted, keys)
         wanted = wanted.distinct()
     return (
-        null_safe_join(suspects.where(in_range), wanted, keys, "left_semi"),
+        null_safe_join(suspects.where(in_range | leading.isNull()), wanted, keys, "left_semi"),
         stack([null_safe_join(suspects, wanted, keys, "left_anti"), *cleared]),
     )
 
