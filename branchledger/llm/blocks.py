@@ -2,8 +2,7 @@
 
 A row for each word or byte position would be many times larger than the corpus. Instead the
 documents are shuffled once into blocks of a few megabytes. Each block reduces its positions to
-distinct records, and sends these to hash buckets, packed into one row per bucket. The answers come
-back in the order of the records, so no position is ever shuffled.
+distinct records, and sends these to hash buckets in the packed rows of `lookups`.
 
 A key that fills a third of the corpus costs its bucket one record per block, and these stream
 through it. All steps are deterministic, so Spark can recompute whatever an executor loses.
@@ -12,11 +11,10 @@ through it. All steps are deterministic, so Spark can recompute whatever an exec
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Generator, Iterator, Sequence
+from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from branchledger.llm.arrays import as_keys, number_distinct, pack, run_starts, unpack
+from branchledger.llm.arrays import unpack
 from branchledger.llm.corpus import arrow_schema, doc_id, limit_arrow_batches
+from branchledger.llm.lookups import PARCELS, Bucket, Lookup, Route
 from branchledger.operators.joins import broadcast_if_small, stack
 from branchledger.parallel import shuffle_partitions
 from branchledger.sources.workspace import materialize
@@ -39,8 +38,6 @@ ROW_BYTES = 32
 # Rows without an id come after all others.
 LAST_ID = 2**63 - 1
 
-_PARCELS = "block int, bucket int, payload binary"
-
 
 class Block(NamedTuple):
     """Some documents, by ascending id: their ids, and their texts as a ragged array of bytes."""
@@ -50,59 +47,6 @@ class Block(NamedTuple):
     offsets: np.ndarray
 
 
-class Lookup(NamedTuple):
-    """Records of one width, and the bucket that each goes to."""
-
-    buckets: np.ndarray
-    records: np.ndarray
-
-    def order(self) -> np.ndarray:
-        narrow = self.buckets.astype(np.min_scalar_type(self.buckets.max(initial=0)))
-        return np.argsort(narrow, kind="stable")
-
-
-class Bucket(Protocol):
-    """Takes in all records that were sent to it, and then answers each of them."""
-
-    record_type: np.dtype
-    answer_type: np.dtype
-
-    def add(self, records: np.ndarray) -> None: ...
-
-    def answer(self, records: np.ndarray) -> np.ndarray: ...
-
-
-class FirstHolders:
-    """A bucket that keeps the smallest id claiming each key, and tells each claim if it lost."""
-
-    answer_type = np.dtype(bool)
-
-    def __init__(self, key_type: np.dtype) -> None:
-        self.held = self.claims(np.empty(0, key_type), np.empty(0, np.int64))
-        self.record_type = self.held.dtype
-
-    @staticmethod
-    def claims(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        raw = np.dtype((np.void, keys.itemsize))
-        claims = np.empty(len(keys), [("key", raw), ("id", np.int64)])
-        claims["key"], claims["id"] = keys.view(raw), ids
-        return claims
-
-    def add(self, records: np.ndarray) -> None:
-        claims = np.concatenate([self.held, records])
-        numbers, firsts = number_distinct(claims["key"])
-        smallest = claims["id"][firsts]
-        np.minimum.at(smallest, numbers, claims["id"].copy())
-        self.held = self.claims(claims["key"][firsts], smallest)
-
-    def places(self, records: np.ndarray) -> np.ndarray:
-        """Where the keys of these claims stand in `held`."""
-        return pc.index_in(as_keys(records["key"]), as_keys(self.held["key"])).to_numpy()
-
-    def answer(self, records: np.ndarray) -> np.ndarray:
-        return self.held["id"][self.places(records)] < records["id"]
-
-
 # Yields its look-ups, is sent the answers to each, and returns result columns for the block's rows.
 BlockJob = Callable[[Block], Generator[Lookup, np.ndarray, list]]
 
@@ -112,7 +56,7 @@ class BlockedCorpus:
     rows: DataFrame
     blocks: int
     bytes_per_block: int
-    tasks: int
+    route: Route
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int, carried: Sequence[Column] = ()) -> BlockedCorpus:
@@ -139,7 +83,9 @@ class BlockedCorpus:
         blocks = max(math.ceil(size / block_bytes), min(tasks, math.ceil(size / MIN_BLOCK_BYTES)))
         tasks = min(tasks, blocks)
         dealt = keyed.selectExpr(*rows.columns, f"int(pmod(key, {blocks})) AS block")
-        return cls(dealt.repartitionById(tasks, "block"), blocks, math.ceil(size / blocks), tasks)
+        bytes_per_block = math.ceil(size / blocks)
+        route = Route.between(blocks, bytes_per_block, tasks)
+        return cls(dealt.repartitionById(tasks, "block"), blocks, bytes_per_block, route)
 
     def run(
         self, job: BlockJob, buckets: Sequence[Callable[[], Bucket]], results: str
@@ -153,13 +99,13 @@ class BlockedCorpus:
         answer_types = [new_bucket().answer_type for new_bucket in buckets]
         answers: list[DataFrame] = []
         for step, new_bucket in enumerate(buckets):
-            send = partial(_send, job, answer_types[:step], arrow_schema(_PARCELS))
-            answered = self._answered(self._each_block(send, answers, _PARCELS), new_bucket)
-            answers.append(answered.withColumn("step", F.lit(step)))
+            send = partial(_send, partial(_resume, job, self.route, answer_types[:step]))
+            replies = self.route.replies(self._each_block(send, answers, PARCELS), new_bucket)
+            answers.append(replies.withColumn("step", F.lit(step)))
         kept = self.rows.drop("text", "block").schema
         schema = StructType([*kept, *StructType.fromDDL(results)])
-        finish = partial(_finish, job, answer_types, arrow_schema(schema))
-        return self._each_block(finish, answers, schema)
+        resume = partial(_resume, job, self.route, answer_types)
+        return self._each_block(partial(_finish, resume, arrow_schema(schema)), answers, schema)
 
     def _each_block(
         self, work: Callable, answers: Sequence[DataFrame], schema: str | StructType
@@ -167,31 +113,24 @@ class BlockedCorpus:
         blocks = self.rows.groupBy("block")
         if not answers:
             return blocks.applyInArrow(lambda rows: work(rows, None), schema)
-        replies = stack(answers).repartitionById(self.tasks, "block").groupBy("block")
+        replies = stack(answers).repartitionById(self.route.tasks, "block").groupBy("block")
         return blocks.cogroup(replies).applyInArrow(lambda rows, got: work(rows, got), schema)
 
-    def _answered(self, parcels: DataFrame, new_bucket: Callable[[], Bucket]) -> DataFrame:
-        """Spark's sort delivers each bucket's parcels twice, so no task has to hold them."""
-        return (
-            parcels.repartitionById(self.tasks, "bucket")
-            .withColumn("is_asking", F.explode(F.array(F.lit(0), F.lit(1))))
-            .sortWithinPartitions("bucket", "is_asking")
-            .mapInArrow(lambda batches: _answer(new_bucket, batches), _PARCELS)
-        )
-
 
 def _resume(
-    job: BlockJob, answer_types: Sequence[np.dtype], rows: pa.Table, replies: pa.Table | None
+    job: BlockJob,
+    route: Route,
+    answer_types: Sequence[np.dtype],
+    rows: pa.Table,
+    replies: pa.Table | None,
 ) -> Lookup | list:
     """Run the job as far as the answers reach: to its next look-up, or to its result."""
     running = job(Block(rows["doc_id"].fill_null(LAST_ID).to_numpy(), *unpack(rows["text"])))
-    lookup = next(running)
+    lookup = route.addressed(next(running))
     for step, answer_type in enumerate(answer_types):
-        payloads = replies.filter(pc.equal(replies["step"], step)).sort_by("bucket")["payload"]
-        answers = np.empty(len(lookup.records), answer_type)
-        answers[lookup.order()] = unpack(payloads)[0].view(answer_type)
+        answers = lookup.answers(replies.filter(pc.equal(replies["step"], step)), answer_type)
         try:
-            lookup = running.send(answers)
+            lookup = route.addressed(running.send(answers))
         except StopIteration as finished:
             return finished.value
     return lookup
@@ -201,40 +140,14 @@ def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _send(job, answer_types, schema: pa.Schema, rows: pa.Table, replies) -> pa.Table:
-    lookup = _resume(job, answer_types, _in_order(rows.select(["doc_id", "text"])), replies)
-    order = lookup.order()
-    buckets = lookup.buckets[order]
-    firsts = run_starts(buckets)
-    payloads = pack(lookup.records.take(order), np.append(firsts, len(order)))
-    senders = np.full(len(firsts), rows["block"][0].as_py())
-    return pa.table([senders, buckets[firsts], payloads], schema=schema)
+def _send(resume: Callable, rows: pa.Table, replies: pa.Table | None) -> pa.Table:
+    lookup = resume(_in_order(rows.select(["doc_id", "text"])), replies)
+    return lookup.parcels(rows["block"][0].as_py())
 
 
-def _finish(job, answer_types, schema: pa.Schema, rows: pa.Table, replies) -> pa.Table:
+def _finish(
+    resume: Callable, schema: pa.Schema, rows: pa.Table, replies: pa.Table | None
+) -> pa.Table:
     rows = _in_order(rows)
-    results = _resume(job, answer_types, rows, replies)
-    return pa.table([*rows.drop_columns(["text", "block"]).columns, *results], schema=schema)
-
-
-def _answer(
-    new_bucket: Callable[[], Bucket], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for _, runs in groupby(_runs(batches), lambda run: run["bucket"][0].as_py()):
-        bucket = new_bucket()
-        for run in runs:
-            data, offsets = unpack(run["payload"])
-            records = data.view(bucket.record_type)
-            if run["is_asking"][0].as_py():
-                answers = pack(bucket.answer(records), offsets // records.itemsize)
-                yield run.select(["block", "bucket"]).append_column("payload", answers)
-            else:
-                bucket.add(records)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the batches wherever the bucket or the delivery changes."""
-    for batch in batches:
-        keys = 2 * batch["bucket"].to_numpy().astype(np.int64) + batch["is_asking"].to_numpy()
-        for start, end in pairwise([*run_starts(keys), len(keys)]):
-            yield batch.slice(start, end - start)
+    kept = rows.drop_columns(["text", "block"]).columns
+    return pa.table([*kept, *resume(rows, replies)], schema=schema)

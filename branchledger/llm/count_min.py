@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 
 from branchledger.llm.arrays import mix, scale
-from branchledger.llm.blocks import Lookup
+from branchledger.llm.lookups import Lookup
 
 # With these, about one in a hundred single keys is taken for a repeated one.
 DEPTH = 3

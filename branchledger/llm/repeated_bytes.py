@@ -34,15 +34,9 @@ from branchledger.llm.arrays import (
     ranges,
     scale,
 )
-from branchledger.llm.blocks import (
-    BLOCK_BYTES,
-    LAST_ID,
-    Block,
-    BlockedCorpus,
-    FirstHolders,
-    Lookup,
-)
+from branchledger.llm.blocks import BLOCK_BYTES, LAST_ID, Block, BlockedCorpus
 from branchledger.llm.count_min import MAX_COUNT, CountMin
+from branchledger.llm.lookups import FirstHolders, Lookup
 from branchledger.llm.suffix_array import common_prefixes, eight_bytes, sort_suffixes
 
 MIN_BYTES = 50

@@ -29,8 +29,9 @@ from branchledger.llm.arrays import (
     split_words,
     window_hashes,
 )
-from branchledger.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, FirstHolders, Lookup
+from branchledger.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus
 from branchledger.llm.count_min import BYTES_PER_WORD, CountMin
+from branchledger.llm.lookups import FirstHolders, Lookup
 
 WINDOW_WORDS = 13
 

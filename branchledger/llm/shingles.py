@@ -19,9 +19,10 @@ from branchledger.llm.arrays import (
     unpack,
     window_hashes,
 )
-from branchledger.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Lookup
+from branchledger.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus
 from branchledger.llm.corpus import ids_and_texts, map_batches, text_key
 from branchledger.llm.count_min import BYTES_PER_WORD, MAX_COUNT, CountMin
+from branchledger.llm.lookups import Lookup
 from branchledger.llm.set_sketch import REGISTER, REGISTERS, JointEstimate, sketch_sets
 
 # Bands are as wide as they can be while pairs at the threshold share none at most this often.

@@ -11,13 +11,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from branchledger.llm import lookups
 from branchledger.llm.arrays import mix
-from branchledger.llm.blocks import BlockedCorpus
+from branchledger.llm.blocks import BLOCK_BYTES, BlockedCorpus
 from branchledger.llm.count_min import CountMin
 from branchledger.llm.repeated_bytes import remove_repeated_bytes
 from branchledger.llm.repeated_passages import remove_repeated_passages, strip_repeated_passages
 from branchledger.llm.suffix_array import common_prefixes, sort_suffixes
 from tests.llm.texts import bag, documents, odd_rows, overlapping_rows, prose, spaced_words
+from tests.work import measure
 
 
 def brute_force(rows, size):
@@ -127,3 +129,34 @@ def test_texts_are_shuffled_once_for_all_passes(spark, sample_bank):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
     assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
+def test_relays_change_no_result(spark, monkeypatch, remove):
+    docs = documents(spark, overlapping_rows() + odd_rows())
+    direct = remove(docs, block_bytes=13_000).collect()
+    monkeypatch.setattr(lookups, "MIN_PARCEL_TEXT_BYTES", math.inf)
+    assert BlockedCorpus.of(docs, 13_000).route.group > 1
+    assert bag(remove(docs, block_bytes=13_000).collect()) == bag(direct)
+
+    blank = documents(spark, [(number, None) for number in range(20)])
+    assert [row.spans for row in remove(blank, block_bytes=100).collect()] == [[]] * 20
+
+
+def test_relays_save_rows_where_blocks_are_many(spark, monkeypatch):
+    docs = documents(spark, [(number, prose(number, 100)) for number in range(2000)])
+
+    def rows_shuffled():
+        return measure(spark, lambda: remove_repeated_passages(docs, 13, 4_000)).rows_shuffled
+
+    relayed = rows_shuffled()
+    monkeypatch.setattr(lookups, "MIN_PARCEL_TEXT_BYTES", 0)
+    assert relayed < rows_shuffled() / 3
+
+
+@pytest.mark.parametrize("corpus_bytes", [10**9, 10**11, 10**12, 10**14, 10**15])
+def test_parcels_stay_filled_at_any_size(corpus_bytes):
+    blocks = math.ceil(corpus_bytes / BLOCK_BYTES)
+    group = lookups.Route.between(blocks, BLOCK_BYTES, tasks=8).group
+    assert BLOCK_BYTES / math.ceil(blocks / group) >= lookups.MIN_PARCEL_TEXT_BYTES
+    assert group < 2**16
