@@ -2,8 +2,11 @@
 
 Documents and benchmark items keep, of every few consecutive k-grams, the one with the smallest
 hash. Two texts that share a window of words make the same choice inside it, so a join of these
-fingerprints meets every shared window. Each meeting is then extended over the words on either side,
-which also rules out hash collisions. Only built-in functions are used.
+fingerprints meets every shared window. Each hit is extended to the windows around it, and a window
+counts if the benchmark has one with the same SHA-256 digest. Only built-in functions are used.
+
+Thousands of items may share a phrase, such as an instruction. Documents therefore meet only the
+benchmark's distinct fingerprints and windows, and items are named last.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from branchledger.llm.corpus import doc_id, text_key, text_or_empty, without
 from branchledger.llm.expressions import count_plain_words, let, plain_words
-from branchledger.operators.joins import is_small, null_safe_join, sift, stack
+from branchledger.operators.joins import broadcast_if_small, is_small, null_safe_join, sift, stack
 from branchledger.sources.workspace import materialize
 
 WINDOW_WORDS = 13
@@ -30,43 +33,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 
     An item with fewer words must stand whole, and one without words stands nowhere. Returns
     `doc_id`, `text_key`, `n_words`, `item_id`, `start` and `end`, in words from 0 and without the
-    end. A long match comes as several overlapping rows.
+    end. There is a row for each window and each item that has it, and a row may repeat.
 
     No text is shuffled if the benchmark's fingerprints are counted to be few. Otherwise a bitmap
     of them sifts the documents' fingerprints, and those that pass are shuffled with their context.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
-    items = benchmark.select(
-        F.col("item_id").cast("string").alias("item_id"),
-        plain_words(text_or_empty()).alias("words"),
-    ).withColumn("needed", F.least(F.size("words"), F.lit(window)))
-    lengths = [row.needed for row in items.select("needed").distinct().collect() if row.needed]
-    schemes = _schemes(lengths or [window], window)
-
-    tests = stack(
-        _fingerprints(items.where(F.col("needed").isin(served)), [scheme], window)
-        for scheme, served in schemes.items()
-    ).selectExpr(
-        "fingerprint", "item_id", "needed", "before AS item_before", "onward AS item_onward"
-    )
-    texts = docs.select(doc_id(), text_key(), plain_words(text_or_empty()).alias("words"))
-    training = _fingerprints(texts.withColumn("n_words", F.size("words")), list(schemes), window)
-
-    tests = materialize(tests.distinct())
-    if is_small(tests):
-        tests = F.broadcast(tests)
-    else:
-        training, _ = sift(training, tests, ["fingerprint"])
-
-    start = F.col("position") - _common_prefix("before", "item_before")
-    end = F.col("position") + _common_prefix("onward", "item_onward")
-    return (
-        training.join(tests, "fingerprint")
-        .withColumns({"start": start, "end": end})
-        .where("end - start >= needed")
-        .select(*_ROW, F.col("n_words").cast("long"), "item_id", "start", "end")
-    )
+    items = _items(benchmark, window)
+    found = _occurrences(docs, items, _windows(items), window)
+    return found.select(*_ROW, "n_words", "item_id", "start", "end")
 
 
 def measure_contamination(
@@ -84,8 +58,17 @@ def measure_contamination(
     Null and repeated document ids need no special care. An item with a null id hits words, but is
     not listed.
     """
+    items = _items(benchmark, window)
+    windows = materialize(_windows(items).distinct())
+    circles = _circles(windows)
+    hits = _hits_by_document(
+        _occurrences(docs, items, circles, window),
+        F.sort_array(F.collect_set("circle")).alias("circles"),
+    )
+    members = null_safe_join(windows, circles, ["digest"]).select("circle", "item_id").distinct()
+    hits = _with_item_ids(materialize(hits.drop("n_words")), members)
+
     counted = docs.select(doc_id(), text_key(), count_plain_words(text_or_empty()).alias("n_words"))
-    hits = _hits_by_document(docs, benchmark, window).drop("n_words")
     return (
         null_safe_join(counted, hits, _ROW, "left")
         .selectExpr(
@@ -105,7 +88,9 @@ def drop_contaminated(
     min_hit_percent: float = MIN_HIT_PERCENT,
 ) -> DataFrame:
     """The rows of `docs` that `measure_contamination` finds clean."""
-    hits = _hits_by_document(docs, benchmark, window)
+    items = _items(benchmark, window)
+    digests = _windows(items).select("digest").distinct()
+    hits = _hits_by_document(_occurrences(docs, items, digests, window))
     return without(docs, hits.where(_is_contaminated(min_hit_percent)))
 
 
@@ -113,17 +98,90 @@ def _is_contaminated(min_hit_percent: float) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
 
 
-def _hits_by_document(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """A group holds one document's hit words and items, so their numbers bound it."""
+def _items(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each item's `words`, and how many consecutive ones are `needed` for a match."""
+    if window < 1:
+        raise ValueError("a window needs at least one word")
+    return benchmark.select(
+        F.col("item_id").cast("string").alias("item_id"),
+        plain_words(text_or_empty()).alias("words"),
+    ).withColumn("needed", F.least(F.size("words"), F.lit(window)))
+
+
+def _windows(items: DataFrame) -> DataFrame:
+    """`item_id` and `digest` of every window of every item."""
+    starts = F.explode(F.expr("sequence(1, size(words) - needed + 1)"))
+    placed = items.where("needed > 0").withColumn("start", starts)
+    return placed.select("item_id", _digest(F.slice("words", F.col("start"), F.col("needed"))))
+
+
+def _digest(words: Column) -> Column:
+    return F.unhex(F.sha2(F.array_join(words, " "), 256)).alias("digest")
+
+
+def _occurrences(docs: DataFrame, items: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """The `start` and `end` of each of the items' `windows(digest, ...)` in each document."""
+    starts = F.explode(F.expr("sequence(greatest(position + gram - needed, 0), position)"))
+    extended = (
+        _fingerprint_hits(docs, items, window)
+        .withColumn("start", starts)
+        .withColumn("words", F.expr("slice(context, start - context_start + 1, needed)"))
+        .withColumn("end", F.col("start") + F.size("words"))
+        .select(*_ROW, "n_words", "start", "end", _digest(F.col("words")))
+    )
+    return null_safe_join(extended, broadcast_if_small(materialize(windows)), ["digest"])
+
+
+def _fingerprint_hits(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The documents' fingerprints that some item has too, once for each length `needed` there."""
+    lengths = [row.needed for row in items.select("needed").distinct().collect() if row.needed]
+    schemes = _schemes(lengths or [window], window)
+
+    def tested(scheme: _Scheme) -> DataFrame:
+        served = items.where(F.col("needed").isin(schemes[scheme]))
+        chosen = _fingerprints(served, [scheme], window)
+        return chosen.select("fingerprint", "needed", F.lit(scheme.gram).alias("gram"))
+
+    tests = materialize(stack(map(tested, schemes)).distinct())
+    texts = docs.select(doc_id(), text_key(), plain_words(text_or_empty()).alias("words"))
+    texts = texts.withColumn("n_words", F.size("words").cast("long"))
+    training = _fingerprints(texts, list(schemes), window)
+    if is_small(tests):
+        return training.join(F.broadcast(tests), "fingerprint")
+    suspects, _ = sift(training, tests, ["fingerprint"])
+    return suspects.join(tests, "fingerprint")
+
+
+def _hits_by_document(occurrences: DataFrame, *others: Column) -> DataFrame:
+    """`n_hit` and other aggregates. A group is one document, so its length bounds it."""
     return (
-        find_overlaps(docs, benchmark, window)
-        .withColumn("word", F.explode(F.expr("sequence(start, end - 1)")))
+        occurrences.withColumn("word", F.explode(F.expr("sequence(start, end - 1)")))
         .groupBy(*_ROW, "n_words")
-        .agg(
-            F.size(F.collect_set("word")).cast("long").alias("n_hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        .agg(F.size(F.collect_set("word")).cast("long").alias("n_hit"), *others)
+    )
+
+
+def _circles(windows: DataFrame) -> DataFrame:
+    """Each window's `circle`: 128 bits that stand for the set of the items which have it."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low")]
+    return windows.groupBy("digest").agg(F.struct(*halves).alias("circle"))
+
+
+def _with_item_ids(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace `circles` by their `members`, listed once for all documents with the same circles."""
+    wanted = hits.select("circles").distinct()
+    wanted = wanted.select(_list_key(), F.explode("circles").alias("circle"))
+    lists = (
+        null_safe_join(wanted, members, ["circle"])
+        .groupBy("list_key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
+    keyed = hits.select(*_ROW, "n_hit", _list_key())
+    return null_safe_join(keyed, lists, ["list_key"]).drop("list_key")
+
+
+def _list_key() -> Column:
+    return F.unhex(F.sha2(F.to_json("circles"), 256)).alias("list_key")
 
 
 class _Scheme(NamedTuple):
@@ -144,17 +202,17 @@ def _schemes(lengths: list[int], window: int) -> dict[_Scheme, list[int]]:
 
 
 def _fingerprints(texts: DataFrame, schemes: list[_Scheme], window: int) -> DataFrame:
-    """Replace `words` by a row for each fingerprint, with the words `before` it and `onward`."""
+    """Replace `words` by a row for each fingerprint, with the `context` that its windows span."""
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     chosen = let(hashes, lambda words: F.concat(*(_winnow(words, scheme) for scheme in schemes)))
     reach = window - min(scheme.gram for scheme in schemes)
-    before = f"slice(words, greatest(position - {reach}, 0) + 1, least(position, {reach}))"
+    context = f"slice(words, context_start + 1, position - context_start + {window})"
     # An inner generator would add a filter on its array, which computes all fingerprints twice.
     return (
         texts.withColumn("chosen", chosen)
         .select(*texts.columns, F.inline_outer("chosen"))
-        .withColumn("before", F.reverse(F.expr(before)))
-        .withColumn("onward", F.expr(f"slice(words, position + 1, {window})"))
+        .withColumn("context_start", F.expr(f"greatest(position - {reach}, 0)"))
+        .withColumn("context", F.expr(context))
         .drop("words")
     )
 
@@ -181,8 +239,3 @@ def _slide(values: Column, size: int, reduce) -> Column:
     return F.transform(
         firsts, lambda first, at: reduce(first, *(values[at + step] for step in range(1, size)))
     )
-
-
-def _common_prefix(left: str, right: str) -> Column:
-    is_same = F.zip_with(left, right, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return F.array_position(F.array_append(is_same, False), False) - 1

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from branchledger.llm import decontamination
 from branchledger.llm.decontamination import drop_contaminated, find_overlaps, measure_contamination
 from branchledger.operators import joins
 from tests.llm.texts import bag, documents, odd_rows, plain_words, prose, windows
@@ -80,3 +81,21 @@ def test_texts_are_split_once_and_neither_shuffled_nor_sent_to_python(spark, sam
     plan = find_overlaps(*tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
     assert not any(node in plan for node in ("Exchange hash", "Python", "Arrow"))
+
+
+def test_items_that_share_an_instruction_are_all_named_but_met_once(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    instructions = [prose(-7, 20), prose(-8, 20)]
+    items = [(number, f"{instructions[number % 2]} {prose(number, 15)}") for number in range(200)]
+    rows = [(number, f"{prose(900 + number, 9)} {instructions[0]}") for number in range(50)]
+    rows += [(50, " ".join(instructions)), (51, items[3][1]), (52, prose(4, 15))]
+    found = measure_contamination(documents(spark, rows), benchmark(spark, items))
+    assert bag(found.collect()) == bag(brute_force(rows, items))
+
+    def hits(some_items):
+        known = decontamination._items(benchmark(spark, some_items), 13)
+        quoting = documents(spark, [(1, instructions[0])])
+        return decontamination._fingerprint_hits(quoting, known, 13).count()
+
+    assert hits(items) == hits(items[:1]) > 0
