@@ -196,9 +196,11 @@ def _vector(terms: dict[str, int], idf: np.ndarray, found: Sequence[str], n_word
 
 
 def _build_model(
-    examples: pa.Table, terms: dict[str, int], idf: np.ndarray, is_firm: dict[
-        str, bool
-    ], neighbours: int
+    examples: pa.Table,
+    terms: dict[str, int],
+    idf: np.ndarray,
+    is_firm: dict[str, bool],
+    neighbours: int,
 ) -> ToxicityModel:
     rows = list(zip(*examples.to_pydict().values())) or [(None, 0, [], 0)]
     entries = defaultdict(list)
