job_full_refresh: read each CSV export back in one pass

Symptom: Listing the refresh's outputs read both CSV exports twice, and an export with a line break in a field was read by one task per file, however large.
Evidence: Each read began with a full text scan for quoted line breaks. On the small input those two scans were 110,432 of 2,986,511 rows read and half of the 77 MB of CSV read.
Fix: Write exports in files of about one read split each and always parse whole files, so nothing has to be probed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1863 -> 1992 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 8.16 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 197 -> 197 MB; at 6 GB of input CPU 7412 -> 7331 s, shuffle 22.10 -> 22.17 GB, spill 0.00 -> 0.00 GB, read 74.41 -> 50.56 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2252 -> 2239 s, shuffle 3.32 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 9.33 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -12,6 +12,8 @@ from branchledger.sources.layers import Layer, output_path, ready_to_replace
 from branchledger.sources.workspace import new_folder
 
 SCHEMA_FILE = "_schema.ddl"
+# About what a double takes with all its digits. This only decides how large the files get.
+BYTES_PER_FIELD = 20
 
 # RFC 4180 with ISO dates. Nulls and empty text are both empty fields.
 CSV_FORMAT = {
@@ -42,21 +44,27 @@ class CsvLayer(Layer):
         return output_path(self.root, table)
 
     def read(self, table: str) -> DataFrame:
-        """Files are split between tasks, unless some field has a line break."""
+        """A field may have a line break, so files are shared out among tasks whole."""
         folder = SharedPath(self.spark, self.path(table))
         declared = StructType.fromDDL((folder / SCHEMA_FILE).read_text())
-        ends_in_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-        has_breaks = self.spark.read.text(str(folder)).where(ends_in_quotes).count() > 0
         reader = self.spark.read.schema(declared).options(**CSV_FORMAT)
-        return reader.csv(str(folder), mode="FAILFAST", multiLine=has_breaks)
+        return reader.csv(str(folder), mode="FAILFAST", multiLine=True)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         folder = SharedPath(self.spark, self.path(table))
         writer = ready_to_replace(str(folder), rows).write.mode("overwrite")
-        writer.options(**CSV_FORMAT).csv(str(folder))
+        writer.options(**CSV_FORMAT, maxRecordsPerFile=_rows_per_file(rows)).csv(str(folder))
         folder.create_file(SCHEMA_FILE, rows.schema.toDDL())
 
 
 def export_layer(spark: SparkSession, root: str | None) -> CsvLayer:
     """Exports under `root`, or else in a new place in the shared folder."""
     return CsvLayer(spark, new_folder(spark, "exports") if root is None else str(root))
+
+
+def _rows_per_file(rows: DataFrame) -> int:
+    """About as many rows as Spark gives one reading task, or fewer if the session asks for that."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    fitting = max(1, settings.filesMaxPartitionBytes() // (BYTES_PER_FIELD * len(rows.columns)))
+    asked = settings.maxRecordsPerFile()
+    return min(fitting, asked) if asked > 0 else fitting

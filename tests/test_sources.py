@@ -18,6 +18,7 @@ from branchledger.tables import ROSTER_FILES
 from tests.awkward import ROSTER
 from tests.builders import from_arrow, raw
 from tests.compare import assert_rows
+from tests.work import measure
 
 LAYERS = {
     "parquet": lambda spark, folder: ParquetLayer(spark, str(folder)),
@@ -63,6 +64,35 @@ def test_an_export_without_line_breaks_is_split_between_tasks(spark, tmp_path, c
     assert stored.rdd.getNumPartitions() > 1 or not count
 
 
+def test_an_export_is_read_back_in_one_pass(spark, tmp_path):
+    exports = CsvLayer(spark, str(tmp_path))
+    exports.replace("things", spark.range(1000))
+    assert measure(spark, lambda: exports.read("things")).rows_read == 1000
+
+
+def test_an_export_with_line_breaks_is_split_between_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "10k"})
+    rows = spark.range(0, 2000, numPartitions=1).selectExpr("id", r"concat('a\n', id) AS text")
+    stored = CsvLayer(spark, str(tmp_path)).store("things", rows)
+    assert_rows(stored, rows.collect())
+    assert stored.rdd.getNumPartitions() > 1
+
+
+def test_an_export_keeps_to_the_rows_per_file_that_the_session_sets(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": 10})
+    CsvLayer(spark, str(tmp_path)).replace("things", spark.range(0, 30, numPartitions=1))
+    assert len(list((tmp_path / "things").glob("*.csv"))) == 3
+
+
+def test_an_export_keeps_nulls_repeats_and_odd_text(spark, tmp_path):
+    # The odd texts are made up for the test.
+    texts = [None, "", " ", '"', '",', "\r", "a\r", "\0a", "\ufeffa", "\u2028", "#", "\\"]
+    rows = [(number, text) for number in (None, 1, 1) for text in texts]
+    table = from_arrow(spark, pa.table(list(zip(*rows)), ["number", "text"]))
+    stored = CsvLayer(spark, str(tmp_path)).store("things", table)
+    assert_rows(stored, [(number, text or None) for number, text in rows])
+
+
 @pytest.mark.parametrize("kind, folder", [("parquet", "notes.parquet"), ("csv", "notes")])
 def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path, kind, folder):
     (tmp_path / folder).mkdir()
