@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchledger.operators.joins import look_up, null_safe_join
+from branchledger.functions.amounts import named, total
+from branchledger.operators.joins import look_up, null_safe_join, stack
 from branchledger.operators.slices import SlicedTable
 from branchledger.plans.entities import customer_details
 from branchledger.sources.bank import read_typed
@@ -36,16 +37,24 @@ def count_by_branch(homes: DataFrame) -> DataFrame:
     )
 
 
-def account_totals(accounts: DataFrame) -> DataFrame:
+def account_totals(accounts: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """Per branch, its account rows and the two published running counts.
 
     Despite their names, those counts run across branches in the order of their ids, not across
     time: `current_total_accounts` through this branch, `previous_month_accounts` up to it.
+
+    `others` has rows of a `branch_id` and further counts. For the branches that have accounts, each
+    of those is summed too, and runs across them as `current_<name>` in the same pass.
     """
-    counts = materialize(count_by_branch(customer_homes(accounts)).drop("total_customers"))
+    counts = count_by_branch(customer_homes(accounts)).drop("total_customers")
+    if others is not None:
+        both = stack([counts, others])
+        sums = {name: total(name) for name in both.columns if name != "branch_id"}
+        counts = both.groupBy("branch_id").agg(*named(sums)).where("total_accounts > 0")
+    running = {f"current_{name}": F.col(name) for name in counts.columns if name != "branch_id"}
     return (
-        SlicedTable.cut(counts, [], ["branch_id"])
-        .with_running_totals({"current_total_accounts": F.col("total_accounts")})
+        SlicedTable.cut(materialize(counts), [], ["branch_id"])
+        .with_running_totals(running)
         .rows()
         .withColumn("previous_month_accounts", F.expr("current_total_accounts - total_accounts"))
     )

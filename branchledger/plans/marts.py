@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchledger.functions.amounts import named, total
-from branchledger.functions.periods import BRANCH_MONTH, BRANCH_YEAR, financial_period
+from branchledger.functions.periods import BRANCH_MONTH, BRANCH_YEAR, YEAR_MONTH, financial_period
 from branchledger.operators.dedup import first_per_key
 from branchledger.operators.joins import (
     count_both,
@@ -117,8 +117,11 @@ def month_summary(statements: DataFrame, investments: DataFrame) -> DataFrame:
 
 def mart_months(summary: DataFrame, totals: DataFrame) -> DataFrame:
     """The months of `month_summary` that reach the mart, with `mart_rows` and `account_totals`."""
-    sized = summary.withColumn("mart_rows", F.expr("left_rows * right_rows"))
-    return look_up(sized.where("mart_rows > 0"), totals, ["branch_id"], "inner")
+    return look_up(_paired_months(summary), totals, ["branch_id"], "inner")
+
+
+def _paired_months(summary: DataFrame) -> DataFrame:
+    return summary.withColumn("mart_rows", F.expr("left_rows * right_rows")).where("mart_rows > 0")
 
 
 def pair_by_month(
@@ -162,14 +165,14 @@ def numbered_performance(
 ) -> DataFrame:
     """The mart led by `row_no`, which counts from 0 by branch, date, statement and investment.
 
-    A row's number follows from the rows of earlier months and from the ranks of its statement and
-    investment. All three are known before pairing, so the pairs are never sorted.
+    A row's number follows from the rows of earlier branches and months and from the ranks of its
+    statement and investment. All these are known before pairing, so the pairs are never sorted.
     """
 
     def counted_months() -> tuple[DataFrame, DataFrame]:
-        tiles, months = _months(statements, investments, accounts)
-        in_order = SlicedTable.cut(materialize(months), [], BRANCH_MONTH)
-        return tiles, in_order.with_running_totals({"rows_through": F.col("mart_rows")}).rows()
+        tiles, months = _months(statements, investments, accounts, counted=True)
+        earlier = "current_branch_rows - branch_rows + rows_through - mart_rows"
+        return tiles, months.withColumn("rows_before", F.expr(earlier))
 
     def ranked_classes() -> DataFrame:
         by_month = SlicedTable.cut(_classes(investments), BRANCH_MONTH, [ROW_ID])
@@ -181,23 +184,36 @@ def numbered_performance(
         counted_months,
         ranked_classes,
     )
-    number = "rows_through - mart_rows + (statement_rank - 1) * right_rows + investment_rank - 1"
+    number = "rows_before + (statement_rank - 1) * right_rows + investment_rank - 1"
     pairs = _fan_out(kpis, months, classes, tiles)
     return pairs.select(F.expr(number).alias(ROW_NUMBER), *PERFORMANCE_COLUMNS)
 
 
 def _months(
-    statements: DataFrame, investments: DataFrame, accounts: DataFrame
+    statements: DataFrame, investments: DataFrame, accounts: DataFrame, counted: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """The tiles of the hot months, and `mart_months`."""
+    """The tiles of the hot months, and `mart_months`.
+
+    `counted` adds three counts of mart rows: the branch's through this month (`rows_through`), all
+    of the branch's (`branch_rows`), and those through this branch (`current_branch_rows`).
+    """
 
     def summarize() -> tuple[DataFrame, DataFrame]:
         summary = materialize(month_summary(statements, investments))
         return summary, plan_tiles(summary, BRANCH_MONTH)
 
-    spark = statements.sparkSession
-    (summary, tiles), totals = run_together(spark, summarize, lambda: account_totals(accounts))
-    return tiles, mart_months(summary, totals)
+    if not counted:
+        spark = statements.sparkSession
+        (summary, tiles), totals = run_together(spark, summarize, lambda: account_totals(accounts))
+        return tiles, mart_months(summary, totals)
+
+    summary, tiles = summarize()
+    paired = _paired_months(summary)
+    totals = account_totals(accounts, paired.selectExpr("branch_id", "mart_rows AS branch_rows"))
+    # However busy a branch is, it has one row a month here, so the calendar bounds this window.
+    by_branch = Window.partitionBy("branch_id").orderBy(*map(F.asc_nulls_last, YEAR_MONTH))
+    months = paired.withColumn("rows_through", F.sum("mart_rows").over(by_branch))
+    return tiles, mart_months(months, totals)
 
 
 def _classes(investments: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from contextlib import nullcontext
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from branchledger.plans import marts
 from branchledger.plans.accounts import account_totals
@@ -16,7 +18,7 @@ from branchledger.sources.bank import read_all_typed, read_typed
 from branchledger.sql_checks import check_sql
 from branchledger.tables import ACCOUNTS, INVESTMENTS, ROW_ID, STAFF, STATEMENTS
 from branchledger.trace.assembly import paired_rows
-from tests.builders import records, typed, write_bank
+from tests.builders import records, small_tables_as_large, typed, write_bank
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
@@ -111,6 +113,54 @@ def test_the_mart_pairs_each_statement_with_each_investment(statements, investme
     )
 
 
+@pytest.mark.parametrize("slicing", [nullcontext, small_tables_as_large])
+def test_row_numbers_leave_no_gaps_for_what_does_not_reach_the_mart(spark, slicing):
+    days = [
+        (None, "1-1-23"),
+        ("", "1-1-23"),
+        ("A no accounts", "1-1-23"),
+        ("B_1", None),
+        ("B_1", "1-1-24"),
+        ("B_1", "1-12-23"),
+        ("B_1", "1-12-23"),
+        ("B_3", "1-1-23"),
+    ]
+    statements = typed(spark, STATEMENTS, "branch_id date", *days, ("B_1", "1-5-23"))
+    investments = typed(spark, INVESTMENTS, "branch_id investment_date", *days, ("B_2", "1-6-23"))
+    homes = [(branch, branch) for branch in (None, "", "B_1", "B_1", "B_2", "B_3")]
+    accounts = typed(spark, ACCOUNTS, "customer_id branch_id", *homes)
+    with slicing():
+        mart = marts.numbered_performance(statements, investments, accounts)
+    assert_rows(
+        mart.select(marts.ROW_NUMBER, "branch_id", "fin_month", "current_total_accounts"),
+        [
+            (0, "", 1, 1),
+            *[(number, "B_1", 12, 3) for number in (1, 2, 3, 4)],
+            (5, "B_1", 1, 3),
+            (6, "B_1", None, 3),
+            (7, "B_3", 1, 5),
+        ],
+    )
+
+
+@pytest.mark.parametrize("empty", range(3))
+def test_an_empty_input_leaves_no_row_to_number(statements, investments, accounts, empty):
+    tables = [statements, investments, accounts]
+    tables[empty] = tables[empty].limit(0)
+    assert marts.numbered_performance(*tables).collect() == []
+
+
+def test_rows_are_numbered_when_branch_ids_are_integers(spark):
+    tables = [
+        typed(spark, spec, "", (), ())
+        .withColumn("customer_id", F.col(ROW_ID))
+        .withColumn("branch_id", 11 - F.col(ROW_ID))
+        for spec in marts.PERFORMANCE_INPUTS
+    ]
+    mart = marts.numbered_performance(*tables)
+    assert_rows(mart.select(marts.ROW_NUMBER, "branch_id"), [(0, 9), (1, 10)])
+
+
 def test_the_comparison_shows_the_first_paired_month(spark, statements, investments, accounts):
     staff = typed(spark, STAFF, "src_row_id branch_name", (2, "Renamed"), (1, "Head Office"))
     assert_rows(

@@ -5,10 +5,12 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
+from branchledger.operators import slices
 from branchledger.operators.conform import conform
 from branchledger.plans import accounts, entities, marts, risk, statements
 from branchledger.reports import accounts as account_reports
@@ -127,3 +129,14 @@ def test_the_mart_shuffles_investments_sparingly_and_pairs_never(spark, configur
     sizes = {STATEMENTS: 10, INVESTMENTS: 30_000, ACCOUNTS: 1}
     tables = [typed(spark, spec, "", *[()] * size) for spec, size in sizes.items()]
     assert measure(spark, lambda: build(*tables)).rows_shuffled < (shuffles + 0.1) * 30_000
+
+
+def test_numbering_the_mart_stores_its_months_once_and_never_slices_them(spark):
+    tables = [typed(spark, spec, "", ()) for spec in marts.PERFORMANCE_INPUTS]
+    with (
+        patch.object(marts, "materialize", wraps=marts.materialize) as stored,
+        patch.object(slices, "choose_cuts", wraps=slices.choose_cuts) as sliced,
+    ):
+        marts.numbered_performance(*tables)
+    # Statements, investments and branches are sliced.
+    assert (stored.call_count, sliced.call_count) == (1, 3)
