@@ -10,14 +10,16 @@ from pyspark.errors import SparkRuntimeException
 
 from branchledger.operators.conform import (
     MissingColumnsError,
+    NumberCheck,
     check_numbers,
     conform,
+    conform_and_check,
     has_bad_number,
     with_types,
 )
-from branchledger.tables import ACCOUNTS, CALENDAR, STAMP, TRANSACTIONS, TableSpec
+from branchledger.tables import ACCOUNTS, CALENDAR, ROW_ID, STAMP, TRANSACTIONS, TableSpec
 from tests.builders import raw, typed
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 
 RUN_TIME = datetime(2024, 3, 10, 2, 30, 0, 7)
 
@@ -100,6 +102,32 @@ def test_the_check_counts_rows_and_values(spark):
     assert check.bad_values == {"amount": 1, "age": 2}
 
 
+@pytest.mark.parametrize("dropped", [[], [ROW_ID]])
+@pytest.mark.parametrize("size", [0, 4])
+@pytest.mark.parametrize("spec", [TRANSACTIONS, TableSpec("plain", stamped=False)])
+def test_checking_while_typing_gives_the_same_rows(spark, tmp_path, spec, size, dropped):
+    # The odd values are made up for the test.
+    rows = [(1, None, " 4 ", "n/a"), (None, "NaN", "+1", None), *[(2, "1e3", "7", "1-1-23")] * 2]
+    columns = "src_row_id amount age transaction_date"
+    raw(spark, TRANSACTIONS, columns, *rows[:size]).write.parquet(str(tmp_path / "bronze"))
+    table = spark.read.parquet(str(tmp_path / "bronze")).drop(*dropped)
+    table = table.withColumnsRenamed({"amount": "Amount", "channel": "sales.channel"})
+    stored, check = conform_and_check(table, spec, RUN_TIME)
+    expected = conform(table, spec, RUN_TIME)
+    assert stored.dtypes == expected.dtypes
+    assert_rows(stored, expected.collect())
+    assert check == NumberCheck(spec.name, size)
+
+
+def test_checking_while_typing_counts_every_bad_number(spark):
+    # The damaged values are made up for the test.
+    rows = [(1, None, "1"), (9, "1.5d", None), (5, "1", "x"), (5, "1", "x"), (None, "", "1")]
+    table = raw(spark, TRANSACTIONS, "src_row_id amount age", *rows)
+    expected = NumberCheck(TRANSACTIONS.name, 5, 4, 5, {"amount": 2, "age": 3})
+    assert check_numbers(table, TRANSACTIONS) == expected
+    assert conform_and_check(table, TRANSACTIONS, RUN_TIME)[1] == expected
+
+
 @pytest.mark.parametrize("column", ["balance", "account_end_date", "record_modifed_datetime"])
 def test_columns_to_type_or_drop_must_be_there(spark, column):
     with pytest.raises(MissingColumnsError, match=column):

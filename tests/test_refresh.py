@@ -26,6 +26,7 @@ from branchledger.sql_checks import check_sql
 from branchledger.tables import ACCOUNTS, CALENDAR, COMPLAINTS, FEEDBACK, ROW_ID, STAFF, STAMP
 from tests.builders import arrow_table, records, write_bank
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.work import measure
 
 MIDNIGHT, MORNING, NEXT_DAY = datetime(2024, 2, 1), datetime(2024, 2, 1, 6), datetime(2024, 2, 2)
 
@@ -119,6 +120,15 @@ def test_a_later_run_replaces_everything_and_takes_in_late_rows(spark, tmp_path)
     )
 
 
+def test_a_later_run_reads_bronze_once(spark, tmp_path):
+    write_bank(tmp_path / "bronze", {COMPLAINTS: [{}] * 100})
+    warehouse = warehouse_in(spark, tmp_path)
+    refresh_silver_tables(warehouse, [COMPLAINTS], MIDNIGHT)
+    work = measure(spark, lambda: refresh_silver_tables(warehouse, [COMPLAINTS], NEXT_DAY))
+    assert work.rows_read == 100
+    assert rows_of(warehouse.silver.read(COMPLAINTS.name), STAMP) == [(NEXT_DAY,)] * 100
+
+
 def test_a_source_without_row_ids_is_taken_in_its_stored_order(spark, tmp_path):
     write_bank(tmp_path / "bronze")
     staff = arrow_table(STAFF, records("branch_name", ["Zenith"], ["Acme"])).drop_columns(ROW_ID)

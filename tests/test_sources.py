@@ -100,6 +100,8 @@ def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path, kind
     layer = LAYERS[kind](spark, tmp_path)
     with pytest.raises(FileExistsError):
         layer.replace("notes", spark.range(1))
+    with pytest.raises(FileExistsError):
+        layer.copy_over("notes", spark.range(1))
     for name in ("", "..", "a/../..", "*"):
         with pytest.raises(ValueError, match="table name"):
             layer.replace(name, spark.range(1))
