@@ -46,11 +46,15 @@ def silver_to_gold(
     warehouse: Warehouse,
     outputs: Sequence[str] = DAILY_OUTPUTS,
     on_written: Callable[[str], None] | None = None,
+    fresh_silver: bool = False,
 ) -> None:
     """Replace gold outputs, all at the same time, and tell `on_written` of each that is done.
 
     By default these are the four entity tables, the six published tables and the performance
     export. `ALL_OUTPUTS` adds the two marts as tables, which come from the same rows as the export.
+
+    `fresh_silver` says that this run has just written silver. Its files are then copied straight
+    over the published tables. Older ones could be damaged, so they are first stored anew.
     """
     unknown = sorted(set(outputs) - set(ALL_OUTPUTS))
     if unknown:
@@ -62,7 +66,11 @@ def silver_to_gold(
     others = [output for output in outputs if output not in sharing]
 
     def write(output: str, rows: DataFrame) -> None:
-        (warehouse.exports if output == PERFORMANCE_CSV else warehouse.gold).replace(output, rows)
+        layer = warehouse.exports if output == PERFORMANCE_CSV else warehouse.gold
+        if fresh_silver and output in PUBLISHED_NAMES and silver.has_finished_files(output):
+            layer.copy_over(output, rows)
+        else:
+            layer.replace(output, rows)
         log.info("gold %s written", warehouse.gold.stored_name(output))
         if on_written:
             on_written(output)

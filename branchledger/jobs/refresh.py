@@ -76,13 +76,15 @@ def full_refresh(
     Returns the steps that are done.
     """
     run = DailyRun(warehouse.journal, run_time.date())
-    if SILVER_STEP in run.done:
+    continues = SILVER_STEP in run.done
+    if continues:
         log.info("continuing today's run, which has done: %s", ", ".join(run.done))
     else:
         bronze_to_silver(warehouse, run_time)
         run.record(SILVER_STEP)
     due = outputs if stop_after is None else stop_after
-    silver_to_gold(warehouse, [output for output in due if output not in run.done], run.record)
+    missing = [output for output in due if output not in run.done]
+    silver_to_gold(warehouse, missing, run.record, fresh_silver=not continues)
     if stop_after is None:
         run.finish()
     return run.done

@@ -20,6 +20,7 @@ from branchledger.operators.conform import BadNumbersError, MissingColumnsError
 from branchledger.plans import marts, statements
 from branchledger.plans.entities import gold_employee
 from branchledger.plans.marts import PERFORMANCE_COLUMNS
+from branchledger.sources import layers
 from branchledger.sources.journal import Journal
 from branchledger.sources.layers import ParquetLayer, open_layer
 from branchledger.sql_checks import check_sql
@@ -129,6 +130,38 @@ def test_a_later_run_reads_bronze_once(spark, tmp_path):
     assert rows_of(warehouse.silver.read(COMPLAINTS.name), STAMP) == [(NEXT_DAY,)] * 100
 
 
+@pytest.mark.parametrize("branches", [[], [None, "", "B_1", "B_1"]])
+def test_a_later_run_publishes_its_silver_without_storing_it_again(spark, tmp_path, branches):
+    write_bank(tmp_path / "bronze")
+    warehouse = warehouse_in(spark, tmp_path)
+    refresh_silver_tables(warehouse, [COMPLAINTS], MIDNIGHT)
+    silver_to_gold(warehouse, [COMPLAINTS.name])
+
+    complaints = [{ROW_ID: 1, "branch_id": branch} for branch in branches]
+    write_bank(tmp_path / "bronze", {COMPLAINTS: complaints})
+    with patch.object(layers, "materialize", wraps=layers.materialize) as stored:
+        full_refresh(warehouse, NEXT_DAY, [COMPLAINTS.name])
+    assert_rows(
+        warehouse.gold.read(COMPLAINTS.name).select("branch_id", STAMP),
+        [(branch, NEXT_DAY) for branch in branches],
+    )
+    assert not stored.called
+
+
+def test_gold_survives_silver_that_was_damaged_before_a_restart(spark, tmp_path):
+    write_bank(tmp_path / "bronze")
+    warehouse = warehouse_in(spark, tmp_path)
+    refresh_silver_tables(warehouse, [COMPLAINTS], MIDNIGHT)
+    silver_to_gold(warehouse, [COMPLAINTS.name])
+    DailyRun(warehouse.journal, NEXT_DAY.date()).record("silver")
+
+    misfit = arrow_table(COMPLAINTS, [{}])
+    pq.write_table(misfit, tmp_path / "silver" / f"{COMPLAINTS.name}.parquet" / "part-9.parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        full_refresh(warehouse, NEXT_DAY, [COMPLAINTS.name])
+    assert rows_of(warehouse.gold.read(COMPLAINTS.name), STAMP) == [(MIDNIGHT,)]
+
+
 def test_a_source_without_row_ids_is_taken_in_its_stored_order(spark, tmp_path):
     write_bank(tmp_path / "bronze")
     staff = arrow_table(STAFF, records("branch_name", ["Zenith"], ["Acme"])).drop_columns(ROW_ID)
